@@ -1,0 +1,57 @@
+"""Trouble that Spark drivers warn of, whether or not their attempt survives it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logtriage.distributed.checkpoints import materialize
+from logtriage.distributed.joins import lookup
+from logtriage.distributed.ordered import running
+from logtriage.distributed.totals import commonest
+from logtriage.formats import LOST_TASK, MEMORY_KILL
+from logtriage.keys import ATTEMPT
+from logtriage.operators.containers import read_driver_logs
+from logtriage.operators.signals import signal_columns
+
+
+def memory_limit_kills(sections: DataFrame) -> DataFrame:
+    """Per program and limit, the containers stopped for exceeding it, with their exact median and highest use."""
+    drivers = read_driver_logs(sections, *signal_columns("app_name"), MEMORY_KILL.all_in("log_text").alias("notices"))
+    kills = materialize(
+        drivers.where("app_name IS NOT NULL")
+        .select(*ATTEMPT, "app_name", F.posexplode("notices").alias("position", "notice"))
+        .groupBy(*ATTEMPT, "app_name", "notice.container_no")
+        .agg(F.min_by("notice", "position").alias("notice"))
+        .select(*ATTEMPT, "app_name", "notice.limit_mb", "notice.used_mb")
+    )
+    group = ["app_name", "limit_mb"]
+    totals = kills.groupBy(*group).agg(
+        F.count("*").alias("kills"), F.count_distinct(*ATTEMPT).alias("attempts"), F.max("used_mb").alias("max_used_mb")
+    )
+    histogram = running(kills.groupBy(*group, "used_mb").count(), group, ["used_mb"], sums={"up_to_here": F.col("count")})
+    return (
+        lookup(histogram, totals, group)
+        .where("(kills + 1) DIV 2 BETWEEN up_to_here - count + 1 AND up_to_here")
+        .selectExpr(*group, "kills", "attempts", "used_mb AS median_used_mb", "max_used_mb")
+    )
+
+
+def lost_tasks(sections: DataFrame) -> DataFrame:
+    """Lost tasks per stage. One task lost on many hosts points at its data, many tasks on one host at the host."""
+    drivers = read_driver_logs(sections, *signal_columns("succeeded"), LOST_TASK.all_in("log_text").alias("losses"))
+    stage = [*ATTEMPT, "succeeded", "stage"]
+    per_task_or_host = (
+        drivers.select(*ATTEMPT, "succeeded", F.inline("losses"))
+        .groupingSets([[*stage, "task"], [*stage, "host"]], *stage, "task", "host")
+        .count()
+    )
+    return (
+        per_task_or_host.groupBy(*stage)
+        .agg(
+            F.expr("sum(count) FILTER (WHERE task IS NOT NULL) AS losses"),
+            F.count("task").alias("tasks"),
+            F.count("host").alias("hosts"),
+            commonest("task", "count").alias("worst_task"),
+            F.expr("max(count) FILTER (WHERE task IS NOT NULL) AS worst_task_losses"),
+        )
+        .select(*ATTEMPT, "stage", "losses", "tasks", "hosts", "worst_task", "worst_task_losses", "succeeded")
+    )

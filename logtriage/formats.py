@@ -42,6 +42,7 @@ NODE_LOSS = LineForm(rf"{_TIMED}Node (?<host>[^:\s]++):\d++ changed from RUNNING
 STATE_CHANGE = LineForm(
     rf"{_TIMED}{ATTEMPT_ID} State change from (?<from_state>\S++) to (?<to_state>\S++).*", cue="State change from "
 )
+ANY_TIMED_LINE = LineForm(rf"(?<event_time>{RM_TIME}).*")
 ALLOCATED_MEMORY = r"<memory:(\d++),"
 FAILED_STATE = "FAILED"
 
@@ -87,7 +88,8 @@ ERROR_MARKERS = {
 
 # Parts of a stack trace, and the packages that tell whose code a frame is.
 FRAME_NAME = r"(?md)^[^\S\n]++at ([^\s(]++)\("
-CAUSE_TYPE = r"\nCaused by: ([^:\n]*+)"
+CAUSE_PREFIX = "Caused by: "
+CAUSE_TYPE = rf"\n{CAUSE_PREFIX}([^:\n]*+)"
 SPARK_PACKAGE = "org.apache.spark"
 SCALA_PACKAGE = "scala."
 

@@ -45,7 +45,11 @@ def message(line: Column) -> Column:
 
 def template(line: Column) -> Column:
     """The line without its time, every message token that holds a digit replaced by ``<*>``."""
-    return F.concat(_level_and_logger(line), F.lit(": "), F.regexp_replace(message(line), _TOKEN_WITH_DIGIT, VARIABLE))
+    return F.concat(_level_and_logger(line), F.lit(": "), mask_numbered_tokens(message(line)))
+
+
+def mask_numbered_tokens(text: Column) -> Column:
+    return F.regexp_replace(text, _TOKEN_WITH_DIGIT, VARIABLE)
 
 
 def _level_and_logger(line: Column) -> Column:

@@ -50,6 +50,10 @@ class LineForm:
         """The type of each field, by name, in the order of the groups."""
         return {name: data_type or "string" for name, data_type in _FIELD.findall(self.pattern)}
 
+    def with_text(self) -> "LineForm":
+        """The same form with the whole line as one more field, ``line_text``."""
+        return LineForm(f"(?<line_text>{self.pattern})", self.cue)
+
     def all_in(self, log: str) -> Column:
         """The fields of every fitting line of a multi-line text, as an array of structs; null without the cue."""
         lines = rf"split({log}, '\n')"

@@ -11,10 +11,11 @@ from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.copies import count_copies, join_counted
 from logtriage.distributed.joins import lookup
 from logtriage.formats import FAILED_STATE
-from logtriage.keys import APPLICATION, ATTEMPT
-from logtriage.operators.events import EVENT_COLUMNS, of_kind
+from logtriage.keys import APPLICATION, ATTEMPT, ATTEMPT_SCHEMA
+from logtriage.operators.events import of_kind
 
 ATTEMPT_COLUMNS = [*ATTEMPT, "user_name", "start_time", "end_time", "containers"]
+SUMMARY_SCHEMA = f"{ATTEMPT_SCHEMA}, user_name string, start_time string, end_time string, container_count bigint"
 
 
 def shows_failure() -> Column:
@@ -24,7 +25,7 @@ def shows_failure() -> Column:
 
 def tally_events(events: DataFrame) -> DataFrame:
     """The distinct events with their ``copies``, computed once for all the steps below."""
-    return materialize(count_copies(events.select(*EVENT_COLUMNS)))
+    return materialize(count_copies(events))
 
 
 def distinct_app_users(activations: DataFrame) -> DataFrame:
@@ -71,6 +72,25 @@ def failed_attempts(tally: DataFrame) -> DataFrame:
     return with_users(with_containers(attempt_spans(tally), tally), tally).select(*ATTEMPT_COLUMNS, "copies")
 
 
+def failed_attempt_summaries(events: DataFrame) -> DataFrame:
+    """One row per failed attempt: the smallest user, start and end among its rows, and its number of containers."""
+    owners = of_kind(events, "activation").groupBy(*APPLICATION).agg(F.min("user_name").alias("user_name"))
+    attempts = (
+        events.where("attempt IS NOT NULL")
+        .groupBy(*ATTEMPT)
+        .agg(
+            F.expr("min(if(kind = 'start', event_time, NULL)) AS start_time"),
+            F.expr("min(if(kind = 'end', event_time, NULL)) AS any_end"),
+            F.expr(f"min(if(final_state = '{FAILED_STATE}', event_time, NULL)) AS failed_end"),
+            F.expr("bool_or(exit_code <> 0) AS exited_badly"),
+            F.count_distinct("container_no").alias("container_count"),
+        )
+        .withColumn("end_time", F.expr("CASE WHEN exited_badly THEN any_end WHEN NOT exited_badly THEN failed_end END"))
+        .where("start_time IS NOT NULL AND end_time IS NOT NULL AND container_count > 0")
+    )
+    return lookup(attempts, owners, APPLICATION).select(*ATTEMPT, "user_name", "start_time", "end_time", "container_count")
+
+
 def containers_as_text(attempts: DataFrame) -> DataFrame:
     """Replace the ``containers`` array by ``number@host`` entries separated by commas."""
     entries = F.transform("containers", lambda one: F.concat_ws("@", one["container_no"], one["host"]))

@@ -13,15 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtriage.formats import LOG_TIME, SECTION_HEADER, SECTION_PREFIX
-from logtriage.functions.forms import extract, sql_string, without_carriage_returns
+from logtriage.formats import SECTION_HEADER
+from logtriage.functions.forms import extract, without_carriage_returns
+from logtriage.functions.sections import header_line, host_of_node, section_text, split_sections, timed_lines
 from logtriage.keys import ATTEMPT, CONTAINER
 
 
-def split_records(files: DataFrame, content: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Cut the aggregated log text in column ``content`` into records, before every line that opens a section."""
-    pieces = F.split(without_carriage_returns(F.col(content)), rf"\n(?={SECTION_PREFIX})")
-    return files.select(*keep, F.explode(pieces).alias("value"))
+def dump_records(dumps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cut whole aggregated log files, one per row in ``content``, into records."""
+    return dumps.select(*keep, F.explode(split_sections("content")).alias("value"))
 
 
 def nonempty_records(records: DataFrame) -> DataFrame:
@@ -30,23 +30,16 @@ def nonempty_records(records: DataFrame) -> DataFrame:
 
 def container_sections(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records whose first line names a container, with its key, its ``host`` and the cleaned ``log_text``."""
-    text = F.col("value")
-    body = F.when(text.startswith(SECTION_PREFIX), F.substr(text, F.lit(len(SECTION_PREFIX) + 1))).otherwise(text)
     return (
-        extract(records, _header_line(), SECTION_HEADER, [*keep, "value"])
-        .withColumn("value", without_carriage_returns(text))
-        .select(
-            *keep,
-            *CONTAINER,
-            F.regexp_replace("node", r"_\d++\z", "").alias("host"),
-            F.rtrim(body, F.lit("\n")).alias("log_text"),
-        )
+        extract(records, header_line("value"), SECTION_HEADER, [*keep, "value"])
+        .withColumn("value", without_carriage_returns(F.col("value")))
+        .select(*keep, *CONTAINER, host_of_node("node").alias("host"), section_text("value").alias("log_text"))
     )
 
 
 def headerless_records(records: DataFrame) -> DataFrame:
     """The non-empty records that ``container_sections`` passes over."""
-    headers = nonempty_records(records).withColumn("_header", _header_line())
+    headers = nonempty_records(records).withColumn("_header", header_line("value"))
     return headers.where(~SECTION_HEADER.fits("_header")).drop("_header")
 
 
@@ -55,10 +48,8 @@ def summarize_sections(sections: DataFrame, *columns: Column | str) -> DataFrame
 
     The fullest copy has the most lines that begin with a time. The digest settles ties whatever the order of rows.
     """
-    starts_with_time = sql_string(rf"\A{LOG_TIME}")
-    timed_lines = rf"size(filter(split(log_text, '\n'), line -> line RLIKE {starts_with_time}))"
-    rank = F.expr(f"struct(-{timed_lines} AS shortfall, md5(log_text) AS digest) AS copy_rank")
-    return sections.select(*CONTAINER, rank, F.struct(*columns).alias("summary"))
+    rank = F.struct((-timed_lines("log_text")).alias("shortfall"), F.md5("log_text").alias("digest"))
+    return sections.select(*CONTAINER, rank.alias("copy_rank"), F.struct(*columns).alias("summary"))
 
 
 def fullest_copies(summaries: DataFrame) -> DataFrame:
@@ -114,10 +105,6 @@ def logs_per_attempt(sections: DataFrame) -> DataFrame:
     )
 
 
-def _header_line() -> Column:
-    return without_carriage_returns(F.substring_index("value", "\n", 1))
-
-
 def _drivers(rows: DataFrame, summary: Column, rank: Column) -> DataFrame:
     lowest = rows.groupBy(*ATTEMPT).agg(F.min("container_no").alias("driver_no"), F.min_by(summary, rank).alias("summary"))
     return lowest.select(*ATTEMPT, "driver_no", "summary.*")

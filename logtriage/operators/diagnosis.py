@@ -24,7 +24,6 @@ DIAGNOSIS_COLUMNS = [*ATTEMPT, *VERDICT_COLUMNS]
 DIAGNOSIS_SCHEMA = f"{ATTEMPT_SCHEMA}, {VERDICT_SCHEMA}"
 
 _FRAMED_TRACES = ["master", "executor"]
-_EXECUTOR_CLUES = ["executor_type", "executor_frames"]
 
 
 def section_clues(sections: DataFrame, *extra: Column, conventions: Conventions = STRICT) -> DataFrame:
@@ -54,15 +53,19 @@ def clue_columns(conventions: Conventions) -> list[Column]:
 
 
 def gather_evidence(clues: DataFrame) -> DataFrame:
-    """One row per attempt whose driver reports no success. Errors of executors it does not blame play no part."""
+    """One row per attempt whose driver reports no success.
+
+    Clues named ``executor_...`` come from the container that the driver blames, all others from the driver.
+    """
+    executor_clues = [name for name in clues.columns if name.startswith("executor_")]
     drivers = (
-        drivers_among(clues.drop(*_EXECUTOR_CLUES))
+        drivers_among(clues.drop(*executor_clues))
         .where("NOT succeeded")
         .select("*", "failed_stage.*")
         .withColumn("executor_no", signals.blamed_container("stage_message"))
     )
     executors = clues.where("executor_type IS NOT NULL").selectExpr(
-        *ATTEMPT, "container_no AS executor_no", *_EXECUTOR_CLUES
+        *ATTEMPT, "container_no AS executor_no", *executor_clues
     )
     evidence = drivers.join(executors, [*ATTEMPT, "executor_no"], "left")
     for name in _FRAMED_TRACES:
@@ -82,9 +85,14 @@ def diagnose_clues(clues: DataFrame) -> DataFrame:
     return classify_failures(gather_evidence(clues))
 
 
+def diagnose_section_clues(summaries: DataFrame) -> DataFrame:
+    """The verdicts for rows of ``section_clues``, such as those kept from earlier loads."""
+    return diagnose_clues(materialize(fullest_copies(summaries))).select(*DIAGNOSIS_COLUMNS)
+
+
 def diagnose_attempts(sections: DataFrame, conventions: Conventions = STRICT) -> DataFrame:
     """One verdict per attempt whose Spark driver reports no success."""
-    return diagnose_clues(container_clues(sections, conventions=conventions)).select(*DIAGNOSIS_COLUMNS)
+    return diagnose_section_clues(section_clues(sections, conventions=conventions))
 
 
 def decided_by(diagnoses: DataFrame, branch: Iterable[rules.Rule]) -> DataFrame:

@@ -28,6 +28,11 @@ EVENT_SCHEMA = (
 EVENT_COLUMNS = [column.split()[0] for column in EVENT_SCHEMA.split(", ")]
 
 
+def report_forms(*kinds: str) -> dict[str, LineForm]:
+    """Some of the report's forms, for a job that need not pay for parsing the others."""
+    return {kind: REPORT_FORMS[kind] for kind in kinds}
+
+
 def rm_events(lines: DataFrame, forms: Mapping[str, LineForm] = REPORT_FORMS, keep: Sequence[str] = ()) -> DataFrame:
     """All kinds of event from one pass over the log. ``attempt`` is null for activations, which serve every attempt."""
     return extract_kinds(lines, _line(), forms, keep)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from logtriage import formats
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.joins import lookup
-from logtriage.functions.forms import LineForm
 from logtriage.functions.times import millis_between, rm_time
 from logtriage.keys import APPLICATION, ATTEMPT, CONTAINER
 from logtriage.operators.attempts import shows_failure
@@ -18,12 +17,8 @@ from logtriage.operators.events import REPORT_FORMS, of_kind, rm_events
 UNDIAGNOSED = 0
 JOB = ["user_name", "app_name"]
 
-_CLUSTER_FORMS = {
-    **REPORT_FORMS,
-    "allocation": LineForm(f"(?<line_text>{formats.ALLOCATION.pattern})", formats.ALLOCATION.cue),
-    "release": formats.RELEASE,
-    "node_loss": formats.NODE_LOSS,
-}
+PLACEMENT_FORMS = {"allocation": formats.ALLOCATION.with_text()}
+_CLUSTER_FORMS = {**REPORT_FORMS, **PLACEMENT_FORMS, "release": formats.RELEASE, "node_loss": formats.NODE_LOSS}
 
 
 def cluster_events(lines: DataFrame) -> DataFrame:

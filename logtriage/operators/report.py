@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.copies import expand_copies, number_copies
+from logtriage.distributed.joins import range_join
 from logtriage.distributed.ordered import running
 from logtriage.formats import STRICT, Conventions
 from logtriage.functions import ids
@@ -59,6 +61,13 @@ def report_table(report: DataFrame) -> DataFrame:
     return expand_copies(containers_as_text(report))
 
 
+def reports_by_request(report: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request, the rows of a counted report from its ``range_start`` to its ``range_end``, flat."""
+    rows = materialize(report_table(report))
+    asked = range_join(requests.select("request_id", "range_start", "range_end"), "range_start", "range_end", rows, "app_id")
+    return asked.join(rows, "app_id").select("request_id", *rows.columns)
+
+
 def sorted_report(table: DataFrame) -> DataFrame:
     """Order by application, then attempt."""
     return table.orderBy(*ATTEMPT)
