@@ -26,8 +26,8 @@ def state_dwell_times(lines: DataFrame) -> DataFrame:
     moves = changes.selectExpr(
         "*",
         """inline(array(
-            struct(from_state AS state, if(from_state = to_state, 0, 2) AS turn, FALSE AS arrival),
-            struct(to_state AS state, 1 AS turn, TRUE AS arrival)))""",
+            struct(from_state AS state, if(from_state = to_state, 2, 4) AS turn, FALSE AS arrival),
+            struct(to_state AS state, if(from_state = to_state, 3, 1) AS turn, TRUE AS arrival)))""",
     )
     matched = running(
         moves, [*ATTEMPT, "state"], ["changed_at", "turn"], maxima={"entered_at": F.expr("if(arrival, changed_at, NULL)")}
