@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize
-from logtriage.distributed.joins import lookup
-from logtriage.distributed.totals import overall
-from logtriage.functions.forms import sql_string, whole_line
+from logtriage.functions.forms import holds_sql, sql_string, whole_line
 from logtriage.keys import ATTEMPT, CONTAINER
 from logtriage.operators.containers import drivers_among, read_container_logs
 from logtriage.operators.signals import signal_columns
 
-CATALOGUE_BYTES_PER_PASS = 1024 * 1024
+PHRASES_PER_PASS = 200
 
 
 def first_matching_lines(sections: DataFrame, pattern: str, context_lines: int = 3) -> DataFrame:
@@ -34,26 +32,24 @@ def first_matching_lines(sections: DataFrame, pattern: str, context_lines: int =
     )
 
 
-def known_issue_matches(sections: DataFrame, issues: DataFrame, bytes_per_pass: int = CATALOGUE_BYTES_PER_PASS) -> DataFrame:
+def known_issue_matches(sections: DataFrame, issues: DataFrame, phrases_per_pass: int = PHRASES_PER_PASS) -> DataFrame:
     """For each issue, how many container logs, attempts and unsuccessful attempts contain its ``phrase``.
 
-    The phrases travel to the tasks that scan the logs. A catalogue larger than ``bytes_per_pass`` is dealt into
-    shares of about that size, with one pass over the logs for each.
+    The phrases become constants of the scan. The catalogue is counted first, and one that is too long for a single
+    pass over the logs is dealt into shares of about ``phrases_per_pass``, with a pass for each.
     """
     phrases = issues.where("phrase <> ''").select("phrase")
-    catalogue_bytes = phrases.agg(F.sum(F.octet_length("phrase"))).first()[0] or 1
-    passes = math.ceil(catalogue_bytes / bytes_per_pass)
-    shares = [phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == share) for share in range(passes)]
-    reach = reduce(DataFrame.unionByName, [_phrase_reach(sections, share) for share in shares])
+    passes = max(1, math.ceil(phrases.count() / phrases_per_pass))
+    shares = (phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == share).distinct() for share in range(passes))
+    reach = reduce(DataFrame.union, (_phrase_reach(sections, [row.phrase for row in share.collect()]) for share in shares))
     counts = ["containers", "attempts", "diagnosed_attempts"]
     return issues.join(reach, "phrase", "left").select("issue_id", *counts).fillna(0, counts)
 
 
-def _phrase_reach(sections: DataFrame, phrases: DataFrame) -> DataFrame:
-    # A higher-order function may not hold a subquery, and the explode keeps the optimizer from moving it into one.
-    with_phrases = sections.withColumn("catalogue", F.explode(F.array(overall(phrases, F.collect_set("phrase")))))
-    found = F.expr("filter(catalogue, phrase -> contains(log_text, phrase)) AS found")
-    logs = materialize(read_container_logs(with_phrases, found, *signal_columns("succeeded")))
+def _phrase_reach(sections: DataFrame, phrases: list[str]) -> DataFrame:
+    hits = ", ".join(f"if({holds_sql('log_text', phrase)}, {sql_string(phrase)}, NULL)" for phrase in phrases)
+    found = F.expr(f"array_compact(CAST(array({hits}) AS array<string>)) AS found")
+    logs = materialize(read_container_logs(sections, found, *signal_columns("succeeded")))
     per_attempt = logs.select(*ATTEMPT, F.explode("found").alias("phrase")).groupBy(*ATTEMPT, "phrase").count()
     return (
         per_attempt.join(drivers_among(logs.select(*CONTAINER, "succeeded")), ATTEMPT)

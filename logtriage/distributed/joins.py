@@ -5,16 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 _CELL_BITS = (0, 4, 8, 12, 16)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be hot, to a ``table`` with few rows per key.
 
-    Adaptive execution broadcasts the table if it measures small and otherwise splits the hot partitions of ``rows``.
-    It only splits a join whose sides both come straight from a shuffle, which a table that was just aggregated on
-    the key does not, so the table's partitioning is dropped first.
+    Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot partitions of ``rows``.
+    Two things would silently prevent that split. A table that was just aggregated on the key needs no shuffle to be
+    read from, so its partitioning is dropped. And a later step on the same key would cost a further shuffle, so the
+    session is told to accept that, unless it already has a setting of its own.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(SPLIT_SKEW_SETTING, None) is None:
+        settings.set(SPLIT_SKEW_SETTING, "true")
     return rows.join(table.hint("rebalance"), list(on), how)
 
 
@@ -25,9 +31,9 @@ def range_join(ranges: DataFrame, low: str, high: str, points: DataFrame, point:
     of each of five widths, and every range picks the width at which it covers only a few cells. A cell never holds
     more than 65,536 points, and only the two cells at a range's ends hold points that do not match.
     """
-    values = points.select(point).distinct()
+    highest = points.agg(F.max(point)).scalar()
     clipped = ranges.where(F.col(low) <= F.col(high)).withColumns(
-        {"_low": F.greatest(low, F.lit(0)), "_high": F.least(high, F.coalesce(_highest(points, point), F.lit(-1)))}
+        {"_low": F.greatest(low, F.lit(0)), "_high": F.least(high, F.coalesce(highest, F.lit(-1)))}
     )
     width = F.col("_high") - F.col("_low")
     bits = F.greatest(*[F.when(width >= 2**bits - 1, bits) for bits in _CELL_BITS])
@@ -36,12 +42,11 @@ def range_join(ranges: DataFrame, low: str, high: str, points: DataFrame, point:
         .withColumn("_bits", bits)
         .withColumn("_cell", F.expr("explode(sequence(shiftright(_low, _bits), shiftright(_high, _bits)))"))
     )
-    point_cells = values.withColumn("_bits", F.explode(F.lit(list(_CELL_BITS)))).withColumn(
-        "_cell", F.expr(f"shiftright(bigint({point}), _bits)")
+    point_cells = (
+        points.select(point)
+        .distinct()
+        .withColumn("_bits", F.explode(F.lit(list(_CELL_BITS))))
+        .withColumn("_cell", F.expr(f"shiftright(bigint({point}), _bits)"))
     )
     pairs = range_cells.join(point_cells, ["_bits", "_cell"]).where(F.col(point).between(F.col(low), F.col(high)))
     return pairs.select(*ranges.columns, point)
-
-
-def _highest(points: DataFrame, point: str):
-    return points.agg(F.max(point)).scalar()

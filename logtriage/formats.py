@@ -1,13 +1,18 @@
 """What YARN and Spark write to their logs: every line pattern, marker and stand-in value in one place.
 
 Numbers and tokens use possessive quantifiers (``++``), so they always take a whole run of characters. Wildcards are
-greedy, so where two lines have run together the last id on the line counts.
+greedy, so where two lines have run together the last id on the line counts. Only a wildcard that leads up to fixed
+text is lazy, which yields the same fields sooner.
 """
 
 from dataclasses import dataclass
 
 from logtriage.functions.forms import LineForm
 
+# ASCII white space. Java looks a spelled-out class up in a table, several times faster than it negates ``\s``.
+BLANKS = r" \t\n\x0B\f\r"
+_TOKEN = rf"[^{BLANKS}]++"
+
 # Times as the ResourceManager and the containers print them.
 RM_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}"
 LOG_TIME = r"\d\d/\d\d/\d\d \d\d:\d\d:\d\d"
@@ -23,24 +28,24 @@ CONTAINER_ID = rf"container_(?:e(?<epoch:int>\d++)_)?{_ATTEMPT_NUMBERS}_(?<conta
 _TIMED = rf"(?<event_time>{RM_TIME}).+"
 START = LineForm(rf"{_TIMED}{ATTEMPT_ID}.+from ALLOCATED to LAUNCHED.*", cue="ALLOCATED to LAUNCHED")
 ACTIVATION = LineForm(
-    rf".+java:activateApplications\(\d++\)\).+{APPLICATION_ID} from user: (?<user_name>\S++)"
-    r"(?: activated in queue: (?<queue>\S++))?.*",
+    rf".+?java:activateApplications\(\d++\)\).+{APPLICATION_ID} from user: (?<user_name>{_TOKEN})"
+    rf"(?: activated in queue: (?<queue>{_TOKEN}))?.*",
     cue="java:activateApplications(",
 )
 ALLOCATION = LineForm(
-    rf".+FiCaSchedulerNode\.java:allocateContainer\(\d++\)\).+{CONTAINER_ID}.+host (?<host>[^:\s]++).*",
+    rf".+?FiCaSchedulerNode\.java:allocateContainer\(\d++\)\).+{CONTAINER_ID}.+host (?<host>[^:{BLANKS}]++).*",
     cue="java:allocateContainer(",
 )
-END = LineForm(rf"{_TIMED}{ATTEMPT_ID}.+from FINAL_SAVING to (?<final_state>\S++).*", cue="FINAL_SAVING to ")
+END = LineForm(rf"{_TIMED}{ATTEMPT_ID}.+from FINAL_SAVING to (?<final_state>{_TOKEN}).*", cue="FINAL_SAVING to ")
 EXIT = LineForm(
-    rf".+\(RMAppAttemptImpl\.java:rememberTargetTransitionsAndStoreState\(\d++\)\).+{ATTEMPT_ID}"
+    rf".+?\(RMAppAttemptImpl\.java:rememberTargetTransitionsAndStoreState\(\d++\)\).+{ATTEMPT_ID}"
     r".+exit status: (?<exit_code:int>-?\d++)",
     cue="java:rememberTargetTransitionsAndStoreState(",
 )
 RELEASE = LineForm(rf"{_TIMED}Released container {CONTAINER_ID}.*", cue="Released container ")
-NODE_LOSS = LineForm(rf"{_TIMED}Node (?<host>[^:\s]++):\d++ changed from RUNNING to LOST.*", cue="RUNNING to LOST")
+NODE_LOSS = LineForm(rf"{_TIMED}Node (?<host>[^:{BLANKS}]++):\d++ changed from RUNNING to LOST.*", cue="RUNNING to LOST")
 STATE_CHANGE = LineForm(
-    rf"{_TIMED}{ATTEMPT_ID} State change from (?<from_state>\S++) to (?<to_state>\S++).*", cue="State change from "
+    rf"{_TIMED}{ATTEMPT_ID} State change from (?<from_state>{_TOKEN}) to (?<to_state>{_TOKEN}).*", cue="State change from "
 )
 ANY_TIMED_LINE = LineForm(rf"(?<event_time>{RM_TIME}).*")
 ALLOCATED_MEMORY = r"<memory:(\d++),"
@@ -48,7 +53,7 @@ FAILED_STATE = "FAILED"
 
 # The line that opens a container's section of an aggregated log.
 SECTION_PREFIX = "Container: "
-SECTION_HEADER = LineForm(rf".*{CONTAINER_ID} on (?<node>\S++).*", cue="container_")
+SECTION_HEADER = LineForm(rf".*{CONTAINER_ID} on (?<node>{_TOKEN}).*", cue="container_")
 
 # Levels of container log entries.
 PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
@@ -59,22 +64,22 @@ ALL_LEVELS = ("TRACE", "DEBUG", "INFO", *PROBLEM_LEVELS)
 SUCCESS_PHRASE = "INFO ApplicationMaster: Final app status: SUCCEEDED"
 RESULT_TOO_LARGE_PHRASE = "is bigger than spark.driver.maxResultSize"
 FINAL_FAILURE = LineForm(
-    r".+INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (?<exception>.*?):.+",
+    r".+?INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (?<exception>.*?):.+",
     cue="Final app status: FAILED",
 )
 FAILED_STAGE = LineForm(
-    r".+INFO DAGScheduler:.+Stage (?<stage:int>\d++) \(.+:(?<stage_line:int>\d++)\) failed in(?<stage_message>.*)",
+    r".+?INFO DAGScheduler:.+Stage (?<stage:int>\d++) \(.+:(?<stage_line:int>\d++)\) failed in(?<stage_message>.*)",
     cue=") failed in",
 )
 BLAMED_CONTAINER = r".+container_(?:e\d++_)?\d++_\d++_\d++_(\d++).+"
 MEMORY_KILL = LineForm(
-    rf".+WARN YarnAllocator: {CONTAINER_ID} stopped over its memory limit: "
+    rf".+?WARN YarnAllocator: {CONTAINER_ID} stopped over its memory limit: "
     r"(?<used_mb:int>\d++) MB used of (?<limit_mb:int>\d++) MB.*",
     cue="MB used of",
 )
 LOST_TASK = LineForm(
-    r".+WARN TaskSetManager: Lost task (?<task:int>\d++)\.\d++ in stage (?<stage:int>\d++)\.\d++ "
-    r"\(TID \d++, (?<host>[^,\s]++), executor \d++\).*",
+    r".+?WARN TaskSetManager: Lost task (?<task:int>\d++)\.\d++ in stage (?<stage:int>\d++)\.\d++ "
+    rf"\(TID \d++, (?<host>[^,{BLANKS}]++), executor \d++\).*",
     cue="Lost task ",
 )
 
@@ -87,7 +92,7 @@ ERROR_MARKERS = {
 }
 
 # Parts of a stack trace, and the packages that tell whose code a frame is.
-FRAME_NAME = r"(?md)^[^\S\n]++at ([^\s(]++)\("
+FRAME_NAME = rf"(?md)^[ \t\x0B\f]++at ([^({BLANKS}]+)\("
 CAUSE_PREFIX = "Caused by: "
 CAUSE_TYPE = rf"\n{CAUSE_PREFIX}([^:\n]*+)"
 SPARK_PACKAGE = "org.apache.spark"
@@ -123,7 +128,7 @@ _OWN_FILE = r"\(\k<program>\.scala:(?<code_line:int>\d++)\)"
 
 # A name of several words whose last is an unpackaged Scala object with numbered closure classes.
 STRICT = Conventions(
-    submission=LineForm(rf".+INFO SparkContext: {_SUBMITTED}.+ (?<app_name>\w++)", cue=_SUBMITTED),
+    submission=LineForm(rf".+?INFO SparkContext: {_SUBMITTED}.+ (?<app_name>\w++)", cue=_SUBMITTED),
     closure_frame=LineForm(rf".+at (?<program>\w++)\$\$anonfun\$\d++\.apply{_OWN_FILE}", cue="$anonfun$"),
     main_frame=LineForm(rf".+at (?<program>\w++)\$\.main{_OWN_FILE}", cue="$.main("),
 )
@@ -131,7 +136,7 @@ STRICT = Conventions(
 # Also one-word names, objects in a package and the closure names of newer Scala versions.
 _PACKAGED = r".+at (?:[\w.]+\.)?(?<program>\w++)"
 RELAXED = Conventions(
-    submission=LineForm(rf".+INFO SparkContext: {_SUBMITTED}.* (?<app_name>\w++)", cue=_SUBMITTED),
+    submission=LineForm(rf".+?INFO SparkContext: {_SUBMITTED}.* (?<app_name>\w++)", cue=_SUBMITTED),
     closure_frame=LineForm(
         rf"{_PACKAGED}\$(?:\$anonfun\$\d++\.apply|\.\$anonfun\$main\$\d++){_OWN_FILE}", cue="$anonfun$"
     ),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logtriage.formats import ALL_LEVELS, LOG_TIME
+from logtriage.formats import ALL_LEVELS, BLANKS, LOG_TIME
 from logtriage.functions.forms import sql_string
 from logtriage.functions.times import log_time
 
@@ -13,7 +13,7 @@ VARIABLE = "<*>"
 
 _TIME_LENGTH = len("yy/MM/dd HH:mm:ss")
 # Starts only where a token starts and never backs up, so it takes linear time on a very long token.
-_TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+_TOKEN_WITH_DIGIT = rf"(?<![^{BLANKS}])[^{BLANKS}0123456789]*+\d[^{BLANKS}]*"
 
 
 def entry_lines(log: str, levels: Sequence[str] = ALL_LEVELS) -> Column:
@@ -57,4 +57,4 @@ def _level_and_logger(line: Column) -> Column:
 
 
 def _entry_start(levels: Sequence[str]) -> str:
-    return rf"{LOG_TIME} (?:{'|'.join(levels)}) [^:\s]++: "
+    return rf"{LOG_TIME} (?:{'|'.join(levels)}) [^:{BLANKS}]+: "

@@ -32,6 +32,11 @@ def sql_string(text: str) -> str:
     return f"'{escaped}'"
 
 
+def holds_sql(text: str, phrase: str) -> str:
+    """SQL for ``contains`` on a long text. A regular expression can skip ahead where ``contains`` tries every byte."""
+    return f"{text} RLIKE {sql_string(re.escape(phrase))}"
+
+
 @dataclass(frozen=True)
 class LineForm:
     """One kind of log line.
@@ -57,7 +62,7 @@ class LineForm:
     def all_in(self, log: str) -> Column:
         """The fields of every fitting line of a multi-line text, as an array of structs; null without the cue."""
         lines = rf"split({log}, '\n')"
-        return F.expr(f"if({self._cued(log)}, {self.read_sql(lines)}, NULL)")
+        return F.expr(f"if({holds_sql(log, self.cue)}, {self.read_sql(lines)}, NULL)")
 
     def first_in(self, log: str) -> Column:
         """The fields of the first fitting line of a multi-line text, or null."""
@@ -65,7 +70,8 @@ class LineForm:
 
     def fits(self, line: str) -> Column:
         """Whether a single line fits; false for null."""
-        return F.expr(f"if({self._cued(line)}, size({self.read_sql(f'array({line})')}) = 1, FALSE)")
+        fitting = f"exists(array({self._capture(line, self.fields)}), parts -> {_fits('parts', self.fields)})"
+        return F.expr(f"if({self._cued(line)}, {fitting}, FALSE)")
 
     def read_sql(self, lines: str) -> str:
         """SQL for the fields of those elements of the SQL array ``lines`` that fit, in order."""

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from logtriage import formats
 from logtriage.formats import STRICT, Conventions
-from logtriage.functions.forms import whole_line
+from logtriage.functions.forms import holds_sql, whole_line
 
 
 def succeeded(log: str) -> Column:
-    return F.contains(log, F.lit(formats.SUCCESS_PHRASE))
+    return F.expr(holds_sql(log, formats.SUCCESS_PHRASE))
 
 
 def getter_error(log: str) -> Column:
     """Whether a thread that fetches task results died."""
-    return F.contains(log, F.lit(formats.ERROR_MARKERS["getter"]))
+    return F.expr(holds_sql(log, formats.ERROR_MARKERS["getter"]))
 
 
 def result_too_large(log: str) -> Column:
-    return F.contains(log, F.lit(formats.RESULT_TOO_LARGE_PHRASE))
+    return F.expr(holds_sql(log, formats.RESULT_TOO_LARGE_PHRASE))
 
 
 def final_exception(log: str) -> Column:

@@ -8,19 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logtriage.formats import RM_TIME
+from logtriage.functions.forms import sql_string
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 
+_RM_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss,SSS")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MILLISECOND = "INTERVAL '0.001' SECOND"
 
 
-def rm_time(text: Column | str) -> Column:
+def rm_time(text: str) -> Column:
     """The ResourceManager time that ``text`` begins with; null if there is none or no such time exists."""
-    stamp = F.regexp_substr(text, F.lit(rf"\A(?!0000){RM_TIME}"))
-    return F.replace(stamp, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    starts_with_time = sql_string(rf"\A(?!0000){RM_TIME}")
+    iso_time = f"replace(substr({text}, 1, {_RM_TIME_LENGTH}), ',', '.')"
+    return F.expr(f"if({text} RLIKE {starts_with_time}, try_cast({iso_time} AS timestamp_ntz), NULL)")
 
 
 def log_time(stamp: Column) -> Column:

@@ -1,19 +1,20 @@
 """Stack traces: cutting one out of a log, and reading its exception, causes and frames."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logtriage import formats
 from logtriage.formats import STRICT, Conventions
-from logtriage.functions.forms import LineForm, sql_string
+from logtriage.functions.forms import LineForm, holds_sql, sql_string
 
 
 def error_block(log: str, marker: str) -> Column:
     """The text after the first ``marker``, up to its next occurrence or the next log time; null without it."""
-    quoted_marker = sql_string(rf"\Q{marker}\E")
-    after_marker = f"split({log}, {quoted_marker}, 3)[1]"
+    after_marker = f"split({log}, {sql_string(re.escape(marker))}, 3)[1]"
     before_next_entry = f"split({after_marker}, {sql_string(formats.LOG_TIME)}, 2)[0]"
-    return F.expr(rf"if(contains({log}, {sql_string(marker)}), trim(TRAILING '\n' FROM {before_next_entry}), NULL)")
+    return F.expr(rf"if({holds_sql(log, marker)}, trim(TRAILING '\n' FROM {before_next_entry}), NULL)")
 
 
 def error_type(block: str) -> Column:
@@ -49,7 +50,8 @@ def user_frame(frames: str, app_name: str) -> Column:
 def _frames(block: str, kind: str, form: LineForm) -> Column:
     """A frame's ``origin`` is whose code it was calling, so each line is read together with the one above it."""
     lines = rf"split({block}, '\n')"
-    line_pairs = rf"zip_with(concat(array(''), {lines}), {lines}, (above, line) -> concat(above, '\n', line))"
+    pair = rf"if(contains(line, {sql_string(form.cue)}), concat(above, '\n', line), NULL)"
+    line_pairs = f"zip_with(concat(array(''), {lines}), {lines}, (above, line) -> {pair})"
     with_callee = LineForm(rf"(?<callee>[^\n]*+)\n(?:{form.pattern})", form.cue)
     return F.expr(
         f"""transform({with_callee.read_sql(line_pairs)}, frame -> struct(

@@ -1,55 +1,58 @@
-"""Groups among the failures that the rules call unknown, as a starting point for new rules."""
+"""Groups among the failures that the rules call unknown, as a starting point for new rules.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+An attempt is a vector of ones and zeros for the warning and error templates that it did and did not log. Clustering
+is divisive and monothetic: all attempts start in one cluster, and a cluster is split by the one template that varies
+most within it. Each cluster is thus the answer to a few yes-or-no questions, which is already the form of a rule.
+The method only counts, so it needs no vectors in memory, no bound on the vocabulary and no random start.
+"""
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from logtriage.distributed.checkpoints import materialize
+from logtriage.distributed.checkpoints import materialize_as_table
 from logtriage.distributed.joins import lookup
 from logtriage.keys import ATTEMPT
 from logtriage.learning.features import Failures
 from logtriage.operators.rules import Category
 
-_TEMPLATE_BUCKETS = 2**15
-_PROFILES_PER_PARTITION = 200_000
-
-
-def cluster_unknown_failures(failures: Failures, clusters: int = 8, seed: int = 1) -> DataFrame:
-    """Give each unknown failure a ``cluster_no`` by k-means over which warning and error templates it logged.
-
-    Attempts with the same templates share a *profile*. Only the distinct profiles are clustered, weighted by their
-    number of attempts. If there are no more of them than clusters, each is a cluster of its own.
-    """
-    attempts = materialize(_with_profile(failures.attempts.where(F.col("category") == int(Category.UNKNOWN)), failures.templates))
-    profiles = materialize(attempts.groupBy("profile", "buckets").agg(F.count("*").alias("weight")))
-    profile_count = profiles.count()
-    if profile_count <= clusters:
-        listed = profiles.agg(F.sort_array(F.collect_list("profile")).alias("profiles"))
-        assigned = listed.select(F.posexplode("profiles").alias("cluster_no", "profile"))
-    else:
-        assigned = _k_means(profiles, profile_count, clusters, seed)
-    return lookup(attempts, assigned, ["profile"]).select(*ATTEMPT, "template_count", "cluster_no")
-
-
-def _with_profile(attempts: DataFrame, templates: DataFrame) -> DataFrame:
-    digest = F.xxhash64("template")
-    logged = templates.groupBy(*ATTEMPT).agg(
-        F.count("*").cast("int").alias("template_count"),
-        F.bit_xor(digest).alias("profile"),
-        F.sort_array(F.collect_set(F.pmod(digest, F.lit(_TEMPLATE_BUCKETS)))).alias("buckets"),
-    )
-    return attempts.join(logged, ATTEMPT, "left").selectExpr(
-        *ATTEMPT,
-        "coalesce(template_count, 0) AS template_count",
-        "coalesce(profile, 0) AS profile",
-        "coalesce(buckets, array()) AS buckets",
+
+def cluster_unknown_failures(failures: Failures, clusters: int = 8) -> DataFrame:
+    """Each unknown failure's ``template_count`` and ``cluster_no``. Clusters are split until there are enough."""
+    unknown = failures.attempts.where(F.col("category") == int(Category.UNKNOWN)).select(*ATTEMPT)
+    logged = lookup(failures.templates, unknown, ATTEMPT, "left_semi")
+    # Every attempt also gets a row without a template, by which it is counted even if it logged nothing.
+    members = materialize_as_table(logged.unionByName(unknown, allowMissingColumns=True))
+    members = members.withColumn("cluster_no", F.lit(0))
+    found = 1
+    while found < clusters and (splits := _best_splits(members, clusters - found)):
+        members = materialize_as_table(_split(members, splits, first_new_no=found))
+        found += len(splits)
+    counted = members.groupBy(*ATTEMPT, "cluster_no").agg(F.count("template").cast("int").alias("template_count"))
+    return counted.select(*ATTEMPT, "template_count", "cluster_no")
+
+
+def _best_splits(members: DataFrame, count: int) -> list[Row]:
+    """Up to ``count`` clusters, each with the template that holds most of its sum of squares, largest first."""
+    counts = members.groupBy("cluster_no", "template").count()
+    sizes = counts.where("template IS NULL").selectExpr("cluster_no", "count AS size")
+    # There is one size per cluster to broadcast.
+    return (
+        counts.join(F.broadcast(sizes), "cluster_no")
+        .where("count < size")
+        .groupBy("cluster_no")
+        .agg(F.expr("max(struct(count / size * (size - count) AS squares, template)) AS best"))
+        .orderBy(F.desc("best"), "cluster_no")
+        .select("cluster_no", "best.template")
+        .take(count)
     )
 
 
-def _k_means(profiles: DataFrame, profile_count: int, clusters: int, seed: int) -> DataFrame:
-    # The seeded start samples partition by partition, so the layout must depend on the rows alone.
-    laid_out = profiles.repartition(1 + profile_count // _PROFILES_PER_PARTITION, "profile").sortWithinPartitions("profile")
-    vectors = materialize(HashingTF(inputCol="buckets", outputCol="features", numFeatures=_TEMPLATE_BUCKETS).transform(laid_out))
-    model = KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster_no").fit(vectors)
-    return model.transform(vectors).select("profile", "cluster_no")
+def _split(members: DataFrame, splits: list[Row], first_new_no: int) -> DataFrame:
+    """Move the attempts that logged their cluster's splitting template to a new cluster."""
+    moves = [
+        F.when((F.col("cluster_no") == split.cluster_no) & (F.col("template") == split.template), new_no)
+        for new_no, split in enumerate(splits, start=first_new_no)
+    ]
+    movers = members.select(*ATTEMPT, F.coalesce(*moves).alias("new_no")).where("new_no IS NOT NULL")
+    moved = lookup(members, movers, ATTEMPT, "left")
+    return moved.select(*ATTEMPT, "template", F.coalesce("new_no", "cluster_no").alias("cluster_no"))

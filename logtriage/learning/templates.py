@@ -95,15 +95,14 @@ def _read_by_rm_parsers() -> Column:
 
 
 def _read_by_container_parsers() -> Column:
-    forms = [
-        formats.SECTION_HEADER,
-        formats.STRICT.submission,
-        formats.FINAL_FAILURE,
-        formats.FAILED_STAGE,
-        formats.MEMORY_KILL,
-        formats.LOST_TASK,
-    ]
-    phrases = [formats.SUCCESS_PHRASE, formats.RESULT_TOO_LARGE_PHRASE, *formats.ERROR_MARKERS.values()]
     line = F.col("line")
-    in_trace = line.rlike(formats.FRAME_NAME) | line.startswith(formats.CAUSE_PREFIX)
-    return reduce(or_, [*[form.fits("line") for form in forms], *[line.contains(phrase) for phrase in phrases], in_trace])
+    forms = [formats.FINAL_FAILURE, formats.FAILED_STAGE, formats.MEMORY_KILL, formats.LOST_TASK]
+    phrases = [formats.SUCCESS_PHRASE, formats.RESULT_TOO_LARGE_PHRASE, *formats.ERROR_MARKERS.values()]
+    readers = [
+        line.startswith(formats.SECTION_PREFIX) & formats.SECTION_HEADER.fits("line"),
+        line.startswith(formats.CAUSE_PREFIX),
+        line.rlike(rf"\A{formats.FRAME_NAME}"),
+        *[form.fits("line") for form in (formats.STRICT.submission, *forms)],
+        *[line.contains(phrase) for phrase in phrases],
+    ]
+    return reduce(or_, readers)

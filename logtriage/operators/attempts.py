@@ -58,8 +58,8 @@ def containers_per_attempt(allocations: DataFrame) -> DataFrame:
 
 def with_containers(spans: DataFrame, tally: DataFrame) -> DataFrame:
     """Attach ``containers`` to failed attempts. No list is built for an attempt without a sign of failure."""
-    suspects = tally.where(shows_failure()).select(*ATTEMPT)
-    allocations = of_kind(tally, "allocation").join(suspects, ATTEMPT, "left_semi")
+    suspects = tally.where(shows_failure()).select(*ATTEMPT).distinct()
+    allocations = lookup(of_kind(tally, "allocation"), suspects, ATTEMPT, "left_semi")
     return spans.join(containers_per_attempt(allocations), ATTEMPT)
 
 

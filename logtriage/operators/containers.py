@@ -48,7 +48,7 @@ def summarize_sections(sections: DataFrame, *columns: Column | str) -> DataFrame
 
     The fullest copy has the most lines that begin with a time. The digest settles ties whatever the order of rows.
     """
-    rank = F.struct((-timed_lines("log_text")).alias("shortfall"), F.md5("log_text").alias("digest"))
+    rank = F.struct((-timed_lines("log_text")).alias("shortfall"), F.unhex(F.md5("log_text")).alias("digest"))
     return sections.select(*CONTAINER, rank.alias("copy_rank"), F.struct(*columns).alias("summary"))
 
 

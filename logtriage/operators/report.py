@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.copies import expand_copies, number_copies
 from logtriage.distributed.joins import range_join
@@ -51,9 +52,12 @@ def failure_report(
 
     Each log is read once, and the range applies before anything is shuffled.
     """
-    events = in_app_range(rm_events(lines), first_app, last_app)
-    sections = in_app_range(container_sections(records), first_app, last_app)
-    return with_diagnoses(failed_attempts(tally_events(events)), diagnose_attempts(sections, conventions))
+    attempts, diagnoses = side_by_side(
+        lines.sparkSession,
+        lambda: failed_attempts(tally_events(in_app_range(rm_events(lines), first_app, last_app))),
+        lambda: diagnose_attempts(in_app_range(container_sections(records), first_app, last_app), conventions),
+    )
+    return with_diagnoses(attempts, diagnoses)
 
 
 def report_table(report: DataFrame) -> DataFrame:

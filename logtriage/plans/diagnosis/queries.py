@@ -99,8 +99,7 @@ def stage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executor_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts whose failure was followed into the blamed executor's log."""
-    blamed = diagnosis.decided_by(Inputs(spark, data_dir).verdicts_with_evidence, rules.EXECUTOR_RULES)
-    return blamed.select(*ATTEMPT, "executor_no", *diagnosis.VERDICT_COLUMNS)
+    return Inputs(spark, data_dir).blamed.select(*ATTEMPT, "executor_no", *diagnosis.VERDICT_COLUMNS)
 
 
 def diagnoses_merge_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

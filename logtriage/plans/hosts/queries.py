@@ -7,8 +7,6 @@ from logtriage.distributed.checkpoints import materialize
 from logtriage.keys import CONTAINER
 from logtriage.operators import events, history
 from logtriage.operators.containers import drivers_among
-from logtriage.operators.diagnosis import decided_by
-from logtriage.operators.rules import EXECUTOR_RULES
 from logtriage.plans.inputs import ClusterInputs, Inputs
 
 
@@ -22,19 +20,22 @@ def missing_logs_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def wasted_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory time that failed attempts held, charged to users and error categories."""
     inputs = ClusterInputs(spark, data_dir)
-    return hosts.wasted_memory(inputs.spans, inputs.history, inputs.diagnoses)
+    spans, diagnoses = inputs.both("spans", "diagnoses")
+    return hosts.wasted_memory(spans, inputs.history, diagnoses)
 
 
 def host_blame_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the executors on each host are blamed, against the rate of the whole cluster."""
     inputs = Inputs(spark, data_dir)
-    return hosts.host_blame_rates(_executors(inputs), inputs.table("cluster_nodes"))
+    executors = hosts.executors_with_blame(inputs.placements, inputs.blamed)
+    return hosts.host_blame_rates(executors, inputs.table("cluster_nodes"))
 
 
 def host_fault_scores(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Bad hosts told from bad programs, by fitting each program's blame rate and each host's factor on it."""
     inputs = Inputs(spark, data_dir)
-    return hosts.host_fault_scores(_executors(inputs), drivers_among(inputs.clues.select(*CONTAINER, "app_name")), iterations)
+    executors = hosts.executors_with_blame(inputs.placements, inputs.blamed)
+    return hosts.host_fault_scores(executors, drivers_among(inputs.clues.select(*CONTAINER, "app_name")), iterations)
 
 
 def node_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +47,11 @@ def node_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_load_at_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How crowded the host was when each blamed executor ended."""
     inputs = ClusterInputs(spark, data_dir)
-    return occupancy.host_load_at_failure(_blamed(inputs), inputs.spans, inputs.table("cluster_nodes"))
+    spans, blamed = inputs.both("spans", "blamed")
+    return occupancy.host_load_at_failure(blamed, spans, inputs.table("cluster_nodes"))
 
 
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed attempts grouped into incidents: close in time and connected through shared hosts."""
     parsed = materialize(Inputs(spark, data_dir).events)
     return incidents.failure_incidents(history.attempt_history(parsed), events.of_kind(parsed, "allocation"))
-
-
-def _blamed(inputs: Inputs) -> DataFrame:
-    return decided_by(inputs.verdicts_with_evidence, EXECUTOR_RULES)
-
-
-def _executors(inputs: Inputs) -> DataFrame:
-    placements = history.container_placements(events.rm_events(inputs.lines, history.PLACEMENT_FORMS))
-    return hosts.executors_with_blame(placements, _blamed(inputs))

@@ -4,7 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtriage.operators import containers, diagnosis, events, history, labels
+from logtriage.distributed.branches import side_by_side
+from logtriage.operators import containers, diagnosis, events, history, labels, rules
 from logtriage.sources.tables import read_log_table, read_table
 
 
@@ -18,6 +19,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
+    def both(self, of_rm_log: str, of_container_logs: str) -> list[DataFrame]:
+        """One property of each log, by name, with the two logs parsed at the same time."""
+        return side_by_side(self._spark, lambda: getattr(self, of_rm_log), lambda: getattr(self, of_container_logs))
+
     @cached_property
     def lines(self) -> DataFrame:
         return read_log_table(self._spark, self._data_dir, "rm_log")
@@ -38,6 +43,10 @@ class Inputs:
     def history(self) -> DataFrame:
         return history.attempt_history(self.events)
 
+    @cached_property
+    def placements(self) -> DataFrame:
+        return history.container_placements(events.rm_events(self.lines, history.PLACEMENT_FORMS))
+
     @cached_property
     def sections(self) -> DataFrame:
         return containers.container_sections(self.records)
@@ -54,6 +63,10 @@ class Inputs:
     def diagnoses(self) -> DataFrame:
         return self.verdicts_with_evidence.select(*diagnosis.DIAGNOSIS_COLUMNS)
 
+    @cached_property
+    def blamed(self) -> DataFrame:
+        return diagnosis.decided_by(self.verdicts_with_evidence, rules.EXECUTOR_RULES)
+
     @cached_property
     def labels(self) -> DataFrame:
         return labels.attempt_labels(self.table("triage_labels"))

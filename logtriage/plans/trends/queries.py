@@ -10,14 +10,12 @@ from logtriage.plans.inputs import Inputs
 
 def daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per day and category, with their share of all ended attempts and a seven-day total."""
-    inputs = Inputs(spark, data_dir)
-    return trends.daily_failure_trend(inputs.history, inputs.diagnoses)
+    return trends.daily_failure_trend(*Inputs(spark, data_dir).both("history", "diagnoses"))
 
 
 def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which an exception ends far more attempts than in the day before."""
-    inputs = Inputs(spark, data_dir)
-    return trends.failure_spikes(inputs.history, inputs.diagnoses)
+    return trends.failure_spikes(*Inputs(spark, data_dir).both("history", "diagnoses"))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +26,12 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's failure rate and commonest error category."""
-    inputs = Inputs(spark, data_dir)
-    return rates.user_failure_rates(inputs.history, inputs.diagnoses)
+    return rates.user_failure_rates(*Inputs(spark, data_dir).both("history", "diagnoses"))
 
 
 def failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and the time lost to them by queue, user and category, with subtotals."""
-    inputs = Inputs(spark, data_dir)
-    return rates.failure_rollup(inputs.history, inputs.diagnoses)
+    return rates.failure_rollup(*Inputs(spark, data_dir).both("history", "diagnoses"))
 
 
 def top_exceptions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -50,11 +46,9 @@ def failing_code_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per error category, whether the automatic next attempt helps or fails the same way."""
-    inputs = Inputs(spark, data_dir)
-    return rates.retry_outcomes(inputs.history, inputs.diagnoses)
+    return rates.retry_outcomes(*Inputs(spark, data_dir).both("history", "diagnoses"))
 
 
 def approx_time_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how long attempts run before they fail, per error category: median and tail."""
-    inputs = Inputs(spark, data_dir)
-    return rates.time_to_failure(inputs.history, inputs.diagnoses)
+    return rates.time_to_failure(*Inputs(spark, data_dir).both("history", "diagnoses"))

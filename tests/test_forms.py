@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from logtriage.functions import entries, times
 from logtriage.functions.forms import LineForm, extract, extract_kinds, sql_string
-from tests.support import rows_of, texts
+from tests.support import frame, rows_of, texts
 
 PAIR = LineForm(r"(?<key>\w*)=(?<amount:int>\d++)(?: of (?<total:bigint>\d++))?", cue="=")
 
@@ -43,10 +43,11 @@ def test_only_times_that_exist_are_real(spark):
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
-    in_gap = times.rm_time(F.lit("2025-03-30 02:30:00,045"))
+    stamps = frame(spark, [("2025-03-30 01:00:00,000", "2025-03-30 02:30:00,045")], "one string, in_gap string")
+    in_gap = times.rm_time("in_gap")
     hour = times.from_epoch_millis(times.slot_no(in_gap, times.HOUR_MS) * times.HOUR_MS)
-    since_one = times.millis_between(times.rm_time(F.lit("2025-03-30 01:00:00,000")), in_gap)
-    assert rows_of(spark.range(1).select(hour, since_one)) == [(datetime(2025, 3, 30, 2), 90 * 60_000 + 45)]
+    since_one = times.millis_between(times.rm_time("one"), in_gap)
+    assert rows_of(stamps.select(hour, since_one)) == [(datetime(2025, 3, 30, 2), 90 * 60_000 + 45)]
 
 
 def test_templates_take_linear_time_on_a_huge_token(spark):
