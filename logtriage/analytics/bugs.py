@@ -84,7 +84,7 @@ def trace_families(blocks: DataFrame, threshold: float = NEAR_DUPLICATE) -> Data
     families = members.groupBy("component").agg(
         F.min("shape").alias("family"), F.count("*").alias("family_shapes"), F.sum("traces").alias("family_traces")
     )
-    return lookup(members, families, ["component"]).select("shape", "traces", "family", "family_shapes", "family_traces")
+    return lookup(members, families, ["component"]).drop("component", "set_id")
 
 
 def _frames_of(shapes: DataFrame) -> DataFrame:

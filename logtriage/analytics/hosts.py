@@ -29,7 +29,7 @@ def host_blame_rates(executors: DataFrame, nodes: DataFrame) -> DataFrame:
     hosts = materialize(_count_blame(executors, "host"))
     cluster_rate = overall(hosts, F.try_divide(F.sum("blamed"), F.sum("executors")))
     return (
-        hosts.withColumn("cluster_rate", cluster_rate)
+        hosts.withColumn("p", cluster_rate)
         .join(nodes.select("host", "rack"), "host", "left")
         .selectExpr(
             "host",
@@ -37,7 +37,7 @@ def host_blame_rates(executors: DataFrame, nodes: DataFrame) -> DataFrame:
             "executors",
             "blamed",
             "blamed / executors AS blame_rate",
-            "try_divide(blamed - executors * cluster_rate, sqrt(executors * cluster_rate * (1 - cluster_rate))) AS z_score",
+            "try_divide(blamed - executors * p, sqrt(executors * p * (1 - p))) AS z_score",
         )
     )
 

@@ -43,11 +43,13 @@ def _links(on_hosts: DataFrame, within_ms: int) -> DataFrame:
     A host's time is cut into slots of ``within_ms``. The failures in one slot are all linked, so each gets an edge to
     the slot's lowest. Links that leave a slot end in the next, so two slots need one edge if their closest ends do.
     """
-    slotted = materialize(on_hosts.select("host", "failure", "ended_at", slot_no(F.col("ended_at"), within_ms).alias("slot")))
+    slot = slot_no(F.col("ended_at"), within_ms).alias("slot")
+    slotted = materialize(on_hosts.select("host", slot, "failure", "ended_at"))
     slots = slotted.groupBy("host", "slot").agg(
         F.min("failure").alias("lowest"), F.min("ended_at").alias("first_end"), F.max("ended_at").alias("last_end")
     )
     within_slots = lookup(slotted, slots, ["host", "slot"]).selectExpr("failure AS a", "lowest AS b")
     earlier = slots.selectExpr("host", "slot + 1 AS slot", "lowest AS earlier_lowest", "last_end AS earlier_end")
-    neighbours = slots.join(earlier, ["host", "slot"]).where(F.col("first_end") - F.col("earlier_end") <= duration(within_ms))
+    close_enough = F.col("first_end") - F.col("earlier_end") <= duration(within_ms)
+    neighbours = slots.join(earlier, ["host", "slot"]).where(close_enough)
     return within_slots.union(neighbours.select("lowest", "earlier_lowest"))

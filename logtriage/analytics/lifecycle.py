@@ -29,9 +29,8 @@ def state_dwell_times(lines: DataFrame) -> DataFrame:
             struct(from_state AS state, if(from_state = to_state, 2, 4) AS turn, FALSE AS arrival),
             struct(to_state AS state, if(from_state = to_state, 3, 1) AS turn, TRUE AS arrival)))""",
     )
-    matched = running(
-        moves, [*ATTEMPT, "state"], ["changed_at", "turn"], maxima={"entered_at": F.expr("if(arrival, changed_at, NULL)")}
-    )
+    arrived_at = F.expr("if(arrival, changed_at, NULL)")
+    matched = running(moves, [*ATTEMPT, "state"], ["changed_at", "turn"], maxima={"entered_at": arrived_at})
     dwell = millis_between(F.col("entered_at"), F.col("changed_at"))
     return (
         matched.where("NOT arrival")

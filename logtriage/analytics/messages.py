@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.joins import lookup
 from logtriage.distributed.totals import overall
-from logtriage.keys import ATTEMPT, CONTAINER
+from logtriage.keys import ATTEMPT
 from logtriage.operators.containers import drivers_among, read_container_logs
 from logtriage.operators.entries import entry_lines_column, templates_per_attempt
 from logtriage.operators.signals import signal_columns
@@ -15,8 +15,8 @@ from logtriage.operators.signals import signal_columns
 def message_templates(sections: DataFrame) -> DataFrame:
     """Each template's reach. ``failure_lift`` is its smoothed frequency in failed attempts over that in good ones."""
     logs = materialize(read_container_logs(sections, entry_lines_column(), *signal_columns("succeeded")))
-    outcomes = materialize(drivers_among(logs.select(*CONTAINER, "succeeded")))
-    everywhere = overall(outcomes, F.expr("struct(count_if(NOT succeeded) AS failed, count_if(succeeded) AS succeeded)"))
+    outcomes = materialize(drivers_among(logs, "succeeded"))
+    total = overall(outcomes, F.expr("struct(count_if(NOT succeeded) AS failed, count_if(succeeded) AS succeeded)"))
     return (
         lookup(templates_per_attempt(logs), outcomes, ATTEMPT)
         .groupBy("template")
@@ -25,7 +25,7 @@ def message_templates(sections: DataFrame) -> DataFrame:
             F.expr("count_if(NOT succeeded) AS failed_attempts"),
             F.expr("count_if(succeeded) AS succeeded_attempts"),
         )
-        .withColumn("total", everywhere)
+        .withColumn("total", total)
         .withColumn(
             "failure_lift",
             F.expr("((failed_attempts + 1) / (total.failed + 2)) / ((succeeded_attempts + 1) / (total.succeeded + 2))"),

@@ -60,7 +60,9 @@ def host_load_at_failure(blamed: DataFrame, spans: DataFrame, nodes: DataFrame)
     )
 
 
-def node_loss_impact(losses: DataFrame, spans: DataFrame, history: DataFrame, soon_ms: int = 10 * MINUTE_MS) -> DataFrame:
+def node_loss_impact(
+    losses: DataFrame, spans: DataFrame, history: DataFrame, soon_ms: int = 10 * MINUTE_MS
+) -> DataFrame:
     """For each loss, the containers and attempts on that host, and those attempts that failed within ``soon_ms``."""
     on_lost_hosts = lookup(spans, losses.select("host").distinct(), ["host"], "left_semi")
     stays = lookup(on_lost_hosts, failed(history).select(*ATTEMPT, "ended_at"), ATTEMPT, "left")
@@ -115,4 +117,5 @@ def _presence_changes(stays: DataFrame, soon_ms: int) -> DataFrame:
 
 
 def _step(moment: Column, containers: int = 0, doom: int = 0) -> Column:
-    return F.struct(moment.alias("moment"), F.lit(containers).alias("containers_change"), F.lit(doom).alias("doom_change"))
+    changes = F.lit(containers).alias("containers_change"), F.lit(doom).alias("doom_change")
+    return F.struct(moment.alias("moment"), *changes)

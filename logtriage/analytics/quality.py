@@ -42,7 +42,8 @@ def report_gaps(events: DataFrame, sections: DataFrame) -> DataFrame:
         .where("has_failure OR NOT succeeded")
     )
     reasons = F.concat_ws(",", *[F.when(F.expr(condition), reason) for reason, condition in _GAP_REASONS.items()])
-    return lookup(suspects, owners, APPLICATION, "left").select(*ATTEMPT, reasons.alias("reasons")).where("reasons <> ''")
+    explained = lookup(suspects, owners, APPLICATION, "left").select(*ATTEMPT, reasons.alias("reasons"))
+    return explained.where("reasons <> ''")
 
 
 def missing_logs_by_host(events: DataFrame, sections: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -68,7 +68,10 @@ def failing_code_lines(diagnoses: DataFrame) -> DataFrame:
     place = ["app_name", "source_line"]
     counted = located.groupBy(*place).agg(F.count("*").alias("attempts"), _applications())
     exceptions = (
-        located.groupBy(*place, "exception").count().groupBy(*place).agg(commonest("exception", "count").alias("top_exception"))
+        located.groupBy(*place, "exception")
+        .count()
+        .groupBy(*place)
+        .agg(commonest("exception", "count").alias("top_exception"))
     )
     shares = with_share(counted, ["app_name"], "attempts", "program_share")
     return shares.join(exceptions, place).select(*place, "attempts", "applications", "top_exception", "program_share")
@@ -78,7 +81,9 @@ def retry_outcomes(history: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Per category, how often the very next attempt succeeds, and how often it fails in just the same way."""
     faults = diagnoses.select(*ATTEMPT, F.struct("category", "exception", "source_line").alias("fault"))
     attempts = materialize(finished(history).select(*ATTEMPT, "status").join(faults, ATTEMPT, "left"))
-    retries = attempts.selectExpr(*APPLICATION, "attempt - 1 AS attempt", "status AS retry_status", "fault AS retry_fault")
+    retries = attempts.selectExpr(
+        *APPLICATION, "attempt - 1 AS attempt", "status AS retry_status", "fault AS retry_fault"
+    )
     return (
         failed(attempts)
         .join(retries, ATTEMPT, "left")
@@ -93,6 +98,20 @@ def retry_outcomes(history: DataFrame, diagnoses: DataFrame) -> DataFrame:
     )
 
 
+def exit_code_categories(exits: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """How the diagnosed attempts of each exit code are spread over the categories.
+
+    The exit code is all there is to go by when an attempt's logs are missing. The window runs over at most nine rows.
+    """
+    return (
+        exits.distinct()
+        .join(diagnoses, ATTEMPT)
+        .groupBy("exit_code", "category")
+        .agg(F.count("*").alias("attempts"))
+        .withColumn("code_share", F.expr("attempts / sum(attempts) OVER (PARTITION BY exit_code)"))
+    )
+
+
 def time_to_failure(history: DataFrame, diagnoses: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and tail of how long attempts ran before failing. Ranks are off by at most one part in ``accuracy``."""
     timed = with_category(failed(history).where("duration_ms IS NOT NULL"), diagnoses)

@@ -30,7 +30,8 @@ def rule_label_agreement(diagnoses: DataFrame, labels: DataFrame) -> DataFrame:
         diagnoses.join(labels, ATTEMPT)
         .groupBy("rule_no", "label", "category")
         .agg(F.count("*").alias("attempts"))
-        .selectExpr("*", "attempts / sum(attempts) OVER (PARTITION BY rule_no) AS rule_share", "label = category AS agrees")
+        .withColumn("rule_share", F.expr("attempts / sum(attempts) OVER (PARTITION BY rule_no)"))
+        .withColumn("agrees", F.col("label") == F.col("category"))
     )
 
 

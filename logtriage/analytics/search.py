@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize
 from logtriage.functions.forms import holds_sql, sql_string, whole_line
-from logtriage.keys import ATTEMPT, CONTAINER
+from logtriage.keys import ATTEMPT
 from logtriage.operators.containers import drivers_among, read_container_logs
 from logtriage.operators.signals import signal_columns
 
@@ -40,8 +40,11 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, phrases_per_pass
     """
     phrases = issues.where("phrase <> ''").select("phrase")
     passes = max(1, math.ceil(phrases.count() / phrases_per_pass))
-    shares = (phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == share).distinct() for share in range(passes))
-    reach = reduce(DataFrame.union, (_phrase_reach(sections, [row.phrase for row in share.collect()]) for share in shares))
+    reach_per_pass = []
+    for pass_no in range(passes):
+        share = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == pass_no).distinct()
+        reach_per_pass.append(_phrase_reach(sections, [row.phrase for row in share.collect()]))
+    reach = reduce(DataFrame.union, reach_per_pass)
     counts = ["containers", "attempts", "diagnosed_attempts"]
     return issues.join(reach, "phrase", "left").select("issue_id", *counts).fillna(0, counts)
 
@@ -52,7 +55,7 @@ def _phrase_reach(sections: DataFrame, phrases: list[str]) -> DataFrame:
     logs = materialize(read_container_logs(sections, found, *signal_columns("succeeded")))
     per_attempt = logs.select(*ATTEMPT, F.explode("found").alias("phrase")).groupBy(*ATTEMPT, "phrase").count()
     return (
-        per_attempt.join(drivers_among(logs.select(*CONTAINER, "succeeded")), ATTEMPT)
+        per_attempt.join(drivers_among(logs, "succeeded"), ATTEMPT)
         .groupBy("phrase")
         .agg(
             F.sum("count").alias("containers"),

@@ -25,7 +25,7 @@ def attempt_timeline(history: DataFrame, placements: DataFrame, sections: DataFr
     """The allocations, launch, warnings, errors and end of each failed attempt, numbered in order of time."""
     failures = materialize(failed(history).select(*ATTEMPT, "started_at", "ended_at"))
     allocated = placements.selectExpr(
-        *ATTEMPT, "allocated_at AS happened_at", "'allocated' AS kind", "container_no", "0 AS position", "host AS detail"
+        *ATTEMPT, "allocated_at AS happened_at", "'allocated' AS kind", "container_no", "host AS detail"
     )
     logged = timed_entries(read_container_logs(sections, problem_lines_column())).selectExpr(
         *ATTEMPT, "logged_at AS happened_at", "'logged' AS kind", "container_no", "position", "message AS detail"
@@ -34,7 +34,7 @@ def attempt_timeline(history: DataFrame, placements: DataFrame, sections: DataFr
         *ATTEMPT, "stack(2, started_at, 'launched', ended_at, 'ended') AS (happened_at, kind)"
     ).where("happened_at IS NOT NULL")
     steps = (
-        lookup(allocated.unionByName(logged), failures, ATTEMPT, "left_semi")
+        lookup(allocated.unionByName(logged, allowMissingColumns=True), failures, ATTEMPT, "left_semi")
         .unionByName(milestones, allowMissingColumns=True)
         .withColumn("kind_no", F.array_position(F.lit(_TIMELINE_KINDS), F.col("kind")))
     )
@@ -56,7 +56,7 @@ def first_failing_container(sections: DataFrame) -> DataFrame:
             F.count_distinct("container_no").alias("containers_with_errors"),
         )
     )
-    unsuccessful = drivers_among(logs.drop("entry_lines")).where("NOT succeeded")
+    unsuccessful = drivers_among(logs, "succeeded", "stage_message").where("NOT succeeded")
     return first_errors.join(unsuccessful, ATTEMPT).select(
         *ATTEMPT,
         "first_error.container_no",
@@ -71,7 +71,7 @@ def last_good_run_diff(history: DataFrame, sections: DataFrame) -> DataFrame:
     """The warning and error templates of each failed attempt that its job's last good run did not log."""
     logs = materialize(read_container_logs(sections, problem_lines_column(), *signal_columns("app_name")))
     templates = materialize(templates_per_attempt(logs))
-    good_runs = last_good_runs(job_runs(history, drivers_among(logs.drop("entry_lines"))))
+    good_runs = last_good_runs(job_runs(history, drivers_among(logs, "app_name")))
     good_key = [f"good_{name}" for name in ATTEMPT]
     seen_before = templates.withColumnsRenamed(dict(zip(ATTEMPT, good_key))).drop("entries")
     new = lookup(lookup(templates, good_runs, ATTEMPT), seen_before, [*good_key, "template"], "left_anti")

@@ -27,9 +27,10 @@ def memory_limit_kills(sections: DataFrame) -> DataFrame:
     totals = kills.groupBy(*group).agg(
         F.count("*").alias("kills"), F.count_distinct(*ATTEMPT).alias("attempts"), F.max("used_mb").alias("max_used_mb")
     )
-    histogram = running(kills.groupBy(*group, "used_mb").count(), group, ["used_mb"], sums={"up_to_here": F.col("count")})
+    histogram = kills.groupBy(*group, "used_mb").count()
+    cumulative = running(histogram, group, ["used_mb"], sums={"up_to_here": F.col("count")})
     return (
-        lookup(histogram, totals, group)
+        lookup(cumulative, totals, group)
         .where("(kills + 1) DIV 2 BETWEEN up_to_here - count + 1 AND up_to_here")
         .selectExpr(*group, "kills", "attempts", "used_mb AS median_used_mb", "max_used_mb")
     )

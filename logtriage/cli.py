@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, reads_raw_logs=True)
     report.add_argument("first_app", type=application_number, help="first application number, included")
     report.add_argument("last_app", type=application_number, help="last application number, included")
-    report.add_argument("--relaxed", action="store_true", help="also accept one-word names, packages and newer closures")
+    report.add_argument("--relaxed", action="store_true", help="accept one-word names, packages and newer closures")
 
     ingest = command("ingest", _ingest, reads_raw_logs=True)
 

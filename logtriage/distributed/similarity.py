@@ -9,7 +9,7 @@ work small in three ways:
   the same tail are compared once for all.
 * With a threshold, a tail that is too short to reach it is not made at all (the prefix filter of Bayardo et al., 2007).
 
-Tails that still crowd under one item are compared in tiles of bounded size, each a task of its own.
+Tails that still crowd under one item are compared in tiles of bounded size, which spread over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,17 +19,17 @@ from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.joins import lookup
 
 SETS_PER_TILE = 4000
+ITEMS_PER_ROW = 1000
 
 
 def similar_pairs(members: DataFrame, threshold: float, sets_per_tile: int = SETS_PER_TILE) -> DataFrame:
-    """Every pair of sets ``a`` < ``b`` whose ``similarity`` reaches the threshold."""
-    tails = _tails(members, threshold)
-    matches = _matching_tails(tails, threshold, sets_per_tile)
-    pairs = matches.join(tails.selectExpr("tail_id AS left_id", "set_id AS left_set"), "left_id").join(
-        tails.selectExpr("tail_id AS right_id", "set_id AS right_set"), "right_id"
-    )
+    """Every pair of sets ``a`` < ``b`` whose ``similarity`` reaches the threshold. Each set must fit in a row."""
+    tails = _tails(_hashed(members), threshold)
     return (
-        pairs.where("left_set <> right_set")
+        _matching_tails(tails, threshold, sets_per_tile)
+        .join(tails.selectExpr("tail_id AS left_id", "set_id AS left_set"), "left_id")
+        .join(tails.selectExpr("tail_id AS right_id", "set_id AS right_set"), "right_id")
+        .where("left_set <> right_set")
         .groupBy(F.least("left_set", "right_set").alias("a"), F.greatest("left_set", "right_set").alias("b"))
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -40,33 +40,61 @@ def similarity_edges(members: DataFrame, threshold: float, sets_per_tile: int =
 
     If two tails match, all sets with either tail are connected, so one edge from each set is enough.
     """
-    tails = _tails(members, threshold)
+    tails = _tails(_hashed(members), threshold)
     matches = materialize(_matching_tails(tails, threshold, sets_per_tile))
-    matched = matches.select(F.explode(F.array("left_id", "right_id")).alias("tail_id"))
+    matched = matches.select(F.explode(F.array("left_id", "right_id")).alias("tail_id")).distinct()
     delegates = _distinct_tails(tails).join(matched, "tail_id", "left_semi").select("tail_id", "delegate")
     within = lookup(tails, delegates, ["tail_id"]).selectExpr("set_id AS a", "delegate AS b")
     return within.union(matches.select("left_delegate", "right_delegate"))
 
 
-def nearest_sets(members: DataFrame, is_candidate: Column, sets_per_tile: int = SETS_PER_TILE) -> DataFrame:
+def nearest_sets(
+    members: DataFrame, is_candidate: Column, sets_per_tile: int = SETS_PER_TILE, items_per_row: int = ITEMS_PER_ROW
+) -> DataFrame:
     """For each set that is not a candidate, the most similar candidate as ``match_id``, if any shares an item.
 
-    ``is_candidate`` is a condition on ``set_id``.
+    ``is_candidate`` is a condition on ``set_id``. Sets may have any size: one of more than ``items_per_row`` items is
+    never gathered in a row, and its overlaps are counted item by item instead.
     """
-    tails = _tails(members, threshold=0.0)
+    hashed = _hashed(members)
+    sized = materialize(lookup(hashed, hashed.groupBy("set_id").agg(F.count("*").alias("size")), ["set_id"]))
+    is_large = F.col("size") > items_per_row
+    matches = (
+        _nearest_by_tails(sized.where(~is_large), is_candidate, sets_per_tile)
+        .union(_count_overlaps(sized.where(~is_candidate & is_large), sized.where(is_candidate)))
+        .union(_count_overlaps(sized.where(~is_candidate & ~is_large), sized.where(is_candidate & is_large)))
+    )
+    return matches.groupBy("set_id").agg(F.max("match").alias("best")).select("set_id", "best.*")
+
+
+def _nearest_by_tails(hashed: DataFrame, is_candidate: Column, sets_per_tile: int) -> DataFrame:
+    tails = _tails(hashed, threshold=0.0)
     seekers = tails.where(~is_candidate)
     best_per_tail = (
         _compare(_distinct_tails(seekers), _distinct_tails(tails.where(is_candidate)), sets_per_tile)
         .groupBy(F.col("left_id").alias("tail_id"))
-        .agg(F.max(F.struct("similarity", F.col("right_delegate").alias("match_id"))).alias("best"))
+        .agg(F.expr("max(struct(similarity, right_delegate AS match_id)) AS match"))
+    )
+    return lookup(seekers, best_per_tail, ["tail_id"]).select("set_id", "match")
+
+
+def _count_overlaps(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    return (
+        seekers.selectExpr("item", "set_id", "size AS left_size")
+        .join(candidates.selectExpr("item", "set_id AS match_id", "size AS right_size"), "item")
+        .groupBy("set_id", "left_size", "match_id", "right_size")
+        .count()
+        .select("set_id", F.struct(_jaccard(F.col("count")).alias("similarity"), "match_id").alias("match"))
     )
-    best_per_set = lookup(seekers, best_per_tail, ["tail_id"]).groupBy("set_id").agg(F.max("best").alias("best"))
-    return best_per_set.select("set_id", "best.*")
 
 
-def _tails(members: DataFrame, threshold: float) -> DataFrame:
-    """Each set's tails, with items as 64-bit hashes. An item that no other set has only counts towards ``size``."""
-    hashed = materialize(members.select("set_id", F.xxhash64("item").alias("item")))
+def _hashed(members: DataFrame) -> DataFrame:
+    """Items travel as 64-bit hashes."""
+    return materialize(members.select("set_id", F.xxhash64("item").alias("item")))
+
+
+def _tails(hashed: DataFrame, threshold: float) -> DataFrame:
+    """Each set's tails. An item that no other set has only counts towards ``size``."""
     frequencies = hashed.groupBy("item").agg(F.count("*").alias("frequency"))
     ordered = (
         lookup(hashed, frequencies, ["item"])
@@ -92,8 +120,11 @@ def _distinct_tails(tails: DataFrame) -> DataFrame:
 def _matching_tails(tails: DataFrame, threshold: float, sets_per_tile: int) -> DataFrame:
     distinct = _distinct_tails(tails)
     at_best = _jaccard(F.least(F.size("left_tail"), F.size("right_tail")))
-    promising = _compare(distinct, distinct, sets_per_tile).where(F.expr("left_id <= right_id") & (at_best >= threshold))
-    return promising.where(F.col("similarity") >= threshold).drop("left_tail", "right_tail")
+    return (
+        _compare(distinct, distinct, sets_per_tile)
+        .where(F.expr("left_id <= right_id") & (at_best >= threshold) & (F.col("similarity") >= threshold))
+        .drop("left_tail", "right_tail")
+    )
 
 
 def _compare(left: DataFrame, right: DataFrame, sets_per_tile: int) -> DataFrame:

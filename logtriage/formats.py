@@ -26,6 +26,7 @@ CONTAINER_ID = rf"container_(?:e(?<epoch:int>\d++)_)?{_ATTEMPT_NUMBERS}_(?<conta
 
 # Lines of the ResourceManager log.
 _TIMED = rf"(?<event_time>{RM_TIME}).+"
+_HOST = rf"(?<host>[^:{BLANKS}]++)"
 START = LineForm(rf"{_TIMED}{ATTEMPT_ID}.+from ALLOCATED to LAUNCHED.*", cue="ALLOCATED to LAUNCHED")
 ACTIVATION = LineForm(
     rf".+?java:activateApplications\(\d++\)\).+{APPLICATION_ID} from user: (?<user_name>{_TOKEN})"
@@ -33,7 +34,7 @@ ACTIVATION = LineForm(
     cue="java:activateApplications(",
 )
 ALLOCATION = LineForm(
-    rf".+?FiCaSchedulerNode\.java:allocateContainer\(\d++\)\).+{CONTAINER_ID}.+host (?<host>[^:{BLANKS}]++).*",
+    rf".+?FiCaSchedulerNode\.java:allocateContainer\(\d++\)\).+{CONTAINER_ID}.+host {_HOST}.*",
     cue="java:allocateContainer(",
 )
 END = LineForm(rf"{_TIMED}{ATTEMPT_ID}.+from FINAL_SAVING to (?<final_state>{_TOKEN}).*", cue="FINAL_SAVING to ")
@@ -43,9 +44,10 @@ EXIT = LineForm(
     cue="java:rememberTargetTransitionsAndStoreState(",
 )
 RELEASE = LineForm(rf"{_TIMED}Released container {CONTAINER_ID}.*", cue="Released container ")
-NODE_LOSS = LineForm(rf"{_TIMED}Node (?<host>[^:{BLANKS}]++):\d++ changed from RUNNING to LOST.*", cue="RUNNING to LOST")
+NODE_LOSS = LineForm(rf"{_TIMED}Node {_HOST}:\d++ changed from RUNNING to LOST.*", cue="RUNNING to LOST")
 STATE_CHANGE = LineForm(
-    rf"{_TIMED}{ATTEMPT_ID} State change from (?<from_state>{_TOKEN}) to (?<to_state>{_TOKEN}).*", cue="State change from "
+    rf"{_TIMED}{ATTEMPT_ID} State change from (?<from_state>{_TOKEN}) to (?<to_state>{_TOKEN}).*",
+    cue="State change from ",
 )
 ANY_TIMED_LINE = LineForm(rf"(?<event_time>{RM_TIME}).*")
 ALLOCATED_MEMORY = r"<memory:(\d++),"

@@ -70,20 +70,22 @@ class LineForm:
 
     def fits(self, line: str) -> Column:
         """Whether a single line fits; false for null."""
-        fitting = f"exists(array({self._capture(line, self.fields)}), parts -> {_fits('parts', self.fields)})"
-        return F.expr(f"if({self._cued(line)}, {fitting}, FALSE)")
+        fitting = f"exists(array({self.capture_sql(line, self.fields)}), parts -> {_fits('parts', self.fields)})"
+        return F.expr(f"if({self.cue_sql(line)}, {fitting}, FALSE)")
 
     def read_sql(self, lines: str) -> str:
         """SQL for the fields of those elements of the SQL array ``lines`` that fit, in order."""
-        captured = f"transform(filter({lines}, line -> {self._cued('line')}), line -> {self._capture('line', self.fields)})"
+        cued = f"filter({lines}, line -> {self.cue_sql('line')})"
+        captured = f"transform({cued}, line -> {self.capture_sql('line', self.fields)})"
         typed = ", ".join(_typed("parts", self.fields))
         return f"transform(filter({captured}, parts -> {_fits('parts', self.fields)}), parts -> struct({typed}))"
 
-    def _cued(self, text: str) -> str:
-        return f"contains({text}, {sql_string(self.cue)})"
+    def cue_sql(self, line: str) -> str:
+        """SQL for whether a line is worth matching."""
+        return f"contains({line}, {sql_string(self.cue)})"
 
-    def _capture(self, line: str, names: Iterable[str], label: str = "") -> str:
-        """``[label, field, ...]`` as text if the line matches, else ``[line]``. Fields the form lacks are empty."""
+    def capture_sql(self, line: str, names: Iterable[str], label: str = "") -> str:
+        """SQL for ``[label, field, ...]`` if the line matches, else ``[line]``. Fields the form lacks are empty."""
         # Java allows no underscore in a group's name.
         regex = _FIELD.sub(lambda field: f"(?<{field[1].replace('_', '')}>", self.pattern)
         groups = {name: f"${number}" for number, name in enumerate(self.fields, start=1)}
@@ -99,7 +101,9 @@ def extract_kinds(frame: DataFrame, line: Column, forms: Mapping[str, LineForm],
     Filters on the fields stay above the ``explode``, so the optimizer never repeats a match to push one down.
     """
     fields = {name: data_type for form in forms.values() for name, data_type in form.fields.items()}
-    captures = [f"if({form._cued('_line')}, {form._capture('_line', fields, kind)}, NULL)" for kind, form in forms.items()]
+    captures = [
+        f"if({form.cue_sql('_line')}, {form.capture_sql('_line', fields, kind)}, NULL)" for kind, form in forms.items()
+    ]
     return (
         frame.withColumn("_line", line)
         .selectExpr(*keep, f"explode(array({', '.join(captures)})) AS _parts")

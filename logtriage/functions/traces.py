@@ -39,7 +39,8 @@ def program_frames(block: str, conventions: Conventions = STRICT) -> Column:
     Each is a struct of ``program``, ``frame_kind``, ``code_line`` and ``origin``. An executor's log does not name its
     program, so this short list stands in for the block until the row meets its Spark driver's.
     """
-    return F.concat(_frames(block, "closure", conventions.closure_frame), _frames(block, "main", conventions.main_frame))
+    closures = _frames(block, "closure", conventions.closure_frame)
+    return F.concat(closures, _frames(block, "main", conventions.main_frame))
 
 
 def user_frame(frames: str, app_name: str) -> Column:

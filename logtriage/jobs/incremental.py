@@ -21,6 +21,7 @@ from logtriage.operators.report import REPORT_SCHEMA, report_table, with_diagnos
 from logtriage.sources.batches import FactStore, KeyedTable
 
 _APPLICATIONS_PER_SHARD = 4096
+_ATTEMPTS_PER_SHARD = 1024
 
 
 def application_shard() -> Column:
@@ -28,6 +29,11 @@ def application_shard() -> Column:
     return F.expr(f"struct(cluster_ts, app_id DIV {_APPLICATIONS_PER_SHARD})")
 
 
+def attempt_shard() -> Column:
+    """Also keeps the recent attempts of a long-lived application apart from its old ones."""
+    return F.struct(application_shard(), F.expr(f"attempt DIV {_ATTEMPTS_PER_SHARD}"))
+
+
 def arrived_between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """The load of rows that arrived from ``start`` until before ``end``; None leaves that side open."""
     if start is not None:
@@ -81,7 +87,7 @@ class StoredDiagnoses(DerivedTable):
     """The diagnoses, replaced attempt by attempt. Copies of a log compete whichever load or source they come from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, ATTEMPT, application_shard(), DIAGNOSIS_SCHEMA, diagnose_section_clues)
+        super().__init__(spark, folder, ATTEMPT, attempt_shard(), DIAGNOSIS_SCHEMA, diagnose_section_clues)
 
     def apply_load(self, load_no: int, records: DataFrame) -> None:
         self.absorb(load_no, section_clues(container_sections(records)))

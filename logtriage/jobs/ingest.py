@@ -1,26 +1,43 @@
 """Turning raw logs into typed tables that others can query. Each job returns the rows that it stored."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtriage.analytics.reach import daily_sketches
-from logtriage.operators.containers import container_sections, headerless_records
+from logtriage.operators.containers import container_sections, sections_and_rejects
 from logtriage.operators.entries import log_entries
 from logtriage.operators.events import EVENT_SCHEMA, rm_events
 from logtriage.sources.sinks import write_table
 from logtriage.sources.text_logs import read_rm_log
 
 
+class IngestedLogs(NamedTuple):
+    sections: DataFrame
+    quarantine: DataFrame
+
+
 def ingest_rm_events(spark: SparkSession, rm_log_path: str, output_dir: str) -> DataFrame:
     """Parse plain and gzip ResourceManager log files into ``<output_dir>/rm_events``, partitioned by kind."""
     events = rm_events(read_rm_log(spark, rm_log_path)).to(StructType.fromDDL(EVENT_SCHEMA))
     return write_table(events, output_dir, "rm_events", partition_by=["kind"])
 
 
-def ingest_container_logs(records: DataFrame, output_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Store the keyed sections as ``container_logs``, and the records without a usable header as ``quarantine``."""
-    write_table(headerless_records(records), output_dir, "quarantine")
-    return write_table(container_sections(records, keep), output_dir, "container_logs")
+def ingest_container_logs(records: DataFrame, output_dir: str, keep: Sequence[str] = ()) -> IngestedLogs:
+    """Store the keyed sections, and set the non-empty records without a usable header aside.
+
+    The two are the partitions ``quarantined=false`` and ``quarantined=true`` of ``<output_dir>/container_logs``, so
+    the records are read once and a rerun replaces both together.
+    """
+    sorted_out = sections_and_rejects(records, keep).withColumn("quarantined", F.col("rejected").isNotNull())
+    stored = write_table(sorted_out, output_dir, "container_logs", partition_by=["quarantined"])
+    return IngestedLogs(
+        sections=stored.where("NOT quarantined").drop("rejected", "quarantined"),
+        quarantine=stored.where("quarantined").selectExpr(*keep, "rejected AS value"),
+    )
 
 
 def ingest_log_entries(records: DataFrame, output_dir: str) -> DataFrame:

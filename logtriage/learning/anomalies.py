@@ -20,10 +20,9 @@ def log_anomaly_scores(sections: DataFrame) -> DataFrame:
     """
     sequence = F.transform(entry_lines("log_text"), lambda line: F.xxhash64(template(line)))
     logs = materialize(read_container_logs(sections, sequence.alias("templates"), *signal_columns("succeeded")))
-    successes = drivers_among(logs.drop("templates")).where("succeeded")
-    model = materialize(
-        _steps(lookup(logs, successes, ATTEMPT, "left_semi")).groupBy("current", "next").agg(F.count("next").alias("seen"))
-    )
+    successes = drivers_among(logs, "succeeded").where("succeeded")
+    good_steps = _steps(lookup(logs, successes, ATTEMPT, "left_semi"))
+    model = materialize(good_steps.groupBy("current", "next").agg(F.count("next").alias("seen")))
     departures = model.groupBy("current").agg(F.sum("seen").alias("departures"))
     vocabulary = overall(model, F.count_distinct("current")) + 1
 

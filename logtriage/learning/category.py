@@ -37,9 +37,8 @@ def learn_categories(failures: Failures, labels: DataFrame, output_dir: str) ->
         predicted = predict_categories(PipelineModel.load(model_path), examples)
     else:
         predicted = examples.withColumn("predicted_category", F.lit(int(Category.UNKNOWN)))
-    stored = write_table(
-        predicted.select(*ATTEMPT, "subset", "label", "predicted_category", "category"), output_dir, "category_predictions"
-    )
+    predictions = predicted.select(*ATTEMPT, "subset", "label", "predicted_category", "category")
+    stored = write_table(predictions, output_dir, "category_predictions")
     write_table(_quality(stored), output_dir, "category_quality")
     return stored.drop("category")
 
@@ -48,7 +47,8 @@ def with_terms(failures: Failures) -> DataFrame:
     """The attempts with the model's input ``terms``. Templates are bucketed first, which bounds a row's length."""
     bucket = F.concat(F.lit("template "), F.pmod(F.xxhash64("template"), F.lit(_TERM_BUCKETS)))
     logged = failures.templates.groupBy(*ATTEMPT).agg(F.collect_set(bucket).alias("logged"))
-    terms = F.expr("transform(concat(array('fired'), traits, coalesce(logged, array())), term -> concat(rule_no, ' ', term))")
+    observed = "concat(array('fired'), traits, coalesce(logged, array()))"
+    terms = F.expr(f"transform({observed}, term -> concat('rule ', rule_no, ' ', term))")
     return failures.attempts.join(logged, ATTEMPT, "left").select(*ATTEMPT, "category", terms.alias("terms"))
 
 
@@ -61,7 +61,7 @@ def _fit(train: DataFrame, known_labels: list[int]) -> PipelineModel:
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS, binary=True),
         NaiveBayes(labelCol="label_index", smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=[str(label) for label in known_labels]),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=list(map(str, known_labels))),
     ]
     indexed = train.withColumn("label_index", F.array_position(F.lit(known_labels), F.col("label")) - 1)
     return Pipeline(stages=stages).fit(indexed)

@@ -15,7 +15,7 @@ from logtriage.operators.signals import signal_columns
 def similar_labeled_failures(sections: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per unsuccessful attempt without a label, with its best match, or nulls if none shares a template."""
     logs = materialize(read_container_logs(sections, problem_lines_column(), *signal_columns("succeeded")))
-    unsuccessful = drivers_among(logs.drop("entry_lines")).where("NOT succeeded").select(*ATTEMPT)
+    unsuccessful = drivers_among(logs, "succeeded").where("NOT succeeded").select(*ATTEMPT)
     failures = materialize(unsuccessful.join(labels, ATTEMPT, "left"))
     members = lookup(templates_per_attempt(logs), failures, ATTEMPT).select(
         F.struct(*ATTEMPT, "label").alias("set_id"), F.col("template").alias("item")

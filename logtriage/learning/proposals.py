@@ -56,14 +56,11 @@ def _conditions(failures: Failures, labels: DataFrame) -> DataFrame:
     """Every condition that holds for a labeled attempt: none, one trait, two of its few traits, or one template."""
     labeled = materialize(with_subset(failures.attempts, labels).where("label IS NOT NULL"))
     context = [*ATTEMPT, "rule_no", "category", "label", "subset"]
-    of_traits = labeled.selectExpr(
-        *context,
-        f"""inline(concat(
-            array(struct('{ALWAYS}' AS condition, 0 AS terms)),
-            transform(traits, trait -> struct(trait AS condition, 1 AS terms)),
-            flatten(transform(traits, (trait, i) ->
-                transform(slice(traits, 1, i), other -> struct(concat(other, ' and ', trait) AS condition, 2 AS terms))))))""",
-    )
+    trait_pairs = """flatten(transform(traits, (trait, index) -> transform(slice(traits, 1, index),
+        earlier -> struct(concat(earlier, ' and ', trait) AS condition, 2 AS terms))))"""
+    single_traits = "transform(traits, trait -> struct(trait AS condition, 1 AS terms))"
+    no_trait = f"array(struct('{ALWAYS}' AS condition, 0 AS terms))"
+    of_traits = labeled.selectExpr(*context, f"inline(concat({no_trait}, {single_traits}, {trait_pairs}))")
     of_templates = lookup(failures.templates, labeled, ATTEMPT).selectExpr(
         *context, "concat('a container logs ', template) AS condition", "1 AS terms"
     )
@@ -87,4 +84,5 @@ def _best_conditions(conditions: DataFrame, min_support: int, min_precision: flo
         .where(F.col("train_hits") >= F.greatest(F.lit(min_support), min_precision * F.col("train_attempts")))
     )
     laplace_precision = (F.col("train_hits") + 1) / (F.col("train_attempts") + len(Category))
-    return top_rows(candidates, ["rule_no"], [laplace_precision.desc(), "terms", "condition", "label"], 1, "rank").drop("rank")
+    preference = [laplace_precision.desc(), "terms", "condition", "label"]
+    return top_rows(candidates, ["rule_no"], preference, 1, "rank").drop("rank")

@@ -53,7 +53,8 @@ def launch_features(lines: DataFrame) -> DataFrame:
     return (
         attempts.where("started_at IS NOT NULL AND failed IS NOT NULL")
         .join(_track_records(attempts), ATTEMPT)
-        .select(*ATTEMPT, "started_at", "failed", "user_log_odds", "application_log_odds", F.expr("double(attempt > 1) AS is_retry"))
+        .withColumn("is_retry", F.expr("double(attempt > 1)"))
+        .select(*ATTEMPT, "started_at", "failed", *FEATURES)
     )
 
 
@@ -88,12 +89,17 @@ def _attempts_as_logged(lines: DataFrame) -> DataFrame:
             F.expr("min(if(kind = 'activation' AND at IS NOT NULL, struct(at, user_name), NULL)) AS activation"),
         )
     )
-    owners = progress.where("attempt IS NULL").selectExpr(*APPLICATION, "activation.user_name", "activation.at AS user_known_at")
+    owners = progress.where("attempt IS NULL").selectExpr(
+        *APPLICATION, "activation.user_name", "activation.at AS user_known_at"
+    )
     # However the lines are dated, an outcome only counts as known after the attempt's own launch.
     known_at = F.when(
         F.col("end_at").isNotNull() & F.col("exit_at").isNotNull(),
         F.greatest("end_at", "exit_at", F.col("start_at") + duration(1)),
     )
+    failure_known_at = F.when(
+        known_at.isNotNull() & F.col("failure_at").isNotNull(), F.greatest(known_at, "failure_at")
+    )
     return lookup(progress.where("attempt IS NOT NULL"), owners, APPLICATION, "left").select(
         *ATTEMPT,
         "user_name",
@@ -101,7 +107,7 @@ def _attempts_as_logged(lines: DataFrame) -> DataFrame:
         F.col("start_at").alias("started_at"),
         F.expr("if(is_finished, has_failure, NULL) AS failed"),
         known_at.alias("outcome_known_at"),
-        F.when(known_at.isNotNull() & F.col("failure_at").isNotNull(), F.greatest(known_at, "failure_at")).alias("failure_known_at"),
+        failure_known_at.alias("failure_known_at"),
     )
 
 

@@ -20,7 +20,9 @@ from logtriage.functions.forms import without_carriage_returns
 from logtriage.operators.events import REPORT_FORMS
 
 
-def learn_log_templates(lines: DataFrame, records: DataFrame, min_values: int = 4, keyword_share: float = 0.8) -> DataFrame:
+def learn_log_templates(
+    lines: DataFrame, records: DataFrame, min_values: int = 4, keyword_share: float = 0.8
+) -> DataFrame:
     """One row per ``source`` and ``template``, covering every non-blank line of both logs exactly once.
 
     ``slots`` counts the template's ``<*>``, and ``variants`` the wordings merged into it. ``parsed_lines`` are those
@@ -35,7 +37,7 @@ def learn_log_templates(lines: DataFrame, records: DataFrame, min_values: int =
     templates = materialize_as_table(_merged(wordings.withColumns({"variants": F.lit(1), "changed": F.lit(True)})))
     while not templates.where("changed").isEmpty():
         templates = materialize_as_table(_merged(_open_slots(templates, min_values, keyword_share)))
-    return templates.select(
+    return templates.where("size(tokens) > 0").select(
         "source",
         F.array_join("tokens", " ").alias("template"),
         F.size(F.filter("tokens", lambda token: token == VARIABLE)).alias("slots"),
@@ -50,8 +52,8 @@ def _wordings(lines: DataFrame, source: str, is_parsed: Column) -> DataFrame:
         lines.select(without_carriage_returns(F.col("value")).alias("line"))
         .groupBy(mask_numbered_tokens(F.col("line")).alias("wording"))
         .agg(F.count("*").alias("lines"), F.count_if(is_parsed).alias("parsed_lines"))
-        .select(F.lit(source).alias("source"), F.expr(r"explode(array(regexp_extract_all(wording, '\\S+', 0))) AS tokens"), "lines", "parsed_lines")
-        .where("size(tokens) > 0")
+        .withColumn("tokens", F.regexp_extract_all("wording", F.lit(r"\S+"), 0))
+        .select(F.lit(source).alias("source"), "tokens", "lines", "parsed_lines")
     )
 
 
@@ -63,16 +65,20 @@ def _merged(templates: DataFrame) -> DataFrame:
 def _open_slots(templates: DataFrame, min_values: int, keyword_share: float) -> DataFrame:
     """Turn at most one more word of each template into a slot, never its last word."""
     # A position's context is a hash of all other tokens: the whole line's with that token's taken out again.
+    token_hashes = "transform(tokens, (token, position) -> xxhash64(position, token))"
     identified = templates.withColumn(
-        "line_hash",
-        F.expr("aggregate(transform(tokens, (token, i) -> xxhash64(i, token)), xxhash64(source), (sum, one) -> sum ^ one)"),
+        "line_hash", F.expr(f"aggregate({token_hashes}, xxhash64(source), (so_far, one) -> so_far ^ one)")
+    )
+    positions = (
+        identified.withColumn("words", F.size(F.array_remove("tokens", VARIABLE)))
+        .selectExpr("line_hash", "lines", "words", "posexplode(tokens) AS (position, token)")
+        .selectExpr("*", "line_hash ^ xxhash64(position, token) AS context", f"token = '{VARIABLE}' AS is_slot")
     )
-    positions = identified.selectExpr(
-        "line_hash", "lines", f"size(array_remove(tokens, '{VARIABLE}')) AS words", "posexplode(tokens) AS (position, token)"
-    ).selectExpr("*", "line_hash ^ xxhash64(position, token) AS context", f"token = '{VARIABLE}' AS is_slot")
     varying = (
         positions.groupBy("context", "position")
-        .agg(F.count("*").alias("values"), F.bool_or("is_slot").alias("has_slot"), F.sum("lines").alias("context_lines"))
+        .agg(
+            F.count("*").alias("values"), F.bool_or("is_slot").alias("has_slot"), F.sum("lines").alias("context_lines")
+        )
         .where((F.col("values") >= min_values) | (F.col("has_slot") & (F.col("values") > 1)))
     )
     new_slots = (

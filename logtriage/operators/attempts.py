@@ -88,7 +88,8 @@ def failed_attempt_summaries(events: DataFrame) -> DataFrame:
         .withColumn("end_time", F.expr("CASE WHEN exited_badly THEN any_end WHEN NOT exited_badly THEN failed_end END"))
         .where("start_time IS NOT NULL AND end_time IS NOT NULL AND container_count > 0")
     )
-    return lookup(attempts, owners, APPLICATION).select(*ATTEMPT, "user_name", "start_time", "end_time", "container_count")
+    owned = lookup(attempts, owners, APPLICATION)
+    return owned.select(*ATTEMPT, "user_name", "start_time", "end_time", "container_count")
 
 
 def containers_as_text(attempts: DataFrame) -> DataFrame:

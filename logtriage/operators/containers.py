@@ -30,17 +30,20 @@ def nonempty_records(records: DataFrame) -> DataFrame:
 
 def container_sections(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records whose first line names a container, with its key, its ``host`` and the cleaned ``log_text``."""
-    return (
-        extract(records, header_line("value"), SECTION_HEADER, [*keep, "value"])
-        .withColumn("value", without_carriage_returns(F.col("value")))
-        .select(*keep, *CONTAINER, host_of_node("node").alias("host"), section_text("value").alias("log_text"))
-    )
+    return _as_sections(extract(records, header_line("value"), SECTION_HEADER, [*keep, "value"]), keep)
 
 
-def headerless_records(records: DataFrame) -> DataFrame:
-    """The non-empty records that ``container_sections`` passes over."""
-    headers = nonempty_records(records).withColumn("_header", header_line("value"))
-    return headers.where(~SECTION_HEADER.fits("_header")).drop("_header")
+def sections_and_rejects(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every non-empty record: as a section if its header is usable, else with just its text, as ``rejected``."""
+    headed = (
+        nonempty_records(records)
+        .withColumn("_line", header_line("value"))
+        .select(*keep, "value", F.inline_outer(SECTION_HEADER.all_in("_line")))
+        .withColumns(
+            {"rejected": F.expr("if(node IS NULL, value, NULL)"), "value": F.expr("if(node IS NULL, NULL, value)")}
+        )
+    )
+    return _as_sections(headed, [*keep, "rejected"])
 
 
 def summarize_sections(sections: DataFrame, *columns: Column | str) -> DataFrame:
@@ -48,7 +51,7 @@ def summarize_sections(sections: DataFrame, *columns: Column | str) -> DataFrame
 
     The fullest copy has the most lines that begin with a time. The digest settles ties whatever the order of rows.
     """
-    rank = F.struct((-timed_lines("log_text")).alias("shortfall"), F.unhex(F.md5("log_text")).alias("digest"))
+    rank = F.struct((-timed_lines("log_text")).alias("minus_timed_lines"), F.unhex(F.md5("log_text")).alias("digest"))
     return sections.select(*CONTAINER, rank.alias("copy_rank"), F.struct(*columns).alias("summary"))
 
 
@@ -68,10 +71,9 @@ def read_driver_logs(sections: DataFrame, *columns: Column | str) -> DataFrame:
     return _drivers(summarize_sections(sections, *columns), F.col("summary"), F.struct("container_no", "copy_rank"))
 
 
-def drivers_among(logs: DataFrame) -> DataFrame:
-    """The Spark drivers' rows of a table with one row per container; ``container_no`` becomes ``driver_no``."""
-    summary = F.struct(*[name for name in logs.columns if name not in CONTAINER])
-    return _drivers(logs, summary, F.col("container_no"))
+def drivers_among(logs: DataFrame, *names: str) -> DataFrame:
+    """From a table with one row per container, each attempt's ``driver_no`` and its driver's named columns."""
+    return _drivers(logs, F.struct(*names), F.col("container_no"))
 
 
 def container_logs(sections: DataFrame) -> DataFrame:
@@ -86,25 +88,23 @@ def container_logs(sections: DataFrame) -> DataFrame:
     )
     drivers = sections.groupBy(*ATTEMPT).agg(F.min("container_no").alias("container_no"), F.lit(True).alias("lowest"))
     return logs.join(drivers, CONTAINER, "left").selectExpr(
-        *CONTAINER, "lowest IS NOT NULL AS is_driver", "copies", "-fullest.shortfall AS timed_lines", "fullest.log_text"
+        *CONTAINER,
+        "lowest IS NOT NULL AS is_driver",
+        "copies",
+        "-fullest.minus_timed_lines AS timed_lines",
+        "fullest.log_text",
     )
 
 
-def logs_per_attempt(sections: DataFrame) -> DataFrame:
-    """All sections of each attempt as the array ``logs``, ordered by container number and text, so driver first.
-
-    One row holds all text of an attempt. Nothing else builds on this operator for that reason.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct("container_no", "log_text")))
-    return (
-        sections.groupBy(*ATTEMPT)
-        .agg(ordered.alias("ordered"))
-        .selectExpr(
-            *ATTEMPT, "bigint(size(array_distinct(ordered.container_no))) AS container_count", "ordered.log_text AS logs"
-        )
+def _as_sections(headed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return headed.withColumn("value", without_carriage_returns(F.col("value"))).select(
+        *keep, *CONTAINER, host_of_node("node").alias("host"), section_text("value").alias("log_text")
     )
 
 
 def _drivers(rows: DataFrame, summary: Column, rank: Column) -> DataFrame:
-    lowest = rows.groupBy(*ATTEMPT).agg(F.min("container_no").alias("driver_no"), F.min_by(summary, rank).alias("summary"))
-    return lowest.select(*ATTEMPT, "driver_no", "summary.*")
+    return (
+        rows.groupBy(*ATTEMPT)
+        .agg(F.min("container_no").alias("driver_no"), F.min_by(summary, rank).alias("summary"))
+        .select(*ATTEMPT, "driver_no", "summary.*")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logtriage.distributed.checkpoints import materialize
 from logtriage.formats import ERROR_MARKERS, STRICT, Conventions
 from logtriage.functions import signals, traces
-from logtriage.keys import ATTEMPT, ATTEMPT_SCHEMA
+from logtriage.keys import ATTEMPT, ATTEMPT_SCHEMA, CONTAINER
 from logtriage.operators import rules
 from logtriage.operators.containers import drivers_among, fullest_copies, summarize_sections
 from logtriage.operators.signals import signal_columns
@@ -58,8 +58,9 @@ def gather_evidence(clues: DataFrame) -> DataFrame:
     Clues named ``executor_...`` come from the container that the driver blames, all others from the driver.
     """
     executor_clues = [name for name in clues.columns if name.startswith("executor_")]
+    driver_clues = [name for name in clues.columns if name not in CONTAINER + executor_clues]
     drivers = (
-        drivers_among(clues.drop(*executor_clues))
+        drivers_among(clues, *driver_clues)
         .where("NOT succeeded")
         .select("*", "failed_stage.*")
         .withColumn("executor_no", signals.blamed_container("stage_message"))

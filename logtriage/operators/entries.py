@@ -46,7 +46,8 @@ def timed_entries(logs: DataFrame) -> DataFrame:
     line = F.col("line")
     return (
         logs.select(*CONTAINER, F.posexplode("entry_lines").alias("position", "line"))
-        .select(*CONTAINER, "position", entries.logged_at(line).alias("logged_at"), entries.message(line).alias("message"))
+        .withColumns({"logged_at": entries.logged_at(line), "message": entries.message(line)})
+        .drop("line")
         .where("logged_at IS NOT NULL")
     )
 

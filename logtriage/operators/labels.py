@@ -12,6 +12,6 @@ from logtriage.operators.rules import Category
 def attempt_labels(triage_labels: DataFrame) -> DataFrame:
     """Each attempt's ``label``: its latest verdict that has an exact attempt id and one of the nine categories."""
     typed_id = F.col("attempt_id")
-    usable = triage_labels.where(F.col("category").isin([int(category) for category in Category]) & ~typed_id.contains("\r"))
+    usable = triage_labels.where(F.col("category").isin(*map(int, Category)) & ~typed_id.contains("\r"))
     verdicts = extract(usable, typed_id, LineForm(ATTEMPT_ID), ["label_id", "labeled_at", "category"])
     return verdicts.groupBy(*ATTEMPT).agg(F.max_by("category", F.struct("labeled_at", "label_id")).alias("label"))

@@ -68,7 +68,7 @@ def report_table(report: DataFrame) -> DataFrame:
 def reports_by_request(report: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the rows of a counted report from its ``range_start`` to its ``range_end``, flat."""
     rows = materialize(report_table(report))
-    asked = range_join(requests.select("request_id", "range_start", "range_end"), "range_start", "range_end", rows, "app_id")
+    asked = range_join(requests, "range_start", "range_end", rows, "app_id").select("request_id", "app_id")
     return asked.join(rows, "app_id").select("request_id", *rows.columns)
 
 

@@ -31,7 +31,7 @@ class Rule(NamedTuple):
     category: Category
     exception: str
     stage: str = "NULL"
-    source_line: str = "NULL"
+    line: str = "NULL"
 
 
 _NO_DRIVER_TRACE = f"'{formats.UNREADABLE_DRIVER_TRACE}'"
@@ -57,10 +57,10 @@ STARTUP_RULES = _only_if(
 DRIVER_RULES = _only_if(
     "stage IS NULL",
     Rule(5, "master_type IS NULL", Category.UNKNOWN, _NO_DRIVER_TRACE),
-    Rule(6, f"master_type = '{formats.INVALID_INPUT}'", Category.INVALID_INPUT, "master_type", source_line="master_line"),
-    Rule(7, "master_origin = 'spark'", Category.SPARK_IN_DRIVER, "master_type", source_line="master_line"),
-    Rule(8, "master_origin = 'scala'", Category.CODE_IN_DRIVER, "master_type", source_line="master_line"),
-    Rule(9, "TRUE", Category.UNKNOWN, "master_type", source_line="master_line"),
+    Rule(6, f"master_type = '{formats.INVALID_INPUT}'", Category.INVALID_INPUT, "master_type", line="master_line"),
+    Rule(7, "master_origin = 'spark'", Category.SPARK_IN_DRIVER, "master_type", line="master_line"),
+    Rule(8, "master_origin = 'scala'", Category.CODE_IN_DRIVER, "master_type", line="master_line"),
+    Rule(9, "TRUE", Category.UNKNOWN, "master_type", line="master_line"),
 )
 
 STAGE_RULES = _only_if(
@@ -86,7 +86,7 @@ def verdict() -> Column:
     branches = [
         f"WHEN {rule.condition} THEN struct({rule.category:d} AS category, {rule.exception} AS exception, "
         f"coalesce({rule.stage}, {formats.MISSING_NUMBER}) AS stage, "
-        f"coalesce({rule.source_line}, {formats.MISSING_NUMBER}) AS source_line, {rule.number} AS rule_no)"
+        f"coalesce({rule.line}, {formats.MISSING_NUMBER}) AS source_line, {rule.number} AS rule_no)"
         for rule in RULES
     ]
     return F.expr(f"CASE {' '.join(branches)} END")

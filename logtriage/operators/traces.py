@@ -31,7 +31,7 @@ def exceptions_in_sections(sections: DataFrame, keep: Sequence[str]) -> DataFram
 def user_frames(sections: DataFrame, conventions: Conventions = STRICT) -> DataFrame:
     """For each complete block, the line of the user's own code and whose code failed above it."""
     logs = materialize(read_container_logs(sections, _blocks(), *signal_columns("app_name", conventions=conventions)))
-    programs = drivers_among(logs.select(*CONTAINER, "app_name"))
+    programs = drivers_among(logs, "app_name")
     blocks = _one_row_per_block(logs, CONTAINER).where("complete")
     candidates = blocks.withColumn("frames", traces.program_frames("block_text", conventions))
     return (

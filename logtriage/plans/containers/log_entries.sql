@@ -1,10 +1,12 @@
 WITH parsed AS (
-    SELECT *, regexp_extract(line, '^(\d\d/\d\d/\d\d \d\d:\d\d:\d\d) (TRACE|DEBUG|INFO|WARN|ERROR|FATAL) ([^:\s]+): (.*)',
-                             ['stamp', 'level', 'logger', 'message']) AS entry,
+    SELECT *,
+           regexp_extract(line, '^(\d\d/\d\d/\d\d \d\d:\d\d:\d\d) (TRACE|DEBUG|INFO|WARN|ERROR|FATAL) ([^:\s]+): (.*)',
+                          ['stamp', 'level', 'logger', 'message']) AS entry,
            entry['stamp'] <> '' AS opens
     FROM log_lines
 ), numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY cluster_ts, app_id, attempt, container_no ORDER BY line_no)::INT AS entry_no
+    SELECT *, sum(opens::INT) OVER (PARTITION BY cluster_ts, app_id, attempt, container_no
+                                    ORDER BY line_no)::INT AS entry_no
     FROM parsed
 )
 SELECT cluster_ts, app_id, attempt, container_no, entry_no,

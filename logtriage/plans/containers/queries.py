@@ -6,8 +6,7 @@ from logtriage.analytics import messages, search, warnings
 from logtriage.distributed.checkpoints import new_work_folder
 from logtriage.formats import LOG_TIME
 from logtriage.jobs import ingest
-from logtriage.keys import ATTEMPT
-from logtriage.operators import containers, signals
+from logtriage.operators import bundles, containers, signals
 from logtriage.plans.inputs import Inputs
 
 ERROR_LINE = f"{LOG_TIME} ERROR .+"
@@ -21,12 +20,13 @@ def nonempty_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def container_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Key every record by its container and store it; records without a usable header go to quarantine."""
     output_dir = output_dir or new_work_folder(spark, "ingest")
-    return ingest.ingest_container_logs(Inputs(spark, data_dir).records, output_dir, keep=("record_id",))
+    return ingest.ingest_container_logs(Inputs(spark, data_dir).records, output_dir, keep=["record_id"]).sections
 
 
 def log_dump_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole aggregated log files cut into one keyed row per container section."""
-    return containers.container_sections(containers.dump_records(Inputs(spark, data_dir).dumps, ["dump_id"]), ["dump_id"])
+    records = containers.dump_records(Inputs(spark, data_dir).dumps, keep=["dump_id"])
+    return containers.container_sections(records, keep=["dump_id"])
 
 
 def container_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +46,18 @@ def unsuccessful_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_log_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logs of each attempt as one document, Spark driver first, for a support ticket or an archive."""
-    return containers.logs_per_attempt(Inputs(spark, data_dir).sections).selectExpr(
-        *ATTEMPT, "bigint(size(logs)) AS log_count", "container_count", r"array_join(logs, '\n\n') AS bundle"
-    )
+    return bundles.logs_per_attempt(Inputs(spark, data_dir).sections)
+
+
+def attempt_log_parts(spark: SparkSession, data_dir: str, part_bytes: int = bundles.PART_BYTES) -> DataFrame:
+    """The same documents in parts of bounded size, for attempts whose logs are too large for one row."""
+    return bundles.bundle_parts(Inputs(spark, data_dir).sections, part_bytes)
 
 
 def first_error_lines(spark: SparkSession, data_dir: str, pattern: str = ERROR_LINE) -> DataFrame:
     """Each log's first line that matches a regular expression in full, with the three lines leading up to it."""
-    return search.first_matching_lines(Inputs(spark, data_dir).sections, pattern).withColumnRenamed("line", "error_line")
+    found = search.first_matching_lines(Inputs(spark, data_dir).sections, pattern)
+    return found.withColumnRenamed("line", "error_line")
 
 
 def known_issue_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT try_cast(split_part(attempt_id, '_', 2) AS BIGINT) AS cluster_ts, try_cast(split_part(attempt_id, '_', 3) AS INT) AS app_id,
+SELECT try_cast(split_part(attempt_id, '_', 2) AS BIGINT) AS cluster_ts,
+       try_cast(split_part(attempt_id, '_', 3) AS INT) AS app_id,
        try_cast(split_part(attempt_id, '_', 4) AS INT) AS attempt,
        first(category ORDER BY labeled_at DESC NULLS LAST, label_id DESC) AS label
 FROM triage_labels

@@ -6,7 +6,8 @@ WITH all_pieces AS (
 SELECT cluster_ts, app_id, attempt,
        CASE WHEN earlier.rule_no IS NULL THEN 'inserted' WHEN merged.rule_no IS NULL THEN 'deleted'
             WHEN earlier = merged THEN 'unchanged' ELSE 'updated' END AS merge_action,
-       coalesce(merged.category, earlier.category) AS category, coalesce(merged.exception, earlier.exception) AS exception,
+       coalesce(merged.category, earlier.category) AS category,
+       coalesce(merged.exception, earlier.exception) AS exception,
        coalesce(merged.stage, earlier.stage) AS stage, coalesce(merged.source_line, earlier.source_line) AS source_line,
        coalesce(merged.rule_no, earlier.rule_no) AS rule_no
 FROM attempt_diagnoses AS earlier FULL JOIN merged USING (cluster_ts, app_id, attempt)

@@ -7,6 +7,7 @@ WITH ruled AS (
          USING (cluster_ts, app_id, attempt, driver_no)
     WHERE stage IS NULL
 )
-SELECT cluster_ts, app_id, attempt, [9, 2, 7, 3, 9][rule_no - 4] AS category, coalesce(error_type, 'ErrorDriver') AS exception,
+SELECT cluster_ts, app_id, attempt, [9, 2, 7, 3, 9][rule_no - 4] AS category,
+       coalesce(error_type, 'ErrorDriver') AS exception,
        -1 AS stage, coalesce(code_line, -1) AS source_line, rule_no
 FROM ruled

@@ -1,7 +1,7 @@
 WITH reasons AS (
     SELECT cluster_ts, app_id, attempt,
-           arg_min(regexp_extract(line, '^.+INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (.*?):.+', 1),
-                   line_no) AS reason
+           arg_min(regexp_extract(line, '^.+INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (.*?):.+',
+                                  1), line_no) AS reason
     FROM log_lines
     WHERE is_driver AND regexp_matches(line, '.INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*: .*:.')
     GROUP BY ALL
@@ -16,4 +16,5 @@ SELECT cluster_ts, app_id, attempt, driver_no,
        contains(log_text, 'ERROR Utils: Uncaught exception in thread task-result-getter-') AS getter_error,
        contains(log_text, 'is bigger than spark.driver.maxResultSize') AS result_too_large,
        coalesce(reason, 'Exception') AS am_exception, app_name
-FROM driver_logs LEFT JOIN reasons USING (cluster_ts, app_id, attempt) LEFT JOIN names USING (cluster_ts, app_id, attempt)
+FROM driver_logs LEFT JOIN reasons USING (cluster_ts, app_id, attempt)
+LEFT JOIN names USING (cluster_ts, app_id, attempt)

@@ -1,6 +1,7 @@
 WITH types AS (
     SELECT cluster_ts, app_id, attempt, container_no AS driver_no,
-           max(error_type) FILTER (marker = 'getter') AS getter_type, max(error_type) FILTER (marker = 'context') AS context_type
+           max(error_type) FILTER (marker = 'getter') AS getter_type,
+           max(error_type) FILTER (marker = 'context') AS context_type
     FROM error_blocks
     GROUP BY ALL
 ), ruled AS (

@@ -8,4 +8,5 @@ WITH failures AS (
     WHERE allocated_at <= failed_at AND coalesce(released_at >= failed_at, true)
     GROUP BY ALL
 )
-SELECT loads.*, if(memory_mb > 0, used_mb / memory_mb, NULL) AS used_share FROM loads LEFT JOIN cluster_nodes USING (host)
+SELECT loads.*, if(memory_mb > 0, used_mb / memory_mb, NULL) AS used_share
+FROM loads LEFT JOIN cluster_nodes USING (host)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtriage.analytics import hosts, incidents, occupancy, quality
 from logtriage.distributed.checkpoints import materialize
-from logtriage.keys import CONTAINER
 from logtriage.operators import events, history
 from logtriage.operators.containers import drivers_among
 from logtriage.plans.inputs import ClusterInputs, Inputs
@@ -35,7 +34,7 @@ def host_fault_scores(spark: SparkSession, data_dir: str, iterations: int = 10)
     """Bad hosts told from bad programs, by fitting each program's blame rate and each host's factor on it."""
     inputs = Inputs(spark, data_dir)
     executors = hosts.executors_with_blame(inputs.placements, inputs.blamed)
-    return hosts.host_fault_scores(executors, drivers_among(inputs.clues.select(*CONTAINER, "app_name")), iterations)
+    return hosts.host_fault_scores(executors, drivers_among(inputs.clues, "app_name"), iterations)
 
 
 def node_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:

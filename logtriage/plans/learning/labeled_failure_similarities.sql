@@ -1,6 +1,7 @@
 -- Every pair of an unlabeled and a labeled failure that share a template; similar_labeled_failures picks the best.
 WITH members AS (
-    SELECT cluster_ts, app_id, attempt, label, template, count(*) OVER (PARTITION BY cluster_ts, app_id, attempt) AS size
+    SELECT cluster_ts, app_id, attempt, label, template,
+           count(*) OVER (PARTITION BY cluster_ts, app_id, attempt) AS size
     FROM problem_templates
     SEMI JOIN attempt_diagnoses USING (cluster_ts, app_id, attempt)
     LEFT JOIN attempt_labels USING (cluster_ts, app_id, attempt)

@@ -21,7 +21,8 @@ def learned_failure_risk(
     spark: SparkSession, data_dir: str, split_at: str = TEST_PERIOD_START, output_dir: str | None = None
 ) -> DataFrame:
     """How likely each attempt was to fail, judged at launch from its user's and its application's history."""
-    return risk.learn_failure_risk(Inputs(spark, data_dir).lines, split_at, output_dir or new_work_folder(spark, "risk"))
+    output_dir = output_dir or new_work_folder(spark, "risk")
+    return risk.learn_failure_risk(Inputs(spark, data_dir).lines, split_at, output_dir)
 
 
 def unknown_failure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT cluster_ts, app_id, attempt, allocated_at AS happened_at, 1 AS kind_no, container_no, 0 AS entry_no, host AS detail
+    SELECT cluster_ts, app_id, attempt, allocated_at AS happened_at, 1 AS kind_no, container_no, 0 AS entry_no,
+           host AS detail
     FROM container_spans
     UNION ALL SELECT cluster_ts, app_id, attempt, started_at, 2, NULL, 0, NULL FROM attempt_history
     UNION ALL SELECT cluster_ts, app_id, attempt, logged_at, 3, container_no, entry_no, message

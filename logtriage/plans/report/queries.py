@@ -50,7 +50,8 @@ def report_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the report as text files and read its blocks back."""
-    return read_report(spark, write_report(report_blocks(spark, data_dir), output_dir or new_work_folder(spark, "report")))
+    output_dir = output_dir or new_work_folder(spark, "report")
+    return read_report(spark, write_report(report_blocks(spark, data_dir), output_dir))
 
 
 def failure_reports_by_request(spark: SparkSession, data_dir: str) -> DataFrame:

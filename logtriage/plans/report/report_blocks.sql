@@ -1,7 +1,7 @@
 WITH listings AS (
     SELECT cluster_ts, app_id, attempt,
            string_agg('container_' || coalesce(printf('e%02d_', epoch), '')
-                      || printf('%d_%04d_%02d_%d', cluster_ts, app_id, attempt, container_no) || ' -> ' || host || chr(10),
+                      || printf('%d_%04d_%02d_%d -> %s', cluster_ts, app_id, attempt, container_no, host) || chr(10),
                       ', ' ORDER BY container_no, host, epoch NULLS FIRST) AS listing
     FROM container_allocations
     GROUP BY ALL

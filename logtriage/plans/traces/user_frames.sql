@@ -8,7 +8,8 @@ WITH candidates AS (
            if(closure_line IS NULL, 'main', 'closure') AS frame_kind, coalesce(closure_line, main_line) AS code_line
     FROM candidates
     WHERE code_line IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY cluster_ts, app_id, attempt, container_no, marker ORDER BY frame_kind, line_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY cluster_ts, app_id, attempt, container_no, marker
+                               ORDER BY frame_kind, line_no) = 1
 )
 SELECT exception_types.*, frame_kind, code_line,
        CASE WHEN contains(above, 'org.apache.spark') THEN 'spark' WHEN contains(above, 'scala.') THEN 'scala'

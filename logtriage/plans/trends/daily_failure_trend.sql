@@ -5,7 +5,8 @@ WITH daily AS (
     GROUP BY ALL
 )
 SELECT *,
-       failures / (SELECT count(*) FROM attempt_history WHERE status <> 'open' AND ended_at::DATE = end_date) AS share_of_ended,
+       failures / (SELECT count(*) FROM attempt_history
+                   WHERE status <> 'open' AND ended_at::DATE = end_date) AS share_of_ended,
        (SELECT sum(failures)::BIGINT FROM daily AS recent
         WHERE recent.category = daily.category AND daily.end_date - recent.end_date BETWEEN 0 AND 6) AS failures_7d
 FROM daily

@@ -10,7 +10,8 @@ WITH neighboured AS (
     FROM neighboured
     WHERE status = 'failed'
 )
-SELECT user_name, app_name, streak_no, count(*) AS failures, min(ended_at) AS first_failed_at, max(ended_at) AS last_failed_at,
+SELECT user_name, app_name, streak_no, count(*) AS failures, min(ended_at) AS first_failed_at,
+       max(ended_at) AS last_failed_at,
        max(next_success) AS recovered_at, date_diff('millisecond', first_failed_at, recovered_at) AS recovery_ms
 FROM numbered
 GROUP BY user_name, app_name, streak_no

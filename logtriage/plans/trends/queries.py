@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtriage.analytics import rates, trends
+from logtriage.operators.events import attempt_exit_codes
 from logtriage.operators.history import job_runs
 from logtriage.operators.signals import driver_signals
 from logtriage.plans.inputs import Inputs
@@ -49,6 +50,12 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.retry_outcomes(*Inputs(spark, data_dir).both("history", "diagnoses"))
 
 
+def exit_code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which error categories lie behind each exit code, as a best guess for failures that left no logs."""
+    inputs = Inputs(spark, data_dir)
+    return rates.exit_code_categories(attempt_exit_codes(inputs.lines), inputs.diagnoses)
+
+
 def approx_time_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how long attempts run before they fail, per error category: median and tail."""
     return rates.time_to_failure(*Inputs(spark, data_dir).both("history", "diagnoses"))

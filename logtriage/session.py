@@ -5,6 +5,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of the default 4,096 container logs can take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Let Spark drop a checkpoint's files once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

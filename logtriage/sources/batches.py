@@ -33,7 +33,9 @@ class BatchFolders:
         """The numbers of the finished batches, ascending."""
         return self._numbers("batch")
 
-    def append(self, batch_no: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def append(
+        self, batch_no: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
         """Store ``rows`` with their ``batch_no`` unless that is done. ``compact`` may thin out a snapshot's rows."""
         finished = self.finished()
         if batch_no in finished:
@@ -59,15 +61,15 @@ class BatchFolders:
         return self._read(schema, [f"{folder}/{shard}" for folder, shard in stored if shard in touched])
 
     def _folders(self, as_of: int | None) -> list[str]:
-        snapshots, batches = [
-            [number for number in self._numbers(kind) if as_of is None or number <= as_of] for kind in ("snapshot", "batch")
-        ]
+        """The newest snapshot up to ``as_of`` and the batches after it."""
+        snapshots, batches = self._numbers("snapshot", as_of), self._numbers("batch", as_of)
         if not snapshots:
             return [f"batch={number}" for number in batches]
         return [f"snapshot={snapshots[-1]}", *[f"batch={number}" for number in batches if number > snapshots[-1]]]
 
-    def _numbers(self, kind: str) -> list[int]:
-        return sorted(int(folder.partition("=")[2]) for folder, _ in self._glob(f"{kind}=*/_SUCCESS"))
+    def _numbers(self, kind: str, as_of: int | None = None) -> list[int]:
+        numbers = [int(folder.partition("=")[2]) for folder, _ in self._glob(f"{kind}=*/_SUCCESS")]
+        return sorted(number for number in numbers if as_of is None or number <= as_of)
 
     def _glob(self, pattern: str) -> list[tuple[str, str]]:
         """The parent's name and the name of everything under the table's path that fits ``pattern``."""
@@ -111,7 +113,12 @@ class KeyedTable:
     """A result whose rows are replaced key by key. A key's rows are those of the last batch that named the key."""
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: str, snapshot_every: int = BATCHES_PER_SNAPSHOT
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        snapshot_every: int = BATCHES_PER_SNAPSHOT,
     ):
         self.folders = BatchFolders(spark, path, snapshot_every=snapshot_every)
         self._key = list(key)

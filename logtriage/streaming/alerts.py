@@ -8,7 +8,7 @@ from logtriage import formats
 from logtriage.analytics.trends import failure_bursts
 from logtriage.distributed.checkpoints import materialize
 from logtriage.functions.times import HOUR_MS, epoch_millis, from_epoch_millis, rm_time
-from logtriage.jobs.incremental import DerivedTable, application_shard
+from logtriage.jobs.incremental import DerivedTable, application_shard, attempt_shard
 from logtriage.keys import APPLICATION, ATTEMPT, ATTEMPT_SCHEMA
 from logtriage.operators.events import report_forms, rm_events
 from logtriage.operators.history import attempt_history, failed
@@ -61,7 +61,7 @@ class LiveOverdueAttempts(LiveTable):
         super().__init__(spark, folder)
         self._allowed_ms = allowed_ms
         self._clock = BatchFolders(spark, f"{folder}/clock")
-        self._times = FactStore(spark, f"{folder}/times", ATTEMPT, application_shard())
+        self._times = FactStore(spark, f"{folder}/times", ATTEMPT, attempt_shard())
         schema = f"{ATTEMPT_SCHEMA}, started_at timestamp_ntz, due_at timestamp_ntz, ended_at timestamp_ntz"
         self._alerts = KeyedTable(spark, f"{folder}/table", ATTEMPT, schema)
 
@@ -91,8 +91,11 @@ class LiveOverdueAttempts(LiveTable):
             known.groupBy(*ATTEMPT)
             .agg(F.min(start).alias("start_ms"), F.min(end).alias("end_ms"))
             .where(F.coalesce(end, clock) > due)
-            .withColumns(
-                {"started_at": from_epoch_millis(start), "due_at": from_epoch_millis(due), "ended_at": from_epoch_millis(end)}
+            .select(
+                *ATTEMPT,
+                from_epoch_millis(start).alias("started_at"),
+                from_epoch_millis(due).alias("due_at"),
+                from_epoch_millis(end).alias("ended_at"),
             )
         )
         self._alerts.replace(batch_no, alerts, touched=known)

@@ -29,7 +29,9 @@ class LiveFailedAttempts(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = DerivedTable(spark, folder, APPLICATION, application_shard(), SUMMARY_SCHEMA, failed_attempt_summaries)
+        self._table = DerivedTable(
+            spark, folder, APPLICATION, application_shard(), SUMMARY_SCHEMA, failed_attempt_summaries
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()

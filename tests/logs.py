@@ -84,13 +84,14 @@ class Attempt(NamedTuple):
             f"Updating application attempt {self.id} with final state: X, and exit status: {code}"
         )
 
-    def events(self, state: str = "FAILED", code: int = 15, user: str = "ana", start=NOON, end=at(minutes=1)) -> list[str]:
+    def events(self, state="FAILED", code=15, user="ana", start=NOON, end=at(minutes=1)) -> list[str]:
         """The five lines that the report needs."""
         opening = [self.activation(user, start), self.allocation(time=start), self.start(start)]
         return [*opening, self.exit(code, end), self.end(state, end)]
 
     def section(self, container_no: int, *lines: str) -> str:
-        return "\n".join([f"Container: {self.container(container_no)} on n1.example.org_45454", "LogType:stderr", *lines])
+        header = f"Container: {self.container(container_no)} on n1.example.org_45454"
+        return "\n".join([header, "LogType:stderr", *lines])
 
     def blame(self, container_no: int) -> str:
         return f"Container marked as failed: {self.container(container_no)} on host n1.example.org"
@@ -118,7 +119,8 @@ def failure(exception: str, message: str = ": boom") -> str:
 
 
 def stage_failure(message: str = "Job aborted", stage: int = 2, line: int = 40) -> str:
-    return entry(f"INFO DAGScheduler: ResultStage {stage} (collect at Job1.scala:{line}) failed in 1.5 s due to {message}")
+    call_site = f"collect at Job1.scala:{line}"
+    return entry(f"INFO DAGScheduler: ResultStage {stage} ({call_site}) failed in 1.5 s due to {message}")
 
 
 def trace(marker: str, exception: str, *frames: str, time=NOON) -> str:

@@ -4,17 +4,25 @@ Few hosts, users and times make for many ties and for gaps of exactly a minute,
 straddle a change to daylight saving. A good part of the text is corrupted on purpose.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from random import Random
 
 from tests import logs
 from tests.logs import Attempt, entry
 
+OVERSIZED = 7351984620000001
 HOSTS = ["n1.example.org", "N1.example.org", "n-2", "a.b.c.d.e"]
+NODES = [(HOSTS[0], "/r1", 4096), (HOSTS[2], None, 0), (HOSTS[3], "/r2", None), ("idle", "/r2", 1)]
 USERS = ["ana", "ana", "Ana", "bjørn.k-x"]
-ODD_CHARACTERS = ["\r", " ", "\t", " ", "\u0085", " ", "🙂", "٣", ":", "\n"]
-OVERSIZED = 7351984620000001
+CONTAINERS = [1, 2, 2, 3, 3, 10, OVERSIZED]
+MEMORY = [1024, 2048, "lots", OVERSIZED]
+FINAL_STATES = ["FAILED", "KILLED", "FINISHING", "FINISHING"]
+EXIT_CODES = [0, 0, 0, 0, 15, -1000, -(2**31), OVERSIZED]
+NAMES = ["Nightly Job1", "a b Job1", "Nightly Job2", "Job1", "x Job-1"]
 EXCEPTIONS = [logs.CLASS_NOT_FOUND, logs.ILLEGAL_ARGUMENT, logs.INVALID_INPUT, "", *[logs.OUT_OF_MEMORY, "größe.E"] * 2]
+CHATTER = ["INFO A: done 1", "INFO B2: ", "INFO C:", "WARN D: late  by 3ms", "FATAL E: a: b", "NOTE F: x", "ERROR G: 7"]
+OUTPUT = ["", "| Container: crate |", "x 25/03/30 01:00:00 INFO A: in mid-line"]
 LIBRARY_FRAMES = [logs.SPARK_FRAME, logs.SCALA_FRAME, logs.JDK_FRAME]
 USER_FRAMES = [
     *[logs.MAIN_FRAME, logs.CLOSURE_FRAME] * 3,
@@ -24,12 +32,14 @@ USER_FRAMES = [
     "Job1$.$anonfun$main$2(Job1.scala:8)",
     f"Job1$$anonfun$4.apply(Job1.scala:{OVERSIZED})",
 ]
-PHRASES = [None, "", "boom", "boom", "Boom", "$$anonfun$", "größe", "Job1$.main(", ".*", "stderr\n25", "100%_done"]
+ODD_CHARACTERS = "\r \t\f\n:🙂\N{LINE SEPARATOR}\N{NEXT LINE}\N{NO-BREAK SPACE}\N{ARABIC-INDIC DIGIT THREE}"
+PHRASES = [None, "", "boom", "boom", "Boom", "$$anonfun$", "größe", "Job1$.main(", ".*", "stderr\n25", "0%_", "'\\E"]
+RANGE_BOUNDS = [None, -5, 0, 1, 3, 7, 15, 16, 17, 300, 70_000, 2**31 - 1, 2**63 - 1, -(2**63)]
 ARRIVAL_DAYS = [datetime(2025, 3, 11), datetime(2025, 3, 12), datetime(2025, 3, 20, 15)]
 
 
 class MessyCluster:
-    def __init__(self, seed: int, applications: int = 40):
+    def __init__(self, seed: int, applications: int):
         self._random = Random(seed)
         self._attempts = [
             Attempt(app, number, cluster, self._pick("", "e02_", "e117_"))
@@ -39,49 +49,49 @@ class MessyCluster:
         ]
 
     def tables(self) -> dict[str, list[tuple]]:
+        pick = self._pick
         lines = [line for attempt in self._attempts for line in self._rm_lines(attempt)]
-        lines += [logs.node_loss(self._pick(*HOSTS, "idle"), self._time()) for _ in range(25)]
+        lines += [logs.node_loss(pick(*HOSTS, "idle"), self._time()) for _ in range(25)]
         lines += [None, "", " \t", "\r", f"{logs.rm_time(self._time())} ERROR ipc.Server - Call broke off"]
         records = [record for attempt in self._attempts for record in self._records(attempt)]
         records += [None, "", "\r\n", "Fetching logs", entry(f"INFO A: Placing {Attempt(3).container(9)} on host x")]
-        dumps = ["\n".join([self._pick("", "Fetching logs"), *self._records(attempt)]) for attempt in self._attempts[::3]]
-        bounds = [None, -5, 0, 1, 3, 7, 15, 16, 17, 300, 70_000, 2**31 - 1, 2**63 - 1, -(2**63)]
+        dumps = ["\n".join([pick("", "Fetching logs"), *self._records(attempt)]) for attempt in self._attempts[::3]]
+        dumps += [None, ""]
         return {
             "rm_log": self._delivered([self._damaged(line, lines) for line in lines]),
             "container_records": self._delivered([self._damaged(record, records) for record in records]),
-            "log_dumps": [(n, "dump", logs.NOON, self._damaged(dump, dumps)) for n, dump in enumerate([*dumps, None, ""])],
-            "report_requests": [(n, logs.NOON, self._pick(*bounds), self._pick(*bounds)) for n in range(40)],
+            "log_dumps": [(n, "dump", logs.NOON, self._damaged(dump, dumps)) for n, dump in enumerate(dumps)],
+            "report_requests": [(n, logs.NOON, pick(*RANGE_BOUNDS), pick(*RANGE_BOUNDS)) for n in range(40)],
             "triage_labels": [self._label(n) for n in range(len(self._attempts))],
-            "cluster_nodes": [(HOSTS[0], "/r1", 4096), (HOSTS[2], None, 0), (HOSTS[3], "/r2", None), ("idle", "/r2", 1)],
+            "cluster_nodes": NODES,
             "known_issues": [(n, None, phrase) for n, phrase in enumerate(PHRASES)],
         }
 
     def _rm_lines(self, attempt: Attempt) -> list[str]:
-        states = ["RUNNING", "LAUNCHED", "ALLOCATED"]
-        containers = [1, 2, 2, 3, 3, 10, OVERSIZED]
-        memory = [1024, 2048, "lots", OVERSIZED]
+        about, pick, time, any_time = self._about, self._pick, self._time, self._rm_time
         return [
-            *self._about(1, lambda: attempt.activation(self._pick(*USERS), self._time(), self._pick("a", "b", ""))),
-            *self._about(1, lambda: attempt.start(self._rm_time())),
-            *self._about(1, lambda: attempt.end(self._pick("FAILED", "KILLED", "FINISHING", "FINISHING"), self._rm_time())),
-            *self._about(1, lambda: attempt.exit(self._pick(0, 0, 0, 0, 15, -1000, -(2**31), OVERSIZED), self._time())),
-            *self._about(
-                4, lambda: attempt.allocation(self._pick(*containers), self._pick(*HOSTS), self._rm_time(), self._pick(*memory))
-            ),
-            *self._about(4, lambda: attempt.release(self._pick(*containers), self._rm_time())),
-            *self._about(4, lambda: attempt.change(self._pick(*states), self._pick(*states[:1], "NEW"), self._time(3))),
+            *about(1, lambda: attempt.activation(pick(*USERS), time(), pick("a", "b", ""))),
+            *about(1, lambda: attempt.start(any_time())),
+            *about(1, lambda: attempt.end(pick(*FINAL_STATES), any_time())),
+            *about(1, lambda: attempt.exit(pick(*EXIT_CODES), time())),
+            *about(4, lambda: attempt.allocation(pick(*CONTAINERS), pick(*HOSTS), any_time(), pick(*MEMORY))),
+            *about(4, lambda: attempt.release(pick(*CONTAINERS), any_time())),
+            *about(4, lambda: attempt.change(pick("RUNNING", "LAUNCHED", "NEW"), pick("RUNNING", "NEW"), time(3))),
         ]
 
     def _records(self, attempt: Attempt) -> list[str]:
-        records = self._about(1, lambda: attempt.section(1, *self._shuffled(self._driver_entries(attempt))))
-        for container_no in (2, 3):
-            records += self._about(1, lambda: attempt.section(container_no, *self._shuffled(self._executor_entries())))
+        records = [
+            *self._about(1, lambda: attempt.section(1, *self._shuffled(self._driver_entries(attempt)))),
+            *self._about(1, lambda: attempt.section(2, *self._shuffled(self._executor_entries()))),
+            *self._about(1, lambda: attempt.section(3, *self._shuffled(self._executor_entries()))),
+        ]
         return [record + self._pick("", "\n", "\n\n") for record in records]
 
     def _driver_entries(self, attempt: Attempt) -> list[str]:
+        about, pick = self._about, self._pick
         reasons = [
             *[attempt.blame(2), attempt.blame(3)] * 2,
-            attempt.blame(self._pick(1, 9, OVERSIZED)),
+            attempt.blame(pick(1, 9, OVERSIZED)),
             f"{attempt.blame(3)} then {attempt.container(2)}",
             logs.TOO_LARGE,
             "Job aborted",
@@ -89,36 +99,35 @@ class MessyCluster:
         lost_task = "WARN TaskSetManager: Lost task {}.0 in stage {}.1 (TID 4, {}, executor 2): gone"
         memory_kill = "WARN YarnAllocator: {} stopped over its memory limit: {} MB used of {} MB"
         return [
-            *self._about(1, lambda: logs.named(self._pick("Nightly Job1", "a b Job1", "Nightly Job2", "Job1", "x Job-1"))),
-            *self._about(0.3, logs.success),
-            *self._about(0.8, lambda: logs.failure(self._pick(*EXCEPTIONS), self._pick(": boom", ": a: b", ""))),
-            *self._about(0.8, lambda: logs.stage_failure(self._pick(*reasons), self._pick(0, 2, 2, 5, OVERSIZED))),
-            *self._about(0.15, lambda: self._trace(logs.GETTER)),
-            *self._about(0.4, lambda: self._trace(logs.CONTEXT)),
-            *self._about(0.9, lambda: self._trace(logs.MASTER)),
-            *self._about(2, lambda: entry(lost_task.format(self._pick(1, 2, OVERSIZED), self._pick(0, 1), self._pick(*HOSTS)))),
-            *self._about(
-                2, lambda: entry(memory_kill.format(attempt.container(self._pick(2, 3)), self._pick(9, 10, 11), self._pick(4, 8)))
-            ),
+            *about(1, lambda: logs.named(pick(*NAMES))),
+            *about(0.3, logs.success),
+            *about(0.8, lambda: logs.failure(pick(*EXCEPTIONS), pick(": boom", ": a: b", ""))),
+            *about(0.8, lambda: logs.stage_failure(pick(*reasons), pick(0, 2, 2, 5, OVERSIZED))),
+            *about(0.15, lambda: self._trace(logs.GETTER)),
+            *about(0.4, lambda: self._trace(logs.CONTEXT)),
+            *about(0.9, lambda: self._trace(logs.MASTER)),
+            *about(2, lambda: entry(lost_task.format(pick(1, 2, OVERSIZED), pick(0, 1), pick(*HOSTS)))),
+            *about(2, lambda: entry(memory_kill.format(attempt.container(pick(2, 3)), pick(9, 10, 11), pick(4, 8)))),
         ]
 
     def _executor_entries(self) -> list[str]:
-        chatter = ["INFO A: done 1", "INFO B2: ", "INFO C:", "WARN D: late  by 3ms", "FATAL E: a: b", "NOTE F: x", "ERROR G: 7"]
+        about, pick = self._about, self._pick
         return [
-            *self._about(0.9, lambda: self._trace(logs.EXECUTOR)),
-            *self._about(3, lambda: entry(self._pick(*chatter), self._pick(self._time(), self._time(), "25/02/30 01:00:00"))),
-            *self._about(1, lambda: self._pick("", "| Container: crate |", "x 25/03/30 01:00:00 INFO A: in mid-line")),
+            *about(0.9, lambda: self._trace(logs.EXECUTOR)),
+            *about(3, lambda: entry(pick(*CHATTER), pick(self._time(), self._time(), "25/02/30 01:00:00"))),
+            *about(1, lambda: pick(*OUTPUT)),
         ]
 
     def _trace(self, marker: str) -> str:
+        about, pick = self._about, self._pick
         first = self._random.randrange(8)
         frames = [
-            *self._about(2, lambda: f"{self._pick(*LIBRARY_FRAMES)}\n\tat {self._pick(*USER_FRAMES)}"),
-            *[f"lib.Step{step}.run(Step.java:1)" for step in range(first, first + self._pick(0, 6, 7, 8))],
+            *about(2, lambda: f"{pick(*LIBRARY_FRAMES)}\n\tat {pick(*USER_FRAMES)}"),
+            *[f"lib.Step{step}.run(Step.java:1)" for step in range(first, first + pick(0, 6, 7, 8))],
         ]
-        causes = self._about(1, lambda: f"Caused by: {self._pick(*EXCEPTIONS)}{self._pick('', ': x')}")
-        whole = "\n".join([logs.trace(marker, self._pick(*EXCEPTIONS), *frames, time=self._time()), *causes])
-        return self._pick(*[whole] * 5, entry(marker), f"{entry(marker)} at {logs.MAIN_FRAME}\nCaused by: first.Line")
+        causes = about(1, lambda: f"Caused by: {pick(*EXCEPTIONS)}{pick('', ': x')}")
+        whole = "\n".join([logs.trace(marker, pick(*EXCEPTIONS), *frames, time=self._time()), *causes])
+        return pick(*[whole] * 5, entry(marker), f"{entry(marker)} at {logs.MAIN_FRAME}\nCaused by: first.Line")
 
     def _label(self, label_id: int) -> tuple:
         typed = self._pick(*self._attempts).id
@@ -151,7 +160,7 @@ class MessyCluster:
         minutes = 10 * self._random.randrange(steps) + self._pick(0, 0, 0, 1, 2)
         return datetime(2025, 3, 29, 23, 30) + timedelta(minutes=minutes, milliseconds=self._pick(0, 0, 0, 1))
 
-    def _about(self, count: float, make) -> list[str]:
+    def _about(self, count: float, make: Callable[[], str]) -> list[str]:
         """About ``count`` results of ``make``, now and then one fewer or one more."""
         drawn = int(count + self._random.random()) + self._pick(*[0] * 12, -1, 1, 1)
         return [make() for _ in range(drawn)]

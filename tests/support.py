@@ -60,6 +60,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [sortable(value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def stated(name: str, data_dir: str | Path, extra_folders: Iterable[Path] = ()) -> duckdb.DuckDBPyRelation:
     """A statement's result over a data folder, by DuckDB."""
     connection = duckdb.connect()

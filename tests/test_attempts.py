@@ -29,7 +29,7 @@ CASES = {
     "repeated end and exit": (lambda a: [*a.events(), a.end(), a.exit()], [PLAIN] * 4),
     "repeated activation": (lambda a: [*a.events(), a.activation()], [PLAIN]),
     "second user": (lambda a: [*a.events(), a.activation("bjørn.k-x")], [PLAIN, ("bjørn.k-x", *PLAIN[1:])]),
-    "only the failing pairs of two ends": (lambda a: [*a.events("FAILED", 0), a.end("FINISHING", at(hours=1))], [PLAIN]),
+    "one of two ends fails": (lambda a: [*a.events("FAILED", 0), a.end("FINISHING", at(hours=1))], [PLAIN]),
     "carriage returns": (lambda a: [f"{line[:60]}\r{line[60:]}\r" for line in a.events()], [PLAIN]),
     "space after the exit code": (lambda a: [*without(3)(a), a.exit() + " "], []),
     "character before the time": (lambda a: [*without(2)(a), " " + a.start()], []),
@@ -37,9 +37,10 @@ CASES = {
         lambda a: [*without(2)(a), a.start("2025-02-30 25:00:00,000")],
         [("ana", "2025-02-30 25:00:00,000", END, ONE_CONTAINER)],
     ),
-    "lines run together": (lambda a: [*without(2)(a), Attempt(999).change("NEW", "SUBM") + a.start(at(hours=1))], [PLAIN]),
+    "lines run together": (lambda a: [*without(2)(a), Attempt(99).change("NEW", "S") + a.start(at(hours=1))], [PLAIN]),
     "containers by number, then host": (
-        lambda a: [*a.events(), a.allocation(10, "z"), a.allocation(2, "a.b.c.d.e"), a.allocation(2, "N-1"), a.allocation()],
+        lambda a: [a.allocation(10, "z"), a.allocation(2, "a.b.c.d.e"), a.allocation(2, "N-1"), a.allocation()]
+        + a.events(),
         [("ana", START, END, f"{ONE_CONTAINER},{ONE_CONTAINER},2@N-1,2@a.b.c.d.e,10@z")],
     ),
 }

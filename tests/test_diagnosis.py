@@ -67,7 +67,7 @@ CASES = {
     "invalid input": (in_master(INVALID_INPUT, SPARK_FRAME, MAIN_FRAME), (6, 2, INVALID_INPUT, -1, 21)),
     "spark in the driver": (in_master("a.B", SPARK_FRAME, MAIN_FRAME), (7, 7, "a.B", -1, 21)),
     "scala in the driver": (in_master("a.B", SCALA_FRAME, MAIN_FRAME), (8, 3, "a.B", -1, 21)),
-    "closure beats main": (in_master("a.B", SPARK_FRAME, MAIN_FRAME, SCALA_FRAME, CLOSURE_FRAME), (8, 3, "a.B", -1, 33)),
+    "closure wins": (in_master("a.B", SPARK_FRAME, MAIN_FRAME, SCALA_FRAME, CLOSURE_FRAME), (8, 3, "a.B", -1, 33)),
     "other code in the driver": (in_master("a.B", JDK_FRAME, MAIN_FRAME), (9, 9, "a.B", -1, 21)),
     "packaged class": (in_master("a.B", SPARK_FRAME, PACKAGED_FRAME), (9, 9, "a.B", -1, -1)),
     "exception without a colon": (in_driver(entry(MASTER), " a.B c"), (9, 9, " a.B c", -1, -1)),
@@ -82,14 +82,24 @@ CASES = {
     "spark in an executor": (in_executor(trace(EXECUTOR, "a.B", SPARK_FRAME, CLOSURE_FRAME)), (14, 6, "a.B", 2, 33)),
     "scala in an executor": (in_executor(trace(EXECUTOR, "a.B", SCALA_FRAME, CLOSURE_FRAME)), (15, 5, "a.B", 2, 33)),
     "other code in an executor": (in_executor(trace(EXECUTOR, "a.B", JDK_FRAME, CLOSURE_FRAME)), (16, 9, "a.B", 2, 33)),
-    "missing class beats getter": (in_driver(trace(GETTER, "a.B"), failure(CLASS_NOT_FOUND)), (1, 1, CLASS_NOT_FOUND, -1, -1)),
-    "getter beats blame": (lambda a: [a.section(1, trace(GETTER, "a.B"), stage_failure(a.blame(2)))], (3, 4, "a.B", 2, 40)),
+    "missing class beats getter": (
+        in_driver(trace(GETTER, "a.B"), failure(CLASS_NOT_FOUND)),
+        (1, 1, CLASS_NOT_FOUND, -1, -1),
+    ),
+    "getter beats blame": (
+        lambda a: [a.section(1, trace(GETTER, "a.B"), stage_failure(a.blame(2)))],
+        (3, 4, "a.B", 2, 40),
+    ),
     "blame beats result size": (
         lambda a: [a.section(1, stage_failure(f"{TOO_LARGE} {a.blame(2)}"))],
         (12, 8, "Exception", 2, 40),
     ),
     "last of two blamed": (
-        lambda a: [a.section(1, stage_failure(a.blame(3) + a.blame(2))), a.section(2, trace(EXECUTOR, "a.B")), a.section(3, DECOY)],
+        lambda a: [
+            a.section(1, stage_failure(a.blame(3) + a.blame(2))),
+            a.section(2, trace(EXECUTOR, "a.B")),
+            a.section(3, DECOY),
+        ],
         (13, 6, "a.B", 2, 40),
     ),
     "lowest container is the driver": (
@@ -97,7 +107,11 @@ CASES = {
         (1, 1, CLASS_NOT_FOUND, -1, -1),
     ),
     "fullest copy": (
-        lambda a: [a.section(1, *["program output"] * 9), a.section(1, named()), a.section(1, named(), failure(CLASS_NOT_FOUND))],
+        lambda a: [
+            a.section(1, *["program output"] * 9),
+            a.section(1, named()),
+            a.section(1, named(), failure(CLASS_NOT_FOUND)),
+        ],
         (1, 1, CLASS_NOT_FOUND, -1, -1),
     ),
     "carriage returns": (

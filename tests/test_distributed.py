@@ -13,7 +13,7 @@ from logtriage.distributed.copies import count_copies, expand_copies, number_cop
 from logtriage.distributed.joins import lookup, range_join
 from logtriage.distributed.ordered import running
 from logtriage.distributed.similarity import nearest_sets, similar_pairs, similarity_edges
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def components_of(nodes, edges) -> dict:
@@ -30,7 +30,9 @@ def jaccard(a: set, b: set) -> float:
 
 def test_running_aggregates_carry_across_slices(spread_spark):
     random = Random(1)
-    rows = sorted((random.choice("aaaabcd"), n, random.randint(-9, 9), random.choice([None, None, n % 97])) for n in range(600))
+    rows = sorted(
+        (random.choice("aaaabcd"), n, random.randint(-9, 9), random.choice([None, None, n % 97])) for n in range(600)
+    )
     table = frame(spread_spark, random.sample(rows, len(rows)), "name string, n int, step int, mark int")
     expected = []
     for _, group in groupby(rows, key=lambda row: row[0]):
@@ -51,10 +53,12 @@ def test_range_join_finds_exactly_the_points_in_each_range(spread_spark):
     random = Random(2)
     points = [0, 15, 16, 255, 256, 65_535, 65_536, 2**31 - 1, *[int(1.4 ** random.uniform(0, 45)) for _ in range(200)]]
     bounds = [None, -(2**63), -1, 2**63 - 1, *points, *[point + 1 for point in points]]
-    ranges = [(n, random.choice(bounds), random.choice(bounds)) for n in range(150)] + [(150, -(2**63), 2**63 - 1), (151, 16, 16)]
-    tables = frame(spread_spark, ranges, "n int, low bigint, high bigint"), frame(spread_spark, zip(points), "point int")
-    expected = [(n, p) for n, low, high in ranges if None not in (low, high) for p in sorted(set(points)) if low <= p <= high]
-    assert rows_of(range_join(tables[0], "low", "high", tables[1], "point"), "n", "point") == expected
+    ranges = [(n, random.choice(bounds), random.choice(bounds)) for n in range(150)]
+    ranges += [(150, -(2**63), 2**63 - 1), (151, 16, 16)]
+    expected = {(n, p) for n, low, high in ranges if None not in (low, high) for p in points if low <= p <= high}
+    range_table = frame(spread_spark, ranges, "n int, low bigint, high bigint")
+    point_table = frame(spread_spark, zip(points), "point int")
+    assert rows_of(range_join(range_table, "low", "high", point_table, "point"), "n", "point") == sorted(expected)
 
 
 def test_lookup_lets_spark_split_a_hot_key(spread_spark):
@@ -65,14 +69,15 @@ def test_lookup_lets_spark_split_a_hot_key(spread_spark):
     rows = session.range(60_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key", "xxhash64(id) AS payload")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 60_000
-    assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
 def test_components_converge_on_long_chains_and_stars(spark):
     random = Random(3)
     nodes = random.sample(range(1000), 500)
     chain, star, rest = nodes[:200], nodes[200:300], nodes[300:]
-    edges = [*zip(chain, chain[1:]), *[(max(star), node) for node in star], *[tuple(random.choices(rest, k=2)) for _ in range(90)]]
+    edges = [*zip(chain, chain[1:]), *[(max(star), node) for node in star]]
+    edges += [tuple(random.choices(rest, k=2)) for _ in range(90)]
     result = with_component(frame(spark, zip(nodes), "node int"), "node", frame(spark, edges * 2, "a int, b int"))
     assert dict(rows_of(result)) == components_of(nodes, edges)
 
@@ -88,12 +93,14 @@ def sets():
 
 @pytest.fixture(scope="module")
 def members(spread_spark, sets):
-    return frame(spread_spark, [(set_id, item) for set_id, items in sets.items() for item in items], "set_id int, item string")
+    rows = [(set_id, item) for set_id, items in sets.items() for item in items]
+    return frame(spread_spark, rows, "set_id int, item string")
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similarity_join_misses_no_pair_across_tiles(sets, members, threshold):
-    expected = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= threshold]
+    all_pairs = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2)]
+    expected = [pair for pair in all_pairs if pair[2] >= threshold]
     assert rows_of(similar_pairs(members, threshold, sets_per_tile=25)) == expected
 
     edges = rows_of(similarity_edges(members, threshold, sets_per_tile=25))
@@ -101,9 +108,11 @@ def test_similarity_join_misses_no_pair_across_tiles(sets, members, threshold):
     assert len({edge for edge in edges if "l" in sets[edge[0]]}) <= 60
 
 
-def test_nearest_set_is_the_best_of_all_candidates(sets, members):
+@pytest.mark.parametrize("items_per_row", [6, 1000])
+def test_nearest_set_is_the_best_of_all_candidates(sets, members, items_per_row):
     best = {a: max(jaccard(sets[a], sets[b]) for b in sets if b % 3 == 0) for a in sets if a % 3}
-    found = rows_of(nearest_sets(members, F.col("set_id") % 3 == 0, sets_per_tile=25), "set_id", "match_id", "similarity")
+    nearest = nearest_sets(members, F.col("set_id") % 3 == 0, sets_per_tile=25, items_per_row=items_per_row)
+    found = rows_of(nearest, "set_id", "match_id", "similarity")
     assert {a: similarity for a, _, similarity in found} == {a: value for a, value in best.items() if value}
     assert all(b % 3 == 0 and jaccard(sets[a], sets[b]) == similarity for a, b, similarity in found)
 

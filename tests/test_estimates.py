@@ -13,7 +13,9 @@ from tests.support import rows_of, stated
 def assert_frequent(reported: dict, exact: dict) -> None:
     total = sum(exact.values())
     assert {name for name, count in exact.items() if count >= 0.005 * total} <= set(reported)
-    assert all(exact[name] >= 0.004 * total and abs(count - exact[name]) <= 0.001 * total for name, count in reported.items())
+    for name, count in reported.items():
+        assert exact[name] >= 0.004 * total
+        assert abs(count - exact[name]) <= 0.001 * total
 
 
 def assert_quantiles(estimates, ordered: list[int]) -> None:
@@ -28,8 +30,9 @@ def test_frequent_frames(spark, any_folder):
 
 
 def test_frequent_frames_among_far_more_names_than_counters(spark):
-    name = "CASE WHEN id % 200 = 0 THEN 'just.Enough' WHEN id % 260 = 1 THEN 'too.Rare' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
-    blocks = spark.range(300_000).selectExpr(f"{name} AS name").selectExpr("name", "concat(' at ', name, '(') AS block_text")
+    name = """CASE WHEN id % 200 = 0 THEN 'just.Enough' WHEN id % 260 = 1 THEN 'too.Rare'
+                   WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"""
+    blocks = spark.range(300_000).selectExpr(f"{name} AS name", "concat(' at ', name, '(') AS block_text")
     reported = dict(rows_of(bugs.frequent_frames(blocks)))
     assert set(reported) == {"hot", "just.Enough"}
     assert_frequent(reported, dict(rows_of(blocks.groupBy("name").count())))
@@ -57,14 +60,13 @@ def test_daily_sketches_stay_small_and_count_an_application_once(spark):
 def test_time_to_failure(spark, any_folder):
     exact = dict(stated("failure_durations", any_folder).fetchall())
     rows = rows_of(approx_time_to_failure(spark, any_folder))
-    assert {category: attempts for category, attempts, *_ in rows} == {key: len(values) for key, values in exact.items()}
+    assert dict(row[:2] for row in rows) == {category: len(durations) for category, durations in exact.items()}
     for category, _, *estimates in rows:
         assert_quantiles(estimates, exact[category])
 
 
 def test_time_to_failure_beyond_what_the_sketch_holds_exactly(spark):
-    history = spark.range(200_000).selectExpr(
-        "1 AS cluster_ts", "id AS app_id", "1 AS attempt", "'failed' AS status", "id * id AS duration_ms", "3 AS category"
-    )
-    ((_, _, *estimates),) = rows_of(rates.time_to_failure(history.drop("category"), history))
+    attempts = spark.range(200_000).selectExpr("1 AS cluster_ts", "id AS app_id", "1 AS attempt")
+    history = attempts.selectExpr("*", "'failed' AS status", "app_id * app_id AS duration_ms")
+    ((_, _, *estimates),) = rows_of(rates.time_to_failure(history, attempts.selectExpr("*", "3 AS category")))
     assert_quantiles(estimates, [n * n for n in range(200_000)])

@@ -32,12 +32,13 @@ def test_first_fitting_line_skips_oversized_numbers_and_keeps_empty_fields(spark
 
 
 def test_sql_strings_survive_the_parser(spark):
-    awkward = ["it's", "\\", r"\d\%\_", "a\r\nb", "${spark.app.name}", ":name ?", '"🙂"', r"A"]
+    awkward = ["it's", "\\", r"\d\%\_", "a\r\nb", "${spark.app.name}", ":name ?", '"🙂"', r"\u0041"]
     assert list(spark.range(1).selectExpr(*map(sql_string, awkward)).first()) == awkward
 
 
 def test_only_times_that_exist_are_real(spark):
-    stamps = ["2024-02-29 23:59:59,999 x", "2025-02-29 00:00:00,000", "2025-03-01 00:00:60,000", " 2025-03-01 00:00:00,000"]
+    stamps = ["2024-02-29 23:59:59,999 x", "2025-02-29 00:00:00,000", "2025-03-01 00:00:60,000"]
+    stamps.append(" " + stamps[0])
     parsed = [row[0] for row in texts(spark, stamps).select(times.rm_time("value")).collect()]
     assert parsed == [datetime(2024, 2, 29, 23, 59, 59, 999000), None, None, None]
 

@@ -28,8 +28,8 @@ def test_keyed_table_inserts_updates_and_deletes_across_snapshots(spark, tmp_pat
 
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
     folders = BatchFolders(spark, str(tmp_path))
-    unmarked = frame(spark, [("half", 0)], PAIRS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "batch=5"))
+    half_written = frame(spark, [("half", 0)], PAIRS).write
+    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(tmp_path / "batch=5"))
     assert rows_of(folders.read(PAIRS)) == []
     for name in ("whole", "again"):
         folders.append(5, frame(spark, [(name, 1)], PAIRS))
@@ -74,7 +74,9 @@ def test_late_rows_add_change_and_remove_report_rows(spark, tmp_path, monkeypatc
 
 def test_merge_reports_its_actions_and_a_second_merge_changes_nothing(spark, tmp_path):
     kept, fuller, fine, new = [Attempt(app) for app in (1, 2, 3, 4)]
-    fetched = texts(spark, [fuller.section(1, named(), stage_failure()), fine.section(1, named(), success()), new.section(1)])
+    fetched = texts(
+        spark, [fuller.section(1, named(), stage_failure()), fine.section(1, named(), success()), new.section(1)]
+    )
     stored = StoredDiagnoses(spark, str(tmp_path))
     stored.apply_load(1, texts(spark, [attempt.section(1, named()) for attempt in (kept, fuller, fine)]))
     stored.apply_load(2, fetched)

@@ -63,7 +63,8 @@ def test_report_files_are_in_numeric_order_and_a_rerun_replaces_only_them(spread
     lines, records = failing(*apps)
     logs = log_files(tmp_path, [*lines, Attempt(5).start()], records)
 
-    blocks = rows_of(write_text_report(spread_spark, *logs, 0, 99999, str(tmp_path)), "block_no", "app_id", "block_text")
+    written = write_text_report(spread_spark, *logs, 0, 99999, str(tmp_path))
+    blocks = rows_of(written, "block_no", "app_id", "block_text")
     assert [block[:2] for block in blocks] == list(enumerate(sorted([*apps, 5]), start=1))
     assert report_text(tmp_path) == "".join(block[2] for block in blocks)
     assert len(list((tmp_path / "report").glob("part-*"))) > 1
@@ -113,8 +114,8 @@ def test_container_ingest_quarantines_what_it_cannot_key(spark, tmp_path):
     unusable = ["\n" + good, "Container: container_e02_17", Attempt(1).section(2**31), "a preamble"]
     for _ in range(2):
         stored = ingest_container_logs(texts(spark, [good, good, None, "", *unusable]), str(tmp_path))
-    assert rows_of(stored, "container_no", "host", "log_text") == [(1, "n1.example.org", good[11:])] * 2
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == sorted((value,) for value in unusable)
+    assert rows_of(stored.sections, "container_no", "host", "log_text") == [(1, "n1.example.org", good[11:])] * 2
+    assert rows_of(stored.quarantine) == sorted((value,) for value in unusable)
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from logtriage.keys import ATTEMPT, ATTEMPT_SCHEMA
 from logtriage.learning.category import learn_categories
 from logtriage.learning.features import describe_failures
 from logtriage.learning.proposals import propose_rules
@@ -17,6 +18,10 @@ from tests.logs import Attempt, at, entry, failure, rm_time
 from tests.support import collected, data_folder, frame, rows_of, stated, texts
 
 
+def keys_of(rows) -> list[tuple]:
+    return sorted(row[:3] for row in rows)
+
+
 def by_attempt(rows) -> dict[tuple, list]:
     grouped = defaultdict(list)
     for row in rows:
@@ -54,12 +59,13 @@ def test_test_labels_do_not_reach_the_category_model(spark, folders, tmp_path):
     failures = describe_failures(inputs.sections)
     predictions = []
     for test_label in (1, 2):
-        labels = inputs.labels.selectExpr("* EXCEPT (label)", f"if(app_id % 5 = 0, {test_label}, if(label < 5, 4, 7)) AS label")
+        relabeled = f"if(app_id % 5 = 0, {test_label}, if(label < 5, 4, 7)) AS label"
+        labels = inputs.labels.selectExpr(*ATTEMPT, relabeled)
         learned = learn_categories(failures, labels, str(tmp_path))
-        predictions.append(rows_of(learned, "cluster_ts", "app_id", "attempt", "predicted_category"))
+        predictions.append(rows_of(learned, *ATTEMPT, "predicted_category"))
     assert predictions[0] == predictions[1]
     assert {row[3] for row in predictions[0]} == {4, 7}
-    assert [row[:3] for row in predictions[0]] == sorted(row[:3] for row in stated("attempt_diagnoses", folders["messy"]).fetchall())
+    assert keys_of(predictions[0]) == keys_of(stated("attempt_diagnoses", folders["messy"]).fetchall())
 
 
 def test_models_without_train_rows_do_not_guess(spark, tmp_path):
@@ -72,7 +78,8 @@ def test_models_without_train_rows_do_not_guess(spark, tmp_path):
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.6), ("sf0.1", 0.65)])
 def test_risk_ranks_later_failures_above_successes(spark, test_data, tmp_path, scale, least_area):
-    test = queries.learned_failure_risk(spark, str(test_data / scale), output_dir=str(tmp_path)).where("subset = 'test'").collect()
+    risks = queries.learned_failure_risk(spark, str(test_data / scale), output_dir=str(tmp_path))
+    test = risks.where("subset = 'test'").collect()
     failed, succeeded = [np.array([row.risk for row in test if row.failed == outcome]) for outcome in (True, False)]
     area = (np.sign(failed[:, None] - succeeded[None, :]).mean() + 1) / 2
     recorded = spark.read.parquet(str(tmp_path / "risk_quality")).where("subset = 'test'").first()
@@ -86,7 +93,8 @@ def test_risk_covers_every_finished_attempt_alike_in_every_run(spark, spread_spa
         for session in (spark, spread_spark)
     ]
     history = stated("attempt_history", folders["messy"]).filter("status <> 'open' AND started_at IS NOT NULL")
-    expected = history.select("cluster_ts, app_id, attempt, if(started_at < '2025-03-30 02:00:00', 'train', 'test'), status = 'failed'")
+    subset = "if(started_at < '2025-03-30 02:00:00', 'train', 'test')"
+    expected = history.select(f"cluster_ts, app_id, attempt, {subset}, status = 'failed'")
     assert [row[:5] for row in first] == sorted(expected.fetchall())
     assert all(0 <= row[5] <= 1 for row in first)
     assert first == second
@@ -113,7 +121,7 @@ def test_clusters_are_tight_and_repeatable(spark, spread_spark, folders, tables)
     groups = [[vector for vector, row in zip(vectors, rows) if row[4] == number] for number in range(8)]
     unknown = stated("attempt_diagnoses", folders[tables]).filter("category = 9").fetchall()
 
-    assert [row[:3] for row in rows] == sorted(row[:3] for row in unknown)
+    assert keys_of(rows) == keys_of(unknown)
     assert [row[3] for row in rows] == [len(vector) for vector in vectors]
     assert sum(len(set(group)) for group in groups) == len(set(vectors)) > 8
     assert sum(spread(group) for group in groups) <= 0.75 * spread(vectors)
@@ -121,7 +129,8 @@ def test_clusters_are_tight_and_repeatable(spark, spread_spark, folders, tables)
 
 
 def test_few_distinct_failures_get_a_cluster_each(spark, tmp_path):
-    records = [Attempt(app).section(1, *[entry(f"WARN A: {word} {app}") for word in "xyz"[: app % 4]]) for app in range(12)]
+    warnings = [entry(f"WARN A: {word}") for word in "xyz"]
+    records = [Attempt(app).section(1, *warnings[: app % 4]) for app in range(12)]
     clusters = queries.unknown_failure_clusters(spark, data_folder(tmp_path, container_records=collected(records)))
     pairs = set(rows_of(clusters, "template_count", "cluster_no"))
     assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
@@ -130,9 +139,10 @@ def test_few_distinct_failures_get_a_cluster_each(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["generated", "messy"])
 def test_every_match_is_a_best_match(spark, folders, tables):
     possible = by_attempt(stated("labeled_failure_similarities", folders[tables]).fetchall())
-    diagnosed, labeled = [{row[:3] for row in stated(name, folders[tables]).fetchall()} for name in ("attempt_diagnoses", "attempt_labels")]
+    diagnosed = set(keys_of(stated("attempt_diagnoses", folders[tables]).fetchall()))
+    labeled = set(keys_of(stated("attempt_labels", folders[tables]).fetchall()))
     rows = rows_of(queries.similar_labeled_failures(spark, folders[tables]))
-    assert [row[:3] for row in rows] == sorted(diagnosed - labeled)
+    assert keys_of(rows) == sorted(diagnosed - labeled)
     for row in rows:
         best = max((match[-1] for match in possible[row[:3]]), default=None)
         assert row[-1] == best
@@ -144,7 +154,8 @@ def test_templates_learn_word_slots_and_show_what_no_parser_reads(spark):
     known = [Attempt(n).activation(user, queue=queue) for n, user in enumerate(users) for queue in queues]
     unknown = [f"{rm_time(at(minutes=n))} WARN Quota - {user} is over by {n} GB\r" for n, user in enumerate(users)]
     # Lines cut short, made up for the test.
-    chatter = [entry("INFO Hooks: all in place")] * 40 + [entry("INFO Hooks: all in place"[:-cut]) for cut in range(1, 5)]
+    whole = entry("INFO Hooks: all in place")
+    chatter = [whole] * 40 + [whole[:-cut] for cut in range(1, 5)]
     learned = learn_log_templates(texts(spark, [*known, *unknown, None, " "]), texts(spark, ["\n".join(chatter), None]))
     rows = {template: counts for template, *counts in rows_of(learned, "template", "slots", "lines", "parsed_lines")}
     assert rows == {
@@ -159,7 +170,7 @@ def test_proposals_recover_planted_exceptions_to_a_rule(spark):
     planted = {0: (failure("a.Heap"), 3), 1: (entry("WARN Disk: full at 99"), 6), 2: (failure("a.Other"), 9)}
     attempts = [(Attempt(app), *planted[min(app % 7 // 3 + app % 7 // 5, 2)]) for app in range(70)]
     sections = container_sections(texts(spark, [attempt.section(1, line) for attempt, line, _ in attempts]))
-    labels = frame(spark, [(*attempt.key, label) for attempt, _, label in attempts], "cluster_ts bigint, app_id int, attempt int, label int")
+    labels = frame(spark, [(*attempt.key, label) for attempt, _, label in attempts], f"{ATTEMPT_SCHEMA}, label int")
     shown = ("rule_no", "proposal_no", "condition", "proposed_category", "test_precision", "test_rule_precision")
     assert rows_of(propose_rules(describe_failures(sections), labels), *shown) == [
         (5, 1, "final exception is a.Heap", 3, 1.0, 0.0),
@@ -169,5 +180,6 @@ def test_proposals_recover_planted_exceptions_to_a_rule(spark):
 
 def test_proposals_hold_up_on_held_out_applications(spark, test_data):
     tested = queries.learned_triage_rules(spark, str(test_data / "sf0.1")).where("test_attempts > 0").collect()
-    right, right_before = [sum(row[name] * row.test_attempts for row in tested) for name in ("test_precision", "test_rule_precision")]
+    right = sum(row.test_precision * row.test_attempts for row in tested)
+    right_before = sum(row.test_rule_precision * row.test_attempts for row in tested)
     assert right > 0.75 * sum(row.test_attempts for row in tested) > 3 * right_before

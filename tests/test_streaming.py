@@ -77,7 +77,8 @@ def test_exception_register_survives_a_stop_after_storing_a_batch(spark, tmp_pat
 
 def test_windows_count_distinct_attempts_and_set_late_lines_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveFailureWindows)
-    feed.deliver(collected([Attempt(1).end(time=at(minutes=14))]) + collected([Attempt(9).end("KILLED", at(minutes=134))], 2, at(minutes=74)))
+    an_hour_early = collected([Attempt(9).end("KILLED", at(minutes=134))], 2, at(minutes=74))
+    feed.deliver(collected([Attempt(1).end(time=at(minutes=14))]) + an_hour_early)
     just_in_time = collected([Attempt(app).end(time=at(minutes=14)) for app in (1, 2)], 3, at(minutes=74))
     too_late = collected([Attempt(3).end(time=at(minutes=14))], 5, at(minutes=74, microseconds=1))
     counts = feed.deliver(just_in_time + too_late).where("final_state = 'FAILED'")
@@ -115,7 +116,7 @@ def test_report_waits_for_whichever_stream_is_behind(spark, tmp_path):
 
 def test_late_lines_unite_and_split_bursts(spark, tmp_path):
     def failures(*minutes):
-        return collected(line for minute in minutes for line in Attempt(minute).events(user="zoe", end=at(minutes=minute)))
+        return collected(line for n in minutes for line in Attempt(n).events(user="zoe", end=at(minutes=n)))
 
     feed, shown = Feed(spark, tmp_path, LiveBursts), ("first_failed_at", "failures")
     assert rows_of(feed.deliver(failures(1, 2, 3, 33, 34, 35)), *shown) == [(at(minutes=1), 3), (at(minutes=33), 3)]
