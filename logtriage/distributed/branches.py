@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def side_by_side(spark: SparkSession, *branches: Callable[[], DataFrame]) -> list[DataFrame]:
+
+def side_by_side(spark: SparkSession, *branches: Callable[[], Result]) -> list[Result]:
     """Build each branch in a thread of its own.
 
     A branch that writes a checkpoint waits for it. One after the other, each would leave the cluster idle while it is
