@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize
-from logtriage.functions.forms import holds_sql, sql_string, whole_line
+from logtriage.functions.forms import sql_string, whole_line
 from logtriage.keys import ATTEMPT
 from logtriage.operators.containers import drivers_among, read_container_logs
 from logtriage.operators.signals import signal_columns
@@ -50,8 +50,8 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, phrases_per_pass
 
 
 def _phrase_reach(sections: DataFrame, phrases: list[str]) -> DataFrame:
-    hits = ", ".join(f"if({holds_sql('log_text', phrase)}, {sql_string(phrase)}, NULL)" for phrase in phrases)
-    found = F.expr(f"array_compact(CAST(array({hits}) AS array<string>)) AS found")
+    hits = [F.when(F.col("log_text").contains(phrase), phrase) for phrase in phrases]
+    found = F.array_compact(F.array(*hits).cast("array<string>")).alias("found")
     logs = materialize(read_container_logs(sections, found, *signal_columns("succeeded")))
     per_attempt = logs.select(*ATTEMPT, F.explode("found").alias("phrase")).groupBy(*ATTEMPT, "phrase").count()
     return (

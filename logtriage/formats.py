@@ -1,13 +1,13 @@
 """What YARN and Spark write to their logs: every line pattern, marker and stand-in value in one place.
 
 Numbers and tokens use possessive quantifiers (``++``), so they always take a whole run of characters. Wildcards are
-greedy, so where two lines have run together the last id on the line counts. Only a wildcard that leads up to fixed
-text is lazy, which yields the same fields sooner.
+greedy, so where two lines have run together the last id on the line counts. A leading wildcard is lazy only where
+another wildcard comes before the first field, which yields the same fields sooner.
 """
 
 from dataclasses import dataclass
 
-from logtriage.functions.forms import LineForm
+from logtriage.functions.forms import LineForm, MessageForm
 
 # ASCII white space. Java looks a spelled-out class up in a table, several times faster than it negates ``\s``.
 BLANKS = r" \t\n\x0B\f\r"
@@ -65,24 +65,24 @@ ALL_LEVELS = ("TRACE", "DEBUG", "INFO", *PROBLEM_LEVELS)
 # Phrases and lines of a Spark driver's log.
 SUCCESS_PHRASE = "INFO ApplicationMaster: Final app status: SUCCEEDED"
 RESULT_TOO_LARGE_PHRASE = "is bigger than spark.driver.maxResultSize"
-FINAL_FAILURE = LineForm(
-    r".+?INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (?<exception>.*?):.+",
-    cue="Final app status: FAILED",
+FINAL_FAILURE = MessageForm(
+    r".+INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (?<exception>.*?):.+",
+    cue="INFO ApplicationMaster: Final app status: FAILED",
 )
 FAILED_STAGE = LineForm(
     r".+?INFO DAGScheduler:.+Stage (?<stage:int>\d++) \(.+:(?<stage_line:int>\d++)\) failed in(?<stage_message>.*)",
     cue=") failed in",
 )
 BLAMED_CONTAINER = r".+container_(?:e\d++_)?\d++_\d++_\d++_(\d++).+"
-MEMORY_KILL = LineForm(
-    rf".+?WARN YarnAllocator: {CONTAINER_ID} stopped over its memory limit: "
+MEMORY_KILL = MessageForm(
+    rf".+WARN YarnAllocator: {CONTAINER_ID} stopped over its memory limit: "
     r"(?<used_mb:int>\d++) MB used of (?<limit_mb:int>\d++) MB.*",
-    cue="MB used of",
+    cue="WARN YarnAllocator: ",
 )
-LOST_TASK = LineForm(
-    r".+?WARN TaskSetManager: Lost task (?<task:int>\d++)\.\d++ in stage (?<stage:int>\d++)\.\d++ "
+LOST_TASK = MessageForm(
+    r".+WARN TaskSetManager: Lost task (?<task:int>\d++)\.\d++ in stage (?<stage:int>\d++)\.\d++ "
     rf"\(TID \d++, (?<host>[^,{BLANKS}]++), executor \d++\).*",
-    cue="Lost task ",
+    cue="WARN TaskSetManager: Lost task ",
 )
 
 # The log messages after which Spark prints a stack trace.
@@ -125,12 +125,12 @@ class Conventions:
     main_frame: LineForm
 
 
-_SUBMITTED = "Submitted application:"
+_SUBMITTED = "INFO SparkContext: Submitted application:"
 _OWN_FILE = r"\(\k<program>\.scala:(?<code_line:int>\d++)\)"
 
 # A name of several words whose last is an unpackaged Scala object with numbered closure classes.
 STRICT = Conventions(
-    submission=LineForm(rf".+?INFO SparkContext: {_SUBMITTED}.+ (?<app_name>\w++)", cue=_SUBMITTED),
+    submission=MessageForm(rf".+{_SUBMITTED}.+ (?<app_name>\w++)", cue=_SUBMITTED),
     closure_frame=LineForm(rf".+at (?<program>\w++)\$\$anonfun\$\d++\.apply{_OWN_FILE}", cue="$anonfun$"),
     main_frame=LineForm(rf".+at (?<program>\w++)\$\.main{_OWN_FILE}", cue="$.main("),
 )
@@ -138,7 +138,7 @@ STRICT = Conventions(
 # Also one-word names, objects in a package and the closure names of newer Scala versions.
 _PACKAGED = r".+at (?:[\w.]+\.)?(?<program>\w++)"
 RELAXED = Conventions(
-    submission=LineForm(rf".+?INFO SparkContext: {_SUBMITTED}.* (?<app_name>\w++)", cue=_SUBMITTED),
+    submission=MessageForm(rf".+{_SUBMITTED}.* (?<app_name>\w++)", cue=_SUBMITTED),
     closure_frame=LineForm(
         rf"{_PACKAGED}\$(?:\$anonfun\$\d++\.apply|\.\$anonfun\$main\$\d++){_OWN_FILE}", cue="$anonfun$"
     ),

@@ -32,11 +32,6 @@ def sql_string(text: str) -> str:
     return f"'{escaped}'"
 
 
-def holds_sql(text: str, phrase: str) -> str:
-    """SQL for ``contains`` on a long text. A regular expression can skip ahead where ``contains`` tries every byte."""
-    return f"{text} RLIKE {sql_string(re.escape(phrase))}"
-
-
 @dataclass(frozen=True)
 class LineForm:
     """One kind of log line.
@@ -60,9 +55,9 @@ class LineForm:
         return LineForm(f"(?<line_text>{self.pattern})", self.cue)
 
     def all_in(self, log: str) -> Column:
-        """The fields of every fitting line of a multi-line text, as an array of structs; null without the cue."""
+        """The fields of every fitting line of a multi-line text, as an array of structs; empty or null if none."""
         lines = rf"split({log}, '\n')"
-        return F.expr(f"if({holds_sql(log, self.cue)}, {self.read_sql(lines)}, NULL)")
+        return F.expr(f"if({self.cue_sql(log)}, {self.read_sql(lines)}, NULL)")
 
     def first_in(self, log: str) -> Column:
         """The fields of the first fitting line of a multi-line text, or null."""
@@ -80,9 +75,9 @@ class LineForm:
         typed = ", ".join(_typed("parts", self.fields))
         return f"transform(filter({captured}, parts -> {_fits('parts', self.fields)}), parts -> struct({typed}))"
 
-    def cue_sql(self, line: str) -> str:
-        """SQL for whether a line is worth matching."""
-        return f"contains({line}, {sql_string(self.cue)})"
+    def cue_sql(self, text: str) -> str:
+        """SQL for whether a text is worth matching."""
+        return f"contains({text}, {sql_string(self.cue)})"
 
     def capture_sql(self, line: str, names: Iterable[str], label: str = "") -> str:
         """SQL for ``[label, field, ...]`` if the line matches, else ``[line]``. Fields the form lacks are empty."""
@@ -94,6 +89,18 @@ class LineForm:
         return f"split({rewritten}, {sql_string(_SEPARATOR)})"
 
 
+class MessageForm(LineForm):
+    """A form that opens with ``.+`` and then its cue, as for a message that follows any time or prefix.
+
+    What precedes the cue does not matter, so a long log is searched for the cue rather than split into lines.
+    """
+
+    def all_in(self, log: str) -> Column:
+        cue = re.escape(self.cue)
+        from_cue_on = sql_string(rf"(?d){cue}(?<=.{cue}).*")
+        return F.expr(self.read_sql(f"transform(regexp_extract_all({log}, {from_cue_on}, 0), rest -> ' ' || rest)"))
+
+
 def extract_kinds(frame: DataFrame, line: Column, forms: Mapping[str, LineForm], keep: Sequence[str] = ()) -> DataFrame:
     """One row for each row of ``frame`` and form that its ``line`` fits, in a single pass.
 

@@ -144,6 +144,7 @@ class MessyCluster:
             text[:cut] + self._pick(*ODD_CHARACTERS) + text[cut:],
             text[:cut] + self._pick(*ODD_CHARACTERS) + text[cut:],
             text.replace("\n", "\r\n") + "\r",
+            text[:cut] + text[cut:].replace("\n", ""),
         )
 
     def _delivered(self, values: list[str | None]) -> list[tuple]:

@@ -2,6 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from logtriage.formats import LOST_TASK
 from logtriage.functions import entries, times
 from logtriage.functions.forms import LineForm, extract, extract_kinds, sql_string
 from tests.support import frame, rows_of, texts
@@ -31,6 +32,15 @@ def test_first_fitting_line_skips_oversized_numbers_and_keeps_empty_fields(spark
     ]
 
 
+def test_a_message_needs_a_prefix_and_the_last_on_a_line_counts(spark):
+    def lost(task: int) -> str:
+        return f"WARN TaskSetManager: Lost task {task}.0 in stage 1.0 (TID 4, n1, executor 2)"
+
+    log = "\n".join([lost(1), f"x {lost(2)} {lost(3)}", lost(4) + lost(5), f"🙂{lost(6)} {lost(7)[:-9]}"])
+    for form in (LOST_TASK, LineForm(LOST_TASK.pattern, LOST_TASK.cue)):
+        assert texts(spark, [log]).select(form.all_in("value")["task"]).first()[0] == [3, 5, 6]
+
+
 def test_sql_strings_survive_the_parser(spark):
     awkward = ["it's", "\\", r"\d\%\_", "a\r\nb", "${spark.app.name}", ":name ?", '"🙂"', r"\u0041"]
     assert list(spark.range(1).selectExpr(*map(sql_string, awkward)).first()) == awkward
