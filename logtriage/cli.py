@@ -69,7 +69,8 @@ def _queries(_: argparse.Namespace) -> None:
 def _follow(arguments: argparse.Namespace) -> None:
     """Keep a live table current from the Parquet files added to INBOX/rm_log and INBOX/container_records."""
     table = LIVE_TABLES[arguments.table](_spark(), arguments.output_dir)
-    streams = [stream_table(_spark(), f"{arguments.inbox}/{name}", name) for name in table.inputs]
+    batch_bytes = arguments.batch_gb * 1024**3
+    streams = [stream_table(_spark(), f"{arguments.inbox}/{name}", name, batch_bytes) for name in table.inputs]
     if arguments.once:
         table.catch_up(*streams)
     else:
@@ -112,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("inbox")
     follow.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
     follow.add_argument("--interval", default="1 minute", help="time between batches")
+    follow.add_argument("--batch-gb", type=int, default=16, help="split a backlog into batches of this size")
 
     for writing in (report, ingest, load, query, follow):
         writing.add_argument("output_dir")

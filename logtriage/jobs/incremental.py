@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.copies import count_copies
 from logtriage.keys import APPLICATION, ATTEMPT
@@ -65,8 +66,8 @@ class DerivedTable:
     def absorb(self, load_no: int, facts: DataFrame) -> None:
         """Add the facts of one load. Load numbers must ascend."""
         if load_no not in self.finished_loads():
-            known = self._facts.add(load_no, facts)
-            self._table.replace(load_no, self._derive(known), touched=known)
+            touched = self._facts.add(load_no, facts)
+            self._table.replace(load_no, self._derive(touched.facts), touched.keys)
 
     def read(self, after_load: int | None = None) -> DataFrame:
         return self._table.read(after_load)
@@ -116,5 +117,8 @@ def diagnoses_from_facts(facts: DataFrame) -> DataFrame:
 
 
 def _report_from_facts(facts: DataFrame) -> DataFrame:
-    tally = materialize(facts.where("kind IS NOT NULL").select(*EVENT_COLUMNS, "copies"))
-    return report_table(with_diagnoses(failed_attempts(tally), diagnoses_from_facts(facts)))
+    tally = facts.where("kind IS NOT NULL").select(*EVENT_COLUMNS, "copies")
+    attempts, diagnoses = side_by_side(
+        facts.sparkSession, lambda: failed_attempts(materialize(tally)), lambda: diagnoses_from_facts(facts)
+    )
+    return report_table(with_diagnoses(attempts, diagnoses))

@@ -7,6 +7,7 @@ folders older than the newest snapshot can be left to the file system's expiry r
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,13 @@ class BatchFolders:
         writer.mode("overwrite").parquet(f"{self._path}/{folder}")
 
 
+class Touched(NamedTuple):
+    """The ``keys`` that a batch has facts about, and all ``facts`` so far about those, each with its ``batch_no``."""
+
+    keys: DataFrame
+    facts: DataFrame
+
+
 class FactStore:
     """What has been parsed from the logs so far, kept so that a late row never needs the raw text again.
 
@@ -101,12 +109,12 @@ class FactStore:
         self.folders = BatchFolders(spark, path, shard)
         self._key = list(key)
 
-    def add(self, batch_no: int, facts: DataFrame) -> DataFrame:
-        """Store a batch, and return all facts so far about the keys that it touches, each with its ``batch_no``."""
-        self.folders.append(batch_no, facts)
+    def add(self, batch_no: int, facts: DataFrame) -> Touched:
+        """Store the distinct rows of a batch."""
+        self.folders.append(batch_no, facts.distinct())
         schema = StructType(list(facts.schema)).add("batch_no", "long")
-        touched = self.folders.read_batch(schema, batch_no).select(*self._key).distinct()
-        return lookup(self.folders.read_shards_of(schema, batch_no), touched, self._key, "left_semi")
+        keys = self.folders.read_batch(schema, batch_no).select(*self._key).distinct()
+        return Touched(keys, lookup(self.folders.read_shards_of(schema, batch_no), keys, self._key, "left_semi"))
 
 
 class KeyedTable:
@@ -129,7 +137,7 @@ class KeyedTable:
         """Replace the rows of every key in ``rows``, and delete those of the keys that are only in ``touched``."""
         changes = rows.select(*self._columns, F.lit(True).alias("is_row"))
         if touched is not None:
-            tombstones = touched.select(*self._key, F.lit(False).alias("is_row")).distinct()
+            tombstones = touched.select(*self._key, F.lit(False).alias("is_row"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self.folders.append(batch_no, changes, self._current)
 

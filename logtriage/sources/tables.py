@@ -33,9 +33,9 @@ def read_log_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(tasks) if tasks > 1 and size < cores * _BYTES_THAT_KEEP_A_CORE_BUSY else table
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The rows of table ``name`` as a stream of the Parquet files that a collector adds to ``folder``."""
+def stream_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The rows of table ``name`` as a stream of the Parquet files that a collector adds to ``folder``, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)

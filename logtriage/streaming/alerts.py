@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logtriage import formats
 from logtriage.analytics.trends import failure_bursts
+from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
 from logtriage.functions.times import HOUR_MS, epoch_millis, from_epoch_millis, rm_time
 from logtriage.jobs.incremental import DerivedTable, application_shard, attempt_shard
@@ -43,9 +44,10 @@ class LiveBursts(LiveTable):
         return [self._for_each_batch(rm_events(lines, report_forms("activation", "end", "exit")), self._absorb)]
 
     def _absorb(self, batch_no: int, events: DataFrame) -> None:
-        known = self._events.add(batch_no, events)
+        known = self._events.add(batch_no, events).facts
         before = known.where(F.col("batch_no") < batch_no)
-        self._bursts.absorb(batch_no, _net(_failures(known, weight=1).union(_failures(before, weight=-1))))
+        new, old = side_by_side(self.spark, lambda: _failures(known, weight=1), lambda: _failures(before, weight=-1))
+        self._bursts.absorb(batch_no, _net(new.union(old)))
 
 
 class LiveOverdueAttempts(LiveTable):
@@ -83,12 +85,12 @@ class LiveOverdueAttempts(LiveTable):
         last_clock, clock = self._advance_clock(batch_no, times)
         earlier = self._times.folders.read(f"{ATTEMPT_SCHEMA}, start_ms bigint, end_ms bigint", as_of=batch_no - 1)
         falling_due = earlier.where(F.col("start_ms").between(last_clock - self._allowed_ms, clock - self._allowed_ms))
-        known = self._times.add(batch_no, times.where("attempt IS NOT NULL").drop("clock_ms").union(falling_due))
+        touched = self._times.add(batch_no, times.where("attempt IS NOT NULL").drop("clock_ms").union(falling_due))
 
         start, end = F.col("start_ms"), F.col("end_ms")
         due = start + self._allowed_ms
         alerts = (
-            known.groupBy(*ATTEMPT)
+            touched.facts.groupBy(*ATTEMPT)
             .agg(F.min(start).alias("start_ms"), F.min(end).alias("end_ms"))
             .where(F.coalesce(end, clock) > due)
             .select(
@@ -98,7 +100,7 @@ class LiveOverdueAttempts(LiveTable):
                 from_epoch_millis(end).alias("ended_at"),
             )
         )
-        self._alerts.replace(batch_no, alerts, touched=known)
+        self._alerts.replace(batch_no, alerts, touched.keys)
 
     def _advance_clock(self, batch_no: int, times: DataFrame) -> list[Column]:
         """The clock before and after the batch, as literals that can be pushed into a scan; null before any line."""

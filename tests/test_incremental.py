@@ -41,7 +41,7 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp
 def test_a_batch_reads_back_only_its_own_shards(spark, tmp_path):
     store = FactStore(spark, str(tmp_path), ["name"], F.col("name"))
     store.add(0, frame(spark, [(name, 1) for name in "abcdef"], PAIRS))
-    known = store.add(1, frame(spark, [("c", 2)], PAIRS))
+    known = store.add(1, frame(spark, [("c", 2)], PAIRS)).facts
     assert rows_of(known) == [("c", 1, 0), ("c", 2, 1)]
     assert len({path.split("/")[-2] for path in known.inputFiles()}) == 1
 
