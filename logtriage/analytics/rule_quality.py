@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.ordered import top_rows
-from logtriage.formats import Conventions
+from logtriage.formats import FAILED_STAGE, Conventions
 from logtriage.functions.ids import attempt_label
+from logtriage.functions.signals import blamed_container
 from logtriage.keys import ATTEMPT, CONTAINER
-from logtriage.operators.containers import read_container_logs
+from logtriage.operators.containers import read_container_logs, read_driver_logs
 from logtriage.operators.diagnosis import VERDICT_COLUMNS, clue_columns, diagnose_clues, with_error_blocks
+from logtriage.operators.signals import signal_columns
 
 
 def rule_change_impact(sections: DataFrame, old: Conventions, new: Conventions) -> DataFrame:
@@ -24,6 +26,26 @@ def rule_change_impact(sections: DataFrame, old: Conventions, new: Conventions)
     return changed.selectExpr(*ATTEMPT, "old.category AS old_category", "old.rule_no AS old_rule_no", "new.*")
 
 
+def superseded_stage_failures(sections: DataFrame) -> DataFrame:
+    """The unsuccessful attempts whose last failed stage is not their first.
+
+    The rules go by the first, which a retry may have got past, so these verdicts can point at the wrong line.
+    """
+    drivers = read_driver_logs(sections, *signal_columns("succeeded"), FAILED_STAGE.all_in("log_text").alias("stages"))
+    return (
+        drivers.where("NOT succeeded AND size(stages) > 1")
+        .withColumn("failures", F.size("stages"))
+        .withColumns({"first": F.get("stages", 0), "last": F.get("stages", F.col("failures") - 1)})
+        .where("first.stage <> last.stage OR first.stage_line <> last.stage_line")
+        .select(
+            *ATTEMPT,
+            "failures",
+            *[F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in ("stage", "stage_line")],
+            blamed_container("last.stage_message").alias("last_executor_no"),
+        )
+    )
+
+
 def rule_label_agreement(diagnoses: DataFrame, labels: DataFrame) -> DataFrame:
     """How each rule's attempts are spread over the labels. The window runs over at most nine rows per rule."""
     return (

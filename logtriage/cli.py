@@ -78,6 +78,13 @@ def _follow(arguments: argparse.Namespace) -> None:
         _spark().streams.awaitAnyTermination()
 
 
+def _application_number(text: str) -> int:
+    try:
+        return application_number(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
@@ -95,8 +102,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     report = command("report", _report, reads_raw_logs=True)
-    report.add_argument("first_app", type=application_number, help="first application number, included")
-    report.add_argument("last_app", type=application_number, help="last application number, included")
+    report.add_argument("first_app", type=_application_number, help="first application number, included")
+    report.add_argument("last_app", type=_application_number, help="last application number, included")
     report.add_argument("--relaxed", action="store_true", help="accept one-word names, packages and newer closures")
 
     ingest = command("ingest", _ingest, reads_raw_logs=True)

@@ -4,7 +4,7 @@ A window sends a whole group to one task. Here the rows are range-partitioned on
 group into slices. Each slice is scanned on its own and then corrected by what its group's earlier slices held.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,22 +31,10 @@ def running(
     in_slice = ["_slice", *group]
     sliced = materialize(frame.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
 
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*in_slice)
-        .agg(*[combine(value).alias(name) for name, (combine, value) in aggregates.items()])
-        .select(
-            *in_slice,
-            F.count("*").over(earlier_slices).alias("_earlier_slices"),
-            *[combine(name).over(earlier_slices).alias(f"_{name}_before") for name, (combine, _) in aggregates.items()],
-        )
-        .where("_earlier_slices > 0")
-    )
-
     so_far = Window.partitionBy(*in_slice).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = sliced.withColumns({name: combine(value).over(so_far) for name, (combine, value) in aggregates.items()})
     # Only a slice's first group can continue from an earlier slice, so there are fewer carried rows than partitions.
-    return scanned.join(F.broadcast(carried), in_slice, "left").select(
+    return scanned.join(F.broadcast(_carried(sliced, group, aggregates)), in_slice, "left").select(
         *frame.columns,
         *[(F.col(name) + F.coalesce(f"_{name}_before", F.lit(0))).alias(name) for name in sums],
         *[F.greatest(name, f"_{name}_before").alias(name) for name in maxima],
@@ -62,3 +50,15 @@ def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column | st
     """The first ``count`` rows of each group with their position. Every task trims its rows before the shuffle."""
     ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col(name) <= count)
+
+
+def _carried(sliced: DataFrame, group: Sequence[str], aggregates: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
+    """For each slice that continues a group, the aggregates over that group's earlier slices."""
+    totals = sliced.groupBy("_slice", *group).agg(
+        *[combine(value).alias(name) for name, (combine, value) in aggregates.items()]
+    )
+    # The window holds one row per slice. Without any key, Spark would warn that it gathers the whole table.
+    same_group = Window.partitionBy(*group) if group else Window.partitionBy(F.col("_slice") >= 0)
+    earlier = same_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = [combine(name).over(earlier).alias(f"_{name}_before") for name, (combine, _) in aggregates.items()]
+    return totals.select("_slice", *group, F.count("*").over(earlier).alias("_earlier"), *before).where("_earlier > 0")

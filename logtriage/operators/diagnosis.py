@@ -53,30 +53,30 @@ def clue_columns(conventions: Conventions) -> list[Column]:
 
 
 def gather_evidence(clues: DataFrame) -> DataFrame:
-    """One row per attempt whose driver reports no success.
+    """One row per attempt whose Spark driver reports no success, with the user's code line in each trace.
 
-    Clues named ``executor_...`` come from the container that the driver blames, all others from the driver.
+    Clues named ``executor_...`` come from the container that is blamed, all others from the Spark driver's.
     """
     executor_clues = [name for name in clues.columns if name.startswith("executor_")]
     driver_clues = [name for name in clues.columns if name not in CONTAINER + executor_clues]
-    drivers = (
-        drivers_among(clues, *driver_clues)
-        .where("NOT succeeded")
-        .select("*", "failed_stage.*")
-        .withColumn("executor_no", signals.blamed_container("stage_message"))
-    )
-    executors = clues.where("executor_type IS NOT NULL").selectExpr(
-        *ATTEMPT, "container_no AS executor_no", *executor_clues
-    )
-    evidence = drivers.join(executors, [*ATTEMPT, "executor_no"], "left")
+    drivers = drivers_among(clues, *driver_clues).where("NOT succeeded").select("*", "failed_stage.*")
+    evidence = with_executor_log(drivers, clues.select(*CONTAINER, *executor_clues))
     for name in _FRAMED_TRACES:
         frame = traces.user_frame(f"{name}_frames", "app_name")
         evidence = evidence.withColumns({f"{name}_line": frame["code_line"], f"{name}_origin": frame["origin"]})
     return evidence.drop("failed_stage", "master_frames", "executor_frames")
 
 
+def with_executor_log(drivers: DataFrame, executors: DataFrame) -> DataFrame:
+    """Add ``executor_no``, the container that ``stage_message`` blames, and that container's clues if it has any."""
+    blaming = drivers.withColumn("executor_no", signals.blamed_container("stage_message"))
+    traced = executors.where("executor_type IS NOT NULL").withColumnRenamed("container_no", "executor_no")
+    return blaming.join(traced, [*ATTEMPT, "executor_no"], "left")
+
+
 def classify_failures(evidence: DataFrame) -> DataFrame:
     """The evidence with the verdict's columns added; ``stage`` becomes the verdict's."""
+    # The explode has the rules tried once per row, not once for each column and filter that reads the verdict.
     judged = evidence.select("*", F.explode(F.array(rules.verdict())).alias("verdict"))
     return judged.drop("stage").select("*", "verdict.*").drop("verdict")
 

@@ -116,6 +116,11 @@ def rule_change_impact(spark: SparkSession, data_dir: str, conventions: Conventi
     return rule_quality.rule_change_impact(Inputs(spark, data_dir).sections, STRICT, conventions)
 
 
+def superseded_stage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts whose verdict may rest on a stage failure that they got past, with the stage that failed last."""
+    return rule_quality.superseded_stage_failures(Inputs(spark, data_dir).sections)
+
+
 def rule_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each rule agrees with the labels given by hand."""
     inputs = Inputs(spark, data_dir)

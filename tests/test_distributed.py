@@ -117,6 +117,13 @@ def test_nearest_set_is_the_best_of_all_candidates(sets, members, items_per_row)
     assert all(b % 3 == 0 and jaccard(sets[a], sets[b]) == similarity for a, b, similarity in found)
 
 
+def test_the_shared_folder_is_the_one_that_the_session_names():
+    adopted = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=adopted.append)
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert [shared_folder(session)] == adopted == ["hdfs:///shared"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
