@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Let Spark drop a checkpoint's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load or batch generates more than the default 100 classes, which would all be compiled again for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
