@@ -38,11 +38,11 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, phrases_per_pass
     The phrases become constants of the scan. The catalogue is counted first, and one that is too long for a single
     pass over the logs is dealt into shares of about ``phrases_per_pass``, with a pass for each.
     """
-    phrases = issues.where("phrase <> ''").select("phrase")
+    phrases = issues.where("phrase <> ''").select("phrase").distinct()
     passes = max(1, math.ceil(phrases.count() / phrases_per_pass))
     reach_per_pass = []
     for pass_no in range(passes):
-        share = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == pass_no).distinct()
+        share = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == pass_no)
         reach_per_pass.append(_phrase_reach(sections, [row.phrase for row in share.collect()]))
     reach = reduce(DataFrame.union, reach_per_pass)
     counts = ["containers", "attempts", "diagnosed_attempts"]

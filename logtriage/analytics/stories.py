@@ -43,7 +43,7 @@ def attempt_timeline(history: DataFrame, placements: DataFrame, sections: DataFr
 
 
 def first_failing_container(sections: DataFrame) -> DataFrame:
-    """The earliest error of each unsuccessful attempt, and whether its container is the one that the driver blames."""
+    """The earliest error of each unsuccessful attempt, and whether its container is the one that is blamed."""
     stage_message = signals.failed_stage("log_text")["stage_message"].alias("stage_message")
     logs = materialize(
         read_container_logs(sections, entry_lines_column(ERROR_LEVELS), stage_message, *signal_columns("succeeded"))

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -57,7 +57,9 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query over a data folder and store its result as Parquet."""
-    write_table(named_queries()[arguments.name](_spark(), arguments.data_dir), arguments.output_dir, arguments.name)
+    query = named_queries()[arguments.name]
+    options = _options(query, arguments.set)
+    write_table(query(_spark(), arguments.data_dir, **options), arguments.output_dir, arguments.name)
 
 
 def _queries(_: argparse.Namespace) -> None:
@@ -78,6 +80,20 @@ def _follow(arguments: argparse.Namespace) -> None:
         _spark().streams.awaitAnyTermination()
 
 
+def _options(query: Callable, assignments: Sequence[str]) -> dict[str, int | str]:
+    """``NAME=VALUE`` texts as keyword arguments for those optional parameters of a query that are numbers or text."""
+    types = {
+        name: int if parameter.annotation is int else str
+        for name, parameter in inspect.signature(query).parameters.items()
+        if parameter.default is not parameter.empty and parameter.annotation in (int, str, str | None)
+    }
+    try:
+        return {name: types[name](value) for name, value in (assignment.split("=", 1) for assignment in assignments)}
+    except (KeyError, ValueError) as error:
+        accepted = ", ".join(f"{name}=<{kind.__name__}>" for name, kind in types.items())
+        raise SystemExit(f"{query.__name__} takes {accepted or 'no options'}.") from error
+
+
 def _application_number(text: str) -> int:
     try:
         return application_number(text)
@@ -114,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("data_dir")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 
     follow = command("follow", _follow)
     follow.add_argument("table", choices=LIVE_TABLES)

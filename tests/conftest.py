@@ -14,7 +14,8 @@ def spark():
     session = (
         session_builder("logtriage-tests")
         .master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.ui.enabled", "false")

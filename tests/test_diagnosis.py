@@ -65,10 +65,10 @@ CASES = {
     "bare class as the reason": (in_driver(failure(CLASS_NOT_FOUND, "")), (5, 9, "ErrorDriver", -1, -1)),
     "only the first trace counts": (in_driver(entry(MASTER), trace(MASTER, "a.B")), (5, 9, "ErrorDriver", -1, -1)),
     "invalid input": (in_master(INVALID_INPUT, SPARK_FRAME, MAIN_FRAME), (6, 2, INVALID_INPUT, -1, 21)),
-    "spark in the driver": (in_master("a.B", SPARK_FRAME, MAIN_FRAME), (7, 7, "a.B", -1, 21)),
-    "scala in the driver": (in_master("a.B", SCALA_FRAME, MAIN_FRAME), (8, 3, "a.B", -1, 21)),
+    "spark call in main": (in_master("a.B", SPARK_FRAME, MAIN_FRAME), (7, 7, "a.B", -1, 21)),
+    "scala call in main": (in_master("a.B", SCALA_FRAME, MAIN_FRAME), (8, 3, "a.B", -1, 21)),
     "closure wins": (in_master("a.B", SPARK_FRAME, MAIN_FRAME, SCALA_FRAME, CLOSURE_FRAME), (8, 3, "a.B", -1, 33)),
-    "other code in the driver": (in_master("a.B", JDK_FRAME, MAIN_FRAME), (9, 9, "a.B", -1, 21)),
+    "other call in main": (in_master("a.B", JDK_FRAME, MAIN_FRAME), (9, 9, "a.B", -1, 21)),
     "packaged class": (in_master("a.B", SPARK_FRAME, PACKAGED_FRAME), (9, 9, "a.B", -1, -1)),
     "exception without a colon": (in_driver(entry(MASTER), " a.B c"), (9, 9, " a.B c", -1, -1)),
     "results too large": (in_driver(stage_failure(TOO_LARGE), failure("a.B")), (10, 4, "a.B", 2, 40)),
@@ -102,7 +102,7 @@ CASES = {
         ],
         (13, 6, "a.B", 2, 40),
     ),
-    "lowest container is the driver": (
+    "lowest container is the Spark driver": (
         lambda a: [a.section(10, success()), a.section(2, failure(CLASS_NOT_FOUND))],
         (1, 1, CLASS_NOT_FOUND, -1, -1),
     ),

@@ -46,6 +46,15 @@ def test_a_batch_reads_back_only_its_own_shards(spark, tmp_path):
     assert len({path.split("/")[-2] for path in known.inputFiles()}) == 1
 
 
+def test_a_snapshot_keeps_shards_and_batch_numbers(spark, tmp_path):
+    folders = BatchFolders(spark, str(tmp_path), shard=F.col("name"), snapshot_every=1)
+    for batch_no, names in enumerate(["ab", "ab", "a"]):
+        folders.append(batch_no, frame(spark, [(name, 1) for name in names], PAIRS))
+    known = folders.read_shards_of("name string, batch_no bigint", 2)
+    assert rows_of(known) == [("a", 0), ("a", 1), ("a", 2)]
+    assert all("snapshot=2" in path for path in known.inputFiles())
+
+
 def test_late_rows_add_change_and_remove_report_rows(spark, tmp_path, monkeypatch):
     late, revised, withdrawn = Attempt(1), Attempt(2), Attempt(3)
     first_lines = [*late.events()[1:], *revised.events(), *withdrawn.events()]

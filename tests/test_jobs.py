@@ -127,6 +127,16 @@ def test_order_noise_and_partitioning_do_not_change_the_report(spark, random, no
     assert [(row.app_id, row.user_name, row.rule_no) for row in report.collect()] == [(n, "ana", 1) for n in (1, 2, 3)]
 
 
+def test_query_parameters_can_be_set_on_the_command_line(spark, tmp_path):
+    data = data_folder(tmp_path / "data", rm_log=collected(["a=b", "c", *failing(1, 2)[0]]))
+    cli.main(["query", "rm_line_search", data, str(tmp_path), "--set", "pattern=a=."])
+    cli.main(["query", "failed_attempts", data, str(tmp_path), "--set", "first_app=2"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "rm_line_search")), "line_text") == [("a=b",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "failed_attempts")), "app_id") == [(2,)]
+    with pytest.raises(SystemExit, match="first_app=<int>"):
+        cli.main(["query", "failed_attempts", data, str(tmp_path), "--set", "first_app=two"])
+
+
 def test_other_commands(spark, tmp_path, capsys):
     lines, records = failing(1)
     logs, out = log_files(tmp_path, lines, records), str(tmp_path / "out")

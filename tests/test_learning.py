@@ -76,6 +76,18 @@ def test_models_without_train_rows_do_not_guess(spark, tmp_path):
     assert rows_of(queries.learned_failure_risk(spark, folder)) == [(*attempt.key, "test", True, 0.5)]
 
 
+def test_models_cope_with_a_single_train_row(spark, tmp_path):
+    attempt = Attempt()
+    tables = {
+        "rm_log": collected(attempt.events()),
+        "container_records": collected([attempt.section(1), Attempt(2).section(1, failure("a.B"))]),
+        "triage_labels": [(1, attempt.id, 6, None)],
+    }
+    folder = data_folder(tmp_path, **tables)
+    assert rows_of(queries.learned_failure_category(spark, folder), "predicted_category") == [(6,), (6,)]
+    assert rows_of(queries.learned_failure_risk(spark, folder)) == [(*attempt.key, "train", True, 1.0)]
+
+
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.6), ("sf0.1", 0.65)])
 def test_risk_ranks_later_failures_above_successes(spark, test_data, tmp_path, scale, least_area):
     risks = queries.learned_failure_risk(spark, str(test_data / scale), output_dir=str(tmp_path))
