@@ -1,4 +1,4 @@
-"""Trouble that Spark drivers warn of, whether or not their attempt survives it."""
+"""Trouble in executors that Spark drivers warn of, whether or not their attempt survives it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.joins import lookup
 
-SETS_PER_TILE = 4000
+TAILS_PER_TILE = 2000
 ITEMS_PER_ROW = 1000
 
 
-def similar_pairs(members: DataFrame, threshold: float, sets_per_tile: int = SETS_PER_TILE) -> DataFrame:
+def similar_pairs(members: DataFrame, threshold: float, tails_per_tile: int = TAILS_PER_TILE) -> DataFrame:
     """Every pair of sets ``a`` < ``b`` whose ``similarity`` reaches the threshold. Each set must fit in a row."""
     tails = _tails(_hashed(members), threshold)
     return (
-        _matching_tails(tails, threshold, sets_per_tile)
+        _matching_tails(tails, threshold, tails_per_tile)
         .join(tails.selectExpr("tail_id AS left_id", "set_id AS left_set"), "left_id")
         .join(tails.selectExpr("tail_id AS right_id", "set_id AS right_set"), "right_id")
         .where("left_set <> right_set")
@@ -35,13 +35,13 @@ def similar_pairs(members: DataFrame, threshold: float, sets_per_tile: int = SET
     )
 
 
-def similarity_edges(members: DataFrame, threshold: float, sets_per_tile: int = SETS_PER_TILE) -> DataFrame:
+def similarity_edges(members: DataFrame, threshold: float, tails_per_tile: int = TAILS_PER_TILE) -> DataFrame:
     """Edges (``a``, ``b``) that connect the same sets as ``similar_pairs``, without listing a clique's every pair.
 
     If two tails match, all sets with either tail are connected, so one edge from each set is enough.
     """
     tails = _tails(_hashed(members), threshold)
-    matches = materialize(_matching_tails(tails, threshold, sets_per_tile))
+    matches = materialize(_matching_tails(tails, threshold, tails_per_tile))
     matched = matches.select(F.explode(F.array("left_id", "right_id")).alias("tail_id")).distinct()
     delegates = _distinct_tails(tails).join(matched, "tail_id", "left_semi").select("tail_id", "delegate")
     within = lookup(tails, delegates, ["tail_id"]).selectExpr("set_id AS a", "delegate AS b")
@@ -49,7 +49,7 @@ def similarity_edges(members: DataFrame, threshold: float, sets_per_tile: int =
 
 
 def nearest_sets(
-    members: DataFrame, is_candidate: Column, sets_per_tile: int = SETS_PER_TILE, items_per_row: int = ITEMS_PER_ROW
+    members: DataFrame, is_candidate: Column, tails_per_tile: int = TAILS_PER_TILE, items_per_row: int = ITEMS_PER_ROW
 ) -> DataFrame:
     """For each set that is not a candidate, the most similar candidate as ``match_id``, if any shares an item.
 
@@ -60,22 +60,36 @@ def nearest_sets(
     sized = materialize(lookup(hashed, hashed.groupBy("set_id").agg(F.count("*").alias("size")), ["set_id"]))
     is_large = F.col("size") > items_per_row
     matches = (
-        _nearest_by_tails(sized.where(~is_large), is_candidate, sets_per_tile)
+        _nearest_by_tails(sized.where(~is_large), is_candidate, tails_per_tile)
         .union(_count_overlaps(sized.where(~is_candidate & is_large), sized.where(is_candidate)))
         .union(_count_overlaps(sized.where(~is_candidate & ~is_large), sized.where(is_candidate & is_large)))
     )
     return matches.groupBy("set_id").agg(F.max("match").alias("best")).select("set_id", "best.*")
 
 
-def _nearest_by_tails(hashed: DataFrame, is_candidate: Column, sets_per_tile: int) -> DataFrame:
+def _nearest_by_tails(hashed: DataFrame, is_candidate: Column, tails_per_tile: int) -> DataFrame:
+    """Matches for each set, among them its best. Only tails long enough to beat a set's first guess are compared."""
     tails = _tails(hashed, threshold=0.0)
-    seekers = tails.where(~is_candidate)
+    seekers, candidates = tails.where(~is_candidate), tails.where(is_candidate)
+    guesses = materialize(_best_with_equal_tail(seekers, candidates))
+    hopeful = seekers.join(guesses, "set_id", "left").where("size(tail) / size > coalesce(match.similarity, 0)")
     best_per_tail = (
-        _compare(_distinct_tails(seekers), _distinct_tails(tails.where(is_candidate)), sets_per_tile)
+        _compare(_distinct_tails(hopeful), _distinct_tails(candidates), tails_per_tile)
         .groupBy(F.col("left_id").alias("tail_id"))
         .agg(F.expr("max(struct(similarity, right_delegate AS match_id)) AS match"))
     )
-    return lookup(seekers, best_per_tail, ["tail_id"]).select("set_id", "match")
+    return lookup(seekers, best_per_tail, ["tail_id"]).select("set_id", "match").union(guesses)
+
+
+def _best_with_equal_tail(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each set's best match among the candidates that have one of its very tails, which takes no comparing."""
+    smallest = candidates.groupBy("tail").agg(F.expr("min(struct(size AS right_size, set_id AS match_id)) AS smallest"))
+    return (
+        lookup(seekers, smallest, ["tail"])
+        .selectExpr("set_id", "tail", "size AS left_size", "smallest.*")
+        .groupBy("set_id")
+        .agg(F.max(F.struct(_jaccard(F.size("tail")).alias("similarity"), "match_id")).alias("match"))
+    )
 
 
 def _count_overlaps(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -107,35 +121,40 @@ def _tails(hashed: DataFrame, threshold: float) -> DataFrame:
     tails = (
         ordered.select("*", F.posexplode("shared").alias("position", "head"))
         .where((F.size("shared") - F.col("position")) / F.col("size") >= threshold)
-        .selectExpr("set_id", "size", "head.*", "slice(shared.item, position + 1, size(shared)) AS tail")
+        .selectExpr("set_id", "size", "head.item", "slice(shared.item, position + 1, size(shared)) AS tail")
     )
     return materialize(tails.withColumn("tail_id", F.expr("unhex(md5(concat(size, string(tail))))")))
 
 
 def _distinct_tails(tails: DataFrame) -> DataFrame:
     """One row per tail and size, with the lowest of its sets as ``delegate``."""
-    return tails.groupBy("tail_id", "size", "frequency", "item", "tail").agg(F.min("set_id").alias("delegate"))
+    return tails.groupBy("tail_id", "size", "item", "tail").agg(F.min("set_id").alias("delegate"))
 
 
-def _matching_tails(tails: DataFrame, threshold: float, sets_per_tile: int) -> DataFrame:
+def _matching_tails(tails: DataFrame, threshold: float, tails_per_tile: int) -> DataFrame:
     distinct = _distinct_tails(tails)
     at_best = _jaccard(F.least(F.size("left_tail"), F.size("right_tail")))
     return (
-        _compare(distinct, distinct, sets_per_tile)
+        _compare(distinct, distinct, tails_per_tile)
         .where(F.expr("left_id <= right_id") & (at_best >= threshold) & (F.col("similarity") >= threshold))
         .drop("left_tail", "right_tail")
     )
 
 
-def _compare(left: DataFrame, right: DataFrame, sets_per_tile: int) -> DataFrame:
+def _compare(left: DataFrame, right: DataFrame, tails_per_tile: int) -> DataFrame:
     """The tails that start alike, with the ``similarity`` that their sets have at least."""
+    tiling = (
+        left.select("item")
+        .union(right.select("item"))
+        .groupBy("item")
+        .agg(F.ceil(F.count("*") / tails_per_tile).cast("int").alias("tiles"))
+    )
 
     def tiled(tails: DataFrame, side: str, other_side: str) -> DataFrame:
-        tiles = f"int(ceil(frequency / {sets_per_tile}))"
-        return tails.selectExpr(
+        return lookup(tails, tiling, ["item"]).selectExpr(
             "item",
-            f"pmod(hash(tail_id), {tiles}) AS {side}_tile",
-            f"explode(sequence(0, {tiles} - 1)) AS {other_side}_tile",
+            f"pmod(hash(tail_id), tiles) AS {side}_tile",
+            f"explode(sequence(0, tiles - 1)) AS {other_side}_tile",
             f"tail_id AS {side}_id",
             *[f"{name} AS {side}_{name}" for name in ("size", "tail", "delegate")],
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtriage.analytics import messages, search, warnings
+from logtriage.analytics import executors, messages, search
 from logtriage.distributed.checkpoints import new_work_folder
 from logtriage.formats import LOG_TIME
 from logtriage.jobs import ingest
@@ -78,9 +78,9 @@ def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_limit_kills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programs whose containers are stopped for exceeding their memory limit, and how much they really used."""
-    return warnings.memory_limit_kills(Inputs(spark, data_dir).sections)
+    return executors.memory_limit_kills(Inputs(spark, data_dir).sections)
 
 
 def lost_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost tasks per stage, to tell one bad partition from scattered trouble."""
-    return warnings.lost_tasks(Inputs(spark, data_dir).sections)
+    return executors.lost_tasks(Inputs(spark, data_dir).sections)

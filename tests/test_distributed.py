@@ -101,9 +101,9 @@ def members(spread_spark, sets):
 def test_similarity_join_misses_no_pair_across_tiles(sets, members, threshold):
     all_pairs = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2)]
     expected = [pair for pair in all_pairs if pair[2] >= threshold]
-    assert rows_of(similar_pairs(members, threshold, sets_per_tile=25)) == expected
+    assert rows_of(similar_pairs(members, threshold, tails_per_tile=10)) == expected
 
-    edges = rows_of(similarity_edges(members, threshold, sets_per_tile=25))
+    edges = rows_of(similarity_edges(members, threshold, tails_per_tile=10))
     assert components_of(sets, edges) == components_of(sets, [pair[:2] for pair in expected])
     assert len({edge for edge in edges if "l" in sets[edge[0]]}) <= 60
 
@@ -111,7 +111,7 @@ def test_similarity_join_misses_no_pair_across_tiles(sets, members, threshold):
 @pytest.mark.parametrize("items_per_row", [6, 1000])
 def test_nearest_set_is_the_best_of_all_candidates(sets, members, items_per_row):
     best = {a: max(jaccard(sets[a], sets[b]) for b in sets if b % 3 == 0) for a in sets if a % 3}
-    nearest = nearest_sets(members, F.col("set_id") % 3 == 0, sets_per_tile=25, items_per_row=items_per_row)
+    nearest = nearest_sets(members, F.col("set_id") % 3 == 0, tails_per_tile=10, items_per_row=items_per_row)
     found = rows_of(nearest, "set_id", "match_id", "similarity")
     assert {a: similarity for a, _, similarity in found} == {a: value for a, value in best.items() if value}
     assert all(b % 3 == 0 and jaccard(sets[a], sets[b]) == similarity for a, b, similarity in found)
