@@ -50,8 +50,7 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, phrases_per_pass
 
 
 def _phrase_reach(sections: DataFrame, phrases: list[str]) -> DataFrame:
-    hits = [F.when(F.col("log_text").contains(phrase), phrase) for phrase in phrases]
-    found = F.array_compact(F.array(*hits).cast("array<string>")).alias("found")
+    found = F.filter(F.lit(phrases).cast("array<string>"), lambda phrase: F.contains("log_text", phrase)).alias("found")
     logs = materialize(read_container_logs(sections, found, *signal_columns("succeeded")))
     per_attempt = logs.select(*ATTEMPT, F.explode("found").alias("phrase")).groupBy(*ATTEMPT, "phrase").count()
     return (
