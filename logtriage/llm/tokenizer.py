@@ -14,6 +14,7 @@ decoding. The ids are those that the ``tiktoken`` library gives for the same ran
 
 import base64
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cached_property
@@ -34,6 +35,20 @@ from logtriage.llm.texts import per_text
 # The split pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has added since version 16.0. ``regex`` knows them and ``tiktoken`` does not.
+_NEWER_CHARACTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    r"\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+_NEWER_CHARACTER = re.compile(rf"[^\x00-\u04ff](?<=[{_NEWER_CHARACTERS}])")
+
 MAX_VOCABULARY = 1 << 20
 
 # A piece that a chunk holds many times is encoded once, so chunks are large.
@@ -52,6 +67,8 @@ class Tokenizer:
         self._ranks = dict(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
+        without_newer = re.sub(r"\\p\{[LN]\w?\}", lambda category: f"[{category[0]}--[{_NEWER_CHARACTERS}]]", pattern)
+        self._pattern_without_newer = regex.compile(without_newer, regex.VERSION1)
         self._leaf_bytes = leaf_bytes
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = {
@@ -65,10 +82,7 @@ class Tokenizer:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         numbers = defaultdict(count().__next__)
-        by_text = [
-            np.fromiter(map(numbers.__getitem__, self._pattern.findall(text.decode(errors="replace"))), np.int32)
-            for text in texts
-        ]
+        by_text = [np.fromiter(map(numbers.__getitem__, self._split(text)), np.int32) for text in texts]
         by_piece = self._encode_pieces([piece.encode() for piece in numbers]).take(np.concatenate(by_text))
         return lists_of(by_piece.values, by_piece.offsets.to_numpy()[bounds_of([len(each) for each in by_text])])
 
@@ -99,6 +113,11 @@ class Tokenizer:
     def _token_table(self) -> pa.Array:
         return pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.binary())
 
+    def _split(self, text: bytes) -> list[str]:
+        """The two patterns agree on a text without newer characters, and the plain one is much faster."""
+        decoded = text.decode(errors="replace")
+        return (self._pattern_without_newer if _NEWER_CHARACTER.search(decoded) else self._pattern).findall(decoded)
+
     def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
         """A piece that is a token is that token. The leaves of all others are merged together, then joined."""
         leaves = [leaf for piece in pieces if piece not in self._ranks for leaf in self._leaves(piece)]
