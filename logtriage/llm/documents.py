@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from logtriage.distributed.ordered import top_rows
 
+_OWN = "own_"
+
 
 def identity() -> Column:
     """A join key that sorts like ``doc_id`` and still tells texts apart whose id is null or used twice."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def packed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Each row as the struct ``row``, beside working ``columns`` whose names then cannot clash with the caller's."""
-    return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])
+def set_aside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """The caller's columns as ``own_<name>``, beside working ``columns`` whose names then cannot clash with them."""
+    return docs.select("*", *columns.values()).toDF(*[_OWN + name for name in docs.columns], *columns)
 
 
-def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
+def restored(rows: DataFrame, **columns: Column) -> DataFrame:
     """The caller's columns again, with ``columns`` added or put in the place of those of the same name."""
-    row = F.col("row")
-    for name, column in columns.items():
-        row = row.withField(name, column)
-    return rows.select(row.alias("row")).select("row.*")
+    changed = rows.withColumns({_OWN + name: column for name, column in columns.items()})
+    own = changed.drop(*[name for name in rows.columns if not name.startswith(_OWN)])
+    return own.toDF(*[name.removeprefix(_OWN) for name in own.columns])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:

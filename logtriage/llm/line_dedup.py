@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
-from logtriage.llm.documents import identity, packed, unpacked
+from logtriage.llm.documents import identity, restored, set_aside
 from logtriage.llm.suffix_array import longest_earlier_matches, suffix_array
 
 
@@ -42,13 +42,13 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_e
         array_append(runs.first_line, size(lines)),
         (start, stop) -> slice(lines, start + 1, greatest(stop - start, 0))))"""
     cut = (
-        packed(docs, doc=identity())
+        set_aside(docs, doc=identity())
         .join(by_doc, "doc", "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("lines", F.split("own_text", "\n"))
         .withColumn("runs", F.coalesce(F.expr(long_enough), F.array()))
         .withColumn("kept", F.expr(between_runs))
     )
-    return unpacked(
+    return restored(
         cut.where("array_size(kept) IS DISTINCT FROM 0") if drop_emptied else cut,
         text=F.array_join("kept", "\n"),
         removed_lines=F.zeroifnull(F.array_size("lines") - F.array_size("kept")),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
 from logtriage.distributed.ordered import running
-from logtriage.llm.documents import identity, packed, unpacked
+from logtriage.llm.documents import identity, restored, set_aside
 
 _LEVELS = ("domain", "lang", "source")
 
@@ -67,7 +67,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A null language or source is a branch of its own. Null and blank texts have no tokens and are never read. Rows of a
     leaf that are equal in id and text are read together, and share the end of a budget equally, rounded up.
     """
-    sizes = materialize_as_table(_sized(docs, recipe).drop("row"))
+    sizes = materialize_as_table(_sized(docs, recipe).select("leaf", "doc", "tokens"))
     epochs = materialize_as_table(
         _budgets(sizes, recipe).selectExpr("leaf", "budget DIV tokens AS whole_epochs", "budget % tokens AS rest")
     )
@@ -81,7 +81,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("epoch", F.expr("explode(sequence(0L, times - 1))"))
     )
     is_last = (F.col("epoch") == F.col("whole_epochs")) & (_turn(recipe, "epoch") == F.col("last_turn"))
-    return unpacked(
+    return restored(
         reads,
         domain=F.col("leaf.domain"),
         epoch=F.col("epoch").cast("int"),
@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:
     domain = _mapped("source", recipe.domains, recipe.other_domain).alias("domain")
     tokens = F.zeroifnull(F.regexp_count("text", F.lit(r"\S+"))).cast("long")
-    return packed(docs, leaf=F.struct(domain, "lang", "source"), doc=identity(), tokens=tokens)
+    return set_aside(docs, leaf=F.struct(domain, "lang", "source"), doc=identity(), tokens=tokens)
 
 
 def _turn(recipe: Recipe, epoch: str) -> Column:

@@ -20,7 +20,7 @@ from logtriage.distributed.components import with_component
 from logtriage.distributed.joins import lookup
 from logtriage.distributed.ordered import top_rows
 from logtriage.llm.batches import lists_of, run_starts, whole_groups
-from logtriage.llm.documents import identity, packed, unpacked
+from logtriage.llm.documents import identity, restored, set_aside
 from logtriage.llm.golay import MAX_DISTANCE, fuzzy_keys
 from logtriage.llm.texts import per_text
 
@@ -48,9 +48,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, unchanged: one with the group's smallest id."""
     leaders = _group_leaders(_fingerprints(docs, shingle_words), max_distance, rows_per_tile)
-    without_text = F.to_json(F.col("row").dropFields("text"))
-    distinct = top_rows(packed(docs, doc=identity()), ["doc"], [without_text], 1, "copy_no")
-    return unpacked(distinct.join(leaders.where("doc = leader").select("doc"), "doc", "left_semi"))
+    rows = set_aside(docs, doc=identity(), other_columns=F.expr("xxhash64(to_json(struct(* EXCEPT (text))))"))
+    distinct = top_rows(rows, ["doc"], ["other_columns"], 1, "copy_no")
+    return restored(distinct.join(leaders.where("doc = leader").select("doc"), "doc", "left_semi"))
 
 
 def fingerprint(shingle_words: int) -> Column:

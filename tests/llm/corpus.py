@@ -42,4 +42,4 @@ def numbered(matrix: np.ndarray) -> list[tuple]:
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Extra columns named like an operator's working columns, and one whose name needs quoting."""
-    return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in (*names, "a.b c")])
+    return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in (*names, "own_text", "a.b c")])
