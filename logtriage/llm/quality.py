@@ -1,8 +1,9 @@
 """A quality classifier on supervised subword embeddings (Joulin et al., 2017; Bojanowski et al., 2017).
 
 Words, pairs of words and the character n-grams of words are hashed to the rows of an embedding table. A text is the
-mean of its rows, and a softmax layer turns that into class probabilities. Both are trained by stochastic gradient
-descent: the shards of a labelled sample each descend in a task of their own, and are averaged after every pass.
+mean of its rows, in which each kind of feature weighs the same, and a softmax layer turns that into probabilities. Both
+are trained by stochastic gradient descent: the shards of a labelled sample each descend in a task of their own, and are
+averaged after every pass.
 """
 
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from itertools import cycle, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +60,9 @@ class QualityModel:
         offset, settings = float(self.bias[1] - self.bias[0]), self.settings
 
         def probabilities(texts: list[bytes]) -> pa.Array:
-            total, count = np.zeros(len(texts)), np.zeros(len(texts))
-            for buckets, bounds in _features(texts, settings):
-                total += run_sums(margins.take(buckets), bounds)
-                count += np.diff(bounds)
-            return pa.array(sigmoid(total / np.maximum(count, 1) + offset))
+            kinds = _features(texts, settings)
+            means = [run_sums(margins.take(rows), bounds) / np.maximum(np.diff(bounds), 1) for rows, bounds in kinds]
+            return pa.array(sigmoid(sum(means) / len(means) + offset))
 
         return per_text(probabilities, "double")
 
@@ -101,8 +101,8 @@ def _train_pass(model: QualityModel, shards: DataFrame, pass_no: int) -> Quality
         steps = max(len(order), settings.min_steps)
         for step, row in enumerate(islice(cycle(order), steps)):
             rate = settings.learning_rate * (1 - (pass_no + step / steps) / settings.passes)
-            buckets = np.concatenate([kind.values for kind in _features([shard["text"][row].as_py()], settings)])
-            _step(*weights, buckets, shard["label"][row].as_py(), rate)
+            features = _weighted_rows(shard["text"][row].as_py(), settings)
+            _step(*weights, *features, shard["label"][row].as_py(), rate)
         flat = np.concatenate([part.ravel() for part in weights])
         return pa.table({"weights": lists_of(flat, bounds_of([len(flat)]))})
 
@@ -114,10 +114,16 @@ def _train_pass(model: QualityModel, shards: DataFrame, pass_no: int) -> Quality
     return QualityModel(settings, *[new.reshape(old.shape) for new, old in zip(parts, start)])
 
 
-def _step(table: np.ndarray, output: np.ndarray, bias: np.ndarray, buckets: np.ndarray, label: int, rate: float) -> None:
-    """One step down the cross-entropy of one text, in place."""
-    rows, counts = np.unique(buckets, return_counts=True)
-    shares = (counts / max(len(buckets), 1)).astype(np.float32)
+def _weighted_rows(text: bytes, settings: QualitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct table rows of a text, and the share of each in its mean."""
+    kinds = [kind.values for kind in _features([text], settings)]
+    sizes = np.array([len(kind) for kind in kinds])
+    places, rows = pd.factorize(np.concatenate(kinds))
+    return rows, np.bincount(places, np.repeat(1 / len(kinds) / np.maximum(sizes, 1), sizes)).astype(np.float32)
+
+
+def _step(table, output, bias, rows: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
+    """Move the three arrays of weights one step down the cross-entropy of one text."""
     vectors = table.take(rows, axis=0)
     hidden = shares @ vectors
     error = softmax(output @ hidden + bias)
