@@ -1,6 +1,7 @@
 """Toxic passages as maximal-scoring segments of a text's tokens.
 
-1. A token scores its log-odds of toxic against clean text under a Dirichlet prior (Monroe et al., 2008).
+1. A token scores its log-odds of toxic against clean text under a Dirichlet prior (Monroe et al., 2008). A rare
+   form of a word scores like its stem, if that stem is nearly always toxic.
 2. One linear scan finds all maximal-scoring segments (Ruzzo and Tompa, 1999), so a short insult is found however long
    the text around it is.
 3. By chance, ``n`` clean tokens hold a Poisson number of segments scoring ``s`` or more, with mean ``K n exp(-λ s)``
@@ -12,7 +13,7 @@ Steps 3 and 4 are fitted with each training text's own counts left out, so that
 
 import math
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -38,6 +39,9 @@ _UNITS_PER_NAT = 1 << 16
 _LEAST_SEGMENT_NATS = 1.0
 # The least that an ordinary token costs, so that distant findings never run together.
 _LEAST_DRIFT_NATS = 0.02
+# A stem is the start of a longer token. Harmless words can share it, so it needs high log-odds to count.
+_STEM_LENGTHS = range(3, 8)
+_LEAST_STEM_NATS = 3.0
 _SHINGLE_WORDS = 5
 
 _RESULT_TYPE = """score double, evidence double, n_tokens long,
@@ -72,7 +76,7 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``log_odds`` has one value for each token of the ``lexicon`` and then one for all other tokens."""
+    """``log_odds`` has one value for each token or stem of the ``lexicon`` and then one for all other tokens."""
 
     letters: np.ndarray
     lexicon: pd.Index
@@ -88,8 +92,14 @@ class ToxicityModel:
         return per_text(self._assess, _RESULT_TYPE)
 
     def _assess(self, texts: list[bytes]) -> pa.Array:
-        (tokens, bounds), starts, ends = _tokens(texts, self.letters)
-        units = np.rint(self.log_odds.take(self.lexicon.get_indexer(tokens)) * _UNITS_PER_NAT).astype(np.int64)
+        tokens = _Tokens(texts, self.letters)
+        (starts, ends), bounds = tokens.spans(), tokens.bounds
+        nats = self.log_odds.take(self.lexicon.get_indexer(tokens.hashes()))
+        for longer, stems in tokens.stems():
+            stem_nats = self.log_odds.take(self.lexicon.get_indexer(stems))
+            telling = stem_nats >= _LEAST_STEM_NATS
+            np.maximum.at(nats, longer[telling], stem_nats[telling])
+        units = np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
         first, last, before, after = _strong_segments(units, bounds).T
         log_odds = (after - before) / _UNITS_PER_NAT
         by_text = np.searchsorted(first, bounds)
@@ -185,9 +195,10 @@ def _strong_segments(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _fit_log_odds(training: DataFrame, settings: ToxicitySettings) -> tuple[ToxicityModel, list[np.ndarray]]:
     """The uncalibrated model, and for each label the log-odds with one text of that label left out."""
     letters = _letter_table()
-    counts = count_keys(training, partial(_distinct_tokens, letters=letters), F.col("label") == 1)
+    counts = count_keys(training, partial(_distinct_keys, letters=letters), F.col("label") == 1)
     counts = materialize_as_table(counts.selectExpr("key", "marked_uses AS toxic", "uses - marked_uses AS clean"))
-    all_toxic, all_clean = counts.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(clean), 0) + 1").first()
+    whole_tokens = counts.where("key % 2 = 0")
+    all_toxic, all_clean = whole_tokens.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(clean), 0) + 1").first()
     prior = settings.prior_texts / (all_toxic + all_clean)
 
     def estimate(without_toxic: int, without_clean: int) -> tuple[Column, Column]:
@@ -205,7 +216,7 @@ def _fit_log_odds(training: DataFrame, settings: ToxicitySettings) -> tuple[Toxi
         .toArrow()
         .to_pandas()
     )
-    telling = lexicon[lexicon["whole"].notna()]
+    telling = lexicon[lexicon["whole"].notna() & (lexicon["key"] % 2 == 0)]
     pooled = math.log1p(-telling["toxic"].sum() / all_toxic) - math.log1p(-telling["clean"].sum() / all_clean)
     ordinary = min(pooled, -_LEAST_DRIFT_NATS)
     whole, *as_unseen = [np.append(lexicon[name].fillna(ordinary), ordinary) for name in variants]
@@ -218,19 +229,37 @@ def _letter_table() -> np.ndarray:
     return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in characters], "<u2")
 
 
-def _tokens(texts: list[bytes], letters: np.ndarray) -> tuple[Keys, np.ndarray, np.ndarray]:
-    """The hashed runs of letters and digits, and where in its text each starts and ends."""
-    characters, text_starts = code_points(texts)
-    folded = letters.take(characters, mode="clip")
-    starts, ends = spans_of(folded > 0)
-    bounds = np.searchsorted(starts, text_starts)
-    origins = np.repeat(text_starts[:-1] + 1, np.diff(bounds))
-    return Keys(span_hashes(folded.tobytes(), 2 * starts, 2 * ends), bounds), starts - origins, ends - origins
+class _Tokens:
+    """The runs of letters and digits in some texts. Tokens have even hashes and stems odd ones."""
 
+    def __init__(self, texts: list[bytes], letters: np.ndarray):
+        characters, self._text_starts = code_points(texts)
+        folded = letters.take(characters, mode="clip")
+        self._two_byte_text = folded.tobytes()
+        self._starts, self._ends = spans_of(folded > 0)
+        self.bounds = np.searchsorted(self._starts, self._text_starts)
 
-def _distinct_tokens(texts: list[bytes], letters: np.ndarray) -> Keys:
-    (tokens, bounds), _, _ = _tokens(texts, letters)
-    distinct = [pd.unique(tokens[start:end]) for start, end in pairwise(bounds)]
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where in its own text each token starts and ends."""
+        origins = np.repeat(self._text_starts[:-1] + 1, np.diff(self.bounds))
+        return self._starts - origins, self._ends - origins
+
+    def hashes(self) -> np.ndarray:
+        return span_hashes(self._two_byte_text, 2 * self._starts, 2 * self._ends) & ~1
+
+    def stems(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the numbers of the longer tokens and the hashes of their stems."""
+        for length in _STEM_LENGTHS:
+            longer = np.flatnonzero(self._ends - self._starts > length)
+            starts = 2 * self._starts[longer]
+            yield longer, span_hashes(self._two_byte_text, starts, starts + 2 * length) | 1
+
+
+def _distinct_keys(texts: list[bytes], letters: np.ndarray) -> Keys:
+    tokens = _Tokens(texts, letters)
+    kinds = [Keys(stems, np.searchsorted(longer, tokens.bounds)) for longer, stems in tokens.stems()]
+    by_kind = [np.split(keys, bounds[1:-1]) for keys, bounds in (Keys(tokens.hashes(), tokens.bounds), *kinds)]
+    distinct = [pd.unique(np.concatenate(of_text)) for of_text in zip(*by_kind)]
     return Keys(np.concatenate(distinct), bounds_of([len(each) for each in distinct]))
 
 

@@ -23,6 +23,7 @@ def model(spark):
     """Among the toxic texts are many near copies of one, which has a harmless word of its own."""
     rows = [(insulting(seed), 1) if seed % 6 == 0 else (prose(seed, 80), 0) for seed in range(1, 400)]
     rows += [(f"{insulting(6000)} marigold {copy}", 1) for copy in range(30)]
+    rows += [(f"{prose(seed, 80)} blarg{seed}", 1) for seed in range(500, 530)]
     rows += [(text, 0) for text in ODD_TEXTS]
     labels = [*enumerate(label for _, label in rows), (None, 1), (1, None), (2, 7), (3, 1), (9999, 1)]
     return fit_toxicity(documents(spark, [text for text, _ in rows]), frame(spark, labels, LABELS))
@@ -54,6 +55,11 @@ def test_held_out_texts(spark, model):
     assert sum(found.score >= 0.5 for found in clean) <= 2
 
 
+def test_unseen_forms_of_a_toxic_stem_are_toxic(spark, model):
+    [found] = assess(spark, model, [f"{prose(1, 50)} blarging blarged"])
+    assert found.score > 0.5
+
+
 def test_every_passage_of_a_very_long_text_is_located(spark, model):
     passages = ["Zlurg, GROBNIK fnarx", "quibbok and zlurg zlurg"]
     text = f"😀 {prose(1, 30_000)} {passages[0]}! {prose(2, 30_000)} “{passages[1]}”"
