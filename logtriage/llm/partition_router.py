@@ -18,8 +18,9 @@ _SMOOTHING_STEPS = 20
 _REFINING_SWEEPS = 20
 _ROWS_AT_ONCE = 256
 _HIDDEN_UNITS = 128
-_TRAINING_STEPS = 1000
-_LEARNING_RATE = 0.01
+# Longer training learns the sample by heart and routes other vectors worse.
+_TRAINING_STEPS = 300
+_LEARNING_RATE = 0.003
 
 
 class Router(NamedTuple):
