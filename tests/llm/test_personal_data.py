@@ -78,7 +78,7 @@ def test_words_beside_a_plain_identifier_add_nothing(text):
 
 
 def test_odd_and_very_long_rows(spark):
-    slow_for_backtracking = [piece * 200_000 for piece in ("a", "1", "a@", "1 ", "+1", "1.", " ", "[", "a at ", "one ")]
+    slow_for_backtracking = [piece * 200_000 for piece in ("a", "1", "a@", "1 ", "+1", "999.", " ", "[", "a at ", "one ")]
     texts = [*ODD_TEXTS, *[f"{text}; jo@example.org" for text in slow_for_backtracking]]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * 9), "personal_data")
     found = find_personal_data(docs).selectExpr("length(text)", "personal_data").collect()
