@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.ordered import top_rows
+from logtriage.llm.fitting import random_rows
 
 _OWN = "own_"
 
@@ -31,15 +32,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     Labels other than 0 and 1, and ids that have both, are ignored. Of several texts with one id, the first in sort
     order is used. The choice depends on the ids and the seed alone, not on the partitioning.
     """
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
-        .select("doc_id", "label", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-        .orderBy("draw", "doc_id")
-        .limit(max_rows)
     )
+    chosen = random_rows(usable, "doc_id", max_rows, seed)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return top_rows(texts, ["doc_id"], ["text"], 1, "place").select("text", "label", "draw")

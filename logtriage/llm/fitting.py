@@ -1,10 +1,23 @@
-"""Small numerical pieces that several models share."""
+"""What the models share: repeatable samples of a bounded size, and small numerical pieces."""
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _NEWTON_STEPS = 50
 
 
+def random_rows(rows: DataFrame, key: str, count: int, seed: int) -> DataFrame:
+    """At most ``count`` rows, those whose unique ``key`` has the lowest hash, with that hash as ``draw``.
+
+    A limit alone would gather ``count`` rows from every partition in one task. So the table is first thinned to about
+    twice the number wanted.
+    """
+    share = min(1.0, (2 * count + 100) / max(rows.count(), 1))
+    drawn = rows.withColumn("draw", F.xxhash64(key, F.lit(seed)))
+    return drawn.where(F.col("draw") <= (2 * share - 1) * 2.0**63).orderBy("draw", key).limit(count)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 

@@ -114,8 +114,11 @@ def _recall_by_probes(rows: DataFrame, router: Router, count: int, settings: Ind
     trial = sample_vectors(rows, settings.calibration_rows, settings.seed + 1).sort_by("vec_id")
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _best_matches(trial, trial.slice(0, 0), width, count)
         for batch in row_slices(batches, settings.rows_per_tile):
-            yield from _best_matches(trial, pa.table(batch), width, count).to_batches()
+            both = pa.concat_tables([best, _best_matches(trial, pa.table(batch), width, count)])
+            best = both.take(best_of_each(*[both[name].to_numpy() for name in ("query_id", "vec_id", "score")], count))
+        yield from best.to_batches()
 
     found = rows.mapInArrow(brute_force, "query_id long, vec_id long, score double, cell long")
     truth = ranked(found, count, "cell").toArrow()
@@ -147,4 +150,5 @@ def _best_matches(queries: pa.Table, data: pa.Table, width: int, count: int) ->
         best = best_of_each(row, data_ids[column], scores, count)
         found.append((row[best], column[best], scores[best]))
     row, column, scores = map(np.concatenate, zip(*found))
-    return pa.table(dict(query_id=query_ids[row], vec_id=data_ids[column], score=scores, cell=data["cell"].take(column)))
+    cells = data["cell"].take(column)
+    return pa.table(dict(query_id=query_ids[row], vec_id=data_ids[column], score=scores, cell=cells))

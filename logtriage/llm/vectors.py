@@ -5,11 +5,12 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logtriage.distributed.ordered import top_rows
 from logtriage.llm.batches import run_starts
+from logtriage.llm.fitting import random_rows
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def extent(vectors: DataFrame) -> tuple[int, int]:
 
 def sample_vectors(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
     """At most ``rows`` rows in a random order that depends only on their ids and the seed."""
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(rows).toArrow()
+    return random_rows(vectors, "vec_id", rows, seed).toArrow()
 
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
@@ -59,9 +60,9 @@ def search_tiles(
 
     grid = F.broadcast(parts(queries, "query_parts").join(parts(data, "data_parts"), "cell"))
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.join(grid, "cell").selectExpr(
-            *[f"{name} AS {name}" for name in rows.columns],
+            *rows.columns,
             f"pmod(xxhash64(vec_id), {own}_parts) AS {own}_part",
             f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",
         )
