@@ -3,7 +3,7 @@
 A byte is predicted as eight binary decisions. Each of the 255 possible leading parts of a byte has a tree of its own,
 which branches on the bytes before it, the nearest first. A node estimates its next bit by the Krichevsky-Trofimov
 rule, and mixes that with its child's prediction by how well each explained the training text. The result is the exact
-Bayesian average over all ways to prune the tree. The model ignores the case of A to Z, and does not adapt while scoring.
+Bayesian average over all ways to prune the tree. The model ignores the case of A to Z, and is fixed after training.
 
 The corpus is reduced to counts of *grams*, a byte with its full context. Subtrees under different pairs of nearest
 bytes share nothing, so Spark spreads them over the tasks. The size of one is limited by the alphabet, not by the
@@ -82,7 +82,8 @@ def _top_levels(subtrees: DataFrame, depth: int) -> list[_Level]:
         for grams in whole_groups(batches, "subtree"):
             for bit_no in range(8):
                 *_, (root, _) = _subtree_levels(grams, bit_no, depth)
-                yield pa.record_batch(dict(path=root.path >> 8, zeros=root.zeros, ones=root.ones, log=root.log_weighted))
+                columns = [root.path >> 8, root.zeros, root.ones, root.log_weighted]
+                yield pa.record_batch(columns, names=["path", "zeros", "ones", "log"])
 
     sums = subtrees.mapInArrow(roots, "path long, zeros long, ones long, log double").groupBy("path")
     nodes = sums.sum("zeros", "ones", "log").toArrow().sort_by("path")

@@ -20,8 +20,8 @@ _REPEATERS = {"double": 2, "triple": 3}
 
 _NOT_ASCII = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 _DIGIT_WORD = re.compile(
-    rf"[^a-z](?=[defnopstz])(?P<word>(?:(?P<repeater>{'|'.join(_REPEATERS)}) )?(?P<name>{'|'.join(_DIGIT_NAMES)}|oh|plus))"
-    r"(?![a-z])"
+    rf"[^a-z](?=[defnopstz])(?P<word>(?:(?P<repeater>{'|'.join(_REPEATERS)}) )?"
+    rf"(?P<name>{'|'.join(_DIGIT_NAMES)}|oh|plus))(?![a-z])"
 )
 _BRACKETED = re.compile(r"[\[({<] {0,3}(at|@|dot|\.) {0,3}[\])}>] {0,3}")
 _SPACED_DOT = re.compile(r"([ _-])(?:dot|point(?= [0-9])|\.(?= ))\1(?=[a-z0-9])")

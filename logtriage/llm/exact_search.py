@@ -31,7 +31,7 @@ def quantize(vectors: DataFrame, scale: float) -> DataFrame:
 
     A vector so long that its scores might not fit in 64 bits is left out.
     """
-    scaled = usable_vectors(vectors).withColumn("embedding", F.transform("embedding", lambda x: x.cast("double") * scale))
+    scaled = usable_vectors(vectors).withColumn("embedding", F.transform("embedding", lambda x: x * float(scale)))
     fitting = scaled.where(F.expr("aggregate(embedding, 0D, (total, x) -> total + x * x)") < _MAX_SQUARED_NORM)
     return fitting.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x)))
 

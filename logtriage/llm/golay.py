@@ -5,8 +5,8 @@ Two fingerprints that differ in at most four bits always share a key:
 * The fingerprint is cut into three segments. By the pigeonhole principle, some two of them together hold at most two of
   the differing bits.
 * Every 23-bit word decodes to exactly one codeword, which has a 12-bit index. A pair of segments gets a key for its two
-  indices, and one for every pair of indices that a single flipped bit would lead to. A segment's neighbours reach either
-  no other codeword or five, so that is at most 11 keys.
+  indices, and one for every pair of indices that a single flipped bit would lead to. A segment's neighbours reach
+  either no other codeword or five, so that is at most 11 keys.
 * Two pairs of segments that are two bits apart are each one flip from a point between them, and both have its key.
 
 A fingerprint has about 29 keys of 24 bits, and unrelated fingerprints meet about once in 100,000 pairs.
@@ -55,7 +55,8 @@ def nearby_indices(words: np.ndarray) -> np.ndarray:
 
 def fuzzy_keys(fingerprints: np.ndarray) -> Keys:
     """The distinct keys of each fingerprint."""
-    segments = [nearby_indices(((fingerprints >> low) & ((1 << width) - 1)).astype(np.int32)) for low, width in _SEGMENTS]
+    words = [(fingerprints >> low) & ((1 << width) - 1) for low, width in _SEGMENTS]
+    segments = [nearby_indices(word.astype(np.int32)) for word in words]
     keys, is_new = [], []
     for pair_no, (left, right) in enumerate(combinations(segments, 2)):
         indices = np.hstack([left << _INDEX_BITS | right[:, :1], left[:, :1] << _INDEX_BITS | right[:, 1:]])

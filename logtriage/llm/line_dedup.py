@@ -27,7 +27,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_emptied: bool = False) -> DataFrame:
-    """Every row, its ``text`` without the ``repeated_runs`` of ``min_lines`` lines and ``min_chars`` characters or more.
+    """Every row, its ``text`` without the ``repeated_runs`` that reach both ``min_lines`` and ``min_chars``.
 
     A blank line or a closing brace thus goes only as part of a longer copy, and a line's first occurrence always stays.
     ``removed_lines`` counts what went and ``removed_runs`` lists it; they replace columns of those names, and all
@@ -36,7 +36,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_e
     """
     runs = _repeated_runs(docs).where(F.col("n_lines") >= min_lines)
     by_doc = runs.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(first_line, n_lines))) AS runs"))
-    long_enough = f"filter(runs, r -> length(array_join(slice(lines, r.first_line + 1, r.n_lines), '')) >= {min_chars:d})"
+    run_text = "array_join(slice(lines, r.first_line + 1, r.n_lines), '')"
+    long_enough = f"filter(runs, r -> length({run_text}) >= {min_chars:d})"
     between_runs = """flatten(zip_with(
         array_prepend(transform(runs, r -> r.first_line + r.n_lines), 0),
         array_append(runs.first_line, size(lines)),
@@ -77,7 +78,9 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
     matches = longest_earlier_matches(suffix_array(suffixes))
     # Of the matches that end at one line, the longest holds the others.
     maximal = matches.groupBy(F.col("position") + F.col("length")).agg(
-        F.min("position").alias("position"), F.max("length").alias("length"), F.min_by("origin", "position").alias("origin")
+        F.min("position").alias("position"),
+        F.max("length").alias("length"),
+        F.min_by("origin", "position").alias("origin"),
     )
     partial = (
         maximal.join(suffixes, "position")
@@ -89,12 +92,11 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
 
 def _stretches(docs: DataFrame) -> DataFrame:
     """The ``place`` and the ``line_ids`` of each maximal run of lines that all occur more than once."""
-    lines = materialize_as_table(
-        docs.select(identity().alias("doc"), F.expr("transform(split(text, '\n'), line -> unhex(md5(line))) AS digests"))
-    ).selectExpr("doc", "posexplode(digests) AS (line_no, digest)")
-    line_ids = materialize_as_table(
-        lines.groupBy("digest").count().where("count > 1").selectExpr("digest", "monotonically_increasing_id() AS line_id")
-    )
+    digests = F.transform(F.split("text", "\n"), lambda line: F.unhex(F.md5(line)))
+    digested = materialize_as_table(docs.select(identity().alias("doc"), digests.alias("digests")))
+    lines = digested.selectExpr("doc", "posexplode(digests) AS (line_no, digest)")
+    repeated = lines.groupBy("digest").count().where("count > 1")
+    line_ids = materialize_as_table(repeated.selectExpr("digest", "monotonically_increasing_id() AS line_id"))
     # The set drops the lines of a repeated row before they are shuffled.
     by_doc = lines.join(line_ids, "digest").groupBy("doc").agg(F.expr("collect_set(struct(line_no, line_id)) AS lines"))
     return materialize_as_table(

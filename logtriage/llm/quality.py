@@ -152,4 +152,5 @@ def _features(texts: list[bytes], settings: QualitySettings) -> Iterator[Keys]:
         hashes = hashes[:-1] * _CHARACTER_FACTOR + characters[length - 1 :]
         within_word = within_word[:-1] & in_word[length - 2 : -1]
         starts = np.flatnonzero(within_word)
-        yield Keys((hashes.take(starts) * _BUCKET_FACTOR) >> (32 - settings.bucket_bits), np.searchsorted(starts, bounds))
+        rows = (hashes.take(starts) * _BUCKET_FACTOR) >> (32 - settings.bucket_bits)
+        yield Keys(rows, np.searchsorted(starts, bounds))

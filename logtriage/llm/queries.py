@@ -125,7 +125,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of ``labels`` as ``label``, without the fifth of the documents that is held out."""
-    return read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5)).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~_in_fold(0, of=5)).select("doc_id", F.col(column).alias("label"))
 
 
 def corpus_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:

@@ -39,7 +39,8 @@ def near_duplicate_groups(
     without an id; a group in which no row has an id gets null. Other columns are ignored.
     """
     members = _fingerprints(docs, shingle_words)
-    groups = _group_leaders(members, max_distance, rows_per_tile).selectExpr("fingerprint", "leader.doc_id AS component_id")
+    leaders = _group_leaders(members, max_distance, rows_per_tile)
+    groups = leaders.selectExpr("fingerprint", "leader.doc_id AS component_id")
     return lookup(members, groups, ["fingerprint"]).select("doc.doc_id", "fingerprint", "component_id")
 
 
@@ -73,7 +74,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, rows_per_tile:
         for tiles in whole_groups(batches, "key", "tile"):
             yield _spanning_links(tiles, max_distance)
 
-    keyed = fingerprints.select("fingerprint", F.explode(F.arrow_udf(keys_of, "array<int>")("fingerprint")).alias("key"))
+    keys = F.arrow_udf(keys_of, "array<int>")("fingerprint")
+    keyed = fingerprints.select("fingerprint", F.explode(keys).alias("key"))
     sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / rows_per_tile).alias("parts"))
     crowded = materialize_as_table(sizes.where("parts > 2"))
     # A tile holds two of a crowded bucket's parts, and each two parts have a tile.

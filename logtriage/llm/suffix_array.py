@@ -40,7 +40,7 @@ def suffix_array(sequences: DataFrame) -> SuffixArray:
     ranks = sequences.selectExpr("position", "remaining", "symbol AS rank")
     levels, length = {}, 1
     while True:
-        ahead = {name: F.lead("rank", number * length, _PAST_THE_END).over(along) for number, name in enumerate(_BLOCKS)}
+        ahead = {name: F.lead("rank", no * length, _PAST_THE_END).over(along) for no, name in enumerate(_BLOCKS)}
         blocks = levels[length] = materialize_as_table(ranks.withColumns(ahead).drop("rank"))
         length *= len(_BLOCKS)
         # The ids rise through the sorted partitions, and writing them down fixes them against a retried task.

@@ -65,9 +65,8 @@ def sum_keys(docs: DataFrame, kept: Column, models: Mapping[str, KeyModel], broa
     At most ``broadcast_keys`` keys of a model leave the cluster's tables. The result does not depend on that number.
     """
     partial_sums = F.array(*[_sum_common_keys(model, broadcast_keys) for model in models.values()])
-    rows = materialize_as_table(
-        docs.select(kept.alias("kept"), partial_sums.alias("sums")).withColumn("row_no", F.monotonically_increasing_id())
-    )
+    summed_up = docs.select(kept.alias("kept"), partial_sums.alias("sums"))
+    rows = materialize_as_table(summed_up.withColumn("row_no", F.monotonically_increasing_id()))
     rare_keys = [
         rows.select("row_no", F.explode(F.col("sums.rare")[model_no]).alias("key"))
         .join(model.table, "key")

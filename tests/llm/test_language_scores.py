@@ -74,7 +74,8 @@ def test_repeated_rows_null_ids_and_no_training(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "a b", "c", "a b"], [1, 1, 1, None]), "key", "kept", "marked")
     rows = language_scores(docs, F.col("doc_id") > 1, broadcast_keys=0).collect()
     assert sorted(row.n_tokens for row in rows) == [2, 3, 3, 3]
-    assert [(row.bits_per_byte, row.word_log10_p, row.is_training) for row in rows] == [(pytest.approx(8), 0, False)] * 4
+    for row in rows:
+        assert (row.bits_per_byte, row.word_log10_p, row.is_training) == (pytest.approx(8), 0, False)
 
 
 def test_empty_table(spark):

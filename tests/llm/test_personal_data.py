@@ -1,7 +1,5 @@
 """All addresses and numbers here are made up for the tests."""
 
-import re
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,29 +7,14 @@ from hypothesis import strategies as st
 from logtriage.llm.deobfuscation import standard_transducers
 from logtriage.llm.personal_data import find_personal_data, redact_personal_data, spans_in
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.oracles import plain_spans
 
 TRANSDUCERS = standard_transducers()
 FRAGMENTS = [*"@.-_+ (aé1", "a@b.c", "25", "256.", "0.", "4111 1111", "4242424242424242", "+1555010", " at ", " dot "]
 
 
-def plain_spans(text: str) -> set[tuple]:
-    def digits(found: str) -> list[int]:
-        return [int(digit) for digit in re.findall("[0-9]", found)]
-
-    def luhn(found: str) -> int:
-        return sum(int(d) for at, digit in enumerate(digits(found)[::-1]) for d in str(digit * (1 + at % 2))) % 10
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and luhn(found) == 0),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
-    }
-    return {(kind, *m.span()) for kind, (form, ok) in rules.items() for m in re.finditer(form, text) if ok(m[0])}
-
-
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "one ", "plus ", "[at]", "​", "２", "㎒"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from([*FRAGMENTS, "one ", "plus ", "[at]", "\u200b", "２", "㎒"]), max_size=25).map("".join))
 def test_plain_spans_are_those_of_the_straightforward_patterns(text):
     spans = spans_in(text, TRANSDUCERS)
     assert {span[:3] for span in spans if not span.disguised} == plain_spans(text)
@@ -49,7 +32,7 @@ def test_plain_spans_are_those_of_the_straightforward_patterns(text):
         ("email", "ana @ example . org"),
         ("email", "ana_at_example_dot_org"),
         ("email", "аnа＠ехаmple．org"),
-        ("email", "ana [аt] exam​ple.org"),
+        ("email", "ana [аt] exam\u200bple.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "١٩٢.٠.٢.١٧"),
@@ -60,13 +43,20 @@ def test_plain_spans_are_those_of_the_straightforward_patterns(text):
     ],
 )
 def test_disguises_map_back_to_their_source_characters(kind, disguise):
-    text = f"😀 one ﬁne­ day [dot] é, {disguise}, and​ two more"
-    assert [(s.kind, text[s.start : s.end], s.disguised) for s in spans_in(text, TRANSDUCERS)] == [(kind, disguise, True)]
+    text = f"😀 one ﬁne\u00ad day [dot] é, {disguise}, and\u200b two more"
+    [span] = spans_in(text, TRANSDUCERS)
+    assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.org", "sold @ 4.50", "one or two at the dot. Then", "someone stone 4111111111111112", "привет, мир"],
+    [
+        "look at example.org",
+        "sold @ 4.50",
+        "one or two at the dot. Then",
+        "someone stone 4111111111111112",
+        "привет, мир",
+    ],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text, TRANSDUCERS) == []
@@ -78,7 +68,8 @@ def test_words_beside_a_plain_identifier_add_nothing(text):
 
 
 def test_odd_and_very_long_rows(spark):
-    slow_for_backtracking = [piece * 200_000 for piece in ("a", "1", "a@", "1 ", "+1", "999.", " ", "[", "a at ", "one ")]
+    pieces = ("a", "1", "a@", "1 ", "+1", "999.", " ", "[", "a at ", "one ")
+    slow_for_backtracking = [piece * 200_000 for piece in pieces]
     texts = [*ODD_TEXTS, *[f"{text}; jo@example.org" for text in slow_for_backtracking]]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * 9), "personal_data")
     found = find_personal_data(docs).selectExpr("length(text)", "personal_data").collect()

@@ -39,7 +39,8 @@ def test_training_does_not_depend_on_partitioning_or_repeats(training, model):
 
 def test_the_end_of_a_long_text_counts(spark, model):
     start = prose(1, 20_000)
-    scores = rows_of(score_quality(documents(spark, [start, start + " BUY!!" * 80_000]), model), "doc_id", "quality_score")
+    docs = documents(spark, [start, start + " BUY!!" * 80_000])
+    scores = rows_of(score_quality(docs, model), "doc_id", "quality_score")
     assert scores[0][1] > 0.5 > scores[1][1]
 
 

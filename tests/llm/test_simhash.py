@@ -2,22 +2,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from logtriage.llm.batches import owners
 from logtriage.llm.golay import fuzzy_keys, nearby_indices
 from logtriage.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.oracles import simhash
 from tests.support import frame, rows_of
 
 
-def simhash(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-
-
 def lowest_connected(nodes, edges) -> dict:
     groups = {node: {node} for node in nodes}
     for a, b in edges:
@@ -58,7 +51,8 @@ def test_links_connect_a_crowded_family_as_all_pairs_would(spread_spark, max_dis
 
 def test_groups_match_brute_force(spark):
     chain = [" ".join(prose(1, 1300).split()[shift : shift + 1000]) for shift in range(0, 150, 3)]
-    texts = [*chain, *[prose(seed, 50) for seed in range(30)], *ODD_TEXTS, prose(3, 50).replace(" ", "\n "), prose(9, 20_000)]
+    others = [*[prose(seed, 50) for seed in range(30)], prose(3, 50).replace(" ", "\n "), prose(9, 20_000)]
+    texts = [*chain, *others, *ODD_TEXTS]
     prints = list(map(simhash, texts))
     close = [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 4]
     groups = lowest_connected(range(len(texts)), close)

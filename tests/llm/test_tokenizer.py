@@ -1,25 +1,15 @@
-import base64
-import os
 import random
 import unicodedata
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logtriage.llm.queries import RANK_FILE, corpus_tokenizer
-from logtriage.llm.tokenizer import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts
+from logtriage.llm.queries import corpus_tokenizer
+from logtriage.llm.tokenizer import Tokenizer, decode_ids, encode_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-
-
-def library_encoding(ranks: dict[bytes, int] | None = None) -> tiktoken.Encoding:
-    if ranks is None:
-        lines = Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+from tests.llm.oracles import library_encoding
 
 
 @pytest.fixture(scope="module")
