@@ -17,7 +17,7 @@ from logtriage.llm.mixing import mix_sources
 from logtriage.llm.quality import fit_quality, keep_good_documents
 from logtriage.llm.queries import QUALITY_THRESHOLD, RECIPE, corpus_tokenizer, read_table, training_labels, with_length
 from logtriage.llm.simhash import drop_near_duplicates
-from logtriage.llm.tokenizer import decode_ids, encode_texts
+from logtriage.llm.tokenizer import round_trip
 from logtriage.session import session_builder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -47,14 +47,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether decoding them gives exactly its text back."""
-    tokenizer = corpus_tokenizer()
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).selectExpr(
+    return docs.withColumn("trip", round_trip(corpus_tokenizer())).selectExpr(
         "doc_id",
         "lang",
         "source",
-        "bigint(size(token_ids)) AS n_tokens",
-        "token_ids",
-        "decoded = binary(nvl(text, '')) AS round_trips",
+        "bigint(size(trip.token_ids)) AS n_tokens",
+        "trip.token_ids",
+        "trip.decoded = binary(nvl(text, '')) AS round_trips",
     )
 
 

@@ -26,10 +26,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtriage.llm.batches import bounded_slices, bounds_of, lists_of
+from logtriage.llm.batches import bounded_slices, bounds_of, lists_of, struct_of
 from logtriage.llm.texts import per_text
 
 # The split pattern that goes with the 50k byte-level vocabularies.
@@ -198,3 +198,18 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 yield pa.array([tokenizer.decode(ids.values) if ids.is_valid else b"" for ids in chunk], pa.binary())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+
+
+def round_trip(tokenizer: Tokenizer, packed: bool = False) -> Column:
+    """The struct (``token_ids``, ``decoded``) for ``text``: both of the above in one Python worker instead of two.
+
+    With ``packed``, the ids are one binary value of little-endian 32-bit numbers, as training jobs read them.
+    """
+
+    def there_and_back(texts: list[bytes]) -> pa.Array:
+        lists = tokenizer.encode(texts)
+        decoded = [tokenizer.decode(ids.values) for ids in lists]
+        token_ids = [ids.values.to_numpy().astype("<u4").tobytes() for ids in lists] if packed else lists
+        return struct_of(token_ids=token_ids, decoded=decoded)
+
+    return per_text(there_and_back, f"token_ids {'binary' if packed else 'array<int>'}, decoded binary", _CHUNK_BYTES)
