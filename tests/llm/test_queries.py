@@ -79,13 +79,20 @@ def test_fingerprints_are_unsigned_hex_and_copies_share_a_group(spark, data_dir,
     assert len({(texts[doc_id], group) for doc_id, _, group in rows}) == len(set(texts.values())) < len(rows)
 
 
-@pytest.mark.parametrize("query, label", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
-def test_held_out_documents_of_both_classes_are_recognised(spark, test_data, query, label):
+@pytest.mark.parametrize(
+    "query, label, judged",
+    [
+        (queries.quality_scores, "quality", "TRUE"),
+        # Junk can carry a toxic label although none of the toxic words is left in its text.
+        (queries.toxicity_scores, "toxic", "quality = 1"),
+    ],
+)
+def test_held_out_documents_of_both_classes_are_recognised(spark, test_data, query, label, judged):
     folder = str(test_data / "sf0.1")
-    scored = query(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
+    scored = query(spark, folder).join(queries.read_table(spark, folder, "labels").where(judged), "doc_id").collect()
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) for row in scored)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in scored if row.held_out and row[label] == value]) >= 0.93
+        assert np.mean([row.predicted == value for row in scored if row.held_out and row[label] == value]) >= 0.97
 
 
 def test_no_held_out_label_is_offered_for_training(spark, data_dir):
