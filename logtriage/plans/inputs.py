@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtriage.distributed.branches import side_by_side
 from logtriage.operators import containers, diagnosis, events, history, labels, rules
-from logtriage.sources.tables import read_log_table, read_table
+from logtriage.sources.tables import read_table
 
 
 class Inputs:
@@ -25,15 +25,15 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_log_table(self._spark, self._data_dir, "rm_log")
+        return self.table("rm_log")
 
     @cached_property
     def records(self) -> DataFrame:
-        return read_log_table(self._spark, self._data_dir, "container_records")
+        return self.table("container_records")
 
     @cached_property
     def dumps(self) -> DataFrame:
-        return read_log_table(self._spark, self._data_dir, "log_dumps")
+        return self.table("log_dumps")
 
     @cached_property
     def events(self) -> DataFrame:

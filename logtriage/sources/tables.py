@@ -12,27 +12,11 @@ SCHEMAS = {
     "known_issues": "issue_id bigint, team string, phrase string",
 }
 
-_BYTES_WORTH_A_TASK = 256 * 1024
-_BYTES_THAT_KEEP_A_CORE_BUSY = 2 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_log_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for a table whose text is about to be parsed.
-
-    Parsing costs far more than reading, and Spark gives a table of a few megabytes only one or two tasks. Such a
-    table is first spread over the cores. Any larger one is parsed where it is read, without a shuffle.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _BYTES_THAT_KEEP_A_CORE_BUSY else table
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The rows of table ``name`` as a stream of the Parquet files that a collector adds to ``folder``, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
