@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 _CELL_BITS = (0, 4, 8, 12, 16)
 
 
@@ -15,12 +13,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot partitions of ``rows``.
     Two things would silently prevent that split. A table that was just aggregated on the key needs no shuffle to be
-    read from, so its partitioning is dropped. And a later step on the same key would cost a further shuffle, so the
-    session is told to accept that, unless it already has a setting of its own.
+    read from, so its partitioning is dropped. And a later step on the same key would cost a further shuffle, which the
+    session must accept by ``spark.sql.adaptive.forceOptimizeSkewedJoin``, as that of ``session_builder`` does.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(SPLIT_SKEW_SETTING, None) is None:
-        settings.set(SPLIT_SKEW_SETTING, "true")
     return rows.join(table.hint("rebalance"), list(on), how)
 
 
