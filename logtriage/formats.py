@@ -2,12 +2,13 @@
 
 Numbers and tokens use possessive quantifiers (``++``), so they always take a whole run of characters. Wildcards are
 greedy, so where two lines have run together the last id on the line counts. A leading wildcard is lazy only where
-another wildcard comes before the first field, which yields the same fields sooner.
+another wildcard comes before the first field, which yields the same fields sooner, and is then never tried again.
+Every form takes time in proportion to the line, however many messages have run together in it.
 """
 
 from dataclasses import dataclass
 
-from logtriage.functions.forms import LineForm, MessageForm
+from logtriage.functions.forms import LineForm, MessageForm, last_pair
 
 # ASCII white space. Java looks a spelled-out class up in a table, several times faster than it negates ``\s``.
 BLANKS = r" \t\n\x0B\f\r"
@@ -25,31 +26,33 @@ ATTEMPT_ID = rf"appattempt_{_ATTEMPT_NUMBERS}"
 CONTAINER_ID = rf"container_(?:e(?<epoch:int>\d++)_)?{_ATTEMPT_NUMBERS}_(?<container_no:int>\d++)"
 
 # Lines of the ResourceManager log.
-_TIMED = rf"(?<event_time>{RM_TIME}).+"
+_TIME = rf"(?<event_time>{RM_TIME})"
 _HOST = rf"(?<host>[^:{BLANKS}]++)"
-START = LineForm(rf"{_TIMED}{ATTEMPT_ID}.+from ALLOCATED to LAUNCHED.*", cue="ALLOCATED to LAUNCHED")
+START = LineForm(_TIME + last_pair(ATTEMPT_ID, "from ALLOCATED to LAUNCHED") + ".*", cue="ALLOCATED to LAUNCHED")
 ACTIVATION = LineForm(
-    rf".+?java:activateApplications\(\d++\)\).+{APPLICATION_ID} from user: (?<user_name>{_TOKEN})"
+    rf"(?>.+?java:activateApplications\(\d++\)\)).+{APPLICATION_ID} from user: (?<user_name>{_TOKEN})"
     rf"(?: activated in queue: (?<queue>{_TOKEN}))?.*",
     cue="java:activateApplications(",
 )
 ALLOCATION = LineForm(
-    rf".+?FiCaSchedulerNode\.java:allocateContainer\(\d++\)\).+{CONTAINER_ID}.+host {_HOST}.*",
+    r"(?>.+?FiCaSchedulerNode\.java:allocateContainer\(\d++\)\))" + last_pair(CONTAINER_ID, f"host {_HOST}") + ".*",
     cue="java:allocateContainer(",
 )
-END = LineForm(rf"{_TIMED}{ATTEMPT_ID}.+from FINAL_SAVING to (?<final_state>{_TOKEN}).*", cue="FINAL_SAVING to ")
+END = LineForm(
+    _TIME + last_pair(ATTEMPT_ID, f"from FINAL_SAVING to (?<final_state>{_TOKEN})") + ".*", cue="FINAL_SAVING to "
+)
 EXIT = LineForm(
-    rf".+?\(RMAppAttemptImpl\.java:rememberTargetTransitionsAndStoreState\(\d++\)\).+{ATTEMPT_ID}"
-    r".+exit status: (?<exit_code:int>-?\d++)",
+    r"(?>.+?\(RMAppAttemptImpl\.java:rememberTargetTransitionsAndStoreState\(\d++\)\))"
+    + last_pair(ATTEMPT_ID, r"exit status: (?<exit_code:int>-?\d++)\z"),
     cue="java:rememberTargetTransitionsAndStoreState(",
 )
-RELEASE = LineForm(rf"{_TIMED}Released container {CONTAINER_ID}.*", cue="Released container ")
-NODE_LOSS = LineForm(rf"{_TIMED}Node {_HOST}:\d++ changed from RUNNING to LOST.*", cue="RUNNING to LOST")
+RELEASE = LineForm(rf"{_TIME}.+Released container {CONTAINER_ID}.*", cue="Released container ")
+NODE_LOSS = LineForm(rf"{_TIME}.+Node {_HOST}:\d++ changed from RUNNING to LOST.*", cue="RUNNING to LOST")
 STATE_CHANGE = LineForm(
-    rf"{_TIMED}{ATTEMPT_ID} State change from (?<from_state>{_TOKEN}) to (?<to_state>{_TOKEN}).*",
+    rf"{_TIME}.+{ATTEMPT_ID} State change from (?<from_state>{_TOKEN}) to (?<to_state>{_TOKEN}).*",
     cue="State change from ",
 )
-ANY_TIMED_LINE = LineForm(rf"(?<event_time>{RM_TIME}).*")
+ANY_TIMED_LINE = LineForm(rf"{_TIME}.*")
 ALLOCATED_MEMORY = r"<memory:(\d++),"
 FAILED_STATE = "FAILED"
 
@@ -66,11 +69,14 @@ ALL_LEVELS = ("TRACE", "DEBUG", "INFO", *PROBLEM_LEVELS)
 SUCCESS_PHRASE = "INFO ApplicationMaster: Final app status: SUCCEEDED"
 RESULT_TOO_LARGE_PHRASE = "is bigger than spark.driver.maxResultSize"
 FINAL_FAILURE = MessageForm(
-    r".+INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (?<exception>.*?):.+",
+    r"(?>.+?INFO ApplicationMaster: Final app status: FAILED)"
+    r".+\(reason:(?>.*?(?:(?=: )|\(reason(?=:))): (?<exception>[^:]*+):.+",
     cue="INFO ApplicationMaster: Final app status: FAILED",
 )
 FAILED_STAGE = LineForm(
-    r".+?INFO DAGScheduler:.+Stage (?<stage:int>\d++) \(.+:(?<stage_line:int>\d++)\) failed in(?<stage_message>.*)",
+    "(?>.+?INFO DAGScheduler:)"
+    + last_pair(r"Stage (?<stage:int>\d++) \(", r":(?<stage_line:int>\d++)\) failed in")
+    + "(?<stage_message>.*)",
     cue=") failed in",
 )
 BLAMED_CONTAINER = r".+container_(?:e\d++_)?\d++_\d++_\d++_(\d++).+"

@@ -26,6 +26,16 @@ def whole_line(pattern: str) -> str:
     return rf"(?s)\A(?:{pattern})\z"
 
 
+def last_pair(first: str, second: str) -> str:
+    """The same as ``.+{first}.+{second}``, in linear time. ``second`` must not be able to begin inside ``first``.
+
+    The plain form would search to the end of the line from every ``first``. They are tried from the right, so it is
+    enough to search as far as the next one, which has already failed.
+    """
+    next_first, next_second = _FIELD.sub("(?:", first), _FIELD.sub("(?:", second)
+    return rf".+{first}(?=(?>.+?(?:(?={next_second})|{next_first})){next_second}).+{second}"
+
+
 def sql_string(text: str) -> str:
     """``text`` as a Spark SQL literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("\r", "\\r").replace("${", "$\\{")

@@ -1,14 +1,71 @@
+import time
 from datetime import datetime
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from logtriage.formats import LOST_TASK
+from logtriage import formats
+from logtriage.formats import ATTEMPT_ID, CONTAINER_ID, LOST_TASK, RM_TIME
 from logtriage.functions import entries, times
 from logtriage.functions.forms import LineForm, extract, extract_kinds, sql_string
 from tests.support import frame, rows_of, texts
 
 PAIR = LineForm(r"(?<key>\w*)=(?<amount:int>\d++)(?: of (?<total:bigint>\d++))?", cue="=")
 
+STAMP = "2025-03-10 12:00:00,000"
+STORING = "(RMAppAttemptImpl.java:rememberTargetTransitionsAndStoreState(9))"
+# Each form as plain greedy wildcards would state it, and the pieces of a fitting line, with # for a number.
+PLAIN_FORMS = {
+    "START": (
+        rf"(?<event_time>{RM_TIME}).+{ATTEMPT_ID}.+from ALLOCATED to LAUNCHED.*",
+        ["x", "appattempt_1_#_1", "from ALLOCATED to LAUNCHED"],
+    ),
+    "END": (
+        rf"(?<event_time>{RM_TIME}).+{ATTEMPT_ID}.+from FINAL_SAVING to (?<final_state>\S++).*",
+        ["x", "appattempt_1_#_1", "from FINAL_SAVING to S#"],
+    ),
+    "ALLOCATION": (
+        rf".+FiCaSchedulerNode\.java:allocateContainer\(\d+\)\).+{CONTAINER_ID}.+host (?<host>[^:\s]++).*",
+        ["FiCaSchedulerNode.java:allocateContainer(1))", "container_e#_1_#_1_1", "container_1_#_1_1", "host h#"],
+    ),
+    "EXIT": (
+        rf".+\Q{STORING}\E.+{ATTEMPT_ID}.+exit status: (?<exit_code:int>-?\d++)",
+        [STORING, "appattempt_1_#_1", "exit status: #"],
+    ),
+    "FAILED_STAGE": (
+        r".+INFO DAGScheduler:.+Stage (?<stage:int>\d++) \(.+:(?<stage_line:int>\d++)\) failed in(?<stage_message>.*)",
+        ["INFO DAGScheduler:", "Stage # (", ":#) failed in"],
+    ),
+    "FINAL_FAILURE": (
+        r".+INFO ApplicationMaster: Final app status: FAILED.+\(reason:.*?: (?<exception>.*?):.+",
+        ["INFO ApplicationMaster: Final app status: FAILED", "(reason:#", "(reason:", ": E#", ":", "#"],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", PLAIN_FORMS)
+def test_forms_read_run_together_lines_as_greedy_wildcards_would(spark, name):
+    random, (plain, pieces) = Random(name), PLAIN_FORMS[name]
+    drawn = [random.choices([*pieces, " ", "-"], k=random.randint(3, 14)) for _ in range(4000)]
+    lines = [STAMP + "".join(piece.replace("#", str(at)) for at, piece in enumerate(each)) for each in drawn]
+    both = [form.first_in("value") for form in (getattr(formats, name), LineForm(plain))]
+    rows = texts(spark, lines).select(*both).collect()
+    assert [ours for ours, _ in rows] == [theirs for _, theirs in rows]
+    assert sum(ours is not None for ours, _ in rows) > 100
+
+
+@pytest.mark.parametrize("name", PLAIN_FORMS)
+def test_forms_read_a_megabyte_of_run_together_messages_in_seconds(spark, name):
+    form, pieces = getattr(formats, name), [piece.replace("#", "7") for piece in PLAIN_FORMS[name][1]]
+    whole = " ".join([STAMP, *pieces])
+    flood = f" {form.cue} " + f" {pieces[0]} {pieces[1]}" * 20_000 + f" {pieces[1]}" * 60_000
+    lines = texts(spark, [whole, STAMP + flood + whole, whole + flood, STAMP + flood])
+    started = time.monotonic()
+    short, long, *_ = lines.select(form.first_in("value")).collect()
+    assert time.monotonic() - started < 20
+    assert short[0] is not None and long == short
+
 
 def test_a_line_fits_only_as_a_whole_and_with_numbers_in_range(spark):
     lines = texts(spark, ["a=1", "b=007 of 9999999999", "c=2147483648", "d=1 ", "e=1\n", "f=٣", "", None])
