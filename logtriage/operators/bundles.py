@@ -1,9 +1,10 @@
 """All sections of an attempt as one document, ordered by container number and text, so the Spark driver first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtriage.distributed.copies import count_copies, number_copies
+from logtriage.distributed.checkpoints import materialize_as_table
+from logtriage.distributed.copies import count_copies
 from logtriage.distributed.ordered import running
 from logtriage.keys import ATTEMPT, CONTAINER
 
@@ -33,20 +34,40 @@ def bundle_parts(sections: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     A part holds the sections that begin within one stretch of ``part_bytes``. ``byte_offset`` is where it begins in
     the bundle, which is the parts in that order with two newlines between them.
     """
-    length = F.octet_length("log_text").cast("bigint") + len(_BETWEEN_SECTIONS)
-    counted = count_copies(sections.select(*CONTAINER, "log_text"))
-    summed = running(counted, ATTEMPT, ["container_no", "log_text"], sums={"end": length * F.col("copies")})
+
+    def copies_before(stretch: str) -> str:
+        return f"least(copies, greatest(0, (({stretch}) * {part_bytes} - start + length - 1) DIV length))"
+
+    stretches = f"explode(sequence(start DIV {part_bytes}, (start + (copies - 1) * length) DIV {part_bytes}))"
+    texts = F.transform(_in_order("copies"), lambda one: F.array_repeat(one["log_text"], one["copies"].cast("int")))
     return (
-        number_copies(summed)
-        .withColumn("byte_offset", F.col("end") - (F.col("copy_no") + 1) * length)
-        .groupBy(*ATTEMPT, F.expr(f"byte_offset DIV {part_bytes}").alias("stretch"))
+        _placed(sections)
+        .withColumn("stretch", F.expr(stretches))
+        .withColumn("byte_offset", F.expr(f"start + {copies_before('stretch')} * length"))
+        .withColumn("copies", F.expr(f"{copies_before('stretch + 1')} - {copies_before('stretch')}"))
+        .where("copies > 0")
+        .groupBy(*ATTEMPT, "stretch")
         .agg(
             F.min("byte_offset").alias("byte_offset"),
-            F.array_join(_in_order()["log_text"], _BETWEEN_SECTIONS).alias("part_text"),
+            F.array_join(F.flatten(texts), _BETWEEN_SECTIONS).alias("part_text"),
         )
         .drop("stretch")
     )
 
 
-def _in_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct("container_no", "log_text")))
+def _placed(sections: DataFrame) -> DataFrame:
+    """The distinct sections with their ``copies``, the ``length`` of one and the ``start`` of the first in the bundle.
+
+    Containers are placed by their byte totals alone. Texts are compared only among the sections of one container.
+    """
+    length = F.octet_length("log_text").cast("bigint") + len(_BETWEEN_SECTIONS)
+    counted = materialize_as_table(count_copies(sections.select(*CONTAINER, "log_text")).withColumn("length", length))
+    size = F.col("length") * F.col("copies")
+    totals = counted.groupBy(*CONTAINER).agg(F.sum(size).alias("total"))
+    ends = running(totals, ATTEMPT, ["container_no"], sums={"container_end": F.col("total")})
+    from_here_on = F.sum(size).over(Window.partitionBy(*CONTAINER).orderBy(F.desc("log_text")))
+    return counted.join(ends, CONTAINER).withColumn("start", F.col("container_end") - from_here_on)
+
+
+def _in_order(*more_fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("container_no", "log_text", *more_fields)))

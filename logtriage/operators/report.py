@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.copies import expand_copies, number_copies
-from logtriage.distributed.joins import range_join
+from logtriage.distributed.joins import lookup, range_join
 from logtriage.distributed.ordered import running
 from logtriage.formats import STRICT, Conventions
 from logtriage.functions import ids
@@ -20,6 +20,8 @@ REPORT_SCHEMA = (
     f"{ATTEMPT_SCHEMA}, user_name string, start_time string, end_time string, containers string, {VERDICT_SCHEMA}"
 )
 
+_ATTEMPTS_PER_PIECE = 64
+
 # The text of one report entry.
 BLOCK_LAYOUT = """\
 AppAttempt : %s
@@ -66,10 +68,14 @@ def report_table(report: DataFrame) -> DataFrame:
 
 
 def reports_by_request(report: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the rows of a counted report from its ``range_start`` to its ``range_end``, flat."""
-    rows = materialize(report_table(report))
+    """For each request, the rows of a counted report from its ``range_start`` to its ``range_end``, flat.
+
+    An application is joined piece by piece, so one with many attempts and many requests does not fall to one task.
+    """
+    rows = materialize(containers_as_text(report).withColumn("piece", F.expr(f"attempt DIV {_ATTEMPTS_PER_PIECE}")))
     asked = range_join(requests, "range_start", "range_end", rows, "app_id").select("request_id", "app_id")
-    return asked.join(rows, "app_id").select("request_id", *rows.columns)
+    pieces = lookup(asked, rows.select("app_id", "piece").distinct(), ["app_id"])
+    return expand_copies(pieces.join(rows, ["app_id", "piece"]).select("request_id", *report.columns))
 
 
 def sorted_report(table: DataFrame) -> DataFrame:
@@ -78,17 +84,23 @@ def sorted_report(table: DataFrame) -> DataFrame:
 
 
 def render_report(report: DataFrame) -> DataFrame:
-    """Each row of a counted report as ``block_text``, still counted."""
+    """Add each row's ``block_text``."""
     entries = F.transform(
         "containers",
         lambda one: F.format_string("%s -> %s\n", ids.container_id(one["container_no"], one["epoch"]), one["host"]),
     )
     who_and_when = [ids.attempt_id(), "user_name", "start_time", "end_time", F.array_join(entries, ", ")]
     block = F.format_string(BLOCK_LAYOUT, *who_and_when, "category", "exception", "stage", "source_line")
-    return report.select(*ATTEMPT, block.alias("block_text"), "copies")
+    return report.withColumn("block_text", block)
 
 
 def report_blocks(report: DataFrame) -> DataFrame:
-    """The text blocks of a counted report, with ``block_no`` counting from 1 by attempt, then text."""
-    placed = running(render_report(report), [], [*ATTEMPT, "block_text"], sums={"last_block_no": F.col("copies")})
-    return number_copies(placed).selectExpr("last_block_no - copy_no AS block_no", *ATTEMPT, "block_text")
+    """The text blocks of a counted report, with ``block_no`` counting from 1 by attempt, then text.
+
+    The blocks of one attempt differ only in the three lines after its id. Ordering by those gives the order of the
+    texts, which therefore need not exist until the rows are numbered.
+    """
+    keyed = report.withColumn("user_line", F.concat("user_name", F.lit("\n")))
+    order = [*ATTEMPT, "user_line", "start_time", "end_time"]
+    placed = number_copies(running(keyed, [], order, sums={"last_block_no": F.col("copies")}))
+    return render_report(placed).selectExpr("last_block_no - copy_no AS block_no", *ATTEMPT, "block_text")
