@@ -1,18 +1,17 @@
 """Searching container logs for a caller's pattern or for a catalogue of phrases."""
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize
 from logtriage.functions.forms import sql_string, whole_line
-from logtriage.keys import ATTEMPT
-from logtriage.operators.containers import drivers_among, read_container_logs
+from logtriage.keys import ATTEMPT, CONTAINER
+from logtriage.operators.containers import drivers_among, fullest_copies, read_container_logs, summarize_sections
 from logtriage.operators.signals import signal_columns
 
-PHRASES_PER_PASS = 200
+BROADCAST_BYTES = 8 * 1024 * 1024
+
+_BYTES_PER_ARRAY_ELEMENT = 16
 
 
 def first_matching_lines(sections: DataFrame, pattern: str, context_lines: int = 3) -> DataFrame:
@@ -32,26 +31,28 @@ def first_matching_lines(sections: DataFrame, pattern: str, context_lines: int =
     )
 
 
-def known_issue_matches(sections: DataFrame, issues: DataFrame, phrases_per_pass: int = PHRASES_PER_PASS) -> DataFrame:
+def known_issue_matches(sections: DataFrame, issues: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """For each issue, how many container logs, attempts and unsuccessful attempts contain its ``phrase``.
 
-    The phrases become constants of the scan. The catalogue is counted first, and one that is too long for a single
-    pass over the logs is dealt into shares of about ``phrases_per_pass``, with a pass for each.
+    The logs are read once. The catalogue is measured and joined in as lists of about ``broadcast_bytes``; it is
+    broadcast only if one list holds it all.
     """
     phrases = issues.where("phrase <> ''").select("phrase").distinct()
-    passes = max(1, math.ceil(phrases.count() / phrases_per_pass))
-    reach_per_pass = []
-    for pass_no in range(passes):
-        share = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == pass_no)
-        reach_per_pass.append(_phrase_reach(sections, [row.phrase for row in share.collect()]))
-    reach = reduce(DataFrame.union, reach_per_pass)
+    size = phrases.agg(F.sum(F.octet_length("phrase") + _BYTES_PER_ARRAY_ELEMENT)).first()[0] or 0
+    lists = size // broadcast_bytes + 1
+    catalogue = phrases.groupBy(F.pmod(F.hash("phrase"), lists).alias("list_no")).agg(
+        F.collect_list("phrase").alias("phrases")
+    )
+    listed = sections.withColumn("list_no", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
+    reach = _phrase_reach(listed.join(F.broadcast(catalogue) if lists == 1 else catalogue, "list_no"))
     counts = ["containers", "attempts", "diagnosed_attempts"]
     return issues.join(reach, "phrase", "left").select("issue_id", *counts).fillna(0, counts)
 
 
-def _phrase_reach(sections: DataFrame, phrases: list[str]) -> DataFrame:
-    found = F.filter(F.lit(phrases).cast("array<string>"), lambda phrase: F.contains("log_text", phrase)).alias("found")
-    logs = materialize(read_container_logs(sections, found, *signal_columns("succeeded")))
+def _phrase_reach(sections: DataFrame) -> DataFrame:
+    found = F.filter("phrases", lambda phrase: F.contains("log_text", phrase)).alias("found")
+    summaries = summarize_sections(sections, "list_no", found, *signal_columns("succeeded"))
+    logs = materialize(fullest_copies(summaries, key=[*CONTAINER, "summary.list_no"]))
     per_attempt = logs.select(*ATTEMPT, F.explode("found").alias("phrase")).groupBy(*ATTEMPT, "phrase").count()
     return (
         per_attempt.join(drivers_among(logs, "succeeded"), ATTEMPT)

@@ -55,9 +55,9 @@ def summarize_sections(sections: DataFrame, *columns: Column | str) -> DataFrame
     return sections.select(*CONTAINER, rank.alias("copy_rank"), F.struct(*columns).alias("summary"))
 
 
-def fullest_copies(summaries: DataFrame) -> DataFrame:
-    """One row per container, with the summarized columns of its log."""
-    chosen = summaries.groupBy(*CONTAINER).agg(F.min_by("summary", "copy_rank").alias("summary"))
+def fullest_copies(summaries: DataFrame, key: Sequence[str] = CONTAINER) -> DataFrame:
+    """One row per container, or per finer ``key``, with the summarized columns of its log."""
+    chosen = summaries.groupBy(*key).agg(F.min_by("summary", "copy_rank").alias("summary"))
     return chosen.select(*CONTAINER, "summary.*")
 
 
@@ -81,12 +81,19 @@ def container_logs(sections: DataFrame) -> DataFrame:
 
     The drivers are matched on the full container key, so the text is shuffled once and never gathered by attempt.
     """
+    # Neither filter drops a row. They make both sides of the join need the very same shuffle, which Spark then reuses
+    # instead of scanning the records again.
     logs = (
         summarize_sections(sections, "log_text")
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in ATTEMPT))
         .groupBy(*CONTAINER)
         .agg(F.count("*").alias("copies"), F.min(F.struct("copy_rank.*", "summary.*")).alias("fullest"))
     )
-    drivers = sections.groupBy(*ATTEMPT).agg(F.min("container_no").alias("container_no"), F.lit(True).alias("lowest"))
+    drivers = (
+        logs.where("copies > 0 AND fullest IS NOT NULL")
+        .groupBy(*ATTEMPT)
+        .agg(F.min("container_no").alias("container_no"), F.lit(True).alias("lowest"))
+    )
     return logs.join(drivers, CONTAINER, "left").selectExpr(
         *CONTAINER,
         "lowest IS NOT NULL AS is_driver",

@@ -1,6 +1,7 @@
 """What each attempt's Spark driver logged about its end. All operators take container sections."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from logtriage.formats import STRICT, Conventions
 from logtriage.functions import signals
@@ -27,7 +28,8 @@ def driver_signals(sections: DataFrame, *names: str, conventions: Conventions =
 
 def unsuccessful_drivers(sections: DataFrame) -> DataFrame:
     """The whole driver logs that report no success, including those that end without any final status."""
-    return read_driver_logs(sections, "log_text").where(~signals.succeeded("log_text"))
+    unless_successful = F.when(~signals.succeeded("log_text"), F.col("log_text"))
+    return read_driver_logs(sections, unless_successful.alias("log_text")).where("log_text IS NOT NULL")
 
 
 def failed_stages(sections: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from logtriage.plans.inputs import Inputs
 from tests.support import assert_matches, rows_of, stated
 
 
-def test_a_long_catalogue_takes_several_passes_to_the_same_result(spark, folders):
+def test_a_long_catalogue_is_joined_in_several_lists_to_the_same_result(spark, folders):
     inputs = Inputs(spark, folders["messy"])
-    matches = known_issue_matches(inputs.sections, inputs.table("known_issues"), phrases_per_pass=4)
+    matches = known_issue_matches(inputs.sections, inputs.table("known_issues"), broadcast_bytes=100)
     assert_matches(matches, stated("known_issue_matches", folders["messy"]))
 
 

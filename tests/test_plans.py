@@ -7,7 +7,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from logtriage.plans.catalog import named_queries
-from tests.support import plan_of
+from tests.logs import Attempt
+from tests.support import collected, data_folder, plan_of
 
 QUERIES = named_queries()
 
@@ -25,8 +26,8 @@ def plans_of(spread_spark, test_data, monkeypatch):
         plans.append(plan_of(writer._df))
         write_parquet(writer, path)
 
-    def run(name: str) -> str:
-        plans.append(plan_of(QUERIES[name](spread_spark, str(test_data / "sf0.001"))))
+    def run(name: str, data_dir: str = str(test_data / "sf0.1")) -> str:
+        plans.append(plan_of(QUERIES[name](spread_spark, data_dir)))
         return "\n".join(plans)
 
     monkeypatch.setattr(DataFrame, "checkpoint", recorded_checkpoint)
@@ -58,5 +59,42 @@ def test_each_log_is_scanned_once_and_its_text_is_never_shuffled(plans_of, name)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plans)
 
 
+def test_a_thousand_phrases_take_one_scan(plans_of, tmp_path):
+    issues = [(number, None, f"phrase {number}") for number in range(1000)]
+    folder = data_folder(tmp_path, known_issues=issues, container_records=collected([Attempt().section(1, "phrase 7")]))
+    assert len(re.findall(r"Location: .*container_rec", plans_of("known_issue_matches", folder))) == 1
+
+
 def test_the_report_reads_only_the_text_column(plans_of):
     assert set(re.findall(r"ReadSchema: (.*)", plans_of("report_rows"))) == {"struct<value:string>"}
+
+
+@pytest.mark.parametrize("name", ["report_blocks", "attempt_log_parts"])
+def test_no_text_is_sampled_for_range_partitioning(plans_of, name):
+    range_keys = re.findall(r"rangepartitioning\(.*", plans_of(name))
+    assert range_keys and not any(re.search("block_text|log_text", key) for key in range_keys)
+
+
+def test_container_logs_scan_the_records_once(spread_spark, test_data):
+    logs = QUERIES["container_logs"](spread_spark, str(test_data / "sf0.001"))
+    logs.collect()
+    as_run = plan_of(logs).partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 1 and "ReusedExchange" in as_run
+
+
+def test_successful_logs_lose_their_text_before_the_shuffle(plans_of):
+    before_shuffle = plans_of("unsuccessful_drivers").partition(") Exchange\n")[0]
+    assert re.search(r"CASE WHEN NOT Contains\(.*SUCCEEDED", before_shuffle)
+
+
+def test_repeats_are_written_out_after_the_join_with_the_requests(spread_spark, test_data):
+    outline = plan_of(QUERIES["failure_reports_by_request"](spread_spark, str(test_data / "sf0.001")))
+    assert outline.index("Generate") < outline.index("Join")
+
+
+def test_building_a_plan_changes_no_setting(spark, test_data):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    QUERIES["failed_attempts"](session, str(test_data / "sf0.001"))
+    assert session.conf.getAll == before
