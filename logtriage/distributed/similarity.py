@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity joins between sets, given as rows of ``set_id`` and ``item`` without repeats.
+"""Jaccard similarity joins between sets, given as rows of ``set_id`` and ``item`` without repeats.
 
 Every set is ordered rarest item first and cut into *tails*, one from each item on. Two sets have the same items in
 common as their tails from the first item they share, so only tails that start alike need comparing. That keeps the
@@ -9,24 +9,25 @@ work small in three ways:
   the same tail are compared once for all.
 * With a threshold, a tail that is too short to reach it is not made at all (the prefix filter of Bayardo et al., 2007).
 
+A tail is known by a hash, and gets its items only once it is certain to be compared. Each set must fit in a row.
 Tails that still crowd under one item are compared in tiles of bounded size, which spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.joins import lookup
 
 TAILS_PER_TILE = 2000
-ITEMS_PER_ROW = 1000
 
 
 def similar_pairs(members: DataFrame, threshold: float, tails_per_tile: int = TAILS_PER_TILE) -> DataFrame:
-    """Every pair of sets ``a`` < ``b`` whose ``similarity`` reaches the threshold. Each set must fit in a row."""
-    tails = _tails(_hashed(members), threshold)
+    """Every pair of sets ``a`` < ``b`` whose ``similarity`` reaches the threshold."""
+    sets = _ordered_sets(members)
+    tails = _tails(sets, threshold)
     return (
-        _matching_tails(tails, threshold, tails_per_tile)
+        _matching_tails(sets, tails, threshold, tails_per_tile)
         .join(tails.selectExpr("tail_id AS left_id", "set_id AS left_set"), "left_id")
         .join(tails.selectExpr("tail_id AS right_id", "set_id AS right_set"), "right_id")
         .where("left_set <> right_set")
@@ -40,8 +41,9 @@ def similarity_edges(members: DataFrame, threshold: float, tails_per_tile: int =
 
     If two tails match, all sets with either tail are connected, so one edge from each set is enough.
     """
-    tails = _tails(_hashed(members), threshold)
-    matches = materialize(_matching_tails(tails, threshold, tails_per_tile))
+    sets = _ordered_sets(members)
+    tails = _tails(sets, threshold)
+    matches = materialize(_matching_tails(sets, tails, threshold, tails_per_tile))
     matched = matches.select(F.explode(F.array("left_id", "right_id")).alias("tail_id")).distinct()
     delegates = _distinct_tails(tails).join(matched, "tail_id", "left_semi").select("tail_id", "delegate")
     within = lookup(tails, delegates, ["tail_id"]).selectExpr("set_id AS a", "delegate AS b")
@@ -49,90 +51,97 @@ def similarity_edges(members: DataFrame, threshold: float, tails_per_tile: int =
 
 
 def nearest_sets(
-    members: DataFrame, is_candidate: Column, tails_per_tile: int = TAILS_PER_TILE, items_per_row: int = ITEMS_PER_ROW
+    members: DataFrame, is_candidate: Column, tolerance: float, tails_per_tile: int = TAILS_PER_TILE
 ) -> DataFrame:
-    """For each set that is not a candidate, the most similar candidate as ``match_id``, if any shares an item.
+    """For each set that is not a candidate but shares an item with one, a ``match_id`` and their exact ``similarity``.
 
-    ``is_candidate`` is a condition on ``set_id``. Sets may have any size: one of more than ``items_per_row`` items is
-    never gathered in a row, and its overlaps are counted item by item instead.
+    ``is_candidate`` is a condition on ``set_id``. The match is at least ``tolerance`` times as similar as the best. A
+    first guess takes no comparing, and then only tails that could beat it by more than that allowance are compared.
     """
-    hashed = _hashed(members)
-    sized = materialize(lookup(hashed, hashed.groupBy("set_id").agg(F.count("*").alias("size")), ["set_id"]))
-    is_large = F.col("size") > items_per_row
-    matches = (
-        _nearest_by_tails(sized.where(~is_large), is_candidate, tails_per_tile)
-        .union(_count_overlaps(sized.where(~is_candidate & is_large), sized.where(is_candidate)))
-        .union(_count_overlaps(sized.where(~is_candidate & ~is_large), sized.where(is_candidate & is_large)))
-    )
-    return matches.groupBy("set_id").agg(F.max("match").alias("best")).select("set_id", "best.*")
-
-
-def _nearest_by_tails(hashed: DataFrame, is_candidate: Column, tails_per_tile: int) -> DataFrame:
-    """Matches for each set, among them its best. Only tails long enough to beat a set's first guess are compared."""
-    tails = _tails(hashed, threshold=0.0)
+    sets = _ordered_sets(members)
+    tails = _tails(sets, threshold=0.0)
     seekers, candidates = tails.where(~is_candidate), tails.where(is_candidate)
-    guesses = materialize(_best_with_equal_tail(seekers, candidates))
-    hopeful = seekers.join(guesses, "set_id", "left").where("size(tail) / size > coalesce(match.similarity, 0)")
+    guesses = materialize(_first_guesses(seekers, candidates))
+
+    longest = candidates.groupBy("item").agg(F.max("length").alias("longest"))
+    hopeful = materialize(
+        lookup(seekers, longest, ["item"])
+        .join(guesses.select("set_id", (F.col("match.similarity") / tolerance).alias("to_beat")), "set_id")
+        .where("least(length, longest) / size > to_beat")
+    )
+    demand = hopeful.groupBy("item").agg(F.max("length").alias("longest"), F.min("to_beat").alias("to_beat"))
+    rivals = lookup(candidates, demand, ["item"]).where("least(length, longest) / size > to_beat")
     best_per_tail = (
-        _compare(_distinct_tails(hopeful), _distinct_tails(candidates), tails_per_tile)
+        _compare(_spelled_out(hopeful, sets), _spelled_out(rivals, sets), tails_per_tile)
         .groupBy(F.col("left_id").alias("tail_id"))
         .agg(F.expr("max(struct(similarity, right_delegate AS match_id)) AS match"))
     )
-    return lookup(seekers, best_per_tail, ["tail_id"]).select("set_id", "match").union(guesses)
-
-
-def _best_with_equal_tail(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each set's best match among the candidates that have one of its very tails, which takes no comparing."""
-    smallest = candidates.groupBy("tail").agg(F.expr("min(struct(size AS right_size, set_id AS match_id)) AS smallest"))
+    matches = lookup(hopeful, best_per_tail, ["tail_id"]).select("set_id", "match").union(guesses)
     return (
-        lookup(seekers, smallest, ["tail"])
-        .selectExpr("set_id", "tail", "size AS left_size", "smallest.*")
-        .groupBy("set_id")
-        .agg(F.max(F.struct(_jaccard(F.size("tail")).alias("similarity"), "match_id")).alias("match"))
+        matches.groupBy("set_id")
+        .agg(F.max("match")["match_id"].alias("match_id"))
+        .join(sets.selectExpr("set_id", "size AS left_size", "shared AS left_items"), "set_id")
+        .join(sets.selectExpr("set_id AS match_id", "size AS right_size", "shared AS right_items"), "match_id")
+        .withColumn("similarity", _jaccard(F.size(F.array_intersect("left_items", "right_items"))))
+        .select("set_id", "match_id", "similarity")
     )
 
 
-def _count_overlaps(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+def _first_guesses(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each set's best among the smallest candidates with one of its items or tails, and their least similarity."""
+    marks = "stack(2, item, 1, tail_hash, length) AS (mark, overlap)"
+    smallest = (
+        candidates.selectExpr("set_id", "size", marks)
+        .groupBy("mark")
+        .agg(F.expr("min(struct(size AS right_size, set_id AS match_id)) AS smallest"))
+    )
     return (
-        seekers.selectExpr("item", "set_id", "size AS left_size")
-        .join(candidates.selectExpr("item", "set_id AS match_id", "size AS right_size"), "item")
-        .groupBy("set_id", "left_size", "match_id", "right_size")
-        .count()
-        .select("set_id", F.struct(_jaccard(F.col("count")).alias("similarity"), "match_id").alias("match"))
+        lookup(seekers.selectExpr("set_id", "size AS left_size", marks), smallest, ["mark"])
+        .select("*", "smallest.*")
+        .groupBy("set_id")
+        .agg(F.max(F.struct(_jaccard(F.col("overlap")).alias("similarity"), "match_id")).alias("match"))
     )
 
 
-def _hashed(members: DataFrame) -> DataFrame:
-    """Items travel as 64-bit hashes."""
-    return materialize(members.select("set_id", F.xxhash64("item").alias("item")))
-
-
-def _tails(hashed: DataFrame, threshold: float) -> DataFrame:
-    """Each set's tails. An item that no other set has only counts towards ``size``."""
+def _ordered_sets(members: DataFrame) -> DataFrame:
+    """Each set's ``size``, and as 64-bit hashes the items that it has ``shared`` with other sets, the rarest first."""
+    hashed = materialize(members.select("set_id", F.xxhash64("item").alias("item")))
     frequencies = hashed.groupBy("item").agg(F.count("*").alias("frequency"))
-    ordered = (
+    return materialize(
         lookup(hashed, frequencies, ["item"])
         .groupBy("set_id")
         .agg(
             F.count("*").alias("size"),
-            F.expr("sort_array(collect_list(struct(frequency, item)) FILTER (WHERE frequency > 1)) AS shared"),
+            F.expr("sort_array(collect_list(struct(frequency, item)) FILTER (WHERE frequency > 1)).item AS shared"),
         )
     )
-    tails = (
-        ordered.select("*", F.posexplode("shared").alias("position", "head"))
-        .where((F.size("shared") - F.col("position")) / F.col("size") >= threshold)
-        .selectExpr("set_id", "size", "head.item", "slice(shared.item, position + 1, size(shared)) AS tail")
+
+
+def _tails(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's tails, by first ``item``, ``length`` and hash. ``tail_id`` also depends on the size of the set."""
+    from_the_end = Window.partitionBy("set_id").orderBy("length")
+    return materialize(
+        sets.selectExpr("set_id", "size", "posexplode(reverse(shared)) AS (after, item)")
+        .selectExpr("set_id", "size", "item", "after + 1 AS length")
+        .withColumn("tail_hash", F.bit_xor("item").over(from_the_end))
+        .where(F.col("length") / F.col("size") >= threshold)
+        .withColumn("tail_id", F.expr("unhex(md5(concat_ws(' ', size, item, tail_hash)))"))
     )
-    return materialize(tails.withColumn("tail_id", F.expr("unhex(md5(concat(size, string(tail))))")))
 
 
 def _distinct_tails(tails: DataFrame) -> DataFrame:
     """One row per tail and size, with the lowest of its sets as ``delegate``."""
-    return tails.groupBy("tail_id", "size", "item", "tail").agg(F.min("set_id").alias("delegate"))
+    return tails.groupBy("tail_id", "size", "item", "length").agg(F.min("set_id").alias("delegate"))
+
+
+def _spelled_out(tails: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct tails with their items as ``tail``."""
+    distinct = _distinct_tails(tails).join(sets.selectExpr("set_id AS delegate", "shared"), "delegate")
+    return distinct.withColumn("tail", F.expr("slice(shared, -length, length)")).drop("shared")
 
 
-def _matching_tails(tails: DataFrame, threshold: float, tails_per_tile: int) -> DataFrame:
-    distinct = _distinct_tails(tails)
+def _matching_tails(sets: DataFrame, tails: DataFrame, threshold: float, tails_per_tile: int) -> DataFrame:
+    distinct = _spelled_out(tails, sets)
     at_best = _jaccard(F.least(F.size("left_tail"), F.size("right_tail")))
     return (
         _compare(distinct, distinct, tails_per_tile)

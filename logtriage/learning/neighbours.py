@@ -12,15 +12,18 @@ from logtriage.operators.entries import problem_lines_column, templates_per_atte
 from logtriage.operators.signals import signal_columns
 
 
-def similar_labeled_failures(sections: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per unsuccessful attempt without a label, with its best match, or nulls if none shares a template."""
+def similar_labeled_failures(sections: DataFrame, labels: DataFrame, tolerance: float = 0.9) -> DataFrame:
+    """One row per unsuccessful attempt without a label, with a match, or nulls if none shares a template.
+
+    Every match is at least ``tolerance`` times as similar as the attempt's best.
+    """
     logs = materialize(read_container_logs(sections, problem_lines_column(), *signal_columns("succeeded")))
     unsuccessful = drivers_among(logs, "succeeded").where("NOT succeeded").select(*ATTEMPT)
     failures = materialize(unsuccessful.join(labels, ATTEMPT, "left"))
     members = lookup(templates_per_attempt(logs), failures, ATTEMPT).select(
         F.struct(*ATTEMPT, "label").alias("set_id"), F.col("template").alias("item")
     )
-    matches = nearest_sets(members, is_candidate=F.col("set_id.label").isNotNull()).selectExpr(
+    matches = nearest_sets(members, F.col("set_id.label").isNotNull(), tolerance).selectExpr(
         *[f"set_id.{name}" for name in ATTEMPT],
         *[f"match_id.{name} AS match_{name}" for name in (*ATTEMPT, "label")],
         "similarity",

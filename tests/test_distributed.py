@@ -108,12 +108,15 @@ def test_similarity_join_misses_no_pair_across_tiles(sets, members, threshold):
     assert len({edge for edge in edges if "l" in sets[edge[0]]}) <= 60
 
 
-@pytest.mark.parametrize("items_per_row", [6, 1000])
-def test_nearest_set_is_the_best_of_all_candidates(sets, members, items_per_row):
+@pytest.mark.parametrize("tolerance, common", [(1.0, set()), (0.9, {"in all sets"})])
+def test_nearest_set_is_within_the_tolerance_of_the_best(spread_spark, sets, tolerance, common):
+    large = {900 + n: {"a", *[f"item{item}" for item in range(400 * n, 400 * n + 1500)]} for n in range(4)}
+    sets = {set_id: items | common for set_id, items in (sets | large).items()}
+    members = frame(spread_spark, [(a, item) for a in sets for item in sets[a]], "set_id int, item string")
     best = {a: max(jaccard(sets[a], sets[b]) for b in sets if b % 3 == 0) for a in sets if a % 3}
-    nearest = nearest_sets(members, F.col("set_id") % 3 == 0, tails_per_tile=10, items_per_row=items_per_row)
-    found = rows_of(nearest, "set_id", "match_id", "similarity")
-    assert {a: similarity for a, _, similarity in found} == {a: value for a, value in best.items() if value}
+    found = rows_of(nearest_sets(members, F.col("set_id") % 3 == 0, tolerance, tails_per_tile=10))
+    assert [a for a, _, _ in found] == [a for a in best if best[a]]
+    assert all(similarity >= tolerance * best[a] for a, _, similarity in found)
     assert all(b % 3 == 0 and jaccard(sets[a], sets[b]) == similarity for a, b, similarity in found)
 
 
