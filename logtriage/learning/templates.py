@@ -1,9 +1,10 @@
 """Line templates learned from the logs themselves, to find formats that no parser reads yet.
 
 Learning knows nothing about YARN or Spark. A line is a list of tokens, and a token with a digit is a slot from the
-start. Word slots, such as users and queues, are found by comparison: a position is a slot where several templates
-differ in that position only. Merging those can bring others within one position of each other, so this is repeated
-until nothing merges. Only the first step sees the raw lines; the rest works on distinct templates with counts.
+start. Word slots are found in two ways. Free text, where many positions vary at once, shows in families of lines that
+have the same length and leading words. Single slots, such as users and queues, show where several templates differ in
+one position only; merging those can bring others within one position of each other, so this is repeated until nothing
+merges. Only the first step sees the raw lines; the rest works on distinct templates with counts.
 """
 
 from functools import reduce
@@ -19,6 +20,8 @@ from logtriage.functions.entries import VARIABLE, mask_numbered_tokens
 from logtriage.functions.forms import without_carriage_returns
 from logtriage.operators.events import REPORT_FORMS
 
+_LEADING_WORDS = 2
+
 
 def learn_log_templates(
     lines: DataFrame, records: DataFrame, min_values: int = 4, keyword_share: float = 0.8
@@ -34,7 +37,8 @@ def learn_log_templates(
     wordings = _wordings(lines, "rm_log", _read_by_rm_parsers()).union(
         _wordings(container_lines, "container_records", _read_by_container_parsers())
     )
-    templates = materialize_as_table(_merged(wordings.withColumns({"variants": F.lit(1), "changed": F.lit(True)})))
+    opened = _open_free_text(wordings, min_values)
+    templates = materialize_as_table(_merged(opened.withColumns({"variants": F.lit(1), "changed": F.lit(True)})))
     while not templates.where("changed").isEmpty():
         templates = materialize_as_table(_merged(_open_slots(templates, min_values, keyword_share)))
     return templates.where("size(tokens) > 0").select(
@@ -62,6 +66,48 @@ def _merged(templates: DataFrame) -> DataFrame:
     return templates.groupBy("source", "tokens").agg(*sums, F.bool_or("changed").alias("changed"))
 
 
+def _open_free_text(wordings: DataFrame, min_values: int) -> DataFrame:
+    """Turn all positions that vary freely within a family into slots together.
+
+    A wording's ``pattern`` is null at the positions still in question, at first all words but the leading ones, and
+    equal patterns make a family. Settling a position splits the family by its words there, so it is looked at again.
+    """
+    word_positions = f"filter(transform(tokens, (token, i) -> if(token = '{VARIABLE}', NULL, i)), i -> i IS NOT NULL)"
+    in_question = f"transform(tokens, (token, i) -> if(i > last_leading AND token <> '{VARIABLE}', NULL, token))"
+    patterns = materialize_as_table(
+        wordings.withColumn("last_leading", F.expr(f"get({word_positions}, {_LEADING_WORDS - 1})")).selectExpr(
+            *wordings.columns, f"{in_question} AS pattern", "TRUE AS changed"
+        )
+    )
+    while not patterns.where("changed").isEmpty():
+        patterns = materialize_as_table(_settle_positions(patterns, min_values).select(*patterns.columns))
+    return patterns.withColumn("tokens", F.expr(f"transform(pattern, token -> nvl(token, '{VARIABLE}'))"))
+
+
+def _settle_positions(patterns: DataFrame, min_values: int) -> DataFrame:
+    """Put the words back where a family has few different ones, or everywhere if the family is not free text.
+
+    The words of free text recombine, or its wordings hardly repeat. Several fixed formats of one length do neither.
+    """
+    families = patterns.withColumn("family", F.xxhash64("source", F.to_json("pattern")))
+    positions = (
+        families.selectExpr("family", "lines", "posexplode(arrays_zip(tokens, pattern)) AS (position, at)")
+        .where("at.pattern IS NULL")
+        .groupBy("family", "position")
+        .agg(
+            F.count_distinct("at.tokens").alias("values"), F.count("*").alias("wordings"), F.sum("lines").alias("lines")
+        )
+    )
+    is_free = f"max(wordings) >= {2 * min_values} AND max(wordings) >= least(2 * max(values), max(lines) / 2)"
+    steady = f"collect_list(position) FILTER (WHERE values < {min_values})"
+    to_settle = f"CASE WHEN size({steady}) > 0 THEN {steady} WHEN NOT ({is_free}) THEN collect_list(position) END"
+    settled = positions.groupBy("family").agg(F.expr(to_settle).alias("settled"))
+    restored = "transform(pattern, (token, i) -> if(array_contains(settled, i), tokens[i], token))"
+    return lookup(families, settled, ["family"], "left").withColumns(
+        {"pattern": F.expr(restored), "changed": F.col("settled").isNotNull()}
+    )
+
+
 def _open_slots(templates: DataFrame, min_values: int, keyword_share: float) -> DataFrame:
     """Turn at most one more word of each template into a slot, never its last word."""
     # A position's context is a hash of all other tokens: the whole line's with that token's taken out again.

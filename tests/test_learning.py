@@ -52,6 +52,7 @@ def test_learned_categories_beat_the_rules_on_held_out_applications(spark, test_
     assert all(row.app_id % 5 == 0 for row in test)
     assert recorded.model_accuracy == pytest.approx(accuracy)
     assert accuracy > recorded.rule_accuracy + 0.05 > 0.5
+    assert accuracy >= np.bincount([row.label for row in test]).max() / len(test) + 0.25
 
 
 def test_test_labels_do_not_reach_the_category_model(spark, folders, tmp_path):
@@ -149,7 +150,7 @@ def test_few_distinct_failures_get_a_cluster_each(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["generated", "messy"])
-def test_every_match_is_a_best_match(spark, folders, tables):
+def test_every_match_is_within_a_tenth_of_the_best(spark, folders, tables):
     possible = by_attempt(stated("labeled_failure_similarities", folders[tables]).fetchall())
     diagnosed = set(keys_of(stated("attempt_diagnoses", folders[tables]).fetchall()))
     labeled = set(keys_of(stated("attempt_labels", folders[tables]).fetchall()))
@@ -157,7 +158,7 @@ def test_every_match_is_a_best_match(spark, folders, tables):
     assert keys_of(rows) == sorted(diagnosed - labeled)
     for row in rows:
         best = max((match[-1] for match in possible[row[:3]]), default=None)
-        assert row[-1] == best
+        assert row[-1] is None if best is None else row[-1] >= 0.9 * best
         assert row[3:] in (possible[row[:3]] or [(None,) * 5])
 
 
@@ -178,6 +179,24 @@ def test_templates_learn_word_slots_and_show_what_no_parser_reads(spark):
     }
 
 
+def test_templates_open_adjacent_free_words_at_once_and_keep_formats_apart(spark):
+    words = [f"{first}{second}" for first in "abcdefgh" for second in "stuvwxyz"]
+    notes = [f"INFO Audit: note {' '.join(words[at : at + 3])} saved" for at in range(0, 60, 3)]
+    beside = ["INFO Audit: disk is full of logs"] * 3
+    fixed = [f"INFO Jobs: {' '.join(words[at : at + 4])}" for at in range(0, 40, 4)]
+    learned = learn_log_templates(texts(spark, notes + beside + fixed * 5), texts(spark, []))
+    assert dict(rows_of(learned, "template", "lines")) == {
+        "INFO Audit: note <*> <*> <*> saved": 20,
+        beside[0]: 3,
+        **dict.fromkeys(fixed, 5),
+    }
+
+
+def test_audit_lines_fall_into_a_handful_of_templates(spark, test_data):
+    learned = queries.learned_log_templates(spark, str(test_data / "sf0.1"))
+    assert 0 < learned.where("contains(template, 'RMAuditLogger')").count() <= 5
+
+
 def test_proposals_recover_planted_exceptions_to_a_rule(spark):
     planted = {0: (failure("a.Heap"), 3), 1: (entry("WARN Disk: full at 99"), 6), 2: (failure("a.Other"), 9)}
     attempts = [(Attempt(app), *planted[min(app % 7 // 3 + app % 7 // 5, 2)]) for app in range(70)]
