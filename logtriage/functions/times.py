@@ -13,6 +13,7 @@ from logtriage.functions.forms import sql_string
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
+DAY_MS = 24 * HOUR_MS
 
 _RM_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss,SSS")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
@@ -19,20 +20,22 @@ from logtriage.operators.containers import container_sections
 from logtriage.operators.diagnosis import DIAGNOSIS_SCHEMA, VERDICT_COLUMNS, diagnose_section_clues, section_clues
 from logtriage.operators.events import EVENT_COLUMNS, rm_events
 from logtriage.operators.report import REPORT_SCHEMA, report_table, with_diagnoses
-from logtriage.sources.batches import FactStore, KeyedTable
+from logtriage.sources.batches import FactStore, KeyedTable, Touched
 
 _APPLICATIONS_PER_SHARD = 4096
 _ATTEMPTS_PER_SHARD = 1024
+_ACTIVATIONS = "activations"
 
 
-def application_shard() -> Column:
+def application_run() -> Column:
     """Applications are numbered as they are submitted, so a load's applications fall into few runs of numbers."""
-    return F.expr(f"struct(cluster_ts, app_id DIV {_APPLICATIONS_PER_SHARD})")
+    return F.expr(f"concat(cluster_ts, '-', app_id DIV {_APPLICATIONS_PER_SHARD})")
 
 
 def attempt_shard() -> Column:
-    """Also keeps the recent attempts of a long-lived application apart from its old ones."""
-    return F.struct(application_shard(), F.expr(f"attempt DIV {_ATTEMPTS_PER_SHARD}"))
+    """Also keeps the recent attempts of a long-lived application apart from its old ones, and from its activations."""
+    attempt_run = F.expr(f"nvl(string(attempt DIV {_ATTEMPTS_PER_SHARD}), '{_ACTIVATIONS}')")
+    return F.concat_ws("_", application_run(), attempt_run)
 
 
 def arrived_between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -44,22 +47,50 @@ def arrived_between(rows: DataFrame, start: str | None, end: str | None) -> Data
     return rows
 
 
+class AttemptFacts(FactStore):
+    """Facts about attempts, together with the activations that name their applications' users.
+
+    A batch touches the attempts that it has facts about. It touches all attempts of an application only if it names a
+    user that is new to that application, so a service that starts attempt after attempt is not derived again each time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ATTEMPT, attempt_shard())
+
+    def _touched(self, schema: StructType, batch_no: int) -> Touched:
+        def run_of(shard: str) -> str:
+            return shard.partition("_")[0]
+
+        def is_needed(shard: str) -> bool:
+            return not shard.endswith(_ACTIVATIONS) and (shard in shards or run_of(shard) in renamed_runs)
+
+        batch, shards = self.folders.read_batch(schema, batch_no), self.folders.shards_of(batch_no)
+        activation_shards = {f"{run_of(shard)}_{_ACTIVATIONS}" for shard in shards}
+        activations = self.folders.read(schema, batch_no, activation_shards.__contains__)
+        first_named = activations.groupBy(*APPLICATION, "user_name").agg(F.min("batch_no").alias("batch_no"))
+        renamed = materialize(first_named.where(F.col("batch_no") == batch_no).select(*APPLICATION))
+        renamed_runs = {run for (run,) in renamed.select(application_run()).distinct().collect()}
+
+        stored = self.folders.read(schema, batch_no, is_needed)
+        of_renamed = stored.select(*ATTEMPT).join(renamed, APPLICATION, "left_semi")
+        keys = materialize(batch.select(*ATTEMPT).where("attempt IS NOT NULL").union(of_renamed).distinct())
+        return Touched(keys, stored.join(keys, ATTEMPT, "left_semi").unionByName(activations))
+
+
 class DerivedTable:
-    """A table in ``folder`` that always equals ``derive`` of all facts so far. ``derive`` must treat keys apart."""
+    """A table at ``path`` that always equals ``derive`` of all ``facts`` so far. ``derive`` must treat keys apart."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        shard: Column,
-        schema: str,
-        derive: Callable[[DataFrame], DataFrame],
+        self, spark: SparkSession, path: str, facts: FactStore, schema: str, derive: Callable[[DataFrame], DataFrame]
     ):
-        self._facts = FactStore(spark, f"{folder}/facts", key, shard)
-        self._table = KeyedTable(spark, f"{folder}/table", key, schema)
+        self._facts = facts
+        self._table = KeyedTable(spark, path, facts.key, schema, facts.shard)
         self._derive = derive
 
+    def superseded(self) -> list[str]:
+        """The folders that may expire. Without them, the table can no longer be read as of earlier loads."""
+        return self._facts.folders.superseded() + self._table.folders.superseded()
+
     def finished_loads(self) -> list[int]:
         return self._table.folders.finished()
 
@@ -74,10 +105,11 @@ class DerivedTable:
 
 
 class StoredReport(DerivedTable):
-    """The failure report, replaced application by application."""
+    """The failure report, replaced attempt by attempt."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, APPLICATION, application_shard(), REPORT_SCHEMA, _report_from_facts)
+        facts = AttemptFacts(spark, f"{folder}/facts")
+        super().__init__(spark, f"{folder}/table", facts, REPORT_SCHEMA, _report_from_facts)
 
     def apply_load(self, load_no: int, lines: DataFrame, records: DataFrame) -> None:
         events = count_copies(rm_events(lines).select(*EVENT_COLUMNS))
@@ -88,7 +120,8 @@ class StoredDiagnoses(DerivedTable):
     """The diagnoses, replaced attempt by attempt. Copies of a log compete whichever load or source they come from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, ATTEMPT, attempt_shard(), DIAGNOSIS_SCHEMA, diagnose_section_clues)
+        facts = FactStore(spark, f"{folder}/facts", ATTEMPT, attempt_shard())
+        super().__init__(spark, f"{folder}/table", facts, DIAGNOSIS_SCHEMA, diagnose_section_clues)
 
     def apply_load(self, load_no: int, records: DataFrame) -> None:
         self.absorb(load_no, section_clues(container_sections(records)))

@@ -1,12 +1,18 @@
 """Parquet folders that jobs extend batch by batch, safely across stops and repeats.
 
-Batch ``n`` of a table is the folder ``batch=n``, and it counts once Spark has put its ``_SUCCESS`` file there. A batch
-that was cut short is invisible and is simply written again; a finished one is never written twice. Every so often the
-batches so far are also written as one ``snapshot=n``, from which later reads start. Nothing is ever deleted here, so
-folders older than the newest snapshot can be left to the file system's expiry rules.
+Batch ``n`` of a table is the folder ``batch=n``, and it counts once it has a ``_SUCCESS`` file. A batch that was cut
+short is invisible and is simply written again; a finished one is never written twice.
+
+Rows lie in sub-folders by *shard*, a run of neighbouring keys such as a day. New keys make new shards, so a shard does
+not grow with the table, and a batch reads only those that it needs. A shard that many batches have added to is written
+once more into a ``snapshot=n`` folder, from which its later reads start; other shards are left as they are.
+
+Nothing is ever deleted here. ``superseded`` lists the folders that can be left to the file system's expiry rules.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,23 +22,31 @@ from pyspark.sql.types import StructType
 from logtriage.distributed.joins import lookup
 
 BATCHES_PER_SNAPSHOT = 64
-SHARDS = 256
+
+ShardFilter = Callable[[str], bool]
+
+
+def every_shard(_: str) -> bool:
+    return True
 
 
 class BatchFolders:
-    """The numbered folders of one table. With a ``shard`` expression, each is split into sub-folders by its hash."""
+    """The numbered folders of one table. ``shard`` gives a row's shard, in letters, digits, ``-`` and ``_``."""
 
     def __init__(
         self, spark: SparkSession, path: str, shard: Column | None = None, snapshot_every: int = BATCHES_PER_SNAPSHOT
     ):
         self._spark = spark
         self._path = path
-        self._shard = shard
+        self._shard = F.lit("all") if shard is None else shard
         self._snapshot_every = snapshot_every
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._files = self._hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def finished(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return self._numbers("batch")
+        """The numbers of the finished batches, ascending, also of those whose folders have expired."""
+        present = {_age(folder)[0] for folder, _ in self._glob("batch=*/_SUCCESS")}
+        return sorted(present | self._recorded())
 
     def append(
         self, batch_no: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -45,55 +59,90 @@ class BatchFolders:
             raise ValueError(f"Batch {batch_no} comes too late: {self._path} already holds batch {finished[-1]}.")
         numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         self._write(numbered, f"batch={batch_no}")
-        if len(self._folders(batch_no)) > self._snapshot_every:
-            self._write(compact(self.read(numbered.schema, batch_no)), f"snapshot={batch_no}")
+        pieces = Counter(shard for _, shard in self._current(batch_no))
+        if scattered := {shard for shard, count in pieces.items() if count > self._snapshot_every}:
+            self.rewrite(scattered, compact(self.read(numbered.schema, batch_no, scattered.__contains__)))
+
+    def rewrite(self, shards: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows``, which keep their ``batch_no``, all that these shards hold. Readers see all of it or none."""
+        finished = self.finished()
+        self._record(finished)
+        name = f"snapshot={finished[-1]}"
+        revisions = [_age(folder)[1] for _, folder in self._glob(f"{{{name},{name}.*}}")]
+        self._write(rows, f"{name}.{max(revisions) + 1}" if revisions else name, shards)
 
-    def read(self, schema: StructType | str, as_of: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those up to ``as_of``."""
-        return self._read(schema, self._folders(as_of))
+    def read(self, schema: StructType | str, as_of: int | None = None, shards: ShardFilter = every_shard) -> DataFrame:
+        """The rows of the chosen shards, from all finished batches or from those up to ``as_of``."""
+        chosen = [f"{folder}/shard={shard}" for folder, shard in self._current(as_of) if shards(shard)]
+        return self._read(schema, chosen)
 
     def read_batch(self, schema: StructType | str, batch_no: int) -> DataFrame:
         return self._read(schema, [f"batch={batch_no}"])
 
-    def read_shards_of(self, schema: StructType | str, batch_no: int) -> DataFrame:
-        """The rows up to a batch in just the shards that it added to."""
-        touched = {shard for _, shard in self._glob(f"batch={batch_no}/shard=*")}
-        stored = self._glob("{" + ",".join(self._folders(batch_no)) + "}/shard=*")
-        return self._read(schema, [f"{folder}/{shard}" for folder, shard in stored if shard in touched])
-
-    def _folders(self, as_of: int | None) -> list[str]:
-        """The newest snapshot up to ``as_of`` and the batches after it."""
-        snapshots, batches = self._numbers("snapshot", as_of), self._numbers("batch", as_of)
-        if not snapshots:
-            return [f"batch={number}" for number in batches]
-        return [f"snapshot={snapshots[-1]}", *[f"batch={number}" for number in batches if number > snapshots[-1]]]
-
-    def _numbers(self, kind: str, as_of: int | None = None) -> list[int]:
-        numbers = [int(folder.partition("=")[2]) for folder, _ in self._glob(f"{kind}=*/_SUCCESS")]
-        return sorted(number for number in numbers if as_of is None or number <= as_of)
+    def shards_of(self, batch_no: int) -> set[str]:
+        """The shards that a batch added to."""
+        return {shard.removeprefix("shard=") for _, shard in self._glob(f"batch={batch_no}/shard=*")}
+
+    def superseded(self) -> list[str]:
+        """The folders that the current rows do not need. Let them expire only between finished loads."""
+        needed = set(self._current(None))
+        stale = [piece for piece in self._pieces() if piece not in needed]
+        return [f"{self._path}/{folder}/shard={shard}" for folder, shard in stale]
+
+    def _pieces(self) -> list[tuple[str, str]]:
+        """Each finished folder with each of its shards, oldest first."""
+        found = self._glob("{batch,snapshot}=*/{_SUCCESS,shard=*}")
+        finished = {folder for folder, name in found if name == "_SUCCESS"}
+        pieces = [(folder, name.removeprefix("shard=")) for folder, name in found if name != "_SUCCESS"]
+        return sorted((piece for piece in pieces if piece[0] in finished), key=lambda piece: _age(piece[0]))
+
+    def _current(self, as_of: int | None) -> list[tuple[str, str]]:
+        """For each shard, its newest snapshot up to ``as_of`` and its batches after that."""
+        pieces = [(folder, shard) for folder, shard in self._pieces() if as_of is None or _age(folder)[0] <= as_of]
+        start = {shard: folder for folder, shard in pieces if folder.startswith("snapshot=")}
+        return [(folder, shard) for folder, shard in pieces if _age(folder) >= _age(start.get(shard, folder))]
+
+    def _recorded(self) -> set[int]:
+        runs = [name.removeprefix("batches=").split("..") for _, name in self._glob("finished/batches=*")]
+        return {number for first, last in runs for number in range(int(first), int(last) + 1)}
+
+    def _record(self, finished: Iterable[int]) -> None:
+        """Note runs of finished numbers as empty files, which outlast the batches' folders."""
+        for _, run in groupby(enumerate(sorted(set(finished) - self._recorded())), lambda pair: pair[1] - pair[0]):
+            numbers = [number for _, number in run]
+            self._files.createNewFile(self._inside(f"finished/batches={numbers[0]}..{numbers[-1]}"))
 
     def _glob(self, pattern: str) -> list[tuple[str, str]]:
         """The parent's name and the name of everything under the table's path that fits ``pattern``."""
-        glob = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._path}/{pattern}")
-        found = glob.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob) or []
-        return [tuple(status.getPath().toString().split("/")[-2:]) for status in found]
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.globStatus(self._inside(pattern)))
+        return [tuple(path.toString().split("/")[-2:]) for path in paths or []]
+
+    def _inside(self, name: str):
+        return self._hadoop.Path(f"{self._path}/{name}")
 
     def _read(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*[f"{self._path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._shard is None:
-            writer = rows.write
-        else:
-            sharded = rows.withColumn("shard", F.pmod(F.xxhash64(self._shard), F.lit(SHARDS)))
-            writer = sharded.hint("rebalance", "shard").write.partitionBy("shard")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    def _write(self, rows: DataFrame, folder: str, even_if_empty: Iterable[str] = ()) -> None:
+        writer = rows.withColumn("shard", self._shard).hint("rebalance", "shard").write.partitionBy("shard")
+        writer.option("partitionOverwriteMode", "static")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.mode("overwrite").parquet(f"{self._path}/{folder}")
+        for shard in even_if_empty:
+            self._files.mkdirs(self._inside(f"{folder}/shard={shard}"))
+        self._files.createNewFile(self._inside(f"{folder}/_SUCCESS"))
+
+
+def _age(folder: str) -> tuple[int, int]:
+    """Sorts folders as they were written: ``batch=n``, ``snapshot=n``, ``snapshot=n.1`` and so on."""
+    kind, _, version = folder.partition("=")
+    number, _, revision = version.partition(".")
+    return int(number), int(revision or 0) if kind == "snapshot" else -1
 
 
 class Touched(NamedTuple):
-    """The ``keys`` that a batch has facts about, and all ``facts`` so far about those, each with its ``batch_no``."""
+    """The ``keys`` that a batch bears on, and all ``facts`` so far about those, each with its ``batch_no``."""
 
     keys: DataFrame
     facts: DataFrame
@@ -107,18 +156,25 @@ class FactStore:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], shard: Column):
         self.folders = BatchFolders(spark, path, shard)
-        self._key = list(key)
+        self.key = list(key)
+        self.shard = shard
 
     def add(self, batch_no: int, facts: DataFrame) -> Touched:
         """Store the distinct rows of a batch."""
         self.folders.append(batch_no, facts.distinct())
-        schema = StructType(list(facts.schema)).add("batch_no", "long")
-        keys = self.folders.read_batch(schema, batch_no).select(*self._key).distinct()
-        return Touched(keys, lookup(self.folders.read_shards_of(schema, batch_no), keys, self._key, "left_semi"))
+        return self._touched(StructType(list(facts.schema)).add("batch_no", "long"), batch_no)
+
+    def _touched(self, schema: StructType, batch_no: int) -> Touched:
+        keys = self.folders.read_batch(schema, batch_no).select(*self.key).distinct()
+        stored = self.folders.read(schema, batch_no, self.folders.shards_of(batch_no).__contains__)
+        return Touched(keys, lookup(stored, keys, self.key, "left_semi"))
 
 
 class KeyedTable:
-    """A result whose rows are replaced key by key. A key's rows are those of the last batch that named the key."""
+    """A result whose rows are replaced key by key. A key's rows are those of the last batch that named the key.
+
+    ``shard`` must be an expression over the ``key`` columns.
+    """
 
     def __init__(
         self,
@@ -126,9 +182,10 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: str,
+        shard: Column | None = None,
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
     ):
-        self.folders = BatchFolders(spark, path, snapshot_every=snapshot_every)
+        self.folders = BatchFolders(spark, path, shard, snapshot_every)
         self._key = list(key)
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, is_row boolean, batch_no bigint"
@@ -141,9 +198,9 @@ class KeyedTable:
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self.folders.append(batch_no, changes, self._current)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it stood after batch ``as_of``."""
-        return self._current(self.folders.read(self._stored_schema, as_of)).select(*self._columns)
+    def read(self, as_of: int | None = None, shards: ShardFilter = every_shard) -> DataFrame:
+        """The chosen shards of the table now, or as they stood after batch ``as_of``."""
+        return self._current(self.folders.read(self._stored_schema, as_of, shards)).select(*self._columns)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         latest = stored.groupBy(*self._key).agg(F.max("batch_no").alias("batch_no"))

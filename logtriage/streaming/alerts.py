@@ -1,6 +1,6 @@
 """Live alerts: users caught in a loop of failures, and attempts that run too long. Late lines can withdraw both."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,46 +8,63 @@ from logtriage import formats
 from logtriage.analytics.trends import failure_bursts
 from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
-from logtriage.functions.times import HOUR_MS, epoch_millis, from_epoch_millis, rm_time
-from logtriage.jobs.incremental import DerivedTable, application_shard, attempt_shard
-from logtriage.keys import APPLICATION, ATTEMPT, ATTEMPT_SCHEMA
+from logtriage.distributed.joins import lookup
+from logtriage.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_millis, from_epoch_millis, rm_time, slot_no
+from logtriage.jobs.incremental import AttemptFacts, attempt_shard
+from logtriage.keys import ATTEMPT, ATTEMPT_SCHEMA
 from logtriage.operators.events import report_forms, rm_events
 from logtriage.operators.history import attempt_history, failed
-from logtriage.sources.batches import BatchFolders, FactStore, KeyedTable
+from logtriage.sources.batches import BatchFolders, FactStore, KeyedTable, ShardFilter
 from logtriage.streaming.live import LiveTable
 
 _FAILURE = [*ATTEMPT, "user_name", "ended_at"]
+_CHANGE_SCHEMA = f"{ATTEMPT_SCHEMA}, user_name string, ended_at timestamp_ntz, weight bigint"
+_TIMES_SCHEMA = f"{ATTEMPT_SCHEMA}, start_ms bigint, end_ms bigint"
 
 
 class LiveBursts(LiveTable):
     """Each user's bursts of failures (see ``analytics.trends.failure_bursts``), kept in two steps.
 
     A late line can move a failure to another time or user. So a batch first works out which failures of its
-    applications appear, with weight 1, or disappear, with weight -1. Then only the users concerned are chained again.
+    attempts appear, with weight 1, or disappear, with weight -1. Then only the users concerned are chained again, and
+    only from the first of their stored chains that a change can reach. Chains too short for a burst are stored too.
     """
 
     inputs = ("rm_log",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, gap_ms: int = 30 * MINUTE_MS, min_failures: int = 3):
         super().__init__(spark, folder)
+        self._gap_ms, self._min_failures = gap_ms, min_failures
         schema = (
             "user_name string, first_failed_at timestamp_ntz, last_failed_at timestamp_ntz, failures bigint, "
             "applications bigint"
         )
-        self._events = FactStore(spark, f"{folder}/events", APPLICATION, application_shard())
-        self._bursts = DerivedTable(spark, folder, ["user_name"], F.col("user_name"), schema, _bursts_from_changes)
+        self._events = AttemptFacts(spark, f"{folder}/events")
+        self._changes = BatchFolders(spark, f"{folder}/changes", slot_no(F.col("ended_at"), DAY_MS))
+        last_day = slot_no(F.col("last_failed_at"), DAY_MS)
+        self._chains = KeyedTable(spark, f"{folder}/table", ["user_name", "last_failed_at"], schema, last_day)
 
     def read(self) -> DataFrame:
-        return self._bursts.read()
+        return self._chains.read().where(F.col("failures") >= self._min_failures)
 
     def _writers(self, lines: DataFrame) -> list[DataStreamWriter]:
         return [self._for_each_batch(rm_events(lines, report_forms("activation", "end", "exit")), self._absorb)]
 
     def _absorb(self, batch_no: int, events: DataFrame) -> None:
+        if batch_no in self._chains.folders.finished():
+            return
         known = self._events.add(batch_no, events).facts
         before = known.where(F.col("batch_no") < batch_no)
         new, old = side_by_side(self.spark, lambda: _failures(known, weight=1), lambda: _failures(before, weight=-1))
-        self._bursts.absorb(batch_no, _net(new.union(old)))
+        self._changes.append(batch_no, _net(new.union(old)))
+
+        changes = self._changes.read_batch(_CHANGE_SCHEMA, batch_no)
+        reach = _earliest(changes.select("user_name", epoch_millis(F.col("ended_at")) - self._gap_ms))
+        outdated = materialize(_since(self._chains.read(batch_no - 1, _days_since(reach)), "last_failed_at", reach))
+        restart = _earliest(reach.union(outdated.select("user_name", epoch_millis(F.col("first_failed_at")))))
+        recent = _since(self._changes.read(_CHANGE_SCHEMA, batch_no, _days_since(restart)), "ended_at", restart)
+        chains = failure_bursts(materialize(_net(recent)), self._gap_ms, min_failures=1)
+        self._chains.replace(batch_no, chains, outdated)
 
 
 class LiveOverdueAttempts(LiveTable):
@@ -63,6 +80,7 @@ class LiveOverdueAttempts(LiveTable):
         super().__init__(spark, folder)
         self._allowed_ms = allowed_ms
         self._clock = BatchFolders(spark, f"{folder}/clock")
+        self._launches = BatchFolders(spark, f"{folder}/launches", F.floor(F.col("start_ms") / DAY_MS))
         self._times = FactStore(spark, f"{folder}/times", ATTEMPT, attempt_shard())
         schema = f"{ATTEMPT_SCHEMA}, started_at timestamp_ntz, due_at timestamp_ntz, ended_at timestamp_ntz"
         self._alerts = KeyedTable(spark, f"{folder}/table", ATTEMPT, schema)
@@ -75,6 +93,8 @@ class LiveOverdueAttempts(LiveTable):
         return [self._for_each_batch(events.withColumn("ms", epoch_millis(rm_time("event_time"))), self._absorb)]
 
     def _absorb(self, batch_no: int, events: DataFrame) -> None:
+        if batch_no in self._alerts.folders.finished():
+            return
         times = materialize(
             events.groupBy(*ATTEMPT).agg(
                 F.expr("min(if(kind = 'start', ms, NULL)) AS start_ms"),
@@ -83,16 +103,21 @@ class LiveOverdueAttempts(LiveTable):
             )
         )
         last_clock, clock = self._advance_clock(batch_no, times)
-        earlier = self._times.folders.read(f"{ATTEMPT_SCHEMA}, start_ms bigint, end_ms bigint", as_of=batch_no - 1)
-        falling_due = earlier.where(F.col("start_ms").between(last_clock - self._allowed_ms, clock - self._allowed_ms))
-        touched = self._times.add(batch_no, times.where("attempt IS NOT NULL").drop("clock_ms").union(falling_due))
+        attempts = times.where("attempt IS NOT NULL").drop("clock_ms")
+        self._launches.append(batch_no, attempts.where("start_ms IS NOT NULL AND end_ms IS NULL"))
+        if last_clock is not None:
+            first, last = last_clock - self._allowed_ms, clock - self._allowed_ms
+            days = range(first // DAY_MS, last // DAY_MS + 1)
+            earlier = self._launches.read(_TIMES_SCHEMA, batch_no - 1, lambda day: int(day) in days)
+            attempts = attempts.union(earlier.where(F.col("start_ms").between(first, last)))
+        touched = self._times.add(batch_no, attempts)
 
         start, end = F.col("start_ms"), F.col("end_ms")
         due = start + self._allowed_ms
         alerts = (
             touched.facts.groupBy(*ATTEMPT)
             .agg(F.min(start).alias("start_ms"), F.min(end).alias("end_ms"))
-            .where(F.coalesce(end, clock) > due)
+            .where(F.coalesce(end, F.lit(clock)) > due)
             .select(
                 *ATTEMPT,
                 from_epoch_millis(start).alias("started_at"),
@@ -102,12 +127,11 @@ class LiveOverdueAttempts(LiveTable):
         )
         self._alerts.replace(batch_no, alerts, touched.keys)
 
-    def _advance_clock(self, batch_no: int, times: DataFrame) -> list[Column]:
-        """The clock before and after the batch, as literals that can be pushed into a scan; null before any line."""
+    def _advance_clock(self, batch_no: int, times: DataFrame) -> tuple[int | None, int | None]:
+        """The clock before and after the batch; None before any line."""
         self._clock.append(batch_no, times.agg(F.max("clock_ms").alias("clock_ms")))
         readings = self._clock.read("clock_ms bigint, batch_no bigint", as_of=batch_no)
-        clocks = readings.agg(F.max(F.when(F.col("batch_no") < batch_no, F.col("clock_ms"))), F.max("clock_ms")).first()
-        return [F.lit(clock).cast("bigint") for clock in clocks]
+        return readings.agg(F.max(F.when(F.col("batch_no") < batch_no, F.col("clock_ms"))), F.max("clock_ms")).first()
 
 
 def _failures(events: DataFrame, weight: int) -> DataFrame:
@@ -119,5 +143,15 @@ def _net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_FAILURE).agg(F.sum("weight").alias("weight")).where("weight <> 0")
 
 
-def _bursts_from_changes(changes: DataFrame) -> DataFrame:
-    return failure_bursts(materialize(_net(changes)))
+def _earliest(moments: DataFrame) -> DataFrame:
+    """From pairs of a user and a time in milliseconds, each user's earliest as ``since_ms``."""
+    return materialize(moments.toDF("user_name", "ms").groupBy("user_name").agg(F.min("ms").alias("since_ms")))
+
+
+def _days_since(starts: DataFrame) -> ShardFilter:
+    first = starts.agg(F.min("since_ms")).first()[0]
+    return lambda day: first is not None and int(day) >= first // DAY_MS
+
+
+def _since(rows: DataFrame, time: str, starts: DataFrame) -> DataFrame:
+    return lookup(rows, starts, ["user_name"]).where(epoch_millis(F.col(time)) >= F.col("since_ms"))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from logtriage.jobs.incremental import (
+    AttemptFacts,
     DerivedTable,
     StoredDiagnoses,
-    application_shard,
     diagnoses_from_facts,
     events_and_clues,
 )
-from logtriage.keys import APPLICATION
 from logtriage.operators.attempts import SUMMARY_SCHEMA, failed_attempt_summaries
 from logtriage.operators.diagnosis import VERDICT_SCHEMA
 from logtriage.operators.events import rm_events
@@ -29,9 +28,8 @@ class LiveFailedAttempts(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = DerivedTable(
-            spark, folder, APPLICATION, application_shard(), SUMMARY_SCHEMA, failed_attempt_summaries
-        )
+        facts = AttemptFacts(spark, f"{folder}/facts")
+        self._table = DerivedTable(spark, f"{folder}/table", facts, SUMMARY_SCHEMA, failed_attempt_summaries)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -63,8 +61,8 @@ class LiveReport(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{SUMMARY_SCHEMA}, {VERDICT_SCHEMA}"
-        self._table = DerivedTable(spark, folder, APPLICATION, application_shard(), schema, _report_from_facts)
+        facts, schema = AttemptFacts(spark, f"{folder}/facts"), f"{SUMMARY_SCHEMA}, {VERDICT_SCHEMA}"
+        self._table = DerivedTable(spark, f"{folder}/table", facts, schema, _report_from_facts)
 
     def read(self) -> DataFrame:
         return self._table.read()

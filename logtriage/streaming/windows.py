@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logtriage.formats import END
-from logtriage.functions.times import HOUR_MS, duration, epoch_millis, from_epoch_millis, rm_time
+from logtriage.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, duration, from_epoch_millis, rm_time, slot_no
+from logtriage.jobs.incremental import DerivedTable
 from logtriage.keys import ATTEMPT
 from logtriage.operators.events import lines_of_form
-from logtriage.sources.batches import KeyedTable
+from logtriage.sources.batches import FactStore
 from logtriage.sources.tables import SCHEMAS
 from logtriage.streaming.live import LiveTable
 
+_SLIDE_MS = 15 * MINUTE_MS
+_KEY = ["window_start", "final_state"]
+
 
 class LiveFailureWindows(LiveTable):
     """Counts distinct attempts in windows of an hour that start every quarter hour.
 
-    An end line counts if it arrived within ``tolerance_ms`` of its own time, and is set aside otherwise. The stream
-    must deliver its batches in order of arrival. A counted line is then never more than twice the tolerance older
-    than any before it, so a watermark of that length frees the state of old windows without dropping a line.
+    An end line counts if it arrived within ``tolerance_ms`` of its own time, and is set aside otherwise. A watermark
+    would also drop, without a trace, lines that are delivered out of order or dated before 1970. So the attempts of
+    each window are kept, a day to a shard, and a batch counts again the windows that it adds to.
     """
 
     inputs = ("rm_log",)
@@ -27,7 +31,8 @@ class LiveFailureWindows(LiveTable):
         super().__init__(spark, folder)
         self._tolerance_ms = tolerance_ms
         schema = "window_start timestamp_ntz, final_state string, attempts bigint"
-        self._counts = KeyedTable(spark, f"{folder}/table", ["window_start", "final_state"], schema)
+        members = FactStore(spark, f"{folder}/facts", _KEY, slot_no(F.col("window_start"), DAY_MS))
+        self._counts = DerivedTable(spark, f"{folder}/table", members, schema, _count_attempts)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -39,16 +44,15 @@ class LiveFailureWindows(LiveTable):
     def _writers(self, lines: DataFrame) -> list[DataStreamWriter]:
         ends = lines_of_form(lines, END, keep=lines.columns).withColumn("ended_at", rm_time("event_time"))
         on_time = F.abs(F.col("arrived_at") - F.col("ended_at")) <= duration(self._tolerance_ms)
-        # Watermarks need a timestamp with a zone. Reading the log's clock as UTC keeps the session's zone out of it.
-        counts = (
+        last_slot = slot_no(F.col("ended_at"), _SLIDE_MS)
+        members = (
             ends.where(on_time)
-            .withColumn("instant", F.timestamp_millis(epoch_millis(F.col("ended_at"))))
-            .withWatermark("instant", f"{2 * self._tolerance_ms} milliseconds")
-            .select(F.window("instant", "1 hour", "15 minutes"), "final_state", *ATTEMPT)
-            .dropDuplicates()
-            .groupBy("window", "final_state")
-            .agg(F.count("*").alias("attempts"))
-            .withColumn("window_start", from_epoch_millis(F.unix_millis("window.start")))
+            .withColumn("slot", F.explode(F.sequence(last_slot - HOUR_MS // _SLIDE_MS + 1, last_slot)))
+            .select(from_epoch_millis(F.col("slot") * _SLIDE_MS).alias("window_start"), "final_state", *ATTEMPT)
         )
         set_aside = ends.where(~on_time).select(*lines.columns)
-        return [self._upsert_into(self._counts, counts), self._append_to("set_aside", set_aside)]
+        return [self._for_each_batch(members, self._counts.absorb), self._append_to("set_aside", set_aside)]
+
+
+def _count_attempts(members: DataFrame) -> DataFrame:
+    return members.groupBy(*_KEY).agg(F.count_distinct(*ATTEMPT).alias("attempts"))

@@ -1,9 +1,12 @@
 """Stored tables under late rows, repeated loads and stops."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from logtriage.jobs.incremental import StoredDiagnoses, StoredReport
+from logtriage.jobs.incremental import AttemptFacts, StoredDiagnoses, StoredReport
+from logtriage.operators.events import rm_events
 from logtriage.sources.batches import BatchFolders, FactStore, KeyedTable
 from tests.logs import EXECUTOR, Attempt, named, stage_failure, success, trace
 from tests.support import frame, rows_of, texts
@@ -17,13 +20,14 @@ def test_keyed_table_inserts_updates_and_deletes_across_snapshots(spark, tmp_pat
     steps = [
         ([("a", 1), ("a", 1), ("b", 2), ("c", 3)], [], [("a", 1), ("a", 1), ("b", 2), ("c", 3)]),
         ([("a", 4)], ["a", "b"], [("a", 4), ("c", 3)]),
-        ([], [], [("a", 4), ("c", 3)]),
+        ([], ["d"], [("a", 4), ("c", 3)]),
         ([("b", 5)], ["c"], [("a", 4), ("b", 5)]),
+        ([], [], [("a", 4), ("b", 5)]),
     ]
     for batch_no, (rows, touched, _) in enumerate(steps):
         table.replace(batch_no, frame(spark, rows, PAIRS), frame(spark, [(name,) for name in touched], "name string"))
-    assert [rows_of(table.read(as_of)) for as_of in range(4)] == [expected for _, _, expected in steps]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
+    assert [rows_of(table.read(as_of)) for as_of in range(5)] == [expected for _, _, expected in steps]
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
 
 
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
@@ -50,9 +54,34 @@ def test_a_snapshot_keeps_shards_and_batch_numbers(spark, tmp_path):
     folders = BatchFolders(spark, str(tmp_path), shard=F.col("name"), snapshot_every=1)
     for batch_no, names in enumerate(["ab", "ab", "a"]):
         folders.append(batch_no, frame(spark, [(name, 1) for name in names], PAIRS))
-    known = folders.read_shards_of("name string, batch_no bigint", 2)
+    known = folders.read("name string, batch_no bigint", 2, folders.shards_of(2).__contains__)
     assert rows_of(known) == [("a", 0), ("a", 1), ("a", 2)]
     assert all("snapshot=2" in path for path in known.inputFiles())
+    assert [path.name for path in tmp_path.glob("snapshot=2/shard=*")] == ["shard=a"]
+
+
+def test_a_replay_after_expiry_changes_nothing(spark, tmp_path):
+    folders = BatchFolders(spark, str(tmp_path), shard=F.col("name"), snapshot_every=1)
+    batches = {0: "a", 1: "ab", 4: "a"}
+    for batch_no, names in batches.items():
+        folders.append(batch_no, frame(spark, [(name, batch_no) for name in names], PAIRS))
+    for path in [*folders.superseded(), tmp_path / "batch=0"]:
+        shutil.rmtree(path)
+    for batch_no in batches:
+        folders.append(batch_no, frame(spark, [("again", 0)], PAIRS))
+    assert folders.finished() == [0, 1, 4]
+    assert rows_of(folders.read(PAIRS)) == [("a", 0), ("a", 1), ("a", 4), ("b", 1)]
+
+
+def test_a_batch_reads_neither_old_applications_nor_the_old_attempts_of_a_service(spark, tmp_path):
+    store = AttemptFacts(spark, str(tmp_path))
+    history = [Attempt(app) for app in range(5000, 100_000, 5000)] + [Attempt(1, n) for n in range(1, 10_000, 500)]
+    store.add(0, rm_events(texts(spark, [line for attempt in history for line in attempt.events()])))
+
+    touched = store.add(1, rm_events(texts(spark, Attempt(1, 9600).events() + Attempt(200_000).events())))
+    assert rows_of(touched.keys, "app_id", "attempt") == [(1, 9600), (200_000, 1)]
+    assert len([path for path in touched.facts.inputFiles() if "batch=0" in path]) == 2
+    assert store.add(2, rm_events(texts(spark, [Attempt(1).activation("zoe")]))).keys.count() == 21
 
 
 def test_late_rows_add_change_and_remove_report_rows(spark, tmp_path, monkeypatch):

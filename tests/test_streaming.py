@@ -1,6 +1,6 @@
 """Live tables, batch by batch. Every batch is also a restart from the checkpoint."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -86,6 +86,15 @@ def test_windows_count_distinct_attempts_and_set_late_lines_aside(spark, tmp_pat
     assert rows_of(feed.table.read_set_aside()) == too_late
 
 
+def test_windows_count_lines_from_before_1970_and_deliveries_out_of_order(spark, tmp_path):
+    feed, times = Feed(spark, tmp_path, LiveFailureWindows), [at(days=5), NOON, datetime(1969, 12, 31, 23, 45)]
+    lines = [collected([Attempt().end(time=time + timedelta(minutes=1))], 1, time) for time in times]
+    feed.deliver(lines[0])
+    starts = sorted((time - timedelta(minutes=15 * back), 1) for time in times for back in range(4))
+    assert rows_of(feed.deliver(lines[1] + lines[2]), "window_start", "attempts") == starts
+    assert rows_of(feed.table.read_set_aside()) == []
+
+
 def test_failed_attempt_appears_with_its_last_event_and_follows_late_lines(spark, tmp_path):
     feed, first, second = Feed(spark, tmp_path, LiveFailedAttempts), Attempt(1, 1), Attempt(1, 2)
     shown = ("attempt", "user_name", "container_count")
@@ -125,6 +134,18 @@ def test_late_lines_unite_and_split_bursts(spark, tmp_path):
     assert rows_of(feed.deliver(other_owner), *shown) == [(at(minutes=33), 3)]
 
 
+def test_a_burst_grows_across_midnight_and_earlier_ones_stay(spark, tmp_path):
+    def failures(*minutes):
+        return collected(line for n in minutes for line in Attempt(1, n).events(end=at(minutes=n)))
+
+    feed = Feed(spark, tmp_path, LiveBursts)
+    feed.deliver(failures(1, 2, 3, 2110, 2135, 2160, 2185))
+    assert rows_of(feed.deliver(failures(2210, 2240)), "first_failed_at", "last_failed_at", "failures") == [
+        (at(minutes=1), at(minutes=3), 3),
+        (at(minutes=2110), at(minutes=2210), 5),
+    ]
+
+
 def test_alerts_follow_the_log_clock(spark, tmp_path):
     feed, slow, fine = Feed(spark, tmp_path, LiveOverdueAttempts), Attempt(1), Attempt(2)
     due, shown = at(hours=1), ("app_id", "due_at", "ended_at")
