@@ -6,6 +6,7 @@ from logtriage.analytics import executors, messages, search
 from logtriage.distributed.checkpoints import new_work_folder
 from logtriage.formats import LOG_TIME
 from logtriage.jobs import ingest
+from logtriage.jobs.retention import StoredLogs
 from logtriage.operators import bundles, containers, signals
 from logtriage.plans.inputs import Inputs
 
@@ -14,7 +15,7 @@ ERROR_LINE = f"{LOG_TIME} ERROR .+"
 
 def nonempty_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected records that hold any text."""
-    return containers.nonempty_records(Inputs(spark, data_dir).table("container_records"))
+    return containers.nonempty_records(Inputs(spark, data_dir).records)
 
 
 def container_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,6 +24,15 @@ def container_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     return ingest.ingest_container_logs(Inputs(spark, data_dir).records, output_dir, keep=["record_id"]).sections
 
 
+def log_retention_job(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-03-24 00:00:00", output_dir: str | None = None
+) -> DataFrame:
+    """Store the container logs, drop those from before the cutoff that no diagnosis rests on, and list each fate."""
+    logs = StoredLogs(spark, f"{output_dir or new_work_folder(spark, 'retention')}/retained_logs")
+    logs.apply_load(1, Inputs(spark, data_dir).records)
+    return logs.expire(cutoff)
+
+
 def log_dump_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole aggregated log files cut into one keyed row per container section."""
     records = containers.dump_records(Inputs(spark, data_dir).dumps, keep=["dump_id"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtriage.analytics import hosts, incidents, occupancy, quality
+from logtriage.analytics import hosts, incidents, occupancy, quality, queues
 from logtriage.distributed.checkpoints import materialize
 from logtriage.operators import events, history
 from logtriage.operators.containers import drivers_among
@@ -23,6 +23,12 @@ def wasted_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.wasted_memory(spans, inputs.history, diagnoses)
 
 
+def queue_memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queue's memory use by hour, and how much lower its peak would be without the attempts that failed."""
+    inputs = ClusterInputs(spark, data_dir)
+    return queues.queue_memory_usage(inputs.spans, inputs.history)
+
+
 def host_blame_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the executors on each host are blamed, against the rate of the whole cluster."""
     inputs = Inputs(spark, data_dir)

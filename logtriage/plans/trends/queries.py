@@ -1,12 +1,14 @@
 """How often attempts fail: by day, hour, user, queue, exception, program and retry."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from logtriage.analytics import rates, trends
+from logtriage.analytics import factors, rates, trends
 from logtriage.operators.events import attempt_exit_codes
 from logtriage.operators.history import job_runs
 from logtriage.operators.signals import driver_signals
-from logtriage.plans.inputs import Inputs
+from logtriage.plans.inputs import ClusterInputs, Inputs
 
 
 def daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,16 @@ def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.failure_spikes(*Inputs(spark, data_dir).both("history", "diagnoses"))
 
 
+def failure_factors(
+    spark: SparkSession, data_dir: str, min_failures: int = 5, min_share: str = "0.001", min_lift: str = "1.25"
+) -> DataFrame:
+    """The combinations of user, queue, program, executor size and host that fail more than their parts explain."""
+    inputs = ClusterInputs(spark, data_dir)
+    thresholds = min_failures, Fraction(str(min_share)), Fraction(str(min_lift))
+    programs = driver_signals(inputs.sections, "app_name")
+    return factors.failure_factors(inputs.history, inputs.spans, programs, *thresholds)
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recurring job's runs of consecutive failures, and how long it took to work again."""
     inputs = Inputs(spark, data_dir)
