@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from logtriage.plans.catalog import named_queries
 from logtriage.session import session_builder
 from tests.messy import MessyCluster
-from tests.support import data_folder
+from tests.support import collected, data_folder, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,3 +55,16 @@ def folders(test_data, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(params=["generated", "messy", "empty"])
 def any_folder(request, folders) -> str:
     return folders[request.param]
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a named query on a few lines and records. Gives its rows without cluster timestamps, floats to six places."""
+
+    def run(name: str, lines=(), records=(), options: dict | None = None, **tables) -> list[tuple]:
+        tables = {"rm_log": collected(lines), "container_records": collected(records), **tables}
+        result = named_queries()[name](spark, data_folder(tmp_path, **tables), **(options or {}))
+        rows = rows_of(result.drop("cluster_ts", "good_cluster_ts"))
+        return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
+
+    return run

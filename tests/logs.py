@@ -89,6 +89,12 @@ class Attempt(NamedTuple):
         opening = [self.activation(user, start), self.allocation(time=start), self.start(start)]
         return [*opening, self.exit(code, end), self.end(state, end)]
 
+    def successful_events(self, **details) -> list[str]:
+        return self.events("FINISHING", 0, **details)
+
+    def log_text(self, container_no: int, *lines: str) -> str:
+        return self.section(container_no, *lines).removeprefix("Container: ")
+
     def section(self, container_no: int, *lines: str) -> str:
         header = f"Container: {self.container(container_no)} on n1.example.org_45454"
         return "\n".join([header, "LogType:stderr", *lines])
