@@ -49,8 +49,11 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_e
         .withColumn("runs", F.coalesce(F.expr(long_enough), F.array()))
         .withColumn("kept", F.expr(between_runs))
     )
+    if drop_emptied:
+        # A filter would be pushed below the steps above, and then split the text again for every run.
+        cut = cut.withColumn("stays", F.expr("explode(if(array_size(kept) = 0, NULL, array(TRUE)))"))
     return restored(
-        cut.where("array_size(kept) IS DISTINCT FROM 0") if drop_emptied else cut,
+        cut,
         text=F.array_join("kept", "\n"),
         removed_lines=F.zeroifnull(F.array_size("lines") - F.array_size("kept")),
         removed_runs=F.col("runs"),
