@@ -12,6 +12,7 @@ from logtriage.jobs.ingest import ingest_container_logs, ingest_rm_events
 from logtriage.jobs.report import application_number, write_text_report
 from logtriage.plans.catalog import named_queries
 from logtriage.session import session_builder
+from logtriage.sources.batches import superseded_folders
 from logtriage.sources.sinks import write_table
 from logtriage.sources.tables import stream_table
 from logtriage.sources.text_logs import read_container_records, read_rm_log
@@ -80,6 +81,12 @@ def _follow(arguments: argparse.Namespace) -> None:
         _spark().streams.awaitAnyTermination()
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders that the stored or live tables in an output folder no longer need."""
+    for path in superseded_folders(_spark(), arguments.output_dir):
+        print(path)
+
+
 def _options(query: Callable, assignments: Sequence[str]) -> dict[str, int | str]:
     """``NAME=VALUE`` texts as keyword arguments for those optional parameters of a query that are numbers or text."""
     types = {
@@ -139,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", default="1 minute", help="time between batches")
     follow.add_argument("--batch-gb", type=int, default=16, help="split a backlog into batches of this size")
 
-    for writing in (report, ingest, load, query, follow):
-        writing.add_argument("output_dir")
+    for with_output in (report, ingest, load, query, follow, command("superseded", _superseded)):
+        with_output.add_argument("output_dir")
     command("queries", _queries)
     return parser

@@ -20,10 +20,10 @@ _SCHEMA = (
 
 
 class StoredLogs:
-    """Keyed container logs in ``folder``, a day of arrival to a shard."""
+    """Keyed container logs in ``<output_dir>/retained_logs``, a day of arrival to a shard."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folders = BatchFolders(spark, folder, _arrival_day())
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._folders = BatchFolders(spark, f"{output_dir}/retained_logs", _arrival_day())
 
     def apply_load(self, load_no: int, records: DataFrame) -> None:
         """Add collected records. A finished load is skipped."""
@@ -36,7 +36,8 @@ class StoredLogs:
         """Take the records whose fate is "deleted" out of the table, and return the ``record_fates`` of all.
 
         Only the days that lose a record are written again, and they replace the old ones in one step. A stopped run
-        therefore changes nothing, and so does a repeated one.
+        therefore changes nothing, and so does a repeated one. The old files stay on disk until the storage's owner
+        removes the ``superseded_folders``.
         """
         fates = materialize_as_table(record_fates(self.read(), cutoff))
         deleted = fates.where("fate = 'deleted'")
@@ -45,10 +46,6 @@ class StoredLogs:
             self._folders.rewrite(days, stored.join(deleted.select("record_id"), "record_id", "left_anti"))
         return fates.drop("arrived_at")
 
-    def superseded(self) -> list[str]:
-        """The folders that still hold expired text. It stays on disk until the storage's owner removes them."""
-        return self._folders.superseded()
-
 
 def record_fates(sections: DataFrame, cutoff: str) -> DataFrame:
     """Each distinct record with its ``log_bytes`` and its ``fate``.

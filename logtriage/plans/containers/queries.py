@@ -28,7 +28,7 @@ def log_retention_job(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-03-24 00:00:00", output_dir: str | None = None
 ) -> DataFrame:
     """Store the container logs, drop those from before the cutoff that no diagnosis rests on, and list each fate."""
-    logs = StoredLogs(spark, f"{output_dir or new_work_folder(spark, 'retention')}/retained_logs")
+    logs = StoredLogs(spark, output_dir or new_work_folder(spark, "retention"))
     logs.apply_load(1, Inputs(spark, data_dir).records)
     return logs.expire(cutoff)
 

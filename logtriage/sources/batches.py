@@ -7,7 +7,7 @@ Rows lie in sub-folders by *shard*, a run of neighbouring keys such as a day. Ne
 not grow with the table, and a batch reads only those that it needs. A shard that many batches have added to is written
 once more into a ``snapshot=n`` folder, from which its later reads start; other shards are left as they are.
 
-Nothing is ever deleted here. ``superseded`` lists the folders that can be left to the file system's expiry rules.
+Nothing is ever deleted here. ``superseded_folders`` lists what can be left to the file system's expiry rules.
 """
 
 from collections import Counter
@@ -89,6 +89,10 @@ class BatchFolders:
         stale = [piece for piece in self._pieces() if piece not in needed]
         return [f"{self._path}/{folder}/shard={shard}" for folder, shard in stale]
 
+    def rewritten_tables(self) -> list[str]:
+        """The names of the tables in sub-folders of this path that have a snapshot."""
+        return sorted(name for name, _ in self._glob("*/finished"))
+
     def _pieces(self) -> list[tuple[str, str]]:
         """Each finished folder with each of its shards, oldest first."""
         found = self._glob("{batch,snapshot}=*/{_SUCCESS,shard=*}")
@@ -134,6 +138,12 @@ class BatchFolders:
         self._files.createNewFile(self._inside(f"{folder}/_SUCCESS"))
 
 
+def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
+    """What may expire in all tables of a job's output folder. They can then not be read as of earlier batches."""
+    names = BatchFolders(spark, output_dir).rewritten_tables()
+    return [path for name in names for path in BatchFolders(spark, f"{output_dir}/{name}").superseded()]
+
+
 def _age(folder: str) -> tuple[int, int]:
     """Sorts folders as they were written: ``batch=n``, ``snapshot=n``, ``snapshot=n.1`` and so on."""
     kind, _, version = folder.partition("=")

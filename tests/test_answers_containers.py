@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from logtriage.cli import main
 from logtriage.jobs.retention import StoredLogs
 from logtriage.operators.diagnosis import diagnose_attempts
 from logtriage.plans.inputs import Inputs
@@ -135,7 +136,7 @@ def test_retention_keeps_recent_attempts_and_the_first_copy_of_evidence(answer):
     assert fates[1][5] == len(driver.encode()) - len("Container: ")
 
 
-def test_retention_changes_no_diagnosis_and_can_be_stopped_and_repeated(spark, folders, tmp_path, monkeypatch):
+def test_retention_changes_no_diagnosis_and_can_be_stopped_and_repeated(spark, folders, tmp_path, monkeypatch, capsys):
     logs = StoredLogs(spark, str(tmp_path))
     logs.apply_load(1, Inputs(spark, folders["generated"]).records)
     stored, diagnoses = rows_of(logs.read()), rows_of(diagnose_attempts(logs.read()))
@@ -143,7 +144,7 @@ def test_retention_changes_no_diagnosis_and_can_be_stopped_and_repeated(spark, f
 
     def write_but_stop_short(folders, rows, folder, shards):
         write(folders, rows, folder, shards)
-        (tmp_path / folder / "_SUCCESS").unlink()
+        (tmp_path / "retained_logs" / folder / "_SUCCESS").unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -159,3 +160,7 @@ def test_retention_changes_no_diagnosis_and_can_be_stopped_and_repeated(spark, f
     assert set(logs.read().inputFiles()) == files
     with pytest.raises(ValueError):
         logs.expire("last week")
+
+    main(["superseded", str(tmp_path)])
+    superseded = capsys.readouterr().out.split()
+    assert superseded and not any(f"{path}/" in file for path in superseded for file in files)
