@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, label int"
 VECTORS = "vec_id long, embedding array<double>"
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "ÉTÉ Été été\u00a0x \x1c \x85", "😀 漢字\x00 a\u0301", "same same same same same"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "ÉTÉ Été été\u00a0x \x1c \x85", "😀 漢字\x00 a\u0301", "same " * 5]
 UNUSABLE_VECTORS = [None, [1.0, None], [float("nan"), 1.0], [float("inf")], [2.0, float("-inf")]]
 
 
