@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logtriage.distributed.checkpoints import materialize_as_table
 from logtriage.llm.batches import bounds_of, lists_of, row_slices, struct_of
 from logtriage.llm.cover_tree import NO_SCORE, DualTreeSearch, score_bound
-from logtriage.llm.vectors import as_matrix, extent, ranked, sample_vectors, search_tiles, usable_vectors
+from logtriage.llm.vectors import as_matrix, extent, ranked, sample_vectors, search_tiles, usable_vectors, with_floor
 
 # Two vectors whose squared norms are below this have an inner product that fits in 64 bits.
 _MAX_SQUARED_NORM = 9.2e18
@@ -68,8 +68,7 @@ def top_inner_products(
         return search_tiles(visitors.select(*columns, "floor"), data.select(*columns), search, "long", rows_per_tile)
 
     at_home = materialize_as_table(ranked(matches(queries.withColumn("floor", F.lit(NO_SCORE))), count))
-    floors = at_home.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS floor")
-    bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    bounded = with_floor(queries, at_home, count, NO_SCORE)
     return ranked(at_home.drop("rank").union(matches(_to_hopeful_cells(bounded, data, centres))), count)
 
 

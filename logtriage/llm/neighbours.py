@@ -4,6 +4,8 @@ A classifier (see ``partition_router``) puts every row into one partition, and s
 probable ones. There the candidates are scored exactly. How many partitions a query must probe is measured, not set:
 some rows' true neighbours are found by brute force over the whole table, and the index takes the fewest probes that
 reach the wanted recall on them.
+
+A query's few likeliest partitions are searched first. The many others then report only rows that can improve on that.
 """
 
 import math
@@ -16,9 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
-from logtriage.llm.batches import bounds_of, lists_of, row_slices
+from logtriage.llm.batches import bounds_of, lists_of, row_slices, struct_of
 from logtriage.llm.partition_router import Router, fit_router
-from logtriage.llm.vectors import as_matrix, best_of_each, extent, ranked, sample_vectors, search_tiles, usable_vectors
+from logtriage.llm.vectors import (
+    as_matrix,
+    best_of_each,
+    extent,
+    ranked,
+    sample_vectors,
+    search_tiles,
+    usable_vectors,
+    with_floor,
+)
 
 _SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 128
@@ -89,15 +100,22 @@ def nearest_neighbours(queries: DataFrame, index: PartitionIndex) -> DataFrame:
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for embeddings in row_slices(batches):
             order = _probing_order(router, as_matrix(embeddings, width))
-            probed = (np.arange(len(sizes)) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] <= count)
-            yield lists_of(order[probed], bounds_of(probed.sum(axis=1)))
+            turn, rows_before = np.arange(len(sizes)), np.cumsum(sizes[order], axis=1) - sizes[order]
+            first = (turn < math.isqrt(probes)) | (rows_before <= count)
+            waves = {"first": first, "later": (turn < probes) & ~first}
+            yield struct_of(**{name: lists_of(order[wave], bounds_of(wave.sum(1))) for name, wave in waves.items()})
 
     def rerank(query_tile: pa.Table, data_tile: pa.Table) -> pa.Table:
-        return _best_matches(query_tile, data_tile, width, count).drop_columns("cell")
+        return _best_matches(query_tile, query_tile["floor"].to_numpy(), data_tile, width, count).drop_columns("cell")
+
+    def matches(routed: DataFrame, wave: str) -> DataFrame:
+        visitors = routed.select("vec_id", "embedding", "floor", F.explode(f"route.{wave}").alias("cell"))
+        return search_tiles(visitors, index.rows, rerank, "double", index.settings.rows_per_tile)
 
-    routes = materialize_as_table(_nonzero(queries).withColumn("cell", F.arrow_udf(route, "array<long>")("embedding")))
-    visitors = routes.withColumn("cell", F.explode("cell"))
-    return ranked(search_tiles(visitors, index.rows, rerank, "double", index.settings.rows_per_tile), count)
+    routing = F.arrow_udf(route, "first array<long>, later array<long>")
+    routes = materialize_as_table(_nonzero(queries).withColumn("route", routing("embedding")))
+    found = materialize_as_table(ranked(matches(routes.withColumn("floor", F.lit(-math.inf)), "first"), count))
+    return ranked(found.drop("rank").union(matches(with_floor(routes, found, count, -math.inf), "later")), count)
 
 
 def _nonzero(vectors: DataFrame) -> DataFrame:
@@ -112,11 +130,12 @@ def _recall_by_probes(rows: DataFrame, router: Router, count: int, settings: Ind
     """The share of the calibration rows' true neighbours that lie in their first one, two, ... partitions."""
     width, parts = router.direct.shape
     trial = sample_vectors(rows, settings.calibration_rows, settings.seed + 1).sort_by("vec_id")
+    no_floors = np.full(len(trial), -math.inf)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = _best_matches(trial, trial.slice(0, 0), width, count)
+        best = _best_matches(trial, no_floors, trial.slice(0, 0), width, count)
         for batch in row_slices(batches, settings.rows_per_tile):
-            both = pa.concat_tables([best, _best_matches(trial, pa.table(batch), width, count)])
+            both = pa.concat_tables([best, _best_matches(trial, no_floors, pa.table(batch), width, count)])
             best = both.take(best_of_each(*[both[name].to_numpy() for name in ("query_id", "vec_id", "score")], count))
         yield from best.to_batches()
 
@@ -129,8 +148,8 @@ def _recall_by_probes(rows: DataFrame, router: Router, count: int, settings: Ind
     return np.cumsum(np.bincount(turn_of_cell[query, truth["cell"].to_numpy()], minlength=parts)) / len(truth)
 
 
-def _best_matches(queries: pa.Table, data: pa.Table, width: int, count: int) -> pa.Table:
-    """Each query's best rows of ``data``.
+def _best_matches(queries: pa.Table, floors: np.ndarray, data: pa.Table, width: int, count: int) -> pa.Table:
+    """Each query's best rows of ``data``, as far as they reach its floor.
 
     A matrix product shortlists them. Their scores are then summed component by component, so that equal vectors tie
     exactly, wherever they lie.
@@ -144,7 +163,8 @@ def _best_matches(queries: pa.Table, data: pa.Table, width: int, count: int) ->
         is_other = query_ids[block, None] != data_ids
         rough = np.where(is_other, points[block] @ candidates.T, -np.inf)
         last = max(len(candidates) - count, 0)
-        row, column = np.nonzero(is_other & (rough >= np.partition(rough, last, axis=1)[:, [last]] - slack[block]))
+        needed = np.maximum(np.partition(rough, last, axis=1)[:, [last]], floors[block, None])
+        row, column = np.nonzero(is_other & (rough >= needed - slack[block]))
         row += start
         scores = sum(left[row] * right[column] for left, right in zip(points.T, candidates.T))
         best = best_of_each(row, data_ids[column], scores, count)

@@ -83,3 +83,9 @@ def ranked(matches: DataFrame, count: int, *more_columns: str) -> DataFrame:
     """Each query's ``count`` best matches with their ``rank``, from 1. Ties go to the smaller id."""
     best = top_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score", *more_columns)
+
+
+def with_floor(queries: DataFrame, found: DataFrame, count: int, default: float) -> DataFrame:
+    """Add the ``floor`` that a further match must reach: a query's score at rank ``count``, or else ``default``."""
+    floors = found.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS floor")
+    return queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(default)))
