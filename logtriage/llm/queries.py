@@ -5,12 +5,9 @@ The data folder holds the Parquet tables ``documents`` (``doc_id``, ``text``, ``
 the rows marked ``held_out``, so their quality can be read off the same result.
 """
 
-import hashlib
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,7 @@ from logtriage.llm.neighbours import build_index, nearest_neighbours
 from logtriage.llm.personal_data import KINDS, find_personal_data
 from logtriage.llm.quality import fit_quality, score_quality
 from logtriage.llm.simhash import near_duplicate_groups
-from logtriage.llm.tokenizer import Tokenizer, decode_ids, encode_texts, load_tokenizer
+from logtriage.llm.tokenizer import Tokenizer, load_tokenizer, round_trip
 from logtriage.llm.toxicity import fit_toxicity, score_toxicity
 
 QUALITY_THRESHOLD = 0.3
@@ -74,13 +71,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = corpus_tokenizer(tokenizer_dir)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_ids(encoded, tokenizer).select(
+    trip = round_trip(corpus_tokenizer(tokenizer_dir), packed=True)
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", trip.alias("trip"))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(trip.token_ids) DIV 4 AS n_tokens",
+        "sha2(trip.token_ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -151,8 +148,3 @@ def _prediction(score: Column, threshold: float) -> list[Column]:
 
 def _listed(spans: str) -> Column:
     return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
-
-
-def _id_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
