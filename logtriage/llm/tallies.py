@@ -5,7 +5,7 @@ commonest keys is sent to every task and only the rest is joined, which also lea
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ KeysOf = Callable[[list[bytes]], Keys]
 
 _COUNTING_CHUNK_BYTES = 1 << 20
 _COUNTS_HELD = 1 << 20
+_PARTIAL_SUMS = "struct<keys: long, known: long, log10_p: double, rare: array<long>>"
 
 
 class KeyModel(NamedTuple):
@@ -64,31 +65,32 @@ def sum_keys(docs: DataFrame, kept: Column, models: Mapping[str, KeyModel], broa
 
     At most ``broadcast_keys`` keys of a model leave the cluster's tables. The result does not depend on that number.
     """
-    partial_sums = F.array(*[_sum_common_keys(model, broadcast_keys) for model in models.values()])
+    adders = {name: _common_key_adder(model, broadcast_keys) for name, model in models.items()}
+
+    def add_up(texts: list[bytes]) -> pa.Array:
+        return struct_of(**{name: adder(texts) for name, adder in adders.items()})
+
+    partial_sums = per_text(add_up, ", ".join(f"{name} {_PARTIAL_SUMS}" for name in models))
     summed_up = docs.select(kept.alias("kept"), partial_sums.alias("sums"))
     rows = materialize_as_table(summed_up.withColumn("row_no", F.monotonically_increasing_id()))
     rare_keys = [
-        rows.select("row_no", F.explode(F.col("sums.rare")[model_no]).alias("key"))
+        rows.select("row_no", F.explode(f"sums.{name}.rare").alias("key"))
         .join(model.table, "key")
-        .select("row_no", F.lit(model_no).alias("model_no"), F.col("known").cast("long"), "log10_p")
-        for model_no, model in enumerate(models.values())
-    ]
-    summed = ("known", "log10_p")
-    rare_sums = [
-        F.sum(F.when(F.col("model_no") == model_no, F.col(name))).alias(f"{name}_{model_no}")
-        for model_no in range(len(models))
-        for name in summed
+        .selectExpr("row_no", f"bigint(known) AS {name}_known", f"log10_p AS {name}_log10_p")
+        for name, model in models.items()
     ]
+    rare = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rare_keys)
+    rest = rare.groupBy("row_no").agg(*[F.sum(column).alias(column) for column in rare.columns[1:]])
 
-    def totals(model_no: int) -> Column:
-        whole = [(F.col(f"sums.{name}")[model_no] + F.zeroifnull(f"{name}_{model_no}")).alias(name) for name in summed]
-        return F.struct(F.col("sums.keys")[model_no].alias("keys"), *whole)
+    def totals(name: str) -> Column:
+        whole = [f"sums.{name}.{field} + nvl({name}_{field}, 0) AS {field}" for field in ("known", "log10_p")]
+        return F.struct(f"sums.{name}.keys", *map(F.expr, whole)).alias(name)
 
-    rest = reduce(DataFrame.union, rare_keys).groupBy("row_no").agg(*rare_sums)
-    return rows.join(rest, "row_no", "left").select("kept", *[totals(no).alias(name) for no, name in enumerate(models)])
+    return rows.join(rest, "row_no", "left").select("kept", *map(totals, models))
 
 
-def _sum_common_keys(model: KeyModel, limit: int) -> Column:
+def _common_key_adder(model: KeyModel, limit: int) -> Callable[[list[bytes]], pa.Array]:
+    """A function that gives each text's sums over the commonest keys, and lists its other keys as ``rare``."""
     common = _commonest(model.table, limit).select("key", "known", "log10_p").toArrow()
     index = pd.Index(common["key"].to_numpy())
     # A key that the index lacks has position -1, and so reads the appended neutral values.
@@ -107,7 +109,7 @@ def _sum_common_keys(model: KeyModel, limit: int) -> Column:
             rare=lists_of(keys[rare], np.searchsorted(rare, bounds)),
         )
 
-    return per_text(add_up, "keys long, known long, log10_p double, rare array<long>")
+    return add_up
 
 
 def _commonest(table: DataFrame, limit: int) -> DataFrame:
