@@ -13,28 +13,30 @@ from logtriage.distributed.joins import lookup
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, the lowest value of ``node`` that the undirected ``edges`` (``a``, ``b``) connect it with."""
-    stars = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "TRUE AS moved")
+    stars = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     stars = materialize_as_table(stars.distinct())
-    while not stars.where("moved").isEmpty():
+    while not _only_stars(stars):
         stars = materialize_as_table(_small_star(_large_star(stars)))
     roots = stars.selectExpr(f"high AS {node}", "low AS component")
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether no node with a lower neighbour has a second edge. This takes one shuffle, and an idle pass several."""
+    ends = edges.selectExpr("stack(2, high, TRUE, low, FALSE) AS (node, is_high)")
+    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS moves")).where("moves").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, ["low"], "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    return lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its lowest neighbour, and attach its other lower neighbours to that one too."""
-    rewired = lookup(edges, _lowest_neighbours(edges), ["high"]).selectExpr(
-        "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
-    )
-    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    rewired = lookup(edges, _lowest_neighbours(edges), ["high"])
+    return rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
