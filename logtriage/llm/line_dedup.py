@@ -21,7 +21,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     The columns are ``doc_id``, ``first_line`` (from 0) and ``n_lines``, then ``source_doc_id`` and ``source_line`` for
     an earlier copy. Runs of one document may overlap, but none lies within another.
     """
-    return _repeated_runs(docs).selectExpr(
+    return _repeated_runs(docs, with_source=True).selectExpr(
         "doc.doc_id", "first_line", "n_lines", "source.doc.doc_id AS source_doc_id", "source.line_no AS source_line"
     )
 
@@ -34,7 +34,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_e
     others are kept. A null text stays null. A text that loses every line becomes empty, or with ``drop_emptied`` its
     row goes. Rows equal in id and text are one document and get the same result.
     """
-    runs = _repeated_runs(docs).where(F.col("n_lines") >= min_lines)
+    runs = _repeated_runs(docs, with_source=False).where(F.col("n_lines") >= min_lines)
     by_doc = runs.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(first_line, n_lines))) AS runs"))
     run_text = "array_join(slice(lines, r.first_line + 1, r.n_lines), '')"
     long_enough = f"filter(runs, r -> length({run_text}) >= {min_chars:d})"
@@ -60,8 +60,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_e
     )
 
 
-def _repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc``, ``first_line``, ``n_lines`` and ``source``. Equal stretches enter the suffix array as their first."""
+def _repeated_runs(docs: DataFrame, with_source: bool) -> DataFrame:
+    """``doc``, ``first_line``, ``n_lines`` and, for one more join, ``source``. Equal stretches are sorted only once."""
     stretches = _stretches(docs)
     distinct = materialize_as_table(stretches.groupBy("line_ids").agg(F.min("place").alias("source")))
     copies = stretches.join(distinct, "line_ids").where("source < place")
@@ -85,12 +85,11 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
         F.max("length").alias("length"),
         F.min_by("origin", "position").alias("origin"),
     )
-    partial = (
-        maximal.join(suffixes, "position")
-        .join(suffixes.selectExpr("position AS origin", "place AS source"), "origin")
-        .selectExpr("place.doc", "place.line_no", "int(length)", "source")
-    )
-    return whole.union(partial)
+    partial = maximal.join(suffixes, "position").selectExpr("place.doc", "place.line_no", "int(length)", "origin")
+    if not with_source:
+        return whole.drop("source").union(partial.drop("origin"))
+    sources = suffixes.selectExpr("position AS origin", "place AS source")
+    return whole.union(partial.join(sources, "origin").drop("origin"))
 
 
 def _stretches(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Only built-in functions are used. A window never spans more than one sequence. E
 the rows, are reduced by partial aggregation and joined back in a way that adaptive execution can split.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,8 @@ _PAST_THE_END = -1
 class SuffixArray(NamedTuple):
     """``ranks`` holds each ``position`` with a ``rank`` that sorts as its suffix does; equal suffixes have equal ranks.
 
-    ``levels`` maps each block length of the doubling to the ranks of every suffix's first blocks of that length.
+    A rank is an array, with one number for each pass that the suffix entered tied. ``levels`` maps each block length of
+    the doubling to the ranks of the suffixes' first blocks of that length; ``tied`` says that the first occurs again.
     """
 
     ranks: DataFrame
@@ -34,25 +36,27 @@ class SuffixArray(NamedTuple):
 def suffix_array(sequences: DataFrame) -> SuffixArray:
     """Rank ever longer prefixes by the ranks of their parts, until no two suffixes that go on are tied.
 
-    The symbols must be non-negative integers.
+    A sequence without a tied suffix takes part in no further pass, so a few long repeats do not make the whole input
+    be sorted again and again. The symbols must be non-negative integers.
     """
-    along = Window.partitionBy(F.col("position") + F.col("remaining")).orderBy("position")
-    ranks = sequences.selectExpr("position", "remaining", "symbol AS rank")
-    levels, length = {}, 1
+    ranks = sequences.selectExpr("position", "remaining", "symbol AS rank", "TRUE AS tied")
+    levels, passes, length = {}, [], 1
     while True:
-        ahead = {name: F.lead("rank", no * length, _PAST_THE_END).over(along) for no, name in enumerate(_BLOCKS)}
-        blocks = levels[length] = materialize_as_table(ranks.withColumns(ahead).drop("rank"))
+        blocks = levels[length] = materialize_as_table(_blocks_ahead(ranks, length))
         length *= len(_BLOCKS)
         # The ids rise through the sorted partitions, and writing them down fixes them against a retried task.
         prefixes = materialize_as_table(
             blocks.groupBy(*_BLOCKS)
-            .agg((F.count_if(F.col("remaining") >= length) > 1).alias("tied"))
+            .agg((F.count_if(F.col("remaining") >= length) > 1).alias("still_tied"))
             .orderBy(*_BLOCKS)
             .withColumn("rank", F.monotonically_increasing_id())
         )
-        ranks = blocks.join(prefixes, _BLOCKS).select("position", "remaining", "rank")
-        if prefixes.where("tied").isEmpty():
-            return SuffixArray(ranks, levels)
+        ranked = blocks.join(prefixes, _BLOCKS)
+        passes.append(ranked.where("tied").select("position", F.lit(len(passes)).alias("pass_no"), "rank"))
+        if prefixes.where("still_tied").isEmpty():
+            by_pass = F.expr("sort_array(collect_list(struct(pass_no, rank))).rank AS rank")
+            return SuffixArray(reduce(DataFrame.union, passes).groupBy("position").agg(by_pass), levels)
+        ranks = ranked.selectExpr("position", "remaining", "rank", "still_tied AS tied")
 
 
 def longest_earlier_matches(array: SuffixArray) -> DataFrame:
@@ -70,12 +74,25 @@ def longest_earlier_matches(array: SuffixArray) -> DataFrame:
     return matches
 
 
+def _blocks_ahead(ranks: DataFrame, length: int) -> DataFrame:
+    """The ranks of each suffix's first blocks of ``length``, in the sequences that still have a tied suffix."""
+    along = Window.partitionBy("sequence").orderBy("position")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ahead = {name: F.lead("rank", no * length, _PAST_THE_END).over(along) for no, name in enumerate(_BLOCKS)}
+    return (
+        ranks.withColumn("sequence", F.col("position") + F.col("remaining"))
+        .withColumns({**ahead, "goes_on": F.max("tied").over(whole)})
+        .where("goes_on")
+        .select("position", "remaining", "tied", *_BLOCKS)
+    )
+
+
 def _narrow(matches: DataFrame, blocks: DataFrame, block_length: int) -> DataFrame:
     """The matches that are some whole blocks longer than a known one, or than the empty one.
 
     An interval's members that have gone deeper before need not take part: each has an earlier one that does.
     """
-    blocks = blocks.where(F.col("remaining") >= block_length).withColumnRenamed("position", "next")
+    blocks = blocks.where("tied").withColumnRenamed("position", "next")
     origins = matches.selectExpr("origin AS position", "length", "origin").distinct()
     in_intervals = matches.union(origins).withColumn("next", F.col("position") + F.col("length")).join(blocks, "next")
     in_root = blocks.withColumns({"position": F.col("next"), "length": F.lit(0), "origin": F.lit(_PAST_THE_END)})

@@ -49,6 +49,14 @@ def test_suffix_array_sorts_suffixes_and_finds_longest_earlier_matches(spread_sp
     assert rows_of(longest_earlier_matches(array)) == expected
 
 
+def test_only_sequences_with_a_tied_suffix_are_ranked_again(spark):
+    sequences = [[*range(20), 50], [*range(20), 51], [0, 1, 2, 3, 4, 52], [*range(100, 140)]]
+    rows = [(100 * no + at, each[at], len(each) - at) for no, each in enumerate(sequences) for at in range(len(each))]
+    levels = suffix_array(frame(spark, rows, "position long, symbol long, remaining int")).levels
+    taking_part = {length: {row.position // 100 for row in blocks.collect()} for length, blocks in levels.items()}
+    assert taking_part == {1: {0, 1, 2, 3}, 4: {0, 1, 2}, 16: {0, 1}}
+
+
 def test_runs_are_the_maximal_ones_and_name_an_earlier_copy(spark, tangled):
     runs = rows_of(repeated_runs(documents(spark, ["\n".join(lines) for lines in tangled])))
     assert [run[:3] for run in runs] == brute_force_runs(tangled)
