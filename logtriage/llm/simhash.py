@@ -39,8 +39,9 @@ def near_duplicate_groups(
     without an id; a group in which no row has an id gets null. Other columns are ignored.
     """
     members = _fingerprints(docs, shingle_words)
-    leaders = _group_leaders(members, max_distance, rows_per_tile)
-    groups = leaders.selectExpr("fingerprint", "leader.doc_id AS component_id")
+    grouped = materialize_as_table(_components(members, max_distance, rows_per_tile))
+    leaders = _first_documents(grouped, "component").selectExpr("component", "doc.doc_id AS component_id")
+    groups = lookup(grouped, leaders, ["component"]).select("fingerprint", "component_id")
     return lookup(members, groups, ["fingerprint"]).select("doc.doc_id", "fingerprint", "component_id")
 
 
@@ -48,10 +49,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, rows_per_tile: int = 1024
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, unchanged: one with the group's smallest id."""
-    leaders = _group_leaders(_fingerprints(docs, shingle_words), max_distance, rows_per_tile)
+    grouped = _components(_fingerprints(docs, shingle_words), max_distance, rows_per_tile)
     rows = set_aside(docs, doc=identity(), other_columns=F.expr("xxhash64(to_json(struct(* EXCEPT (text))))"))
     distinct = top_rows(rows, ["doc"], ["other_columns"], 1, "copy_no")
-    return restored(distinct.join(leaders.where("doc = leader").select("doc"), "doc", "left_semi"))
+    return restored(distinct.join(_first_documents(grouped, "component").select("doc"), "doc", "left_semi"))
 
 
 def fingerprint(shingle_words: int) -> Column:
@@ -92,13 +93,15 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize_as_table(docs.select(identity().alias("doc"), fingerprint(shingle_words).alias("fingerprint")))
 
 
-def _group_leaders(members: DataFrame, max_distance: int, rows_per_tile: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its own first ``doc`` and its group's first, the ``leader``."""
-    first = F.expr("min_by(doc, struct(doc.doc_id IS NULL, doc))")
-    distinct = materialize_as_table(members.groupBy("fingerprint").agg(first.alias("doc")))
-    links = fingerprint_links(distinct, max_distance, rows_per_tile)
-    grouped = materialize_as_table(with_component(distinct, "fingerprint", links))
-    return lookup(grouped, grouped.groupBy("component").agg(first.alias("leader")), ["component"])
+def _components(members: DataFrame, max_distance: int, rows_per_tile: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its first ``doc`` and its ``component``."""
+    distinct = materialize_as_table(_first_documents(members, "fingerprint"))
+    return with_component(distinct, "fingerprint", fingerprint_links(distinct, max_distance, rows_per_tile))
+
+
+def _first_documents(rows: DataFrame, key: str) -> DataFrame:
+    """The ``doc`` with the smallest id for each ``key``. One without an id comes last."""
+    return rows.groupBy(key).agg(F.expr("min_by(doc, struct(doc.doc_id IS NULL, doc)) AS doc"))
 
 
 def _simhashes(texts: list[bytes], shingle_words: int) -> pa.Array:
