@@ -5,7 +5,8 @@ the tree, each node shares its budget among its children by weight; what a child
 shortage reaches a higher level only once all those siblings are used up too.
 
 Each leaf then reads its documents in epochs, each in a seeded order of its own, until its budget is spent. Where the
-last epoch ends is found on narrow rows by a running sum that splits a large leaf over many tasks.
+last epoch ends is found without sorting the leaf: its order is that of a hash, whose top bits cut it into even slices.
+Their token sums tell in which one the budget ends. That one is cut again, and only the last cut's documents are sorted.
 """
 
 from collections.abc import Mapping
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
-from logtriage.distributed.ordered import running
 from logtriage.llm.documents import identity, restored, set_aside
 
 _LEVELS = ("domain", "lang", "source")
+# Two cuts into 256 slices leave some 150,000 of a leaf's ten billion documents.
+_SLICE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -104,16 +106,21 @@ def _turn(recipe: Recipe, epoch: str) -> Column:
 
 def _last_documents(sizes: DataFrame, epochs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf with a partial epoch, the turn of the document in which it ends and the tokens left for that."""
-    queue = (
-        sizes.join(epochs.where("rest > 0"), "leaf")
-        .groupBy("leaf", "rest", _turn(recipe, "whole_epochs").alias("turn"))
-        .agg(F.sum("tokens").alias("tokens"), F.count("*").alias("copies"))
-    )
-    return (
-        running(queue, ["leaf"], ["turn"], sums={"spent": F.col("tokens")})
-        .where("spent - tokens < rest AND rest <= spent")
-        .selectExpr("leaf", "turn AS last_turn", "(rest - spent + tokens + copies - 1) DIV copies AS last_tokens")
-    )
+    queue = sizes.join(epochs.where("rest > 0"), "leaf").withColumn("turn", _turn(recipe, "whole_epochs"))
+    for bits in _SLICE_BITS:
+        sliced = queue.withColumn("slice", F.shiftright("turn.draw", 64 - bits))
+        last_slices = materialize_as_table(_last_step(sliced, "slice").select("leaf", "slice", "rest"))
+        queue = sliced.drop("rest").join(last_slices, ["leaf", "slice"])
+    last_turns = _last_step(queue, "turn")
+    return last_turns.selectExpr("leaf", "turn AS last_turn", "(rest + n_rows - 1) DIV n_rows AS last_tokens")
+
+
+def _last_step(queue: DataFrame, step: str) -> DataFrame:
+    """Each leaf's value of ``step`` at which ``rest`` tokens are spent, its ``n_rows`` and the ``rest`` left for it."""
+    steps = queue.groupBy("leaf", "rest", step).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n_rows"))
+    so_far = Window.partitionBy("leaf").orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.col("rest") - F.sum("tokens").over(so_far) + F.col("tokens")
+    return steps.withColumn("rest", left).where("rest > 0 AND rest <= tokens")
 
 
 def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -128,7 +135,8 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     def node(depth: int) -> Column:
         return F.slice(F.array(*[F.col("leaf")[level].cast("string") for level in _LEVELS]), 1, depth)
 
-    budgets = leaves.select(node(0).alias("node"), F.lit(total).cast("long").alias("budget")).distinct()
+    root = F.array().cast("array<string>").alias("node")
+    budgets = sizes.sparkSession.range(1).select(root, F.lit(total).cast("long").alias("budget"))
     for depth, level in enumerate(_LEVELS):
         children = leaves.groupBy(node(depth).alias("parent"), node(depth + 1).alias("node")).agg(
             F.max(weights[level]).alias("weight"), (F.sum("tokens") * recipe.max_epochs).alias("supply")

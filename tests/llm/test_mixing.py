@@ -51,6 +51,13 @@ def test_each_leaf_reads_whole_epochs_and_then_a_prefix(spread_spark):
     assert "Python" not in plan_of(mixed)
 
 
+def test_a_budget_ends_exactly_in_a_leaf_with_many_documents_per_slice(spark):
+    docs = spark.range(500_000).selectExpr("id AS doc_id", "'a b c' AS text", "'en' AS lang", "'blog' AS source")
+    mixed = rows_of(mix_sources(docs, Recipe(total_tokens=3001)), "draw", "budgeted_tokens")
+    first = mix_sources(docs, Recipe()).select("draw").orderBy("draw").take(1001)
+    assert mixed == list(zip([row.draw for row in first], [3] * 1000 + [1]))
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, "en", "a", None),
