@@ -10,8 +10,12 @@ _OWN = "own_"
 
 
 def identity() -> Column:
-    """A join key that sorts like ``doc_id`` and still tells texts apart whose id is null or used twice."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """A join key that sorts like ``doc_id`` and still tells texts apart whose id is null or used twice.
+
+    The hash is nullable, as it is when read from Parquet. Otherwise a join with a stored key would cast this one, and
+    shuffle rows again that are already partitioned by it.
+    """
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def set_aside(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -52,7 +52,7 @@ def drop_near_duplicates(
     grouped = _components(_fingerprints(docs, shingle_words), max_distance, rows_per_tile)
     rows = set_aside(docs, doc=identity(), other_columns=F.expr("xxhash64(to_json(struct(* EXCEPT (text))))"))
     distinct = top_rows(rows, ["doc"], ["other_columns"], 1, "copy_no")
-    return restored(distinct.join(_first_documents(grouped, "component").select("doc"), "doc", "left_semi"))
+    return restored(distinct.join(_first_documents(grouped, "component").select("doc"), "doc"))
 
 
 def fingerprint(shingle_words: int) -> Column:

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from logtriage.llm.golay import fuzzy_keys, nearby_indices
 from logtriage.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.oracles import simhash
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def lowest_connected(nodes, edges) -> dict:
@@ -70,6 +71,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, "c"), (5, "A  B"), (7, "d"), (8, None)]
 
 
+def test_the_texts_are_shuffled_once(spread_spark):
+    plan = plan_of(drop_near_duplicates(documents(spread_spark, ["a b", "a b", "c"])))
+    shuffled_columns = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("text#" in columns for columns in shuffled_columns) == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
