@@ -135,13 +135,14 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     def node(depth: int) -> Column:
         return F.slice(F.array(*[F.col("leaf")[level].cast("string") for level in _LEVELS]), 1, depth)
 
-    root = F.array().cast("array<string>").alias("node")
-    budgets = sizes.sparkSession.range(1).select(root, F.lit(total).cast("long").alias("budget"))
-    for depth, level in enumerate(_LEVELS):
-        children = leaves.groupBy(node(depth).alias("parent"), node(depth + 1).alias("node")).agg(
-            F.max(weights[level]).alias("weight"), (F.sum("tokens") * recipe.max_epochs).alias("supply")
+    def children(depth: int) -> DataFrame:
+        return leaves.groupBy(node(depth).alias("parent"), node(depth + 1).alias("node")).agg(
+            F.max(weights[_LEVELS[depth]]).alias("weight"), (F.sum("tokens") * recipe.max_epochs).alias("supply")
         )
-        budgets = _share(children.join(budgets.selectExpr("node AS parent", "budget AS to_share"), "parent"))
+
+    budgets = _share(children(0).withColumn("to_share", F.lit(total).cast("long")))
+    for depth in range(1, len(_LEVELS)):
+        budgets = _share(children(depth).join(budgets.selectExpr("node AS parent", "budget AS to_share"), "parent"))
     return leaves.withColumn("node", node(len(_LEVELS))).join(budgets, "node")
 
 

@@ -31,6 +31,11 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, budgets):
     assert [row[-1] for row in rows_of(leaf_budgets(docs, recipe))] == budgets
 
 
+def test_budgets_go_down_the_tree_by_keyed_joins_alone(spread_spark):
+    plan = plan_of(leaf_budgets(corpus(spread_spark, {("en", "blog"): 3}), Recipe()))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_each_leaf_reads_whole_epochs_and_then_a_prefix(spread_spark):
     docs = corpus(spread_spark, {("en", "blog"): 600, ("en", "novel"): 30, ("en", "forum"): 50, ("fr", "blog"): 9})
     recipe = Recipe(DOMAINS, lang_weights={"fr": 0}, source_weights={"blog": 2.5}, total_tokens=1471, max_epochs=3)
