@@ -1,28 +1,19 @@
-"""Byte-level BPE as a tree reduction over a monoid.
+"""Byte-level BPE: texts to token ids and back.
 
-The encodings of byte strings form a monoid: ``join(encode(a), encode(b)) == encode(a + b)``. A string is therefore
-halved down to short leaves, the leaves are merged greedily, and neighbours are joined on the way back up.
-
-A join re-encodes a window around the seam, and doubles it until the window's outermost tokens come out unchanged. That
-proves the tokens outside stable, because a token sequence is an encoding exactly if each pair of neighbours is the
-encoding of its own bytes: a first merge across a boundary would also happen in that pair alone. Pairs inside the window
-and pairs outside it are each part of an encoding, and every pair is one or the other.
-
-No merge crosses two matches of the split pattern, so there the join is plain concatenation, as it is all through
-decoding. The ids are those that the ``tiktoken`` library gives for the same ranks, without special tokens.
+A text is split into *pieces* by a pattern, and each distinct piece of a chunk is encoded by a tree reduction (see
+``merge_tree``). No merge crosses two pieces, so there the join is plain concatenation, as it is all through decoding.
+The ids are those that the ``tiktoken`` library gives for the same ranks, without special tokens.
 """
 
 import base64
-import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cached_property
-from itertools import chain, count
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -30,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.llm.batches import bounded_slices, bounds_of, lists_of, struct_of
+from logtriage.llm.merge_tree import Merges, Segmentation
 from logtriage.llm.texts import per_text
 
 # The split pattern that goes with the 50k byte-level vocabularies.
@@ -49,36 +41,21 @@ _NEWER_CHARACTERS = (
 )
 _NEWER_CHARACTER = re.compile(rf"[^\x00-\u04ff](?<=[{_NEWER_CHARACTERS}])")
 
-MAX_VOCABULARY = 1 << 20
-
 # A piece that a chunk holds many times is encoded once, so chunks are large.
 _CHUNK_BYTES = 1 << 22
-_LEAVES_AT_ONCE = 1 << 13
 _DECODING_LEAF_IDS = 1 << 12
-_NO_TOKEN = MAX_VOCABULARY
 
 
 class Tokenizer:
     """``ranks`` maps each token's bytes to its id, and lower ids merge first. It must hold all 256 single bytes."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = 16):
-        if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= MAX_VOCABULARY:
-            raise ValueError(f"A vocabulary needs a token for every byte, and ids below {MAX_VOCABULARY}.")
-        self._ranks = dict(ranks)
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = 4):
+        self._merges = Merges(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
         without_newer = re.sub(r"\\p\{[LN]\w?\}", lambda category: f"[{category[0]}--[{_NEWER_CHARACTERS}]]", pattern)
         self._pattern_without_newer = regex.compile(without_newer, regex.VERSION1)
         self._leaf_bytes = leaf_bytes
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        self._pairs = pd.Index(np.fromiter(merges, np.int64))
-        self._merged = np.array([*merges.values(), _NO_TOKEN], np.int32)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         numbers = defaultdict(count().__next__)
@@ -98,16 +75,12 @@ class Tokenizer:
         """The encoding of two strings put together, from the encoding of each."""
         if not left or not right:
             return left + right
-        back = ahead = 2
-        while True:
-            window = left[-back:] + right[:ahead]
-            anew = self._merge_window(b"".join(map(self._tokens.__getitem__, window)))
-            left_stable = back >= len(left) or anew[0] == window[0]
-            right_stable = ahead >= len(right) or anew[-1] == window[-1]
-            if left_stable and right_stable:
-                return left[:-back] + anew + right[ahead:]
-            back *= 1 if left_stable else 2
-            ahead *= 1 if right_stable else 2
+        ids = np.array(left + right)
+        bounds = bounds_of(self._merges.token_sizes[ids])
+        both = Segmentation(self.decode(pa.array(ids)), self._merges)
+        both.put(bounds[:-1], ids)
+        both.join(bounds[:1], bounds[[len(left)]], bounds[-1:])
+        return both.tokens(bounds[[0, -1]]).values.tolist()
 
     @cached_property
     def _token_table(self) -> pa.Array:
@@ -119,63 +92,14 @@ class Tokenizer:
         return (self._pattern_without_newer if _NEWER_CHARACTER.search(decoded) else self._pattern).findall(decoded)
 
     def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
-        """A piece that is a token is that token. The leaves of all others are merged together, then joined."""
-        leaves = [leaf for piece in pieces if piece not in self._ranks for leaf in self._leaves(piece)]
-        encoded = chain.from_iterable(
-            self._merge_leaves(leaves[at : at + _LEAVES_AT_ONCE]) for at in range(0, len(leaves), _LEAVES_AT_ONCE)
-        )
-        ids = [[self._ranks[piece]] if piece in self._ranks else self._reduce(len(piece), encoded) for piece in pieces]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def _leaves(self, piece: bytes) -> list[bytes]:
-        if len(piece) <= self._leaf_bytes:
-            return [piece]
-        return self._leaves(piece[: len(piece) // 2]) + self._leaves(piece[len(piece) // 2 :])
-
-    def _reduce(self, size: int, encoded_leaves: Iterator[list[int]]) -> list[int]:
-        if size <= self._leaf_bytes:
-            return next(encoded_leaves)
-        return self.join(self._reduce(size // 2, encoded_leaves), self._reduce(size - size // 2, encoded_leaves))
-
-    def _merge_leaves(self, leaves: list[bytes]) -> list[list[int]]:
-        """Greedy merging of many short strings in step: those of one length each merge a pair and join the next."""
-        lengths = np.fromiter(map(len, leaves), np.int64)
-        starts = bounds_of(lengths)
-        byte_ids = self._byte_ids[np.frombuffer(b"".join(leaves), np.uint8)]
-        encoded = {}
-        rows, ids = np.zeros(0, np.int64), np.zeros((0, self._leaf_bytes), np.int64)
-        for width in range(self._leaf_bytes, 0, -1):
-            entering = np.flatnonzero(lengths == width)
-            rows = np.concatenate([rows, entering])
-            ids = np.concatenate([ids, byte_ids[starts[entering, None] + np.arange(width)]])
-            merged = np.full(ids.shape, _NO_TOKEN)
-            pairs = ids[:, :-1] << 32 | ids[:, 1:]
-            merged[:, :-1] = self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
-            place = merged.argmin(axis=1, keepdims=True)
-            best = np.take_along_axis(merged, place, axis=1)
-            done = best[:, 0] == _NO_TOKEN
-            encoded.update(zip(rows[done].tolist(), ids[done].tolist()))
-            np.put_along_axis(ids, place, best, axis=1)
-            rows, ids = rows[~done], np.where(np.arange(width - 1) <= place, ids[:, :-1], ids[:, 1:])[~done]
-        return [encoded[row] for row in range(len(leaves))]
-
-    def _merge_window(self, data: bytes) -> list[int]:
-        """Greedy merging of one string of any length. ``ends[i]`` is where the token that starts at ``i`` ends."""
-        ranks, size = self._ranks, len(data)
-        ends, previous = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := data[at : at + 2]) in ranks]
-        heapq.heapify(heap)
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if middle is None or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, None, start
-            if start and (pair := data[previous[start] : end]) in ranks:
-                heapq.heappush(heap, (ranks[pair], previous[start], end))
-            if end < size and (pair := data[start : ends[end]]) in ranks:
-                heapq.heappush(heap, (ranks[pair], start, ends[end]))
-        return [ranks[data[start:end]] for start, end in enumerate(ends[:size]) if end]
+        """A piece that is a token is that token, even if merging would not arrive at it."""
+        bounds = bounds_of(list(map(len, pieces)))
+        whole = np.fromiter(map(self._merges.ranks.get, pieces, repeat(-1)), np.int32)
+        is_token = whole >= 0
+        segmentation = Segmentation(b"".join(pieces), self._merges)
+        segmentation.put(bounds[:-1][is_token], whole[is_token])
+        segmentation.encode(bounds[:-1][~is_token], bounds[1:][~is_token], self._leaf_bytes)
+        return lists_of(*segmentation.tokens(bounds))
 
 
 def load_tokenizer(path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:

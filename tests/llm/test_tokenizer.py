@@ -53,6 +53,13 @@ def test_join_is_associative_with_the_empty_list_as_identity(tokenizer):
     assert tokenizer.join([], a) == a == tokenizer.join(a, [])
 
 
+def test_a_word_cut_anywhere_joins_to_its_own_encoding(tokenizer, library):
+    word = "donaudampfschifffahrtsgesellschaft"
+    for cut in range(len(word) + 1):
+        left, right = tokenizer.encode([word[:cut].encode(), word[cut:].encode()]).to_pylist()
+        assert tokenizer.join(left, right) == library.encode_ordinary(word)
+
+
 def test_round_trip_of_odd_and_very_long_rows(spark, tokenizer, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "<|endoftext|>", prose(1, 100_000), "a" * 100_001, " " * 5000 + "x"]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * 9), "token_ids", "decoded")
