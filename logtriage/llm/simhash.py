@@ -1,13 +1,14 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), found through Golay-code keys.
 
-Equal fingerprints are collapsed first. The distinct ones meet in the buckets of their keys (see ``golay``), where their
-distance is checked. A crowded bucket is cut into tiles that spread over the cluster, and a task passes on only a
-spanning forest of the links it found. A large family of near copies thus never turns into a list of its pairs.
+Equal fingerprints are collapsed first. The distinct ones meet in the buckets of their keys (see ``golay``). Buckets fill
+up with unrelated fingerprints as the corpus grows, so a task narrows them once more before it checks any distance. A
+crowded bucket is cut into tiles that spread over the cluster, and a task passes on only a spanning forest of the links
+it found. A large family of near copies thus never turns into a list of its pairs.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from logtriage.distributed.checkpoints import materialize_as_table
 from logtriage.distributed.components import with_component
 from logtriage.distributed.joins import lookup
 from logtriage.distributed.ordered import top_rows
-from logtriage.llm.batches import lists_of, run_starts, whole_groups
+from logtriage.llm.batches import lists_of, owners, run_starts, whole_groups
 from logtriage.llm.documents import identity, restored, set_aside
 from logtriage.llm.golay import MAX_DISTANCE, fuzzy_keys
 from logtriage.llm.texts import per_text
@@ -30,7 +31,7 @@ _BYTE_LANES = 256 * np.arange(8)
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, rows_per_tile: int = 1024
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, rows_per_tile: int = 8192
 ) -> DataFrame:
     """For every row: ``doc_id``, its 64-bit ``fingerprint``, and ``component_id``, the smallest id in its group.
 
@@ -46,7 +47,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, rows_per_tile: int = 1024
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, rows_per_tile: int = 8192
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, unchanged: one with the group's smallest id."""
     grouped = _components(_fingerprints(docs, shingle_words), max_distance, rows_per_tile)
@@ -116,23 +117,42 @@ def _simhashes(texts: list[bytes], shingle_words: int) -> pa.Array:
 
 
 def _spanning_links(tiles: pa.Table, max_distance: int) -> pa.RecordBatch:
-    """Compare each row with the later ones of its tile, all tiles in step, and keep one edge per joined fingerprint."""
-    values = tiles["fingerprint"].to_numpy()
-    bounds = np.append(run_starts(tiles["key"].to_numpy(), tiles["tile"].to_numpy()), len(values))
-    tile_end = np.repeat(bounds[1:], np.diff(bounds))
+    """One edge per fingerprint that the links within the tiles join to a lower one.
+
+    With the bits dealt into ``max_distance + 1`` hands, linked fingerprints are equal in at least one. So only rows
+    that are equal in a hand are compared, and only if earlier hands have not connected them already.
+    """
+    bounds = np.append(run_starts(tiles["key"].to_numpy(), tiles["tile"].to_numpy()), len(tiles))
+    tile = owners(bounds)
+    in_company = np.diff(bounds)[tile] > 1
+    tile, values = tile[in_company], tiles["fingerprint"].to_numpy()[in_company]
     distinct, node = np.unique(values, return_inverse=True)
-    root = np.arange(len(distinct))
-    rows = np.arange(len(values))
-    for gap in count(1):
-        rows = rows[rows + gap < tile_end[rows]]
-        if not len(rows):
-            break
-        near = rows[np.bitwise_count((values[rows] ^ values[rows + gap]).view(np.uint64)) <= max_distance]
-        root = _unite(root, node[near], node[near + gap])
+    bits, root = distinct.view(np.uint64), np.arange(len(distinct))
+    for first_bit in range(max_distance + 1):
+        hand = bits[node] & np.uint64(sum(1 << bit for bit in range(first_bit, 64, max_distance + 1)))
+        for left, right in _unconnected_pairs(node, root[node], tile, hand):
+            near = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
+            root = _unite(root, left[near], right[near])
     joined = root != np.arange(len(root))
     return pa.record_batch({"a": distinct[joined], "b": distinct[root[joined]]})
 
 
+def _unconnected_pairs(node: np.ndarray, root: np.ndarray, *key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of nodes with the same ``key`` and different roots, in steps that give each row one further partner."""
+
+    def run_ends(*columns: np.ndarray) -> np.ndarray:
+        bounds = np.append(run_starts(*[column[order] for column in columns]), len(order))
+        return np.repeat(bounds[1:], np.diff(bounds))
+
+    order = np.lexsort((root, *key))
+    nodes = node[order]
+    seekers, partner, end = nodes, run_ends(root, *key), run_ends(*key)
+    while (goes_on := partner < end).any():
+        seekers, partner, end = seekers[goes_on], partner[goes_on], end[goes_on]
+        yield seekers, nodes[partner]
+        partner += 1
+
+
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each node's lowest connected node once the edges are added: roots hook to lower roots, then paths are halved."""
     while (apart := root[left] != root[right]).any():

@@ -38,7 +38,7 @@ def test_every_fingerprint_within_four_bits_shares_a_key(fingerprint):
         assert len(np.unique(owners(bounds)[np.isin(keys, own_keys)])) == len(some_flips)
 
 
-@pytest.mark.parametrize("max_distance, rows_per_tile", [(4, 8), (2, 1024)])
+@pytest.mark.parametrize("max_distance, rows_per_tile", [(4, 8), (4, 8192), (2, 1024), (0, 8)])
 def test_links_connect_a_crowded_family_as_all_pairs_would(spread_spark, max_distance, rows_per_tile):
     rng = np.random.default_rng(4)
     flipped = [rng.choice(64, rng.integers(2, 6), replace=False) for _ in range(600)]
@@ -50,6 +50,16 @@ def test_links_connect_a_crowded_family_as_all_pairs_would(spread_spark, max_dis
     assert lowest_connected(values, links) == lowest_connected(values, close)
 
 
+def test_lone_pairs_are_linked_at_four_bits_and_not_at_five(spark):
+    rng = np.random.default_rng(6)
+    values = rng.integers(-(2**63), 2**63, 4000)
+    flips = [sum(1 << int(bit) for bit in rng.choice(64, 4 + row % 2, replace=False)) for row in range(len(values))]
+    pairs = np.column_stack([values, values ^ np.array(flips, np.uint64).view(np.int64)])
+    table = frame(spark, pairs.reshape(-1, 1).tolist(), "fingerprint long")
+    links = fingerprint_links(table, max_distance=4, rows_per_tile=8192).collect()
+    assert set(map(frozenset, links)) == set(map(frozenset, pairs[::2].tolist()))
+
+
 def test_groups_match_brute_force(spark):
     chain = [" ".join(prose(1, 1300).split()[shift : shift + 1000]) for shift in range(0, 150, 3)]
     others = [*[prose(seed, 50) for seed in range(30)], prose(3, 50).replace(" ", "\n "), prose(9, 20_000)]
