@@ -1,11 +1,13 @@
 """Transducers that undo the disguises of identifiers and remember where each output character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and full stops that look like ASCII characters, and those characters.
 _LOOK_ALIKES = {
@@ -15,10 +17,15 @@ _LOOK_ALIKES = {
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "ABEZHIKMNOPTYX",
     "‐‑‒–−。｡": "-----..",
 }
+# Latin letters that pass for digits, and those digits.
+_DIGIT_LOOK_ALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _REPEATERS = {"double": 2, "triple": 3}
 
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BbEe])")
 _NOT_ASCII = re.compile(r"[^\x00-\x7f\xc0-\xff]")
+_DIGIT_BESIDE_LOOK_ALIKE = re.compile(r"[0-9](?:[.-]?[OoIl]|(?<=[OoIl].)|(?<=[OoIl][.-].))")
+_NUMBER_LIKE = re.compile(r"\b[0-9OoIl]++(?:[.-][0-9OoIl]++)*+\b")
 _DIGIT_WORD = re.compile(
     rf"[^a-z](?=[defnopstz])(?P<word>(?:(?P<repeater>{'|'.join(_REPEATERS)}) )?"
     rf"(?P<name>{'|'.join(_DIGIT_NAMES)}|oh|plus))(?![a-z])"
@@ -79,7 +86,15 @@ Transducer = Callable[[Rewritten], Iterator[Edit]]
 
 def standard_transducers() -> list[Transducer]:
     """In this order, each one also sees the disguises that those before it have uncovered."""
-    return [partial(_homoglyphs, _homoglyph_table()), _spelled_digits, _bracketed_signs, _spaced_dots, _spaced_ats]
+    return [
+        _escapes,
+        partial(_homoglyphs, _homoglyph_table()),
+        _spelled_digits,
+        _bracketed_signs,
+        _spaced_dots,
+        _spaced_ats,
+        _letters_for_digits,
+    ]
 
 
 def normalise(text: str, transducers: Iterable[Transducer]) -> Rewritten:
@@ -89,6 +104,12 @@ def normalise(text: str, transducers: Iterable[Transducer]) -> Rewritten:
     return current
 
 
+def _escapes(current: Rewritten) -> Iterator[Edit]:
+    """Characters written as in HTML, such as ``&#64;``, and the signs of identifiers written as in a URL."""
+    for found in _ESCAPE.finditer(current.text):
+        yield Edit(*found.span(), html.unescape(unquote(found[0])))
+
+
 def _homoglyph_table() -> dict[str, str]:
     """Look-alikes, digits of all scripts, wide and styled forms of ASCII, and invisible characters, which vanish."""
     table = {odd: plain for odds, plains in _LOOK_ALIKES.items() for odd, plain in zip(odds, plains, strict=True)}
@@ -154,6 +175,18 @@ def _spaced_ats(current: Rewritten) -> Iterator[Edit]:
             yield Edit(*found.span(), "@")
 
 
+def _letters_for_digits(current: Rewritten) -> Iterator[Edit]:
+    """``l92.O.2.1`` becomes ``192.0.2.1``. The number must hold a true digit, so words such as "Ill" stay."""
+    # Few texts have such a number, and looking at the digits alone is much faster than at every word.
+    if not _DIGIT_BESIDE_LOOK_ALIKE.search(current.text):
+        return
+    for found in _NUMBER_LIKE.finditer(current.text):
+        if any(map(str.isdigit, found[0])):
+            for at, character in enumerate(found[0], found.start()):
+                if character in _DIGIT_LOOK_ALIKES:
+                    yield Edit(at, at + 1, _DIGIT_LOOK_ALIKES[character])
+
+
 def _lowered(current: Rewritten) -> str:
     """Only A to Z, which keeps every offset."""
     return current.text.encode().lower().decode()

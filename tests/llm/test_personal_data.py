@@ -11,10 +11,11 @@ from tests.llm.oracles import plain_spans
 
 TRANSDUCERS = standard_transducers()
 FRAGMENTS = [*"@.-_+ (aé1", "a@b.c", "25", "256.", "0.", "4111 1111", "4242424242424242", "+1555010", " at ", " dot "]
+DISGUISES = ["one ", "plus ", "[at]", "\u200b", "２", "㎒", "&#64;", "&#1;", "&#xD800;", "%2E", "O", "l"]
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "one ", "plus ", "[at]", "\u200b", "２", "㎒"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS + DISGUISES), max_size=25).map("".join))
 def test_plain_spans_are_those_of_the_straightforward_patterns(text):
     spans = spans_in(text, TRANSDUCERS)
     assert {span[:3] for span in spans if not span.disguised} == plain_spans(text)
@@ -33,6 +34,11 @@ def test_plain_spans_are_those_of_the_straightforward_patterns(text):
         ("email", "ana_at_example_dot_org"),
         ("email", "аnа＠ехаmple．org"),
         ("email", "ana [аt] exam\u200bple.org"),
+        ("email", "&#97;na&#x40;example&period;org"),
+        ("email", "ana%40example.org"),
+        ("ip", "l92.O.2.I7"),
+        ("card", "4l1l 1111 lll1 1111"),
+        ("phone", "%2B1 555 O1O 1234"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "١٩٢.٠.٢.١٧"),
@@ -56,6 +62,7 @@ def test_disguises_map_back_to_their_source_characters(kind, disguise):
         "one or two at the dot. Then",
         "someone stone 4111111111111112",
         "привет, мир",
+        "Ill.lo.I.O and 50%40 &#0; &#9999999;",
     ],
 )
 def test_ordinary_prose_is_left_alone(text):
