@@ -26,10 +26,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_emptied: bool = False) -> DataFrame:
-    """Every row, its ``text`` without the ``repeated_runs`` that reach both ``min_lines`` and ``min_chars``.
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1, drop_emptied: bool = False) -> DataFrame:
+    """Every row, its ``text`` without the ``repeated_runs`` that hold more than white space.
 
-    A blank line or a closing brace thus goes only as part of a longer copy, and a line's first occurrence always stays.
+    By default every later copy of a non-blank line goes, however short; a caller can spare the runs that fall short of
+    ``min_lines`` or ``min_chars``. Blank lines go only with repeated text, and a line's first occurrence stays.
     ``removed_lines`` counts what went and ``removed_runs`` lists it; they replace columns of those names, and all
     others are kept. A null text stays null. A text that loses every line becomes empty, or with ``drop_emptied`` its
     row goes. Rows equal in id and text are one document and get the same result.
@@ -37,7 +38,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_e
     runs = _repeated_runs(docs, with_source=False).where(F.col("n_lines") >= min_lines)
     by_doc = runs.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(first_line, n_lines))) AS runs"))
     run_text = "array_join(slice(lines, r.first_line + 1, r.n_lines), '')"
-    long_enough = f"filter(runs, r -> length({run_text}) >= {min_chars:d})"
+    to_delete = rf"filter(runs, r -> length({run_text}) >= {min_chars:d} AND {run_text} RLIKE r'\S')"
     between_runs = """flatten(zip_with(
         array_prepend(transform(runs, r -> r.first_line + r.n_lines), 0),
         array_append(runs.first_line, size(lines)),
@@ -46,7 +47,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, drop_e
         set_aside(docs, doc=identity())
         .join(by_doc, "doc", "left")
         .withColumn("lines", F.split("own_text", "\n"))
-        .withColumn("runs", F.coalesce(F.expr(long_enough), F.array()))
+        .withColumn("runs", F.coalesce(F.expr(to_delete), F.array()))
         .withColumn("kept", F.expr(between_runs))
     )
     if drop_emptied:

@@ -82,6 +82,14 @@ def test_only_runs_that_reach_both_minimums_are_deleted(spark, tangled):
     ]
 
 
+@pytest.mark.parametrize("line, copies", [("Shared under the same licence.", 30), ("}", 2)])
+def test_later_copies_of_a_short_line_go_and_blank_lines_stay(spark, line, copies):
+    texts = [f"head {n}\n{line}\nbody {n}\n\n \t\r\ntail {n}" for n in range(copies)]
+    assert rows_of(dedup_lines(documents(spark, texts)), "doc_id", "text", "removed_lines") == [
+        (n, text.replace(f"{line}\n", ""), 1) if n else (n, text, 0) for n, text in enumerate(texts)
+    ]
+
+
 def test_odd_rows(spark):
     footer, long_text = "f" * 50, "\n".join(map(str, range(50_000)))
     rows = [
