@@ -7,6 +7,8 @@ queries is searched against a cover tree of the data (see ``cover_tree``).
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave little, and the work then tends
 to that of comparing all pairs, spread over tiles of bounded size.
+
+The trees count in 64 bits. Pairs with a vector too long for that are searched in ``long_vectors``, just as exactly.
 """
 
 import math
@@ -20,38 +22,51 @@ from pyspark.sql import functions as F
 from logtriage.distributed.checkpoints import materialize_as_table
 from logtriage.llm.batches import bounds_of, lists_of, row_slices, struct_of
 from logtriage.llm.cover_tree import NO_SCORE, DualTreeSearch, score_bound
+from logtriage.llm.long_vectors import as_wide_score, long_vector_matches
 from logtriage.llm.vectors import as_matrix, extent, ranked, sample_vectors, search_tiles, usable_vectors, with_floor
 
 # Two vectors whose squared norms are below this have an inner product that fits in 64 bits.
 _MAX_SQUARED_NORM = 9.2e18
 
 
-def quantize(vectors: DataFrame, scale: float) -> DataFrame:
-    """The ``usable_vectors`` with each component ``x`` as ``floor(scale * x)``.
-
-    A vector so long that its scores might not fit in 64 bits is left out.
-    """
-    scaled = usable_vectors(vectors).withColumn("embedding", F.transform("embedding", lambda x: x * float(scale)))
-    fitting = scaled.where(F.expr("aggregate(embedding, 0D, (total, x) -> total + x * x)") < _MAX_SQUARED_NORM)
-    return fitting.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x)))
-
-
 def top_inner_products(
     queries: DataFrame, data: DataFrame, count: int, scale: float, rows_per_tile: int = 4096, max_cells: int = 8192
 ) -> DataFrame:
     """Each query's ``count`` highest scores, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both sides are read through ``quantize``, so rows without an id or a finite vector take no part, repeated rows count
-    once and other columns are ignored. A query never matches its own id, and ties go to the smaller id. Shorter vectors
-    are filled with zeros. The last two parameters only shape the work; ``max_cells`` bounds what every task is sent.
+    Each component ``x`` counts as ``floor(scale * x)``. Rows without an id or a finite vector take no part, repeated
+    rows count once and other columns are ignored. A query never matches its own id, and ties go to the smaller id.
+    Shorter vectors are filled with zeros. Ranks follow the exact scores at any size; a ``score`` that does not fit in
+    64 bits is given as null. The last two parameters only shape the work; ``max_cells`` bounds what every task is sent.
     """
-    data = materialize_as_table(quantize(data, scale))
+    queries, data = _measured(queries, scale), _measured(data, scale)
+    ordinary = _tree_matches(_quantized(queries, scale), _quantized(data, scale), count, rows_per_tile, max_cells)
+    others = long_vector_matches(queries, data, count, scale, rows_per_tile)
+    matches = ordinary.select("query_id", "vec_id", as_wide_score("score").alias("score")).union(others)
+    return ranked(matches, count).withColumn("score", F.col("score.value"))
+
+
+def _measured(vectors: DataFrame, scale: float) -> DataFrame:
+    """The ``usable_vectors``, with ``is_long`` for those whose scores might not fit in 64 bits."""
+    scaled = F.transform("embedding", lambda x: x * float(scale))
+    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
+    return materialize_as_table(usable_vectors(vectors).withColumn("is_long", squared_norm >= _MAX_SQUARED_NORM))
+
+
+def _quantized(vectors: DataFrame, scale: float) -> DataFrame:
+    """The vectors that are not long, as integers."""
+    integers = F.transform("embedding", lambda x: F.floor(x * float(scale)))
+    return vectors.where("NOT is_long").select("vec_id", integers.alias("embedding"))
+
+
+def _tree_matches(queries: DataFrame, data: DataFrame, count: int, rows_per_tile: int, max_cells: int) -> DataFrame:
+    """The ``ranked`` matches among integer vectors whose scores all fit in 64 bits."""
     rows, width = extent(data)
     if not rows:
         return ranked(data.selectExpr("vec_id AS query_id", "vec_id", "0L AS score"), count)
     cells = min(math.ceil(rows / rows_per_tile), max_cells)
     centres = as_matrix(sample_vectors(data, cells, seed=0)["embedding"], width)
-    data, queries = _in_cells(data, centres), _in_cells(quantize(queries, scale), centres)
+    data, queries = _in_cells(data, centres), _in_cells(queries, centres)
 
     def search(query_tile: pa.Table, data_tile: pa.Table) -> pa.Table:
         found = np.zeros((3, 0), np.int64)
