@@ -12,6 +12,7 @@ Steps 3 and 4 are fitted with each training text's own counts left out, so that
 """
 
 import math
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -224,9 +225,9 @@ def _fit_log_odds(training: DataFrame, settings: ToxicitySettings) -> tuple[Toxi
 
 
 def _letter_table() -> np.ndarray:
-    """For each character of the basic plane, its lower case if it is a letter, a mark or a digit, and else 0."""
-    characters = map(chr, range(1 << 16))
-    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in characters], "<u2")
+    """For each code point, its lower case if it is a letter, a mark or a digit, and else 0."""
+    characters = map(chr, range(sys.maxunicode + 1))
+    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in characters], "<u4")
 
 
 class _Tokens:
@@ -234,8 +235,8 @@ class _Tokens:
 
     def __init__(self, texts: list[bytes], letters: np.ndarray):
         characters, self._text_starts = code_points(texts)
-        folded = letters.take(characters, mode="clip")
-        self._two_byte_text = folded.tobytes()
+        folded = letters.take(characters)
+        self._four_byte_text = folded.tobytes()
         self._starts, self._ends = spans_of(folded > 0)
         self.bounds = np.searchsorted(self._starts, self._text_starts)
 
@@ -245,14 +246,14 @@ class _Tokens:
         return self._starts - origins, self._ends - origins
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(self._two_byte_text, 2 * self._starts, 2 * self._ends) & ~1
+        return span_hashes(self._four_byte_text, 4 * self._starts, 4 * self._ends) & ~1
 
     def stems(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length, the numbers of the longer tokens and the hashes of their stems."""
         for length in _STEM_LENGTHS:
             longer = np.flatnonzero(self._ends - self._starts > length)
-            starts = 2 * self._starts[longer]
-            yield longer, span_hashes(self._two_byte_text, starts, starts + 2 * length) | 1
+            starts = 4 * self._starts[longer]
+            yield longer, span_hashes(self._four_byte_text, starts, starts + 4 * length) | 1
 
 
 def _distinct_keys(texts: list[bytes], letters: np.ndarray) -> Keys:

@@ -68,6 +68,25 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert found.score > 0.5
 
 
+def test_letters_beyond_the_basic_plane_are_learned_and_located(spark):
+    def written(text: str, first_letter: int) -> str:
+        return text.translate({ord("a") + number: first_letter + number for number in range(26)})
+
+    # Made up for the test: the invented texts, letter by letter in other alphabets.
+    adlam, adlam_capitals, bold, ideographs = 0x1E922, 0x1E900, 0x1D41A, 0x2E922
+    labels = [(number, int(number % 6 == 0)) for number in range(400)]
+    texts = [written(insulting(number) if label else prose(number, 80), adlam) for number, label in labels]
+    model = fit_toxicity(documents(spark, texts), frame(spark, labels, LABELS))
+
+    passage = written("zlurg grobniks fnarx", adlam_capitals)
+    text = written(f"😀 {prose(1000, 40)} {passage} {prose(1001, 40)}", adlam)
+    # These ideographs differ from the Adlam letters only above their lowest two bytes.
+    toxic, *unseen = assess(spark, model, [text, *[written("zlurg fnarx", first) for first in (bold, ideographs)]])
+    assert [text[found.start : found.end] for found in toxic.passages] == [passage]
+    assert toxic.n_tokens == 83 and toxic.score > 0.5
+    assert [(found.n_tokens, found.passages) for found in unseen] == [(2, []), (2, [])]
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, [None, 1] * 7), "toxicity", "label", "score")
     rows = score_toxicity(docs, model).collect()
