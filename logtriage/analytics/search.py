@@ -35,7 +35,8 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, broadcast_bytes:
     """For each issue, how many container logs, attempts and unsuccessful attempts contain its ``phrase``.
 
     The logs are read once. The catalogue is measured and joined in as lists of about ``broadcast_bytes``; it is
-    broadcast only if one list holds it all.
+    broadcast only if one list holds it all. Otherwise the containers are dealt to as many salts as there are shuffle
+    partitions and every list is repeated for each salt, so the logs are spread over many tasks either way.
     """
     phrases = issues.where("phrase <> ''").select("phrase").distinct()
     size = phrases.agg(F.sum(F.octet_length("phrase") + _BYTES_PER_ARRAY_ELEMENT)).first()[0] or 0
@@ -43,12 +44,19 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, broadcast_bytes:
     catalogue = phrases.groupBy(F.pmod(F.hash("phrase"), lists).alias("list_no")).agg(
         F.collect_list("phrase").alias("phrases")
     )
-    listed = sections.withColumn("list_no", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
-    reach = _phrase_reach(listed.join(F.broadcast(catalogue) if lists == 1 else catalogue, "list_no"))
+    salts = 1 if lists == 1 else int(sections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark's size estimate ignores the repeats, so left to itself it might broadcast all of them.
+    salted = _repeated(catalogue, "salt", salts).hint("broadcast" if lists == 1 else "merge")
+    listed = _repeated(sections.withColumn("salt", F.pmod(F.xxhash64(*CONTAINER), salts)), "list_no", lists)
+    reach = _phrase_reach(listed.join(salted, ["list_no", "salt"]))
     counts = ["containers", "attempts", "diagnosed_attempts"]
     return issues.join(reach, "phrase", "left").select("issue_id", *counts).fillna(0, counts)
 
 
+def _repeated(rows: DataFrame, number: str, times: int) -> DataFrame:
+    return rows.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
+
+
 def _phrase_reach(sections: DataFrame) -> DataFrame:
     found = F.filter("phrases", lambda phrase: F.contains("log_text", phrase)).alias("found")
     summaries = summarize_sections(sections, "list_no", found, *signal_columns("succeeded"))

@@ -2,6 +2,9 @@
 
 from itertools import groupby
 
+from pyspark.sql import functions as F
+
+from logtriage.analytics import search
 from logtriage.analytics.search import known_issue_matches
 from logtriage.operators.bundles import bundle_parts
 from logtriage.plans.inputs import Inputs
@@ -14,6 +17,21 @@ def test_a_long_catalogue_is_joined_in_several_lists_to_the_same_result(spark, f
     assert_matches(matches, stated("known_issue_matches", folders["messy"]))
 
 
+def test_every_list_of_a_long_catalogue_is_searched_in_several_tasks(spread_spark, folders, monkeypatch):
+    tasks, phrase_reach = [], search._phrase_reach
+
+    def watched(joined):
+        placed = joined.withColumn("task", F.spark_partition_id())
+        tasks.extend(count for _, count in placed.groupBy("list_no").agg(F.count_distinct("task")).collect())
+        return phrase_reach(joined)
+
+    monkeypatch.setattr(search, "_phrase_reach", watched)
+    inputs = Inputs(spread_spark, folders["messy"])
+    matches = known_issue_matches(inputs.sections, inputs.table("known_issues"), broadcast_bytes=100)
+    assert len(tasks) > 1 and min(tasks) > 2
+    assert_matches(matches, stated("known_issue_matches", folders["messy"]))
+
+
 def test_bundle_parts_join_up_to_the_whole_bundle(spread_spark, folders):
     bundles = {row[:3]: row[-1] for row in stated("attempt_log_bundles", folders["messy"]).fetchall()}
     rows = rows_of(bundle_parts(Inputs(spread_spark, folders["messy"]).sections, part_bytes=500))
