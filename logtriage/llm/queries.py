@@ -11,7 +11,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtriage.llm.collocations import mine_collocations
 from logtriage.llm.exact_search import top_inner_products
+from logtriage.llm.filter_audit import audit_orders, filter_outcomes
 from logtriage.llm.language_scores import language_scores
 from logtriage.llm.line_dedup import dedup_lines
 from logtriage.llm.mixing import Recipe, mix_sources
@@ -35,6 +37,14 @@ RECIPE = Recipe(
     max_epochs=2,
 )
 
+# When a text is too short, too repetitive, too loud or marked up. The fifth filter, E, removes exact copies.
+CLEANING_FILTERS = {
+    "A": "size(words) < 50",
+    "B": "100L * size(array_distinct(words)) < 65L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 5L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that the corpus has shown before."""
@@ -116,6 +126,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what the five cleaning filters keep and remove at every step of every order."""
+    outcomes = filter_outcomes(read_table(spark, data_dir, "documents"), CLEANING_FILTERS, "E", part=F.col("source"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    marks = labels.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_orders(outcomes.join(marks, "doc_id", "left"), losses)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
