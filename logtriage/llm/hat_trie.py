@@ -64,7 +64,7 @@ class HashContainer:
 
 
 class HatTrie:
-    """A node that branches on the word at ``depth``. Child ``i`` takes the ids from fence ``i - 1`` up to fence ``i``."""
+    """A node that branches on the word at ``depth``. Each fence is the lowest id of the child to its right."""
 
     def __init__(self, burst_size: int, depth: int = 0):
         self._burst_size = burst_size

@@ -27,6 +27,7 @@ WITH pieces AS (
     JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM weakest JOIN totals USING (lang)
 QUALIFY rank <= 2000

@@ -3,11 +3,15 @@
 import base64
 import os
 import re
+import struct
+from collections import defaultdict
+from itertools import count
 from pathlib import Path
 
 import tiktoken
 import xxhash
 
+from logtriage.llm.mixing import Recipe
 from logtriage.llm.queries import RANK_FILE
 from logtriage.llm.tokenizer import SPLIT_PATTERN
 
@@ -40,3 +44,55 @@ def simhash(text: str | None) -> int:
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
     hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
+
+
+def leaves_of(docs: list[dict], recipe: Recipe) -> dict[tuple, list[tuple]]:
+    """The id, text and number of tokens of the documents of each domain, language and source."""
+    leaves = defaultdict(list)
+    for doc in docs:
+        if tokens := len((doc["text"] or "").encode().split()):
+            domain = recipe.domains.get(doc["source"], recipe.other_domain)
+            leaves[domain, doc["lang"], doc["source"]].append((doc["doc_id"], doc["text"], tokens))
+    return leaves
+
+
+def exact_budgets(leaves: dict[tuple, list[tuple]], recipe: Recipe) -> dict[tuple, float]:
+    """Deal the corpus's size out by weight, take out the children that cannot supply their share, and deal again."""
+
+    def tokens(node: tuple) -> int:
+        return sum(size for leaf, docs in leaves.items() if leaf[: len(node)] == node for *_, size in docs)
+
+    def deal(node: tuple, budget: float) -> dict[tuple, float]:
+        if len(node) == 3:
+            return {node: budget}
+        weights = recipe.weights(["domain", "lang", "source"][len(node)])
+        children = {leaf[: len(node) + 1] for leaf in leaves if leaf[: len(node)] == node}
+        shares = {}
+        while open_children := children - set(shares):
+            unit = (budget - sum(shares.values())) / sum(weights.get(child[-1], 1) for child in open_children)
+            fair = {child: unit * weights.get(child[-1], 1) for child in open_children}
+            supply = {child: recipe.max_epochs * tokens(child) for child in open_children}
+            shares |= {child: supply[child] for child in fair if supply[child] < fair[child]} or fair
+        return {leaf: given for child, share in shares.items() for leaf, given in deal(child, share).items()}
+
+    return deal((), tokens(()))
+
+
+def readings(docs: list[tuple], budget: int, seed: int) -> list[tuple]:
+    """The id, epoch, draw and tokens of each reading, going through one leaf's documents until its budget is spent."""
+
+    def draw(epoch: int, doc_id: int, text: str) -> int:
+        state = 42
+        for field in (struct.pack("<i", seed), struct.pack("<q", epoch), struct.pack("<q", doc_id)):
+            state = xxhash.xxh64_intdigest(field, state)
+        state = xxhash.xxh64_intdigest(struct.pack("<Q", xxhash.xxh64_intdigest(text.encode(), 42)), state)
+        return state - (state >> 63 << 64)
+
+    read = []
+    for epoch in count():
+        in_order = sorted((draw(epoch, doc_id, text), doc_id, tokens) for doc_id, text, tokens in docs)
+        for place, doc_id, tokens in in_order:
+            if budget <= 0:
+                return read
+            read.append((doc_id, epoch, place, min(tokens, budget)))
+            budget -= tokens

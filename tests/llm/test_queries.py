@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from importlib.resources import files
 
 import duckdb
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logtriage.llm import queries
-from tests.llm.oracles import library_encoding, plain_spans, simhash
+from tests.llm.oracles import exact_budgets, leaves_of, library_encoding, plain_spans, readings, simhash
 from tests.support import assert_matches, rows_of
 
 
@@ -27,7 +28,7 @@ def texts(data_dir) -> dict[int, str]:
 
 def stated(name: str, data_dir: str, **more_tables: pa.Table) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "labels"):
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     for table, rows in more_tables.items():
         connection.register(table, rows)
@@ -46,6 +47,38 @@ def test_exact_top_matches(spark, data_dir):
     assert_matches(queries.exact_top_matches(spark, data_dir), stated("exact_top_matches", data_dir))
 
 
+def test_filter_interactions(spark, data_dir):
+    assert_matches(queries.filter_interactions(spark, data_dir), stated("filter_interactions", data_dir))
+
+
+def test_top_collocations(spark, test_data):
+    data_dir = str(test_data / "sf0.1")
+    assert_matches(queries.top_collocations(spark, data_dir), stated("top_collocations", data_dir))
+
+
+def test_deduplicated_lines(spark, data_dir, texts):
+    seen, expected = set(), []
+    for doc_id in sorted(texts):
+        lines = texts[doc_id].split("\n")
+        expected.append([line for line in lines if line.encode().strip() and not (line in seen or seen.add(line))])
+    rows = rows_of(queries.deduplicated_lines(spark, data_dir), "doc_id", "text", "n_chars")
+    assert [[line for line in text.split("\n") if line.encode().strip()] for _, text, _ in rows] == expected
+    assert all(n_chars == len(text) for _, text, n_chars in rows)
+
+
+def test_source_mixture(spark, data_dir):
+    docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    rows = queries.source_mixture(spark, data_dir).collect()
+    spent = Counter()
+    for row in rows:
+        spent[row.domain, row.lang, row.source] += row.budgeted_tokens
+    leaves = leaves_of(docs, queries.RECIPE)
+    # Each of the three levels rounds to whole tokens.
+    assert dict(spent) == pytest.approx(exact_budgets(leaves, queries.RECIPE), abs=3)
+    expected = [read for leaf in leaves for read in readings(leaves[leaf], spent[leaf], queries.RECIPE.seed)]
+    assert sorted((row.doc_id, row.epoch, row.draw, row.budgeted_tokens) for row in rows) == sorted(expected)
+
+
 def test_word_frequency_scores(spark, data_dir, texts):
     folds = pa.table({"doc_id": list(texts), "held_out": [fold(doc_id, 7) == 2 for doc_id in texts]})
     expected = stated("word_frequency_scores", data_dir, folds=folds)
