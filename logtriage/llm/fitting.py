@@ -27,13 +27,13 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def fit_logistic(values: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
-    """The slope and intercept of a logistic regression on one variable. The ridge keeps both finite."""
+def fit_logistic(values: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
+    """Slope and intercept of a logistic regression, each row weighing its ``counts``. The ridge keeps both finite."""
     design = np.column_stack([values, np.ones(len(values))])
     weights = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(design @ weights)
-        curvature = (design.T * predicted * (1 - predicted)) @ design + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (predicted - labels) + ridge * weights)
+        curvature = (design.T * counts * predicted * (1 - predicted)) @ design + ridge * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (counts * (predicted - labels)) + ridge * weights)
         weights -= step / max(1.0, np.abs(step).max())
     return float(weights[0]), float(weights[1])

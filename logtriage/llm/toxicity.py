@@ -27,12 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
-from logtriage.distributed.ordered import top_rows
 from logtriage.llm.batches import bounds_of, lists_of, owners, run_sums, struct_of
 from logtriage.llm.documents import labelled_sample
 from logtriage.llm.fitting import fit_logistic, sigmoid
+from logtriage.llm.near_copies import discount_near_copies
 from logtriage.llm.tallies import count_keys
-from logtriage.llm.texts import Keys, code_points, per_text, scramble, span_hashes, spans_of, word_hashes
+from logtriage.llm.texts import Keys, code_points, per_text, span_hashes, spans_of
 
 # Scores are added up as whole numbers of this unit, so that a sum never depends on the texts before it.
 _UNITS_PER_NAT = 1 << 16
@@ -43,7 +43,6 @@ _LEAST_DRIFT_NATS = 0.02
 # A stem is the start of a longer token. Harmless words can share it, so it needs high log-odds to count.
 _STEM_LENGTHS = range(3, 8)
 _LEAST_STEM_NATS = 3.0
-_SHINGLE_WORDS = 5
 
 _RESULT_TYPE = """score double, evidence double, n_tokens long,
     passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"""
@@ -54,14 +53,13 @@ class ToxicitySettings:
     """At most ``max_training_rows`` labelled documents are learned from, each of them whole.
 
     The prior adds ``prior_texts`` texts to every token, shared by the classes in proportion to their size. A token
-    whose log-odds lie within ``min_z`` standard errors of zero, or that is not among the ``max_lexicon`` clearest,
-    counts as ordinary. Passages are reported up to a p-value of ``significance``.
+    whose log-odds lie within ``min_z`` standard errors of zero counts as ordinary; all others of the sample make up the
+    lexicon. Passages are reported up to a p-value of ``significance``.
     """
 
     max_training_rows: int = 50_000
     prior_texts: float = 2.0
     min_z: float = 3.5
-    max_lexicon: int = 200_000
     significance: float = 0.01
     seed: int = 0
 
@@ -121,30 +119,30 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) mark 0 or 1. Without any, all scores are 0.5.
 
-    A token counts once per text, and near copies mostly count as one text; else the ordinary words of a much-copied
-    toxic text would all look toxic.
+    Every sampled row is learned from. A token counts once per text, and a passage that verified near copies share
+    counts once for them all (see ``near_copies``); else the ordinary words of a much-copied toxic text would look
+    toxic.
     """
-    sample = labelled_sample(docs, labels, settings.max_training_rows, settings.seed)
-    families = sample.withColumn("family", per_text(_min_hashes, "long"))
-    training = materialize_as_table(top_rows(families, ["family", "label"], ["draw"], 1, "n").select("text", "label"))
-    model, as_unseen = _fit_log_odds(training, settings)
+    training = discount_near_copies(labelled_sample(docs, labels, settings.max_training_rows, settings.seed))
+    model, as_unseen = _fit_log_odds(training.selectExpr("own_text AS text", "label"), settings)
 
     def unseen(label: int, **fitted: float) -> DataFrame:
         assessment = replace(model, log_odds=as_unseen[label], **fitted).assessment()
-        return training.where(F.col("label") == label).select("label", assessment.alias("found"))
+        return training.where(F.col("label") == label).select("label", "weight", assessment.alias("found"))
 
     tokens, segments, total = unseen(0).selectExpr(
-        "nvl(sum(found.n_tokens), 0)",
-        "nvl(sum(size(found.passages)), 0)",
-        "nvl(sum(aggregate(found.passages.log_odds, 0D, (total, each) -> total + each)), 0)",
+        "nvl(sum(weight * found.n_tokens), 0)",
+        "nvl(sum(weight * size(found.passages)), 0)",
+        "nvl(sum(weight * aggregate(found.passages.log_odds, 0D, (total, each) -> total + each)), 0)",
     ).first()
     # Maximum likelihood, with one imagined segment that keeps the law defined where clean texts have none.
     law = {
         "segments_per_token": (segments + 1) / (tokens + 1),
         "decay": (segments + 1) / (total - segments * _LEAST_SEGMENT_NATS + 1),
     }
-    seen = unseen(0, **law).union(unseen(1, **law)).select("found.evidence", "label").toArrow().sort_by("evidence")
-    slope, intercept = fit_logistic(np.log1p(seen["evidence"].to_numpy()), seen["label"].to_numpy())
+    seen = unseen(0, **law).union(unseen(1, **law)).select("found.evidence", "label", "weight").toArrow()
+    evidence, label, weight = [column.to_numpy() for column in seen.sort_by("evidence").columns]
+    slope, intercept = fit_logistic(np.log1p(evidence), label, weight)
     return replace(model, significance=settings.significance, slope=max(slope, 0.0), intercept=intercept, **law)
 
 
@@ -152,7 +150,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with ``toxicity``, which replaces a column of that name. Only the text is read.
 
     The struct holds the probability ``score`` and all significant ``passages``, in order, by code points with the end
-    excluded. A null or empty text has no passages and the lowest score.
+    excluded. A null or empty text has no passages and the lowest score, and a very long one is scanned whole. Equal
+    texts tie, so repeated rows stay repeated with one score. An empty table gives no rows.
     """
     return docs.withColumn("toxicity", model.assessment())
 
@@ -212,9 +211,8 @@ def _fit_log_odds(training: DataFrame, settings: ToxicitySettings) -> tuple[Toxi
     lexicon = (
         counts.withColumns({name: F.when(z >= settings.min_z, log_odds) for name, (log_odds, z) in variants.items()})
         .where(F.coalesce(*variants).isNotNull())
-        .orderBy(variants["whole"][1].desc(), "key")
-        .limit(settings.max_lexicon)
         .toArrow()
+        .sort_by("key")
         .to_pandas()
     )
     telling = lexicon[lexicon["whole"].notna() & (lexicon["key"] % 2 == 0)]
@@ -262,10 +260,3 @@ def _distinct_keys(texts: list[bytes], letters: np.ndarray) -> Keys:
     by_kind = [np.split(keys, bounds[1:-1]) for keys, bounds in (Keys(tokens.hashes(), tokens.bounds), *kinds)]
     distinct = [pd.unique(np.concatenate(of_text)) for of_text in zip(*by_kind)]
     return Keys(np.concatenate(distinct), bounds_of([len(each) for each in distinct]))
-
-
-def _min_hashes(texts: list[bytes]) -> pa.Array:
-    """The least hash of each text's shingles, which near copies are likely to share."""
-    words, bounds = word_hashes([text + b" ." * _SHINGLE_WORDS for text in texts])
-    shingles = scramble(np.convolve(words, 3 ** np.arange(_SHINGLE_WORDS), "valid")).view(np.int64)
-    return pa.array([shingles[start : max(end - _SHINGLE_WORDS, start + 1)].min() for start, end in pairwise(bounds)])

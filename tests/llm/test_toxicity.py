@@ -1,13 +1,17 @@
+import math
 import random
+import re
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from logtriage.llm.near_copies import discount_near_copies
 from logtriage.llm.toxicity import Segment, fit_toxicity, maximal_segments, score_toxicity
 from tests.llm.corpus import LABELS, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, rows_of
 
 # Made-up insults.
 INSULTS = ["grobnik", "zlurg", "fnarx", "quibbok"]
@@ -55,6 +59,72 @@ def test_held_out_texts(spark, model):
     assert sum(found.score >= 0.5 for found in clean) <= 2
 
 
+@pytest.mark.parametrize("footer_words", [200, 2000])
+def test_short_texts_under_one_long_footer_are_all_learned_from(spark, footer_words):
+    footer = prose(-1, footer_words)
+
+    def posted(seed: int, is_toxic: bool) -> str:
+        insults = random.Random(seed).sample(INSULTS, 2) * is_toxic
+        return " ".join([prose(seed, 18), *insults, footer])
+
+    labels = [(seed, int(seed % 6 == 0)) for seed in range(600)]
+    model = fit_toxicity(documents(spark, [posted(*label) for label in labels]), frame(spark, labels, LABELS))
+    clean, toxic = [assess(spark, model, [posted(seed, label) for seed in range(1000, 1100)]) for label in (0, 1)]
+    assert sum(found.score >= 0.5 for found in toxic) >= 95
+    assert sum(found.score >= 0.5 for found in clean) <= 2
+
+
+def test_every_row_is_kept_and_only_verified_copies_are_discounted(spark):
+    original = " ".join(f"w{number}" for number in range(196))
+    unlike = [f"{original} {prose(seed, 60)}" for seed in range(5)]
+    texts = [original, original, f"{original} a b c d", *unlike, None]
+    sample = frame(spark, [(text, 1, draw) for draw, text in enumerate(texts)], "text string, label int, draw long")
+    whole = [(text, text, 1) for text in [original, *unlike, None]]
+    expected = [*whole, (original, "", pytest.approx(1 / 3)), (texts[2], "a b c d", pytest.approx(0.02 + 0.98 / 3))]
+    rows = rows_of(discount_near_copies(sample), "text", "own_text", "weight")
+    assert len(rows) == len(expected) and all(row in rows for row in expected)
+
+
+def test_log_odds_p_values_and_scores_follow_their_definitions(spark):
+    """The made-up words have at most three letters, and so no stems."""
+    rng = random.Random(5)
+
+    def drawn(label: int) -> str:
+        words = [f"w{rng.randrange(99)}" for _ in range(20)] + rng.sample(["ugh", "bah", "fie"], 2) * label
+        return " ".join(rng.sample(words, len(words)) + ["ugh"] * (rng.random() < 0.03))
+
+    labels = [(number, int(number % 5 == 0)) for number in range(400)]
+    texts = [drawn(label) for _, label in labels]
+    model = fit_toxicity(documents(spark, texts), frame(spark, labels, LABELS))
+
+    clean, toxic = Counter(), Counter()
+    for number, label in labels:
+        (toxic if label else clean).update(set(texts[number].split()))
+    sizes = clean.total() + 1, toxic.total() + 1
+    telling = {}
+    for word in clean | toxic:
+        in_clean, in_toxic = [counts[word] + 2 * size / sum(sizes) for counts, size in zip((clean, toxic), sizes)]
+        log_odds = math.log(in_toxic / sizes[1]) - math.log(in_clean / sizes[0])
+        if abs(log_odds) >= 3.5 * math.sqrt(1 / in_toxic + 1 / in_clean):
+            telling[word] = log_odds
+    rest = [math.log(1 - sum(counts[word] for word in telling) / size) for counts, size in zip((clean, toxic), sizes)]
+
+    held_out = [drawn(number % 2) for number in range(20)]
+    for text, found in zip(held_out, assess(spark, model, held_out)):
+        words = list(re.finditer(r"\w+", text))
+        units = [round(65536 * telling.get(word[0], rest[1] - rest[0])) for word in words]
+        passages, evidence = [], 0
+        for first, last in best_segments_recursively(units, 0, len(units)):
+            nats = sum(units[first : last + 1]) / 65536
+            by_chance = model.segments_per_token * len(words) * math.exp(-model.decay * (nats - 1))
+            evidence += max(-math.log(by_chance), 0)
+            if (p_value := -math.expm1(-by_chance)) <= 0.01:
+                passages.append(pytest.approx((words[first].start(), words[last].end(), nats, p_value)))
+        assert list(map(tuple, found.passages)) == passages
+        assert found.score == pytest.approx(1 / (1 + math.exp(-model.slope * math.log1p(evidence) - model.intercept)))
+    assert set(telling) == {"ugh", "bah", "fie"}
+
+
 def test_unseen_forms_of_a_toxic_stem_are_toxic(spark, model):
     [found] = assess(spark, model, [f"{prose(1, 50)} blarging blarged"])
     assert found.score > 0.5
