@@ -6,8 +6,9 @@ rule, and mixes that with its child's prediction by how well each explained the
 Bayesian average over all ways to prune the tree. The model ignores the case of A to Z, and is fixed after training.
 
 The corpus is reduced to counts of *grams*, a byte with its full context. Subtrees under different pairs of nearest
-bytes share nothing, so Spark spreads them over the tasks. The size of one is limited by the alphabet, not by the
-corpus. Only the two top levels, at most 65,535 nodes, are put together in one place.
+bytes share nothing, so Spark spreads them over the tasks. A context that has too many grams for one task is *crowded*,
+and each of its longer contexts heads a subtree instead. Only the nodes above the subtrees are put together in one
+place: 65,535 at most on the two top levels, and on each other level 255 for each of at most 1,024 crowded contexts.
 """
 
 import math
@@ -18,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,23 +33,20 @@ BOUNDARY = b"\xff"
 
 _SUBTREE_DEPTH = 2
 _MAX_DEPTH = 6
+_MAX_CROWDED_CONTEXTS = 1024
 
 
-def context_tree_model(docs: DataFrame, is_training: Column, depth: int) -> KeyModel:
+def context_tree_model(docs: DataFrame, is_training: Column, depth: int, subtree_grams: int) -> KeyModel:
     """Learn from the training rows, with ``depth`` bytes of context, and predict every gram that ``docs`` hold."""
     if not _SUBTREE_DEPTH <= depth <= _MAX_DEPTH:
         raise ValueError(f"The depth must be from {_SUBTREE_DEPTH} to {_MAX_DEPTH} bytes, not {depth}.")
     grams_of = partial(_grams, depth=depth)
-    subtrees = (
-        materialize_as_table(count_keys(docs, grams_of, is_training))
-        .withColumn("subtree", F.shiftright("key", 8 * (depth + 1 - _SUBTREE_DEPTH)))
-        .repartitionByRange("subtree")
-        .sortWithinPartitions("key")
-    )
+    counts = materialize_as_table(count_keys(docs, grams_of, is_training))
+    subtrees = with_subtree(counts, depth, subtree_grams).repartitionByRange("subtree").sortWithinPartitions("key")
     top_levels = _top_levels(subtrees, depth)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in whole_groups(batches, "subtree"):
+        for grams in _whole_subtrees(batches):
             log10_p = sum(np.log10(_predict_bit(grams, bit_no, depth, top_levels)) for bit_no in range(8))
             known = grams["marked_uses"].to_numpy() > 0
             yield from pa.table(dict(key=grams["key"], uses=grams["uses"], known=known, log10_p=log10_p)).to_batches()
@@ -56,6 +55,25 @@ def context_tree_model(docs: DataFrame, is_training: Column, depth: int) -> KeyM
     return KeyModel(grams_of, materialize_as_table(table))
 
 
+def with_subtree(grams: DataFrame, depth: int, subtree_grams: int) -> DataFrame:
+    """Add each gram's ``subtree``, which sorts like its ``key``, and the ``root_depth`` of that subtree.
+
+    No subtree has more than ``subtree_grams`` grams, or 1/1,024 of all if that is more, unless it is a single context.
+    """
+
+    def context(length: int | str) -> str:
+        return f"shiftleft(shiftright(key, 8 * ({depth + 1} - {length})), 8 * ({depth + 1} - {length}))"
+
+    lengths = range(_SUBTREE_DEPTH, depth + 1)
+    most = max(subtree_grams, grams.count() // _MAX_CROWDED_CONTEXTS)
+    by_length = grams.withColumn("length", F.explode(F.lit(list(lengths))))
+    sizes = by_length.groupBy("length", F.expr(context("length"))).count()
+    crowded = sizes.where(f"length < {depth} AND count > {most}").collect()
+    is_crowded = [F.expr(context(length)).isin([row[1] for row in crowded if row[0] == length]) for length in lengths]
+    rooted = grams.withColumn("root_depth", _SUBTREE_DEPTH + sum(each.cast("int") for each in is_crowded))
+    return rooted.withColumn("subtree", F.expr(context("root_depth")))
+
+
 class _Level(NamedTuple):
     """The nodes of one depth, in order of ``path``: the leading bits of the byte, then the context."""
 
@@ -75,26 +93,38 @@ def _grams(texts: list[bytes], depth: int) -> Keys:
     return Keys(((windows & ((1 << 8 * depth) - 1)) << 8) | ((windows >> 8 * depth) & 0xFF), bounds)
 
 
+def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole subtrees that have the same ``root_depth``."""
+    for grams in whole_groups(batches, "subtree"):
+        for root_depth in grams["root_depth"].unique():
+            yield grams.filter(pc.equal(grams["root_depth"], root_depth))
+
+
 def _top_levels(subtrees: DataFrame, depth: int) -> list[_Level]:
-    """The nodes with one byte of context and with none, from the roots of all subtrees."""
+    """The nodes above the subtrees, by depth, from the subtrees' roots."""
 
     def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in whole_groups(batches, "subtree"):
+        for grams in _whole_subtrees(batches):
             for bit_no in range(8):
                 *_, (root, _) = _subtree_levels(grams, bit_no, depth)
-                columns = [root.path >> 8, root.zeros, root.ones, root.log_weighted]
-                yield pa.record_batch(columns, names=["path", "zeros", "ones", "log"])
+                columns = [pa.repeat(grams["root_depth"][0], len(root.path)), *_for_parents(root)]
+                yield pa.record_batch(columns, names=["root_depth", "path", "zeros", "ones", "log"])
 
-    sums = subtrees.mapInArrow(roots, "path long, zeros long, ones long, log double").groupBy("path")
-    nodes = sums.sum("zeros", "ones", "log").toArrow().sort_by("path")
-    one_byte = _weigh(*[column.to_numpy() for column in nodes.columns])
-    return [one_byte, _parents(one_byte)[0]]
+    rows = subtrees.mapInArrow(roots, "root_depth int, path long, zeros long, ones long, log double")
+    sums = rows.groupBy("root_depth", "path").sum("zeros", "ones", "log").toArrow()
+    levels: list[_Level] = []
+    for below in range(depth, 0, -1):
+        of_roots = [column.to_numpy() for column in sums.filter(pc.equal(sums["root_depth"], below)).columns[1:]]
+        columns = [np.concatenate(parts) for parts in zip(of_roots, *map(_for_parents, levels[:1]))]
+        order = np.argsort(columns[0], kind="stable")
+        levels.insert(0, _summed(*[column[order] for column in columns])[0])
+    return levels
 
 
 def _predict_bit(grams: pa.Table, bit_no: int, depth: int, top_levels: list[_Level]) -> np.ndarray:
     """The probability of one bit of each gram's byte, mixed from its deepest node up to the root."""
     levels = list(_subtree_levels(grams, bit_no, depth))
-    for top in top_levels:
+    for top in reversed(top_levels[: depth + 1 - len(levels)]):
         below, node = levels[-1]
         levels.append((top, np.searchsorted(top.path, below.path >> 8)[node]))
     is_one = _bit(grams, bit_no)
@@ -119,8 +149,8 @@ def _subtree_levels(grams: pa.Table, bit_no: int, depth: int) -> Iterator[tuple[
     node = np.empty(len(keys), np.int64)
     node[order] = owners(np.append(starts, len(keys)))
     yield level, node
-    for _ in range(depth - _SUBTREE_DEPTH):
-        level, parent = _parents(level)
+    for _ in range(depth - grams["root_depth"][0].as_py()):
+        level, parent = _summed(*_for_parents(level))
         node = parent[node]
         yield level, node
 
@@ -129,11 +159,15 @@ def _bit(grams: pa.Table, bit_no: int) -> np.ndarray:
     return (grams["key"].to_numpy() >> (7 - bit_no)) & 1
 
 
-def _parents(level: _Level) -> tuple[_Level, np.ndarray]:
-    """The level above, and each node's place in it."""
-    paths = level.path >> 8
+def _for_parents(level: _Level) -> list[np.ndarray]:
+    """The path of each node's parent, and the three values that the parent adds up."""
+    return [level.path >> 8, level.zeros, level.ones, level.log_weighted]
+
+
+def _summed(paths: np.ndarray, *values: np.ndarray) -> tuple[_Level, np.ndarray]:
+    """The level of the parents with these sorted paths, and each child's place in it."""
     starts = run_starts(paths)
-    sums = [np.add.reduceat(values, starts) for values in (level.zeros, level.ones, level.log_weighted)]
+    sums = [np.add.reduceat(of_children, starts) for of_children in values]
     return _weigh(paths[starts], *sums), owners(np.append(starts, len(paths)))
 
 

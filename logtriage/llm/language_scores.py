@@ -14,7 +14,9 @@ from logtriage.llm.texts import Keys, word_hashes
 _END_WORD = b"\xff"
 
 
-def language_scores(docs: DataFrame, is_training: Column, depth: int = 4, broadcast_keys: int = 500_000) -> DataFrame:
+def language_scores(
+    docs: DataFrame, is_training: Column, depth: int = 4, broadcast_keys: int = 500_000, subtree_grams: int = 16_384
+) -> DataFrame:
     """Score every whole text under two models learned from all rows for which ``is_training`` is true.
 
     Both ignore the case of A to Z. There is one result per row: ``doc_id``, ``is_training`` and
@@ -24,8 +26,10 @@ def language_scores(docs: DataFrame, is_training: Column, depth: int = 4, broadc
     * by add-one word frequencies, as a baseline: ``word_log10_p``, ``n_tokens`` (the words and one end), ``n_known``
       (those seen in training) and ``train_tokens``. Words are compared by a 64-bit hash.
 
-    A null text is empty and is scored for its end alone. A null condition means no training. Repeated rows and rows
-    without an id count like any other. Without training rows, every byte costs eight bits. Other columns are ignored.
+    A null text is empty and is scored for its end alone, and a very long one is scored whole. A null condition means no
+    training. Repeated rows and rows without an id count like any other, and equal texts tie. Without training rows,
+    every byte costs eight bits. An empty table gives no rows, and other columns are ignored whatever their names.
+    ``broadcast_keys`` and ``subtree_grams`` bound what one task holds, and change no score.
     """
     word_counts = materialize_as_table(count_keys(docs, _tokens, is_training))
     train_tokens, vocabulary = word_counts.selectExpr("nvl(sum(marked_uses), 0)", "count_if(marked_uses > 0)").first()
@@ -35,7 +39,8 @@ def language_scores(docs: DataFrame, is_training: Column, depth: int = 4, broadc
         (F.col("marked_uses") > 0).alias("known"),
         F.log10((F.col("marked_uses") + 1) / (train_tokens + vocabulary + 1)).alias("log10_p"),
     )
-    models = {"words": KeyModel(_tokens, word_table), "bytes": context_tree_model(docs, is_training, depth)}
+    byte_model = context_tree_model(docs, is_training, depth, subtree_grams)
+    models = {"words": KeyModel(_tokens, word_table), "bytes": byte_model}
     kept = F.struct("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     return sum_keys(docs, kept, models, broadcast_keys).select(
         "kept.*",

@@ -6,8 +6,10 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from logtriage.llm.context_tree import with_subtree
 from logtriage.llm.language_scores import language_scores
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import rows_of
 
 TRAINING = [prose(seed, 15) for seed in range(6)] + ODD_TEXTS
 HELD_OUT = [prose(7, 15), "UNSEEN ßytes?", TRAINING[0].upper(), None]
@@ -63,6 +65,22 @@ def test_both_models_match_their_definitions(spread_spark, depth, broadcast_keys
         assert (row.word_log10_p, row.log10_p) == pytest.approx((base, log10_p(text)), rel=1e-9)
 
 
+@pytest.mark.parametrize("depth, subtree_grams", [(3, 1), (4, 5), (6, 2)])
+def test_splitting_crowded_contexts_changes_no_score(spread_spark, depth, subtree_grams):
+    texts = TRAINING + HELD_OUT
+    docs, is_training = documents(spread_spark, texts), F.col("doc_id") < len(TRAINING)
+    scores = rows_of(language_scores(docs, is_training, depth, subtree_grams=subtree_grams), "doc_id", "log10_p")
+    assert [score for _, score in scores] == pytest.approx(list(map(weighted_log10(TRAINING, depth), texts)), rel=1e-9)
+
+
+def test_one_dominant_context_is_spread_over_the_tasks(spread_spark):
+    grams = spread_spark.range(200_000).select((F.col("id") * 83 + (0x6162 << 24)).alias("key"))
+    subtrees = with_subtree(grams, depth=4, subtree_grams=1000)
+    assert subtrees.groupBy("subtree").count().agg(F.max("count")).first()[0] <= 1000
+    tasks = subtrees.repartitionByRange("subtree").groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 50_000
+
+
 def test_long_held_out_prose_is_cheaper_than_its_reverse(spark):
     texts = [prose(1, 200_000), prose(2, 200_000), prose(2, 200_000)[::-1]]
     _, alike, reverse = language_scores(documents(spark, texts), F.col("doc_id") == 0).orderBy("doc_id").collect()
