@@ -21,6 +21,9 @@ _LOOK_ALIKES = {
 _DIGIT_LOOK_ALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _REPEATERS = {"double": 2, "triple": 3}
+# Large public mail providers, and words that announce an address.
+_MAIL_PROVIDERS = "aol gmail gmx hotmail icloud outlook proton protonmail yahoo yandex".split()
+_ANNOUNCEMENTS = ("contact", "mail", "mail is", "mail to", "write to")
 
 _ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BbEe])")
 _NOT_ASCII = re.compile(r"[^\x00-\x7f\xc0-\xff]")
@@ -34,6 +37,8 @@ _BRACKETED = re.compile(r"[\[({<] {0,3}(at|@|dot|\.) {0,3}[\])}>] {0,3}")
 _SPACED_DOT = re.compile(r"([ _-])(?:dot|point(?= [0-9])|\.(?= ))\1(?=[a-z0-9])")
 _SPACED_AT = re.compile(r"([ _-])(at|@)\1(?=(?P<domain>[a-z0-9][a-z0-9-]{0,62}+(?:\.[a-z0-9-]{1,63}+)++)(?!@))")
 _MAILBOX_END = re.compile(r"(?:[a-z0-9][._+][a-z0-9]+|[a-z][0-9]+)\Z")
+_ANNOUNCED_MAILBOX = re.compile(rf"(?:{'|'.join(_ANNOUNCEMENTS)}):? (?!(?:me|us|him|her|them)\Z)[a-z]+\Z")
+_BETWEEN_DIGIT_WORDS = re.compile(r"[ ,-]{1,3}")
 _LONGEST_MAILBOX = 64
 
 
@@ -131,12 +136,12 @@ def _homoglyphs(table: dict[str, str], current: Rewritten) -> Iterator[Edit]:
 
 
 def _spelled_digits(current: Rewritten) -> Iterator[Edit]:
-    """``plus four double two`` becomes ``+422``. A single space or hyphen between two such words goes too."""
+    """``plus four double two`` becomes ``+422``. A few spaces, commas or hyphens between such words go too."""
     text = _lowered(current)
     done = None
     for found in _DIGIT_WORD.finditer(" " + text):
         start, end = found.start("word") - 1, found.end("word") - 1
-        if start - 1 == done and text[done] in " -" and found["name"] != "plus":
+        if done and _BETWEEN_DIGIT_WORDS.fullmatch(text, done, start) and found["name"] != "plus":
             start = done
         if found["name"] == "plus":
             end += text.startswith(" ", end)
@@ -163,14 +168,21 @@ def _spaced_dots(current: Rewritten) -> Iterator[Edit]:
 
 
 def _spaced_ats(current: Rewritten) -> Iterator[Edit]:
-    """An ``at`` before a domain. The plain word needs a second sign, or "look at example.org" would be an address."""
+    """An ``at`` before a domain.
+
+    The plain word needs a second sign, or "look at example.org" would be an address: a disguise in the domain, a mail
+    provider's name, a mailbox that is no ordinary word, or an announcement before it.
+    """
     text = _lowered(current)
     for found in _SPACED_AT.finditer(text):
         start, end = current.original_span(*found.span("domain"))
+        before = text[max(0, found.start() - _LONGEST_MAILBOX) : found.start()]
         if (
             current.text[found.start() : found.end()] != " at "
             or end - start > len(found["domain"])
-            or _MAILBOX_END.search(text[max(0, found.start() - _LONGEST_MAILBOX) : found.start()])
+            or found["domain"].partition(".")[0] in _MAIL_PROVIDERS
+            or _MAILBOX_END.search(before)
+            or _ANNOUNCED_MAILBOX.search(before)
         ):
             yield Edit(*found.span(), "@")
 

@@ -39,7 +39,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every row with ``personal_data``, which replaces a column of that name. Only the text is read.
 
     It lists (``kind``, ``start``, ``end``, ``disguised``) by start and then in the order of ``KINDS``, in code points
-    with the end excluded. A disguised identifier of which a part is plain gives both spans. A null text has none.
+    with the end excluded. A disguised identifier of which a part is plain gives both spans.
+
+    A null or empty text has none, and a very long one is searched whole. Repeated rows stay repeated, and an empty
+    table gives no rows.
     """
     transducers = standard_transducers()
 

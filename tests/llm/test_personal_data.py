@@ -30,6 +30,8 @@ def test_plain_spans_are_those_of_the_straightforward_patterns(text):
         ("email", "ana dot li at mail dot example dot org"),
         ("email", "ana.81 at example.org"),
         ("email", "ana AT example.org"),
+        ("email", "jane at gmail.example"),
+        ("card", "four one one one, one one one one,  one one one one  one one one one"),
         ("email", "ana @ example . org"),
         ("email", "ana_at_example_dot_org"),
         ("email", "аnа＠ехаmple．org"),
@@ -58,6 +60,7 @@ def test_disguises_map_back_to_their_source_characters(kind, disguise):
     "text",
     [
         "look at example.org",
+        "contact us at example.org",
         "sold @ 4.50",
         "one or two at the dot. Then",
         "someone stone 4111111111111112",
