@@ -37,7 +37,9 @@ def top_inner_products(
     Each component ``x`` counts as ``floor(scale * x)``. Rows without an id or a finite vector take no part, repeated
     rows count once and other columns are ignored. A query never matches its own id, and ties go to the smaller id.
     Shorter vectors are filled with zeros. Ranks follow the exact scores at any size; a ``score`` that does not fit in
-    64 bits is given as null. The last two parameters only shape the work; ``max_cells`` bounds what every task is sent.
+    64 bits is given as null. If either table is empty, so is the result.
+
+    The last two parameters only shape the work; ``max_cells`` bounds what every task is sent.
     """
     queries, data = _measured(queries, scale), _measured(data, scale)
     ordinary = _tree_matches(_quantized(queries, scale), _quantized(data, scale), count, rows_per_tile, max_cells)

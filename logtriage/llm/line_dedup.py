@@ -33,7 +33,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1, drop_em
     ``min_lines`` or ``min_chars``. Blank lines go only with repeated text, and a line's first occurrence stays.
     ``removed_lines`` counts what went and ``removed_runs`` lists it; they replace columns of those names, and all
     others are kept. A null text stays null. A text that loses every line becomes empty, or with ``drop_emptied`` its
-    row goes. Rows equal in id and text are one document and get the same result.
+    row goes. Repeated rows, equal in id and text, are one document and get the same result; other texts that tie for an
+    id are ordered by their hash. An empty text stays, a very long one is read whole, and an empty table gives no rows.
     """
     runs = _repeated_runs(docs, with_source=False).where(F.col("n_lines") >= min_lines)
     by_doc = runs.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(first_line, n_lines))) AS runs"))

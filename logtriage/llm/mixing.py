@@ -66,8 +66,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     * ``n_tokens``, and ``budgeted_tokens``, which is less only for the document in which a leaf's budget ends. Its text
       is left whole.
 
-    A null language or source is a branch of its own. Null and blank texts have no tokens and are never read. Rows of a
-    leaf that are equal in id and text are read together, and share the end of a budget equally, rounded up.
+    A null language or source is a branch of its own. Null, empty and blank texts have no tokens and are never read; a
+    very long one counts with all its tokens. A tie in ``draw`` goes to the smaller id, null first, then to the text's
+    hash. Repeated rows of a leaf, equal in id and text, are read together, and share the end of a budget equally,
+    rounded up. An empty table gives no rows.
     """
     sizes = materialize_as_table(_sized(docs, recipe).select("leaf", "doc", "tokens"))
     epochs = materialize_as_table(

@@ -68,7 +68,7 @@ def build_index(vectors: DataFrame, count: int, settings: IndexSettings = IndexS
     """Index every row for searches of ``count`` neighbours.
 
     Rows without an id, and vectors that are null, zero or not finite, take no part. Repeated rows count once, shorter
-    vectors are filled with zeros, and other columns are ignored.
+    vectors are filled with zeros, and other columns are ignored. An empty table gives an index that finds nothing.
     """
     usable = materialize_as_table(_nonzero(vectors))
     total, width = extent(usable)

@@ -83,12 +83,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row with its ``quality_score``, which replaces a column of that name. Only the text is read."""
+    """Every row with its ``quality_score``, which replaces a column of that name. Only the text is read.
+
+    Null, empty and blank texts all get the score of the model's bias, and a very long one is scored whole. Equal texts
+    tie, so repeated rows stay repeated with one score. An empty table gives no rows.
+    """
     return docs.withColumn("quality_score", model.score())
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows, unchanged, whose score reaches ``threshold``."""
+    """The rows, unchanged, whose ``score_quality`` reaches ``threshold``; one that ties with it stays."""
     return docs.where(model.score() >= threshold)
 
 

@@ -109,7 +109,11 @@ def load_tokenizer(path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row with ``token_ids``, which replaces a column of that name. A null or empty text has no tokens."""
+    """Every row with ``token_ids``, which replaces a column of that name. Only the text is read.
+
+    A null or empty text has no tokens, and a very long one is encoded whole. Of merges that tie in rank, the leftmost
+    goes first. Repeated rows stay repeated, and an empty table gives no rows.
+    """
     return docs.withColumn("token_ids", per_text(tokenizer.encode, "array<int>", _CHUNK_BYTES))
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from logtriage.llm import quality
 from logtriage.llm.documents import labelled_sample
 from logtriage.llm.quality import QualitySettings, fit_quality, keep_good_documents, score_quality
 from tests.llm.corpus import LABELS, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -31,6 +32,62 @@ def test_held_out_accuracy(spark, model):
     assert sum((doc_id in kept) == label for doc_id, label in enumerate(labels)) >= 0.98 * len(labels)
 
 
+def word_hash(word: bytes) -> int:
+    def mixed(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    lanes = [(int.from_bytes(word[at : at + 8], "little"), len(word) - at) for at in range(0, len(word), 8)]
+    return sum(mixed((mixed(lane) + left * 0x9E3779B97F4A7C15) % 2**64) for lane, left in lanes)
+
+
+def plain_features(text: str, bits: int) -> list[list[int]]:
+    """The table rows of a text's words, word pairs and character n-grams, one at a time."""
+
+    def gram_row(gram: str) -> int:
+        codes = [0 if character == " " else ord(character) + 1 for character in gram]
+        value = 0x9E3779B1 + codes[0]
+        for code in codes[1:]:
+            value = value * 0x01000193 + code
+        return value * 0x9E3779B1 % 2**32 >> 32 - bits
+
+    words = text.encode().split()
+    hashes, spaced = list(map(word_hash, words)), [f" {word.decode()} " for word in words]
+    grams = [[gram_row(word[at : at + n]) for word in spaced for at in range(len(word) - n + 1)] for n in (3, 4, 5)]
+    return [[each % 2**bits for each in hashes], [(b - a) % 2**bits for a, b in zip(hashes, hashes[1:])], *grams]
+
+
+def test_scores_are_the_softmax_of_the_mean_of_the_fitted_rows(spark, model):
+    texts = [*ODD_TEXTS, *[example(seed)[0] for seed in range(2000, 2016)]]
+    for text, score in rows_of(score_quality(documents(spark, texts), model), "text", "quality_score"):
+        kinds = plain_features(text or "", model.settings.bucket_bits)
+        hidden = np.mean([model.embeddings[rows].sum(axis=0) / max(len(rows), 1) for rows in kinds], axis=0)
+        odds = np.exp(model.output @ hidden + model.bias)
+        assert score == pytest.approx(odds[1] / odds.sum(), rel=1e-4)
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_cross_entropy():
+    rng, rows, shares, rate = np.random.default_rng(0), np.array([0, 2]), np.array([0.25, 0.75]), 0.1
+    weights = [rng.normal(size=shape) for shape in ((4, 3), (2, 3), (2,))]
+
+    def loss() -> float:
+        logits = weights[1] @ (shares @ weights[0][rows]) + weights[2]
+        return np.logaddexp(*logits) - logits[1]
+
+    gradients = [np.zeros_like(part) for part in weights]
+    for part, gradient in zip(weights, gradients):
+        for place in np.ndindex(part.shape):
+            before, held = loss(), part[place]
+            part[place] += 1e-7
+            gradient[place], part[place] = (loss() - before) / 1e-7, held
+
+    hidden, stepped = shares @ weights[0][rows], [part.copy() for part in weights]
+    quality._step(*stepped, rows, shares, 1, rate)
+    for old, new, gradient, scale in zip(weights, stepped, gradients, (shares @ shares, 1 + hidden @ hidden, 1)):
+        np.testing.assert_allclose(new, old - rate * gradient / scale, atol=1e-6)
+
+
 def test_training_does_not_depend_on_partitioning_or_repeats(training, model):
     docs, labels = training
     again = fit_quality(docs.union(docs).repartition(5), labels.union(labels))
