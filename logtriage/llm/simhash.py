@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), found through Golay-code keys.
 
-Equal fingerprints are collapsed first. The distinct ones meet in the buckets of their keys (see ``golay``). Buckets fill
-up with unrelated fingerprints as the corpus grows, so a task narrows them once more before it checks any distance. A
-crowded bucket is cut into tiles that spread over the cluster, and a task passes on only a spanning forest of the links
-it found. A large family of near copies thus never turns into a list of its pairs.
+Equal fingerprints are collapsed first. The distinct ones meet in the buckets of their keys (see ``golay``). Buckets
+fill up with unrelated fingerprints as the corpus grows, so a task narrows them once more before it checks any distance.
+A crowded bucket is cut into tiles that spread over the cluster, and a task passes on only a spanning forest of the
+links it found. A large family of near copies thus never turns into a list of its pairs.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and groups are closed under links. Texts
     without words, null among them, have fingerprint 0 and are linked like any other. So are repeated rows and rows
-    without an id; a group in which no row has an id gets null. Other columns are ignored.
+    without an id; a group in which no row has an id gets null. A very long text is hashed whole, and a tied bit is 0.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     members = _fingerprints(docs, shingle_words)
     grouped = materialize_as_table(_components(members, max_distance, rows_per_tile))
@@ -47,10 +48,28 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, rows_per_tile: int = 8192
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    rows_per_tile: int = 8192,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, unchanged: one with the group's smallest id."""
-    grouped = _components(_fingerprints(docs, shingle_words), max_distance, rows_per_tile)
+    """Exactly one row of each of the ``near_duplicate_groups``, unchanged: one with the group's smallest id.
+
+    Deleting repeated lines leaves of a near copy just what differs from its source, and so hides the likeness. Give the
+    documents as they were before such a step as ``originals``. Then one row stays of each group by original text, and
+    of those one of each group by present text. A row whose id does not name exactly one original is its own. Originals
+    that ``docs`` no longer has take no part.
+
+    Of rows that tie for the smallest id, repeated ones included, one stays, whatever the partitioning. All columns are
+    kept whatever their names, and an empty table gives no rows.
+    """
+    members = _fingerprints(docs, shingle_words)
+    if originals is not None:
+        as_they_were = _with_fingerprints_of(_fingerprints(originals, shingle_words), members)
+        leaders = _first_documents(_components(as_they_were, max_distance, rows_per_tile), "component")
+        members = members.join(leaders, "doc", "left_semi")
+    grouped = _components(members, max_distance, rows_per_tile)
     rows = set_aside(docs, doc=identity(), other_columns=F.expr("xxhash64(to_json(struct(* EXCEPT (text))))"))
     distinct = top_rows(rows, ["doc"], ["other_columns"], 1, "copy_no")
     return restored(distinct.join(_first_documents(grouped, "component").select("doc"), "doc"))
@@ -94,6 +113,13 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize_as_table(docs.select(identity().alias("doc"), fingerprint(shingle_words).alias("fingerprint")))
 
 
+def _with_fingerprints_of(originals: DataFrame, members: DataFrame) -> DataFrame:
+    only_one = F.expr("if(min(fingerprint) = max(fingerprint), min(fingerprint), NULL) AS original")
+    by_id = originals.groupBy("doc.doc_id").agg(only_one)
+    found = members.withColumn("doc_id", F.col("doc.doc_id")).join(by_id, "doc_id", "left")
+    return found.selectExpr("doc", "nvl(original, fingerprint) AS fingerprint")
+
+
 def _components(members: DataFrame, max_distance: int, rows_per_tile: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its first ``doc`` and its ``component``."""
     distinct = materialize_as_table(_first_documents(members, "fingerprint"))
