@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, drop repeated lines and near duplicates, mix, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
-it kept. All but the last return the columns of ``documents``; other columns are dropped. Nulls, empty texts, repeated
-rows and empty tables are treated as each operator's own documentation says.
+it kept. All but the last return the columns of ``documents``. Every stage drops other columns whatever their names,
+processes a very long text whole, and passes an empty table on.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
@@ -24,29 +24,51 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labelled documents, and drop those of ``docs`` that the classifier rejects."""
+    """Learn from the folder's labelled documents, and drop those of ``docs`` that the classifier rejects.
+
+    Only the text decides, so nulls elsewhere pass through and repeated rows stay or go together. A score that ties with
+    the threshold stays. Null, empty and blank texts share one score, that of the model's bias alone.
+    """
     model = fit_quality(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality"))
     return keep_good_documents(docs.select(*DOCUMENT_COLUMNS), model, QUALITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. A document that loses every line goes too."""
+    """Delete later copies of runs of lines. A document that loses every line goes too.
+
+    Null, empty and blank texts stay as they are. A null id comes first, and texts that tie for an id are ordered by
+    their hash. Repeated rows are one document and stay repeated.
+    """
     cut = dedup_lines(docs.select(*DOCUMENT_COLUMNS), drop_emptied=True)
     return with_length(cut).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of near duplicates."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep the document with the smallest id in each group of near duplicates.
+
+    The stage before has cut the shared lines out of near copies, so the rows of ``docs`` are compared both as the
+    folder holds them and as they are now. Null, empty and blank texts are one group. A null id comes last, and of
+    repeated rows or others that tie for an id one stays.
+    """
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), originals=read_table(spark, sf_dir, "documents"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw whole documents to the recipe's weights. One that is read in two epochs appears twice."""
+    """Draw whole documents to the recipe's weights. One that is read in two epochs appears twice.
+
+    The document in which a source's budget ends stays whole, so each language of a source can be over by less than one
+    document. ``mix_sources`` gives the exact token counts and the reading order too. A null language or source is a
+    branch of its own, and null, empty and blank texts go. Repeated rows tie in the order and are drawn together.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), RECIPE).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and whether decoding them gives exactly its text back."""
+    """Each row's ``token_ids``, and whether decoding them gives exactly its text back.
+
+    A null or empty text has no tokens, nulls elsewhere pass through, and repeated rows stay repeated. Of merges that
+    tie in rank the leftmost goes first.
+    """
     return docs.withColumn("trip", round_trip(corpus_tokenizer())).selectExpr(
         "doc_id",
         "lang",
