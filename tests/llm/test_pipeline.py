@@ -2,7 +2,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns
-from tests.support import frame
+from tests.llm.oracles import library_encoding
+from tests.support import frame, in_order, rows_of
 
 FOOTER = prose(999, 20)
 COPY, NEAR_COPY, TWICE = 100, 101, 102
@@ -51,3 +52,61 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir, monkeypa
 def test_every_stage_passes_an_empty_table_on(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, [], DOCUMENTS), data_dir).collect() == []
+
+
+def test_a_copy_with_one_edited_line_goes_although_its_shared_lines_went_first(spark, tmp_path):
+    lines = [prose(seed, 40) for seed in range(50)]
+    texts = ["\n".join(lines), "\n".join([*lines[:-1], lines[-1] + " edited"]), prose(100, 50), prose(101, 50)]
+    rows = [(doc_id, text, "en", "src0", len(text)) for doc_id, text in enumerate([*texts, f"{texts[3]} "])]
+    frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    # Document 3 stands for one that an earlier stage dropped, so its near copy is the one to keep.
+    kept = frame(spark, rows, DOCUMENTS).where("doc_id <> 3")
+    cut = corpus_pipeline.remove_repeated_lines(spark, kept, str(tmp_path))
+    assert rows_of(cut.where("doc_id = 1"), "text") == [(lines[-1] + " edited",)]
+    assert rows_of(corpus_pipeline.remove_near_duplicates(spark, cut, str(tmp_path)), "doc_id") == [(0,), (2,), (4,)]
+
+
+def odd_rows() -> dict[str, tuple]:
+    texts = {"null": None, "empty": "", "blank": " \t", "long": prose(1000, 150_000), "twice": prose(1001, 200)}
+    rows = {name: (500 + n, text, "en", "src0", len(text or "")) for n, (name, text) in enumerate(texts.items())}
+    rows |= {"null": (500, None, None, None, None), "again": rows["twice"]}
+    tied, no_id = prose(1002, 200), prose(1003, 200)
+    return rows | {"tied": (504, tied, "en", "src0", len(tied)), "no id": (None, no_id, "en", "src0", len(no_id))}
+
+
+@pytest.fixture
+def on_odd_rows(spark, data_dir):
+    def run(stage) -> list[tuple]:
+        working_names = ["label", "lines", "runs", "doc", "fingerprint", "leaf", "epoch", "draw", "trip", "n_tokens"]
+        docs = with_clashing_columns(frame(spark, odd_rows().values(), DOCUMENTS), *working_names)
+        return rows_of(stage(spark, docs, data_dir))
+
+    return run
+
+
+def all_odd_rows_but(*names: str) -> list[tuple]:
+    return in_order(row for name, row in odd_rows().items() if name not in names)
+
+
+def test_the_quality_stage_treats_texts_without_words_alike(on_odd_rows):
+    kept = on_odd_rows(corpus_pipeline.filter_quality)
+    assert kept in (all_odd_rows_but(), all_odd_rows_but("null", "empty", "blank"))
+
+
+def test_the_line_stage_leaves_odd_rows_as_they_are(on_odd_rows):
+    assert on_odd_rows(corpus_pipeline.remove_repeated_lines) == all_odd_rows_but()
+
+
+def test_the_near_duplicate_stage_keeps_one_repeated_row_and_one_without_words(on_odd_rows):
+    assert on_odd_rows(corpus_pipeline.remove_near_duplicates) == all_odd_rows_but("empty", "blank", "again")
+
+
+def test_the_mixing_stage_reads_a_lone_source_once_but_for_texts_without_words(on_odd_rows):
+    assert on_odd_rows(corpus_pipeline.mix) == all_odd_rows_but("null", "empty", "blank")
+
+
+def test_the_encoding_stage_gives_every_odd_row_its_tokens(on_odd_rows):
+    encode = library_encoding().encode_ordinary
+    ids = [(row, encode(row[1] or "")) for row in odd_rows().values()]
+    expected = in_order((row[0], *row[2:4], len(own), own, True) for row, own in ids)
+    assert on_odd_rows(corpus_pipeline.tokenize) == expected
