@@ -3,10 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RUN_PREFIX = "logtriage-run-"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,9 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder of all work tables of this Spark application. Its name sorts by the application's start."""
+    context = spark.sparkContext
+    started = datetime.fromtimestamp(context.startTime / 1000, UTC)
+    return f"{shared_folder(spark).rstrip('/')}/{RUN_PREFIX}{started:%Y%m%dT%H%M%S}-{context.applicationId}"
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path in this application's ``run_folder`` that nothing else uses."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -33,11 +43,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def materialize_as_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later plans see the real size and read only their columns.
 
     Loops need this: a checkpoint inherits its plan's size estimate, which every further join multiplies.
     """
     path = new_work_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

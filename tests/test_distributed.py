@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from logtriage.distributed.bloom import might_match
 from logtriage.distributed.checkpoints import shared_folder
 from logtriage.distributed.components import with_component
 from logtriage.distributed.copies import count_copies, expand_copies, number_copies
@@ -131,3 +132,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("max_bytes, most_strays", [(1_000_000, 0.005), (20_000, 0.1), (8, 1)])
+def test_a_bloom_filter_passes_every_key_and_few_others_until_it_is_full(spark, max_bytes, most_strays):
+    rows = spark.range(300_000).selectExpr("id", "nullif(string(id % 7), '0') AS name")
+    passed = rows.where(might_match(rows.where("id % 10 = 0"), max_bytes=max_bytes))
+    keys, strays = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert keys == 30_000 and strays <= most_strays * 270_000
+
+
+def test_a_bloom_filter_without_keys_passes_nothing(spark):
+    assert spark.range(1000).where(might_match(spark.range(0))).isEmpty()
