@@ -66,12 +66,12 @@ class AttemptFacts(FactStore):
 
         batch, shards = self.folders.read_batch(schema, batch_no), self.folders.shards_of(batch_no)
         activation_shards = {f"{run_of(shard)}_{_ACTIVATIONS}" for shard in shards}
-        activations = self.folders.read(schema, batch_no, activation_shards.__contains__)
+        activations = self.folders.read(schema, batch_no, activation_shards)
         first_named = activations.groupBy(*APPLICATION, "user_name").agg(F.min("batch_no").alias("batch_no"))
         renamed = materialize(first_named.where(F.col("batch_no") == batch_no).select(*APPLICATION))
         renamed_runs = {run for (run,) in renamed.select(application_run()).distinct().collect()}
 
-        stored = self.folders.read(schema, batch_no, is_needed)
+        stored = self.folders.read(schema, batch_no, is_needed if renamed_runs else shards - activation_shards)
         of_renamed = stored.select(*ATTEMPT).join(renamed, APPLICATION, "left_semi")
         keys = materialize(batch.select(*ATTEMPT).where("attempt IS NOT NULL").union(of_renamed).distinct())
         return Touched(keys, stored.join(keys, ATTEMPT, "left_semi").unionByName(activations))
@@ -92,7 +92,7 @@ class DerivedTable:
 
     def absorb(self, load_no: int, facts: DataFrame) -> None:
         """Add the facts of one load. Load numbers must ascend."""
-        if load_no not in self.finished_loads():
+        if not self._table.folders.is_finished(load_no):
             touched = self._facts.add(load_no, facts)
             self._table.replace(load_no, self._derive(touched.facts), touched.keys)
 

@@ -7,12 +7,15 @@ Rows lie in sub-folders by *shard*, a run of neighbouring keys such as a day. Ne
 not grow with the table, and a batch reads only those that it needs. A shard that many batches have added to is written
 once more into a ``snapshot=n`` folder, from which its later reads start; other shards are left as they are.
 
+A batch never lists the table. Small notes in ``latest`` name the finished numbers and each shard's recent folders. They
+are written just before a folder's ``_SUCCESS`` file, so only their last entry can be one that does not count. A note
+that a crash has torn is worked out again from the folders.
+
 Nothing is ever deleted here. ``superseded_folders`` lists what can be left to the file system's expiry rules.
 """
 
-from collections import Counter
+import json
 from collections.abc import Callable, Collection, Iterable, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtriage.distributed.joins import lookup
+from logtriage.sources.files import Folder
 
 BATCHES_PER_SNAPSHOT = 64
 
-ShardFilter = Callable[[str], bool]
+_FINISHED_NOTE = "latest/finished"
+
+#: The names of some shards, or a test that picks among the names of all.
+ShardFilter = Collection[str] | Callable[[str], bool]
 
 
 def every_shard(_: str) -> bool:
@@ -37,111 +44,135 @@ class BatchFolders:
         self, spark: SparkSession, path: str, shard: Column | None = None, snapshot_every: int = BATCHES_PER_SNAPSHOT
     ):
         self._spark = spark
-        self._path = path
+        self._folder = Folder(spark, path)
         self._shard = F.lit("all") if shard is None else shard
         self._snapshot_every = snapshot_every
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._files = self._hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def finished(self) -> list[int]:
-        """The numbers of the finished batches, ascending, also of those whose folders have expired."""
-        present = {_age(folder)[0] for folder, _ in self._glob("batch=*/_SUCCESS")}
-        return sorted(present | self._recorded())
+        """The numbers of the finished batches, ascending, also of those whose rows have expired."""
+        return [number for first, last in self._finished_runs() for number in range(first, last + 1)]
+
+    def is_finished(self, batch_no: int) -> bool:
+        return any(first <= batch_no <= last for first, last in self._finished_runs())
 
     def append(
         self, batch_no: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
         """Store ``rows`` with their ``batch_no`` unless that is done. ``compact`` may thin out a snapshot's rows."""
-        finished = self.finished()
-        if batch_no in finished:
-            return
-        if finished and batch_no < finished[-1]:
-            raise ValueError(f"Batch {batch_no} comes too late: {self._path} already holds batch {finished[-1]}.")
+        runs = self._finished_runs()
+        if runs and batch_no <= runs[-1][1]:
+            if self.is_finished(batch_no):
+                return
+            raise ValueError(f"Batch {batch_no} comes too late: {self._folder.path} already holds batch {runs[-1][1]}.")
         numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        self._write(numbered, f"batch={batch_no}")
-        pieces = Counter(shard for _, shard in self._current(batch_no))
-        if scattered := {shard for shard, count in pieces.items() if count > self._snapshot_every}:
-            self.rewrite(scattered, compact(self.read(numbered.schema, batch_no, scattered.__contains__)))
+        self._folder.write_text(_FINISHED_NOTE, json.dumps({"runs": runs, "started": batch_no}))
+        recent = self._write(numbered, f"batch={batch_no}")
+        if scattered := {shard for shard in recent if len(_in_force(recent[shard])) > self._snapshot_every}:
+            self.rewrite(scattered, compact(self.read(numbered.schema, batch_no, scattered)))
 
     def rewrite(self, shards: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which keep their ``batch_no``, all that these shards hold. Readers see all of it or none."""
-        finished = self.finished()
-        self._record(finished)
-        name = f"snapshot={finished[-1]}"
-        revisions = [_age(folder)[1] for _, folder in self._glob(f"{{{name},{name}.*}}")]
-        self._write(rows, f"{name}.{max(revisions) + 1}" if revisions else name, shards)
+        name = first_name = f"snapshot={self._finished_runs()[-1][1]}"
+        while self._folder.exists(name):
+            name = f"{first_name}.{_age(name)[1] + 1}"
+        self._write(rows, name, shards)
 
     def read(self, schema: StructType | str, as_of: int | None = None, shards: ShardFilter = every_shard) -> DataFrame:
         """The rows of the chosen shards, from all finished batches or from those up to ``as_of``."""
-        chosen = [f"{folder}/shard={shard}" for folder, shard in self._current(as_of) if shards(shard)]
-        return self._read(schema, chosen)
+        if as_of is None:
+            as_of = max((last for _, last in self._finished_runs()), default=-1)
+        names = filter(shards, self._shards_in("latest")) if callable(shards) else shards
+        return self._read(schema, [f"{folder}/shard={name}" for name in names for folder in self._current(name, as_of)])
 
     def read_batch(self, schema: StructType | str, batch_no: int) -> DataFrame:
         return self._read(schema, [f"batch={batch_no}"])
 
     def shards_of(self, batch_no: int) -> set[str]:
         """The shards that a batch added to."""
-        return {shard.removeprefix("shard=") for _, shard in self._glob(f"batch={batch_no}/shard=*")}
+        return set(self._shards_in(f"batch={batch_no}"))
 
     def superseded(self) -> list[str]:
         """The folders that the current rows do not need. Let them expire only between finished loads."""
-        needed = set(self._current(None))
-        stale = [piece for piece in self._pieces() if piece not in needed]
-        return [f"{self._path}/{folder}/shard={shard}" for folder, shard in stale]
-
-    def rewritten_tables(self) -> list[str]:
-        """The names of the tables in sub-folders of this path that have a snapshot."""
-        return sorted(name for name, _ in self._glob("*/finished"))
-
-    def _pieces(self) -> list[tuple[str, str]]:
-        """Each finished folder with each of its shards, oldest first."""
-        found = self._glob("{batch,snapshot}=*/{_SUCCESS,shard=*}")
-        finished = {folder for folder, name in found if name == "_SUCCESS"}
-        pieces = [(folder, name.removeprefix("shard=")) for folder, name in found if name != "_SUCCESS"]
-        return sorted((piece for piece in pieces if piece[0] in finished), key=lambda piece: _age(piece[0]))
-
-    def _current(self, as_of: int | None) -> list[tuple[str, str]]:
-        """For each shard, its newest snapshot up to ``as_of`` and its batches after that."""
-        pieces = [(folder, shard) for folder, shard in self._pieces() if as_of is None or _age(folder)[0] <= as_of]
-        start = {shard: folder for folder, shard in pieces if folder.startswith("snapshot=")}
-        return [(folder, shard) for folder, shard in pieces if _age(folder) >= _age(start.get(shard, folder))]
-
-    def _recorded(self) -> set[int]:
-        runs = [name.removeprefix("batches=").split("..") for _, name in self._glob("finished/batches=*")]
-        return {number for first, last in runs for number in range(int(first), int(last) + 1)}
-
-    def _record(self, finished: Iterable[int]) -> None:
-        """Note runs of finished numbers as empty files, which outlast the batches' folders."""
-        for _, run in groupby(enumerate(sorted(set(finished) - self._recorded())), lambda pair: pair[1] - pair[0]):
-            numbers = [number for _, number in run]
-            self._files.createNewFile(self._inside(f"finished/batches={numbers[0]}..{numbers[-1]}"))
-
-    def _glob(self, pattern: str) -> list[tuple[str, str]]:
-        """The parent's name and the name of everything under the table's path that fits ``pattern``."""
-        paths = self._hadoop.FileUtil.stat2Paths(self._files.globStatus(self._inside(pattern)))
-        return [tuple(path.toString().split("/")[-2:]) for path in paths or []]
-
-    def _inside(self, name: str):
-        return self._hadoop.Path(f"{self._path}/{name}")
+        current = {shard: _in_force(self._recent(shard)) for shard in self._shards_in("latest")}
+        pieces = [name.split("/shard=") for name in self._folder.glob("{batch,snapshot}=*/shard=*")]
+        stale = [piece for piece in pieces if current.get(piece[1]) and _age(piece[0]) < _age(current[piece[1]][0])]
+        return [self._folder / f"{folder}/shard={shard}" for folder, shard in stale]
+
+    def _finished_runs(self) -> list[list[int]]:
+        """The first and last of each run of consecutive finished numbers."""
+        if (note := self._note(_FINISHED_NOTE, {"runs": [], "started": None})) is None:
+            runs, further = [], sorted(_age(name.split("/")[0])[0] for name in self._folder.glob("batch=*/_SUCCESS"))
+        else:
+            runs, started = note["runs"], note["started"]
+            further = [started] if self._folder.exists(f"batch={started}/_SUCCESS") else []
+        for number in further:
+            runs.append([runs.pop()[0] if runs and runs[-1][1] == number - 1 else number, number])
+        return runs
+
+    def _current(self, shard: str, as_of: int) -> list[str]:
+        """A shard's newest snapshot up to ``as_of`` and its batches after that. Only the distant past is listed."""
+        folders = self._recent(shard)
+        if folders and _is_snapshot(folders[0]) and _age(folders[0])[0] > as_of:
+            folders = self._listed(shard)
+        return _in_force([folder for folder in folders if _age(folder)[0] <= as_of])
+
+    def _recent(self, shard: str) -> list[str]:
+        """A shard's finished folders, oldest first, at least from its last snapshot but one."""
+        if (folders := self._note(f"latest/shard={shard}", [])) is None:
+            return self._listed(shard)
+        return folders[:-1] + [folder for folder in folders[-1:] if self._holds(folder, shard)]
+
+    def _listed(self, shard: str) -> list[str]:
+        folders = [name.split("/")[0] for name in self._folder.glob(f"{{batch,snapshot}}=*/shard={shard}")]
+        return sorted((folder for folder in folders if self._holds(folder, shard)), key=_age)
+
+    def _holds(self, folder: str, shard: str) -> bool:
+        return self._folder.exists(f"{folder}/_SUCCESS") and self._folder.exists(f"{folder}/shard={shard}")
+
+    def _note(self, name: str, if_absent: list | dict) -> list | dict | None:
+        """None if the note is torn."""
+        try:
+            return json.loads(self._folder.read_text(name)) if self._folder.exists(name) else if_absent
+        except ValueError:
+            return None
+
+    def _shards_in(self, folder: str) -> list[str]:
+        return [name.rpartition("/shard=")[2] for name in self._folder.glob(f"{folder}/shard=*")]
 
     def _read(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self._path}/{folder}" for folder in folders])
+        return reader.parquet(*[self._folder / folder for folder in folders])
 
-    def _write(self, rows: DataFrame, folder: str, even_if_empty: Iterable[str] = ()) -> None:
+    def _write(self, rows: DataFrame, folder: str, even_if_empty: Iterable[str] = ()) -> dict[str, list[str]]:
+        """Returns the recent folders of each shard that was written."""
         writer = rows.withColumn("shard", self._shard).hint("rebalance", "shard").write.partitionBy("shard")
         writer.option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.mode("overwrite").parquet(f"{self._path}/{folder}")
+        writer.mode("overwrite").parquet(self._folder / folder)
         for shard in even_if_empty:
-            self._files.mkdirs(self._inside(f"{folder}/shard={shard}"))
-        self._files.createNewFile(self._inside(f"{folder}/_SUCCESS"))
+            self._folder.make_folder(f"{folder}/shard={shard}")
+        recent = {shard: [*self._recent(shard), folder] for shard in self._shards_in(folder)}
+        for shard, folders in recent.items():
+            kept = _in_force(folders[:-1]) + folders[-1:] if _is_snapshot(folder) else folders
+            self._folder.write_text(f"latest/shard={shard}", json.dumps(kept))
+        self._folder.write_text(f"{folder}/_SUCCESS", "")
+        return recent
 
 
 def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
     """What may expire in all tables of a job's output folder. They can then not be read as of earlier batches."""
-    names = BatchFolders(spark, output_dir).rewritten_tables()
-    return [path for name in names for path in BatchFolders(spark, f"{output_dir}/{name}").superseded()]
+    output = Folder(spark, output_dir)
+    tables = [output / note.removesuffix(f"/{_FINISHED_NOTE}") for note in output.glob(f"*/{_FINISHED_NOTE}")]
+    return [path for table in tables for path in BatchFolders(spark, table).superseded()]
+
+
+def _in_force(folders: list[str]) -> list[str]:
+    """Of one shard's folders in order, those from its last snapshot on."""
+    return folders[max((place for place, folder in enumerate(folders) if _is_snapshot(folder)), default=0) :]
+
+
+def _is_snapshot(folder: str) -> bool:
+    return folder.startswith("snapshot=")
 
 
 def _age(folder: str) -> tuple[int, int]:
@@ -176,7 +207,7 @@ class FactStore:
 
     def _touched(self, schema: StructType, batch_no: int) -> Touched:
         keys = self.folders.read_batch(schema, batch_no).select(*self.key).distinct()
-        stored = self.folders.read(schema, batch_no, self.folders.shards_of(batch_no).__contains__)
+        stored = self.folders.read(schema, batch_no, self.folders.shards_of(batch_no))
         return Touched(keys, lookup(stored, keys, self.key, "left_semi"))
 
 

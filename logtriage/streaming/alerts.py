@@ -51,7 +51,7 @@ class LiveBursts(LiveTable):
         return [self._for_each_batch(rm_events(lines, report_forms("activation", "end", "exit")), self._absorb)]
 
     def _absorb(self, batch_no: int, events: DataFrame) -> None:
-        if batch_no in self._chains.folders.finished():
+        if self._chains.folders.is_finished(batch_no):
             return
         known = self._events.add(batch_no, events).facts
         before = known.where(F.col("batch_no") < batch_no)
@@ -83,7 +83,7 @@ class LiveOverdueAttempts(LiveTable):
         self._launches = BatchFolders(spark, f"{folder}/launches", F.floor(F.col("start_ms") / DAY_MS))
         self._times = FactStore(spark, f"{folder}/times", ATTEMPT, attempt_shard())
         schema = f"{ATTEMPT_SCHEMA}, started_at timestamp_ntz, due_at timestamp_ntz, ended_at timestamp_ntz"
-        self._alerts = KeyedTable(spark, f"{folder}/table", ATTEMPT, schema)
+        self._alerts = KeyedTable(spark, f"{folder}/table", ATTEMPT, schema, attempt_shard())
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -93,7 +93,7 @@ class LiveOverdueAttempts(LiveTable):
         return [self._for_each_batch(events.withColumn("ms", epoch_millis(rm_time("event_time"))), self._absorb)]
 
     def _absorb(self, batch_no: int, events: DataFrame) -> None:
-        if batch_no in self._alerts.folders.finished():
+        if self._alerts.folders.is_finished(batch_no):
             return
         times = materialize(
             events.groupBy(*ATTEMPT).agg(
@@ -129,7 +129,12 @@ class LiveOverdueAttempts(LiveTable):
 
     def _advance_clock(self, batch_no: int, times: DataFrame) -> tuple[int | None, int | None]:
         """The clock before and after the batch; None before any line."""
-        self._clock.append(batch_no, times.agg(F.max("clock_ms").alias("clock_ms")))
+
+        def before_and_now(readings: DataFrame) -> DataFrame:
+            latest = [F.max(name).alias(name) for name in readings.columns]
+            return readings.groupBy(F.col("batch_no") == batch_no).agg(*latest).select(*readings.columns)
+
+        self._clock.append(batch_no, times.agg(F.max("clock_ms").alias("clock_ms")), before_and_now)
         readings = self._clock.read("clock_ms bigint, batch_no bigint", as_of=batch_no)
         return readings.agg(F.max(F.when(F.col("batch_no") < batch_no, F.col("clock_ms"))), F.max("clock_ms")).first()
 

@@ -45,7 +45,7 @@ class LiveTable(ABC):
         """Store the rows that each batch changes in a streaming aggregate."""
 
         def upsert(batch_no: int, changed: DataFrame) -> None:
-            if batch_no in table.folders.finished():
+            if table.folders.is_finished(batch_no):
                 # Spark commits a batch's state only while its rows are being read.
                 changed.write.format("noop").mode("append").save()
             else:

@@ -1,6 +1,7 @@
 """Stored tables under late rows, repeated loads and stops."""
 
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from logtriage.jobs.incremental import AttemptFacts, StoredDiagnoses, StoredReport
 from logtriage.operators.events import rm_events
 from logtriage.sources.batches import BatchFolders, FactStore, KeyedTable
+from logtriage.sources.files import Folder
 from tests.logs import EXECUTOR, Attempt, named, stage_failure, success, trace
 from tests.support import frame, rows_of, texts
 
@@ -73,6 +75,67 @@ def test_a_replay_after_expiry_changes_nothing(spark, tmp_path):
     assert rows_of(folders.read(PAIRS)) == [("a", 0), ("a", 1), ("a", 4), ("b", 1)]
 
 
+def lay_out_history(table, batches: int) -> None:
+    """The empty folders of so many batches, with a new shard for every tenth, and notes that a crash has torn."""
+    (table / "latest").mkdir(parents=True)
+    (table / "latest" / "finished").touch()
+    for batch_no in range(batches):
+        (table / f"batch={batch_no}" / f"shard=old{batch_no // 10}").mkdir(parents=True)
+        (table / f"batch={batch_no}" / "_SUCCESS").touch()
+        (table / "latest" / f"shard=old{batch_no // 10}").touch()
+
+
+def test_a_batch_looks_at_as_many_paths_after_5000_batches_as_after_100(spark, tmp_path, monkeypatch):
+    seen, costs = Counter(), []
+    glob, exists = Folder.glob, Folder.exists
+
+    def counted_glob(folder, pattern):
+        assert "*" not in pattern.rpartition("/")[0]
+        seen["listed"] += len(names := glob(folder, pattern))
+        return names
+
+    def counted_exists(folder, name):
+        seen["looked up"] += 1
+        return exists(folder, name)
+
+    for batches in (100, 5000):
+        lay_out_history(tmp_path / str(batches), batches)
+        store = FactStore(spark, str(tmp_path / str(batches)), ["name"], F.col("name"))
+        store.add(batches, frame(spark, [("new", 1)], PAIRS))
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "glob", counted_glob)
+            patch.setattr(Folder, "exists", counted_exists)
+            known = store.add(batches + 1, frame(spark, [("new", 2)], PAIRS)).facts
+        assert rows_of(known, "amount") == [(1,), (2,)]
+        assert store.folders.finished() == list(range(batches + 2))
+        costs.append(dict(seen))
+        seen.clear()
+    assert costs[0] == costs[1] and sum(costs[0].values()) < 20
+
+
+def test_torn_notes_are_worked_out_again_from_the_folders(spark, tmp_path):
+    folders = BatchFolders(spark, str(tmp_path), shard=F.col("name"), snapshot_every=2)
+    for batch_no, names in enumerate(["ab", "a", "a", "a"]):
+        folders.append(batch_no, frame(spark, [(name, batch_no) for name in names], PAIRS))
+    before = rows_of(folders.read(PAIRS))
+    for note in ("finished", "shard=a", "shard=b"):
+        (tmp_path / "latest" / note).write_text('["bat')
+    assert rows_of(folders.read(PAIRS)) == before
+    folders.append(4, frame(spark, [("a", 4)], PAIRS))
+    assert rows_of(folders.read(PAIRS)) == sorted([*before, ("a", 4)])
+
+
+def test_a_batch_that_stopped_after_its_notes_may_come_again_with_other_shards(spark, tmp_path):
+    folders = BatchFolders(spark, str(tmp_path), shard=F.col("name"))
+    folders.append(0, frame(spark, [("a", 0)], PAIRS))
+    folders.append(1, frame(spark, [("a", -1), ("b", -1)], PAIRS))
+    (tmp_path / "batch=1" / "_SUCCESS").unlink()
+    assert (folders.finished(), rows_of(folders.read(PAIRS))) == ([0], [("a", 0)])
+    folders.append(1, frame(spark, [("b", 1)], PAIRS))
+    folders.append(2, frame(spark, [("a", 2)], PAIRS))
+    assert rows_of(folders.read(PAIRS)) == [("a", 0), ("a", 2), ("b", 1)]
+
+
 def test_a_batch_reads_neither_old_applications_nor_the_old_attempts_of_a_service(spark, tmp_path):
     store = AttemptFacts(spark, str(tmp_path))
     history = [Attempt(app) for app in range(5000, 100_000, 5000)] + [Attempt(1, n) for n in range(1, 10_000, 500)]
