@@ -23,11 +23,15 @@ def join_counted(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     return joined.withColumn("copies", F.col("copies") * F.col("_right_copies")).drop("_right_copies")
 
 
-def number_copies(counted: DataFrame) -> DataFrame:
-    """Every copy as a row of its own with ``copy_no``, from 0. Many copies of one row are shared among tasks."""
+def number_copies(counted: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Every copy as a row of its own with ``copy_no``, from 0. Many copies of one row are shared among tasks.
+
+    With an ``order``, the shuffle that shares them also sorts the result by it and then by ``copy_no``.
+    """
     chunks = counted.withColumn("_first", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK}))"))
     copy_no = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK}, copies) - 1))")
-    return chunks.hint("rebalance").withColumn("copy_no", copy_no).drop("_first", "copies")
+    shared = chunks.orderBy(*order, "_first") if order else chunks.hint("rebalance")
+    return shared.withColumn("copy_no", copy_no).drop("_first", "copies")
 
 
 def expand_copies(counted: DataFrame) -> DataFrame:

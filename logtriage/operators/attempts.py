@@ -56,10 +56,18 @@ def containers_per_attempt(allocations: DataFrame) -> DataFrame:
     return allocations.groupBy(*ATTEMPT).agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("containers"))
 
 
-def with_containers(spans: DataFrame, tally: DataFrame) -> DataFrame:
-    """Attach ``containers`` to failed attempts. No list is built for an attempt without a sign of failure."""
-    suspects = tally.where(shows_failure()).select(*ATTEMPT).distinct()
-    allocations = lookup(of_kind(tally, "allocation"), suspects, ATTEMPT, "left_semi")
+def suspect_attempts(tally: DataFrame) -> DataFrame:
+    """The attempt key of each event that is a sign of failure. Every failed attempt is among them."""
+    return tally.where(shows_failure()).select(*ATTEMPT)
+
+
+def with_containers(spans: DataFrame, tally: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Attach ``containers`` to failed attempts. No list is built for an attempt without a sign of failure.
+
+    A tally that is ``bucketed`` by attempt is joined where it lies, so that no step up to here shuffles.
+    """
+    join = DataFrame.join if bucketed else lookup
+    allocations = join(of_kind(tally, "allocation"), suspect_attempts(tally).distinct(), ATTEMPT, "left_semi")
     return spans.join(containers_per_attempt(allocations), ATTEMPT)
 
 
@@ -67,9 +75,10 @@ def with_users(spans: DataFrame, tally: DataFrame) -> DataFrame:
     return lookup(spans, distinct_app_users(of_kind(tally, "activation")), APPLICATION)
 
 
-def failed_attempts(tally: DataFrame) -> DataFrame:
+def failed_attempts(tally: DataFrame, bucketed: bool = False) -> DataFrame:
     """The failed attempts with user, start, end and containers, counted."""
-    return with_users(with_containers(attempt_spans(tally), tally), tally).select(*ATTEMPT_COLUMNS, "copies")
+    spans = with_containers(attempt_spans(tally), tally, bucketed)
+    return with_users(spans, tally).select(*ATTEMPT_COLUMNS, "copies")
 
 
 def failed_attempt_summaries(events: DataFrame) -> DataFrame:

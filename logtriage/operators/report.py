@@ -1,8 +1,11 @@
 """The failure report: the attempts that both logs show as failed, as a table and as text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtriage.distributed.bloom import might_match
 from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.copies import expand_copies, number_copies
@@ -11,7 +14,7 @@ from logtriage.distributed.ordered import running
 from logtriage.formats import STRICT, Conventions
 from logtriage.functions import ids
 from logtriage.keys import ATTEMPT, ATTEMPT_SCHEMA, FIRST_APP_ID, LAST_APP_ID
-from logtriage.operators.attempts import containers_as_text, failed_attempts, tally_events
+from logtriage.operators.attempts import containers_as_text, failed_attempts, suspect_attempts, tally_events
 from logtriage.operators.containers import container_sections
 from logtriage.operators.diagnosis import DIAGNOSIS_COLUMNS, VERDICT_SCHEMA, diagnose_attempts
 from logtriage.operators.events import in_app_range, rm_events
@@ -52,12 +55,21 @@ def failure_report(
 ) -> DataFrame:
     """The counted report of an application range, for ``report_table`` or ``report_blocks``.
 
-    Each log is read once, and the range applies before anything is shuffled.
+    Each log is read once, and the range applies before anything is shuffled. A Bloom filter of the attempts that the
+    ResourceManager shows as failed drops nearly all other sections as soon as their header is read.
     """
+    sections = in_app_range(container_sections(records), first_app, last_app)
+    return explain_failures(
+        in_app_range(rm_events(lines), first_app, last_app),
+        lambda suspects: diagnose_attempts(sections.where(might_match(suspects)), conventions),
+    )
+
+
+def explain_failures(events: DataFrame, diagnose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The counted report. ``diagnose`` is given attempt keys, and returns the verdicts of at least those attempts."""
+    tally = tally_events(events)
     attempts, diagnoses = side_by_side(
-        lines.sparkSession,
-        lambda: failed_attempts(tally_events(in_app_range(rm_events(lines), first_app, last_app))),
-        lambda: diagnose_attempts(in_app_range(container_sections(records), first_app, last_app), conventions),
+        events.sparkSession, lambda: failed_attempts(tally), lambda: diagnose(suspect_attempts(tally))
     )
     return with_diagnoses(attempts, diagnoses)
 
@@ -95,12 +107,13 @@ def render_report(report: DataFrame) -> DataFrame:
 
 
 def report_blocks(report: DataFrame) -> DataFrame:
-    """The text blocks of a counted report, with ``block_no`` counting from 1 by attempt, then text.
+    """The text blocks of a counted report in order, with ``block_no`` counting from 1 by attempt, then text.
 
     The blocks of one attempt differ only in the three lines after its id. Ordering by those gives the order of the
-    texts, which therefore need not exist until the rows are numbered.
+    texts, which therefore need not exist until after the last shuffle.
     """
     keyed = report.withColumn("user_line", F.concat("user_name", F.lit("\n")))
     order = [*ATTEMPT, "user_line", "start_time", "end_time"]
-    placed = number_copies(running(keyed, [], order, sums={"last_block_no": F.col("copies")}))
-    return render_report(placed).selectExpr("last_block_no - copy_no AS block_no", *ATTEMPT, "block_text")
+    counted = running(keyed, [], order, sums={"last_block_no": F.col("copies")})
+    placed = number_copies(counted.withColumn("blocks_before", F.expr("last_block_no - copies")), ["blocks_before"])
+    return render_report(placed).selectExpr("blocks_before + copy_no + 1 AS block_no", *ATTEMPT, "block_text")

@@ -1,25 +1,55 @@
-"""Writing results.
+"""Writing results, so that a failed run never costs the result of the last good one.
 
-Each result goes to a folder of its own name inside the caller's output folder. A rerun replaces that one result and
-leaves whatever else the output folder holds alone.
+Each result has a folder of its own name inside the caller's output folder. It is first written under ``_staged``, and
+takes that name only once it is complete. The result before it moves to ``_replaced``, where it stays until its owner
+lets it expire. Whatever else the output folder holds is left alone.
+
+The swap is two renames, which are instant on HDFS and local disks. A process killed between them leaves both versions
+whole in those two folders. Each result takes one writer at a time.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logtriage.sources.files import Folder
+
+_STAGED = "_staged"
+_REPLACED = "_replaced"
+
+
+def publish(spark: SparkSession, output_dir: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder, make that ``<output_dir>/<name>`` if it succeeds, and return this path."""
+    output = Folder(spark, output_dir)
+    version = f"{name}.{datetime.now(UTC):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}"
+    staged, replaced = f"{_STAGED}/{version}", f"{_REPLACED}/{version}"
+    write(output / staged)
+    try:
+        if output.exists(name):
+            output.rename(name, replaced)
+        output.rename(staged, name)
+    finally:
+        if not output.exists(name) and output.exists(replaced):
+            output.rename(replaced, name)
+    return output / name
+
 
-from pyspark.sql import DataFrame
+def unpublished_folders(spark: SparkSession, output_dir: str) -> list[str]:
+    """Replaced results and the remains of failed runs. A run that is under way shows among the latter."""
+    output, versions = Folder(spark, output_dir), f"{{{_STAGED},{_REPLACED}}}/*"
+    return [output / name for pattern in (versions, f"*/{versions}") for name in output.glob(pattern)]
 
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``frame`` as Parquet and return the stored rows."""
-    path = f"{output_dir}/{name}"
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    """Store ``frame`` as Parquet and return the stored rows. It may read the table that it replaces."""
+    path = publish(frame.sparkSession, output_dir, name, frame.write.partitionBy(*partition_by).parquet)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def write_report(blocks: DataFrame, output_dir: str, name: str = "report") -> str:
-    """Write numbered report blocks as text and return the folder. Its files, in order of name, are the report."""
-    path = f"{output_dir}/{name}"
+    """Write ``report_blocks`` as text, in their order, and return the folder. Its files, by name, are the report."""
     # The writer ends every row with a newline, which stands in for the block's last.
-    rows = blocks.orderBy("block_no").selectExpr("left(block_text, length(block_text) - 1)")
-    rows.write.mode("overwrite").text(path, lineSep="\n")
-    return path
+    rows = blocks.selectExpr("left(block_text, length(block_text) - 1)")
+    return publish(blocks.sparkSession, output_dir, name, rows.write.option("lineSep", "\n").text)

@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from logtriage.plans.catalog import named_queries
 from logtriage.session import session_builder
 from tests.messy import MessyCluster
-from tests.support import collected, data_folder, rows_of
+from tests.support import collected, data_folder, plan_of, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +70,22 @@ def answer(spark, tmp_path):
         return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
 
     return run
+
+
+@pytest.fixture
+def recorded_plans(monkeypatch) -> list[str]:
+    """The plans of the checkpoints and tables that are written during a test."""
+    plans = []
+    checkpoint, write_parquet = DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def recorded_checkpoint(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    def recorded_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    return plans

@@ -3,8 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from logtriage.plans.catalog import named_queries
 from tests.logs import Attempt
@@ -14,24 +12,11 @@ QUERIES = named_queries()
 
 
 @pytest.fixture
-def plans_of(spread_spark, test_data, monkeypatch):
-    plans = []
-    checkpoint, write_parquet = DataFrame.checkpoint, DataFrameWriter.parquet
-
-    def recorded_checkpoint(frame):
-        plans.append(plan_of(frame))
-        return checkpoint(frame)
-
-    def recorded_write(writer, path):
-        plans.append(plan_of(writer._df))
-        write_parquet(writer, path)
-
+def plans_of(spread_spark, test_data, recorded_plans):
     def run(name: str, data_dir: str = str(test_data / "sf0.1")) -> str:
-        plans.append(plan_of(QUERIES[name](spread_spark, data_dir)))
-        return "\n".join(plans)
+        recorded_plans.append(plan_of(QUERIES[name](spread_spark, data_dir)))
+        return "\n".join(recorded_plans)
 
-    monkeypatch.setattr(DataFrame, "checkpoint", recorded_checkpoint)
-    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
     return run
 
 
@@ -75,6 +60,10 @@ def test_no_text_is_sampled_for_range_partitioning(plans_of, name):
     assert range_keys and not any(re.search("block_text|log_text", key) for key in range_keys)
 
 
+def test_the_report_is_rendered_after_its_last_shuffle(plans_of):
+    assert not re.search(r"Exchange\nInput.*block_text", plans_of("report_blocks"))
+
+
 def test_container_logs_scan_the_records_once(spread_spark, test_data):
     logs = QUERIES["container_logs"](spread_spark, str(test_data / "sf0.001"))
     logs.collect()
