@@ -134,6 +134,15 @@ class Conventions:
 _SUBMITTED = "INFO SparkContext: Submitted application:"
 _OWN_FILE = r"\(\k<program>\.scala:(?<code_line:int>\d++)\)"
 
+# A log without any of these tells no more about its attempt's failure, as a Spark driver's, than an empty one.
+DRIVER_CUES = (
+    _SUBMITTED,
+    FINAL_FAILURE.cue,
+    FAILED_STAGE.cue,
+    RESULT_TOO_LARGE_PHRASE,
+    *[marker for name, marker in ERROR_MARKERS.items() if name != "executor"],
+)
+
 # A name of several words whose last is an unpackaged Scala object with numbered closure classes.
 STRICT = Conventions(
     submission=MessageForm(rf".+{_SUBMITTED}.+ (?<app_name>\w++)", cue=_SUBMITTED),

@@ -46,13 +46,17 @@ def sections_and_rejects(records: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return _as_sections(headed, [*keep, "rejected"])
 
 
-def summarize_sections(sections: DataFrame, *columns: Column | str) -> DataFrame:
-    """Reduce each section to a ``summary`` struct of ``columns`` and its ``copy_rank``, lowest for the fullest copy.
+def copy_rank() -> Column:
+    """Sorts the sections of one container so that the fullest copy comes first.
 
     The fullest copy has the most lines that begin with a time. The digest settles ties whatever the order of rows.
     """
-    rank = F.struct((-timed_lines("log_text")).alias("minus_timed_lines"), F.unhex(F.md5("log_text")).alias("digest"))
-    return sections.select(*CONTAINER, rank.alias("copy_rank"), F.struct(*columns).alias("summary"))
+    return F.struct((-timed_lines("log_text")).alias("minus_timed_lines"), F.unhex(F.md5("log_text")).alias("digest"))
+
+
+def summarize_sections(sections: DataFrame, *columns: Column | str) -> DataFrame:
+    """Reduce each section to a ``summary`` struct of ``columns`` and its ``copy_rank``."""
+    return sections.select(*CONTAINER, copy_rank().alias("copy_rank"), F.struct(*columns).alias("summary"))
 
 
 def fullest_copies(summaries: DataFrame, key: Sequence[str] = CONTAINER) -> DataFrame:

@@ -22,8 +22,7 @@ VERDICT_COLUMNS = ["category", "exception", "stage", "source_line", "rule_no"]
 VERDICT_SCHEMA = "category int, exception string, stage int, source_line int, rule_no int"
 DIAGNOSIS_COLUMNS = [*ATTEMPT, *VERDICT_COLUMNS]
 DIAGNOSIS_SCHEMA = f"{ATTEMPT_SCHEMA}, {VERDICT_SCHEMA}"
-
-_FRAMED_TRACES = ["master", "executor"]
+FRAMED_TRACES = ["master", "executor"]
 
 
 def section_clues(sections: DataFrame, *extra: Column, conventions: Conventions = STRICT) -> DataFrame:
@@ -43,12 +42,24 @@ def with_error_blocks(sections: DataFrame) -> DataFrame:
 
 
 def clue_columns(conventions: Conventions) -> list[Column]:
-    """The clues as columns over a row of ``with_error_blocks``."""
+    """The clues for either role, as columns over a row of ``with_error_blocks``."""
+    return driver_clue_columns(conventions) + executor_clue_columns(conventions)
+
+
+def driver_clue_columns(conventions: Conventions) -> list[Column]:
+    """A new clue needs its phrase in ``formats.DRIVER_CUES``, or stored logs that hold only it are passed over."""
     return [
         *signal_columns(conventions=conventions),
         signals.failed_stage("log_text").alias("failed_stage"),
-        *[traces.error_type(f"{name}_block").alias(f"{name}_type") for name in ERROR_MARKERS],
-        *[traces.program_frames(f"{name}_block", conventions).alias(f"{name}_frames") for name in _FRAMED_TRACES],
+        *[traces.error_type(f"{name}_block").alias(f"{name}_type") for name in ERROR_MARKERS if name != "executor"],
+        traces.program_frames("master_block", conventions).alias("master_frames"),
+    ]
+
+
+def executor_clue_columns(conventions: Conventions) -> list[Column]:
+    return [
+        traces.error_type("executor_block").alias("executor_type"),
+        traces.program_frames("executor_block", conventions).alias("executor_frames"),
     ]
 
 
@@ -59,9 +70,18 @@ def gather_evidence(clues: DataFrame) -> DataFrame:
     """
     executor_clues = [name for name in clues.columns if name.startswith("executor_")]
     driver_clues = [name for name in clues.columns if name not in CONTAINER + executor_clues]
-    drivers = drivers_among(clues, *driver_clues).where("NOT succeeded").select("*", "failed_stage.*")
-    evidence = with_executor_log(drivers, clues.select(*CONTAINER, *executor_clues))
-    for name in _FRAMED_TRACES:
+    drivers = drivers_among(clues, *driver_clues).where("NOT succeeded")
+    return join_evidence(drivers, clues.select(*CONTAINER, *executor_clues))
+
+
+def join_evidence(drivers: DataFrame, executors: DataFrame) -> DataFrame:
+    """The evidence, from one row of driver clues per attempt and one row of executor clues per container."""
+    return locate_user_code(with_executor_log(drivers.select("*", "failed_stage.*"), executors))
+
+
+def locate_user_code(evidence: DataFrame) -> DataFrame:
+    """Replace each list of frames by the line and the origin of the first one that is the attempt's own program."""
+    for name in FRAMED_TRACES:
         frame = traces.user_frame(f"{name}_frames", "app_name")
         evidence = evidence.withColumns({f"{name}_line": frame["code_line"], f"{name}_origin": frame["origin"]})
     return evidence.drop("failed_stage", "master_frames", "executor_frames")
