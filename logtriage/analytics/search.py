@@ -3,71 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtriage.analytics.phrases import BROADCAST_BYTES, find_phrases
 from logtriage.distributed.checkpoints import materialize
 from logtriage.functions.forms import sql_string, whole_line
 from logtriage.keys import ATTEMPT, CONTAINER
-from logtriage.operators.containers import drivers_among, fullest_copies, read_container_logs, summarize_sections
+from logtriage.operators.containers import copy_rank, drivers_among, read_container_logs
 from logtriage.operators.signals import signal_columns
+from logtriage.operators.stored_logs import COPY, fullest_stored_copies
+from logtriage.sources.text_index import TextIndex
 
-BROADCAST_BYTES = 8 * 1024 * 1024
+_MATCH_COLUMNS = ["line_no", "line", "lines_before"]
 
-_BYTES_PER_ARRAY_ELEMENT = 16
 
+def first_matching_lines(
+    sections: DataFrame, pattern: str, context_lines: int = 3, index: TextIndex | None = None
+) -> DataFrame:
+    """For every container's log, the first ``line`` that matches in full, its ``line_no`` and the ``lines_before``.
 
-def first_matching_lines(sections: DataFrame, pattern: str, context_lines: int = 3) -> DataFrame:
-    """For every container's log, the first ``line`` that matches in full, its ``line_no`` and the ``lines_before``."""
-    matches = f"transform(lines, line -> line RLIKE {sql_string(whole_line(pattern))})"
-    located = (
-        sections.withColumn("lines", F.split("log_text", "\n"))
-        .withColumn("line_no", F.expr(f"int(array_position({matches}, TRUE))"))
-        .withColumn("line_no", F.nullif("line_no", F.lit(0)))
-    )
-    first_shown = f"greatest(line_no - {context_lines}, 1)"
-    return read_container_logs(
-        located,
-        "line_no",
-        F.expr("get(lines, line_no - 1) AS line"),
-        F.expr(rf"array_join(slice(lines, {first_shown}, line_no - {first_shown}), '\n') AS lines_before"),
-    )
+    All three are null for a log without such a line. Given stored sections and their ``index``, only the text that the
+    index cannot rule out is searched; the other logs get their row from their outlines.
+    """
+    if index is None:
+        return read_container_logs(_with_first_match(sections, pattern, context_lines), *_MATCH_COLUMNS)
+    searched = _with_first_match(index.candidates(sections, pattern), pattern, context_lines)
+    matches = searched.select(*COPY, *_MATCH_COLUMNS).distinct()
+    return fullest_stored_copies(sections).join(matches, COPY, "left").select(*CONTAINER, *_MATCH_COLUMNS)
 
 
 def known_issue_matches(sections: DataFrame, issues: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """For each issue, how many container logs, attempts and unsuccessful attempts contain its ``phrase``.
 
-    The logs are read once. The catalogue is measured and joined in as lists of about ``broadcast_bytes``; it is
-    broadcast only if one list holds it all. Otherwise the containers are dealt to as many salts as there are shuffle
-    partitions and every list is repeated for each salt, so the logs are spread over many tasks either way.
+    One pass over the logs finds all phrases of a catalogue of up to ``broadcast_bytes`` (see ``phrases``).
     """
-    phrases = issues.where("phrase <> ''").select("phrase").distinct()
-    size = phrases.agg(F.sum(F.octet_length("phrase") + _BYTES_PER_ARRAY_ELEMENT)).first()[0] or 0
-    lists = size // broadcast_bytes + 1
-    catalogue = phrases.groupBy(F.pmod(F.hash("phrase"), lists).alias("list_no")).agg(
-        F.collect_list("phrase").alias("phrases")
+    ranked = sections.select(*CONTAINER, copy_rank().alias("copy_rank"), *signal_columns("succeeded"), "log_text")
+    found = find_phrases(ranked, "log_text", [*COPY, "succeeded"], issues, broadcast_bytes)
+    fullest = F.min(F.struct("copy_rank", "succeeded")).alias("fullest")
+    logs = materialize(found.where("phrase IS NULL").groupBy(*CONTAINER).agg(fullest).select(*CONTAINER, "fullest.*"))
+    in_logs = found.where("phrase IS NOT NULL").join(logs, COPY, "left_semi")
+    per_attempt = in_logs.groupBy(*ATTEMPT, "phrase").count().join(drivers_among(logs, "succeeded"), ATTEMPT)
+    reach = per_attempt.groupBy("phrase").agg(
+        F.sum("count").alias("containers"),
+        F.count("*").alias("attempts"),
+        F.expr("count_if(NOT succeeded) AS diagnosed_attempts"),
     )
-    salts = 1 if lists == 1 else int(sections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Spark's size estimate ignores the repeats, so left to itself it might broadcast all of them.
-    salted = _repeated(catalogue, "salt", salts).hint("broadcast" if lists == 1 else "merge")
-    listed = _repeated(sections.withColumn("salt", F.pmod(F.xxhash64(*CONTAINER), salts)), "list_no", lists)
-    reach = _phrase_reach(listed.join(salted, ["list_no", "salt"]))
     counts = ["containers", "attempts", "diagnosed_attempts"]
     return issues.join(reach, "phrase", "left").select("issue_id", *counts).fillna(0, counts)
 
 
-def _repeated(rows: DataFrame, number: str, times: int) -> DataFrame:
-    return rows.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
-
-
-def _phrase_reach(sections: DataFrame) -> DataFrame:
-    found = F.filter("phrases", lambda phrase: F.contains("log_text", phrase)).alias("found")
-    summaries = summarize_sections(sections, "list_no", found, *signal_columns("succeeded"))
-    logs = materialize(fullest_copies(summaries, key=[*CONTAINER, "summary.list_no"]))
-    per_attempt = logs.select(*ATTEMPT, F.explode("found").alias("phrase")).groupBy(*ATTEMPT, "phrase").count()
+def _with_first_match(sections: DataFrame, pattern: str, context_lines: int) -> DataFrame:
+    matches = f"transform(lines, line -> line RLIKE {sql_string(whole_line(pattern))})"
+    first_shown = f"greatest(line_no - {context_lines}, 1)"
     return (
-        per_attempt.join(drivers_among(logs, "succeeded"), ATTEMPT)
-        .groupBy("phrase")
-        .agg(
-            F.sum("count").alias("containers"),
-            F.count("*").alias("attempts"),
-            F.expr("count_if(NOT succeeded) AS diagnosed_attempts"),
-        )
+        sections.withColumn("lines", F.split("log_text", "\n"))
+        .withColumn("line_no", F.expr(f"int(array_position({matches}, TRUE))"))
+        .withColumn("line_no", F.nullif("line_no", F.lit(0)))
+        .withColumn("line", F.expr("get(lines, line_no - 1)"))
+        .withColumn("lines_before", F.expr(rf"array_join(slice(lines, {first_shown}, line_no - {first_shown}), '\n')"))
     )

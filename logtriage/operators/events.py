@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logtriage import formats
 from logtriage.functions.forms import LineForm, extract, extract_kinds, whole_line, without_carriage_returns
 from logtriage.keys import APPLICATION, ATTEMPT, CONTAINER
+from logtriage.sources.text_index import TextIndex
 
 REPORT_FORMS = {
     "start": formats.START,
@@ -67,14 +68,20 @@ def attempt_exit_codes(lines: DataFrame) -> DataFrame:
     return lines_of_form(lines, formats.EXIT).select(*ATTEMPT, "exit_code")
 
 
-def matching_lines(lines: DataFrame, pattern: str) -> DataFrame:
-    """The rows whose line matches ``pattern`` from its first to its last character, with that line as ``line_text``."""
-    texts = lines.withColumn("line_text", _line())
+def matching_lines(lines: DataFrame, pattern: str, index: TextIndex | None = None) -> DataFrame:
+    """The rows whose line matches ``pattern`` from its first to its last character, with that line as ``line_text``.
+
+    Given stored lines and their ``index``, only those that the index cannot rule out are read.
+    """
+    texts = (lines if index is None else index.candidates(lines, pattern)).withColumn("line_text", _line())
     return texts.where(F.col("line_text").rlike(whole_line(pattern)))
 
 
 def in_app_range(frame: DataFrame, first_app: int, last_app: int) -> DataFrame:
-    """The rows whose application number lies in the range, both ends included."""
+    """The rows whose application number lies in the range, both ends included.
+
+    Raw logs must still be read in full to find them. ``jobs.archive.LogArchive`` opens only the files of a range.
+    """
     return frame.where(F.col("app_id").between(first_app, last_app))
 
 

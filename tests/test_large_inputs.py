@@ -1,10 +1,8 @@
 """The ways that operators take when an input is too large for the usual one, forced here by small limits."""
 
+import re
 from itertools import groupby
 
-from pyspark.sql import functions as F
-
-from logtriage.analytics import search
 from logtriage.analytics.search import known_issue_matches
 from logtriage.operators.bundles import bundle_parts
 from logtriage.plans.inputs import Inputs
@@ -17,18 +15,11 @@ def test_a_long_catalogue_is_joined_in_several_lists_to_the_same_result(spark, f
     assert_matches(matches, stated("known_issue_matches", folders["messy"]))
 
 
-def test_every_list_of_a_long_catalogue_is_searched_in_several_tasks(spread_spark, folders, monkeypatch):
-    tasks, phrase_reach = [], search._phrase_reach
-
-    def watched(joined):
-        placed = joined.withColumn("task", F.spark_partition_id())
-        tasks.extend(count for _, count in placed.groupBy("list_no").agg(F.count_distinct("task")).collect())
-        return phrase_reach(joined)
-
-    monkeypatch.setattr(search, "_phrase_reach", watched)
+def test_every_list_of_a_long_catalogue_is_searched_where_the_logs_are_read(spread_spark, folders, recorded_plans):
     inputs = Inputs(spread_spark, folders["messy"])
     matches = known_issue_matches(inputs.sections, inputs.table("known_issues"), broadcast_bytes=100)
-    assert len(tasks) > 1 and min(tasks) > 2
+    assert len([plan for plan in recorded_plans if "container_records" in plan]) > 1
+    assert not re.search(r"Exchange\nInput.*\b(value|log_text|_text)#", "\n".join(recorded_plans))
     assert_matches(matches, stated("known_issue_matches", folders["messy"]))
 
 
