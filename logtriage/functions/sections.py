@@ -18,9 +18,12 @@ def header_line(section: str) -> Column:
 
 def section_text(section: str) -> Column:
     """A section without its opening word and its trailing newlines."""
+    return F.rtrim(without_opening_word(section), F.lit("\n"))
+
+
+def without_opening_word(section: str) -> Column:
     text = F.col(section)
-    body = F.when(text.startswith(SECTION_PREFIX), F.substr(text, F.lit(len(SECTION_PREFIX) + 1))).otherwise(text)
-    return F.rtrim(body, F.lit("\n"))
+    return F.when(text.startswith(SECTION_PREFIX), F.substr(text, F.lit(len(SECTION_PREFIX) + 1))).otherwise(text)
 
 
 def host_of_node(node: str) -> Column:

@@ -17,6 +17,16 @@ def error_block(log: str, marker: str) -> Column:
     return F.expr(rf"if(contains({log}, {sql_string(marker)}), trim(TRAILING '\n' FROM {before_next_entry}), NULL)")
 
 
+def after_marker(text: str, marker: str) -> Column:
+    """All that follows the first ``marker``; null without it."""
+    return F.when(F.contains(text, F.lit(marker)), F.get(F.split(text, re.escape(marker), 2), 1))
+
+
+def until_block_end(text: str, marker: str) -> Column:
+    """The start of ``text`` that would belong to an open block of this marker, trailing newlines included."""
+    return F.substring_index(F.get(F.split(text, formats.LOG_TIME, 2), 0), marker, 1)
+
+
 def error_type(block: str) -> Column:
     """A block's second line up to its first colon; null if the block was cut off before that line."""
     return F.expr(rf"substring_index(get(split({block}, '\n', 3), 1), ':', 1)")
@@ -48,6 +58,12 @@ def user_frame(frames: str, app_name: str) -> Column:
     return F.expr(f"get(filter({frames}, frame -> frame.program = {app_name}), 0)")
 
 
+def origin_sql(callee: str) -> str:
+    """SQL for whose code the line above a frame is."""
+    return f"""CASE WHEN contains({callee}, '{formats.SPARK_PACKAGE}') THEN 'spark'
+                    WHEN contains({callee}, '{formats.SCALA_PACKAGE}') THEN 'scala' ELSE 'unknown' END"""
+
+
 def _frames(block: str, kind: str, form: LineForm) -> Column:
     """A frame's ``origin`` is whose code it was calling, so each line is read together with the one above it."""
     lines = rf"split({block}, '\n')"
@@ -59,7 +75,5 @@ def _frames(block: str, kind: str, form: LineForm) -> Column:
             frame.program AS program,
             '{kind}' AS frame_kind,
             frame.code_line AS code_line,
-            CASE WHEN contains(frame.callee, '{formats.SPARK_PACKAGE}') THEN 'spark'
-                 WHEN contains(frame.callee, '{formats.SCALA_PACKAGE}') THEN 'scala'
-                 ELSE 'unknown' END AS origin))"""
+            {origin_sql('frame.callee')} AS origin))"""
     )
