@@ -6,14 +6,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from logtriage.formats import RELAXED, STRICT
+from logtriage.distributed.checkpoints import RUN_PREFIX
+from logtriage.formats import RELAXED, STRICT, Conventions
+from logtriage.jobs.archive import LogArchive
 from logtriage.jobs.incremental import StoredReport
 from logtriage.jobs.ingest import ingest_container_logs, ingest_rm_events
-from logtriage.jobs.report import application_number, write_text_report
+from logtriage.jobs.report import application_number, write_archived_report, write_text_report
 from logtriage.plans.catalog import named_queries
 from logtriage.session import session_builder
 from logtriage.sources.batches import superseded_folders
-from logtriage.sources.sinks import write_table
+from logtriage.sources.chunks import CHUNK_BYTES
+from logtriage.sources.files import Folder
+from logtriage.sources.sinks import unpublished_folders, write_table
 from logtriage.sources.tables import stream_table
 from logtriage.sources.text_logs import read_container_records, read_rm_log
 from logtriage.streaming.alerts import LiveBursts, LiveOverdueAttempts
@@ -41,13 +45,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _report(arguments: argparse.Namespace) -> None:
     """Write the text report that explains every failed attempt in a range of applications."""
     logs, bounds = (arguments.rm_log, arguments.container_logs), (arguments.first_app, arguments.last_app)
-    write_text_report(_spark(), *logs, *bounds, arguments.output_dir, RELAXED if arguments.relaxed else STRICT)
+    chunk_bytes = CHUNK_BYTES if arguments.huge_logs else None
+    write_text_report(_spark(), *logs, *bounds, arguments.output_dir, _conventions(arguments), chunk_bytes)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    """Store raw log files as a table of events and a table of keyed container logs."""
-    ingest_rm_events(_spark(), arguments.rm_log, arguments.output_dir)
-    ingest_container_logs(read_container_records(_spark(), arguments.container_logs), arguments.output_dir)
+    """Add one load of raw log files to an archive that is clustered by application."""
+    records = read_container_records(_spark(), arguments.container_logs)
+    ingest_rm_events(_spark(), arguments.rm_log, arguments.output_dir, arguments.load_no)
+    ingest_container_logs(records, arguments.output_dir, load_no=arguments.load_no)
+    if arguments.index:
+        LogArchive(_spark(), arguments.output_dir).update_index()
+
+
+def _explain(arguments: argparse.Namespace) -> None:
+    """Write the text report for a range of applications from an archive, reading only that range's files."""
+    bounds = arguments.first_app, arguments.last_app
+    write_archived_report(_spark(), arguments.archive_dir, *bounds, arguments.output_dir, _conventions(arguments))
+
+
+def _search(arguments: argparse.Namespace) -> None:
+    """Store, for every archived container log that has one, the first line that a pattern matches in full."""
+    found = LogArchive(_spark(), arguments.archive_dir).search(arguments.pattern)
+    write_table(found.where("line_no IS NOT NULL"), arguments.output_dir, "matches")
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -82,9 +102,21 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    """List the folders that the stored or live tables in an output folder no longer need."""
-    for path in superseded_folders(_spark(), arguments.output_dir):
-        print(path)
+    """List the folders that the results and the stored or live tables in an output folder no longer need."""
+    for listing in (superseded_folders, unpublished_folders):
+        for path in listing(_spark(), arguments.output_dir):
+            print(path)
+
+
+def _work_folders(arguments: argparse.Namespace) -> None:
+    """List each run's folder of work tables in a shared folder, oldest first. Those of finished runs may expire."""
+    shared = Folder(_spark(), arguments.shared_dir)
+    for name in shared.glob(f"{RUN_PREFIX}*"):
+        print(shared / name)
+
+
+def _conventions(arguments: argparse.Namespace) -> Conventions:
+    return RELAXED if arguments.relaxed else STRICT
 
 
 def _options(query: Callable, assignments: Sequence[str]) -> dict[str, int | str]:
@@ -125,11 +157,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     report = command("report", _report, reads_raw_logs=True)
-    report.add_argument("first_app", type=_application_number, help="first application number, included")
-    report.add_argument("last_app", type=_application_number, help="last application number, included")
-    report.add_argument("--relaxed", action="store_true", help="accept one-word names, packages and newer closures")
+    report.add_argument("--huge-logs", action="store_true", help="read container logs in chunks, not one to a row")
+
+    explain, search = command("explain", _explain), command("search", _search)
+    for from_archive in (explain, search):
+        from_archive.add_argument("archive_dir", help="the output folder of ingest")
+    search.add_argument("pattern", help="a Java regular expression for a whole line")
+
+    for of_range in (report, explain):
+        of_range.add_argument("first_app", type=_application_number, help="first application number, included")
+        of_range.add_argument("last_app", type=_application_number, help="last application number, included")
+        of_range.add_argument("--relaxed", action="store_true", help="accept one-word names, packages and new closures")
 
     ingest = command("ingest", _ingest, reads_raw_logs=True)
+    ingest.add_argument("--load-no", type=int, default=0, help="number of this load; a rerun replaces that load")
+    ingest.add_argument("--index", action="store_true", help="also index the container logs for searching")
 
     load = command("load", _load, reads_raw_logs=True)
     load.add_argument("load_no", type=int, help="number of this load; a finished load is skipped")
@@ -146,7 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", default="1 minute", help="time between batches")
     follow.add_argument("--batch-gb", type=int, default=16, help="split a backlog into batches of this size")
 
-    for with_output in (report, ingest, load, query, follow, command("superseded", _superseded)):
+    for with_output in (report, explain, search, ingest, load, query, follow, command("superseded", _superseded)):
         with_output.add_argument("output_dir")
+    command("work-folders", _work_folders).add_argument("shared_dir", help="the folder in spark.checkpoint.dir")
     command("queries", _queries)
     return parser

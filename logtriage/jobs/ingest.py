@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from logtriage.analytics.reach import daily_sketches
-from logtriage.operators.containers import container_sections, sections_and_rejects
+from logtriage.jobs.archive import LogArchive
+from logtriage.operators.containers import container_sections
 from logtriage.operators.entries import log_entries
-from logtriage.operators.events import EVENT_SCHEMA, rm_events
+from logtriage.operators.stored_logs import OUTLINE_COLUMNS
 from logtriage.sources.sinks import write_table
 from logtriage.sources.text_logs import read_rm_log
 
@@ -20,23 +19,23 @@ class IngestedLogs(NamedTuple):
     quarantine: DataFrame
 
 
-def ingest_rm_events(spark: SparkSession, rm_log_path: str, output_dir: str) -> DataFrame:
-    """Parse plain and gzip ResourceManager log files into ``<output_dir>/rm_events``, partitioned by kind."""
-    events = rm_events(read_rm_log(spark, rm_log_path)).to(StructType.fromDDL(EVENT_SCHEMA))
-    return write_table(events, output_dir, "rm_events", partition_by=["kind"])
+def ingest_rm_events(spark: SparkSession, rm_log_path: str, output_dir: str, load_no: int = 0) -> DataFrame:
+    """Parse plain and gzip ResourceManager log files into the ``LogArchive`` in ``output_dir``."""
+    return LogArchive(spark, output_dir).store_events(read_rm_log(spark, rm_log_path), load_no)
 
 
-def ingest_container_logs(records: DataFrame, output_dir: str, keep: Sequence[str] = ()) -> IngestedLogs:
-    """Store the keyed sections, and set the non-empty records without a usable header aside.
+def ingest_container_logs(
+    records: DataFrame, output_dir: str, keep: Sequence[str] = (), load_no: int = 0
+) -> IngestedLogs:
+    """Store the keyed sections in the ``LogArchive``, and set the non-empty records without a usable header aside.
 
-    The two are the partitions ``quarantined=false`` and ``quarantined=true`` of ``<output_dir>/container_logs``, so
-    the records are read once and a rerun replaces both together.
+    Those lie in the folder ``role=rejected`` of the same table, so the records are read once and a rerun replaces both
+    results together.
     """
-    sorted_out = sections_and_rejects(records, keep).withColumn("quarantined", F.col("rejected").isNotNull())
-    stored = write_table(sorted_out, output_dir, "container_logs", partition_by=["quarantined"])
+    stored = LogArchive(records.sparkSession, output_dir).store_sections(records, load_no, keep)
     return IngestedLogs(
-        sections=stored.where("NOT quarantined").drop("rejected", "quarantined"),
-        quarantine=stored.where("quarantined").selectExpr(*keep, "rejected AS value"),
+        sections=stored.where("role <> 'rejected'").drop("rejected", *OUTLINE_COLUMNS),
+        quarantine=stored.where("role = 'rejected'").selectExpr(*keep, "rejected AS value"),
     )
 
 

@@ -4,9 +4,14 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtriage.distributed.bloom import might_match
 from logtriage.formats import STRICT, Conventions
+from logtriage.jobs.archive import LogArchive
 from logtriage.keys import FIRST_APP_ID, LAST_APP_ID
-from logtriage.operators.report import failure_report, report_blocks, report_table
+from logtriage.operators.chunked_logs import diagnose_chunks
+from logtriage.operators.events import in_app_range, rm_events
+from logtriage.operators.report import explain_failures, failure_report, report_blocks, report_table
+from logtriage.sources.chunks import read_container_chunks
 from logtriage.sources.sinks import write_report, write_table
 from logtriage.sources.text_logs import read_container_records, read_rm_log
 
@@ -26,13 +31,37 @@ def write_text_report(
     last_app: int | str,
     output_dir: str,
     conventions: Conventions = STRICT,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
-    """Explain every failed attempt in the range as text under ``<output_dir>/report``; return the numbered blocks."""
+    """Explain every failed attempt in the range as text under ``<output_dir>/report``; return the numbered blocks.
+
+    With ``chunk_bytes``, container logs are read in pieces of that size. That is slower, but a log may have any size.
+    """
     first_app, last_app = application_number(first_app), application_number(last_app)
-    lines, records = read_rm_log(spark, rm_log_path), read_container_records(spark, container_log_path)
-    blocks = report_blocks(failure_report(lines, records, first_app, last_app, conventions))
-    write_report(blocks, output_dir)
-    return blocks
+    lines = read_rm_log(spark, rm_log_path)
+    if chunk_bytes is None:
+        records = read_container_records(spark, container_log_path)
+        report = failure_report(lines, records, first_app, last_app, conventions)
+    else:
+        chunks = in_app_range(read_container_chunks(spark, container_log_path, chunk_bytes), first_app, last_app)
+        report = explain_failures(
+            in_app_range(rm_events(lines), first_app, last_app),
+            lambda suspects: diagnose_chunks(chunks.where(might_match(suspects)), conventions),
+        )
+    return _written(report, output_dir)
+
+
+def write_archived_report(
+    spark: SparkSession,
+    archive_dir: str,
+    first_app: int | str,
+    last_app: int | str,
+    output_dir: str,
+    conventions: Conventions = STRICT,
+) -> DataFrame:
+    """The same report from a ``LogArchive``, of which only the files that hold the range are opened."""
+    first_app, last_app = application_number(first_app), application_number(last_app)
+    return _written(LogArchive(spark, archive_dir).report(first_app, last_app, conventions), output_dir)
 
 
 def write_report_table(
@@ -46,3 +75,9 @@ def write_report_table(
     """Store the report of the range as the table ``<output_dir>/failure_report`` and return its rows."""
     report = failure_report(lines, records, application_number(first_app), application_number(last_app), conventions)
     return write_table(report_table(report), output_dir, "failure_report")
+
+
+def _written(report: DataFrame, output_dir: str) -> DataFrame:
+    blocks = report_blocks(report)
+    write_report(blocks, output_dir)
+    return blocks

@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-SUBJECTS = ("report", "resource_manager", "containers", "diagnosis", "traces", "trends", "hosts", "learning")
+SUBJECTS = ("report", "resource_manager", "containers", "diagnosis", "archive", "traces", "trends", "hosts", "learning")
 
 
 def named_queries(*subjects: str) -> dict[str, Callable[..., DataFrame]]:
