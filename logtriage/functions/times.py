@@ -45,6 +45,10 @@ def epoch_millis(time: Column) -> Column:
     return millis_between(F.expr(_EPOCH), time)
 
 
+def epoch_micros(time: Column) -> Column:
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
+
+
 def from_epoch_millis(millis: Column) -> Column:
     return F.expr(_EPOCH) + duration(millis)
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtriage.analytics import hosts, incidents, occupancy, quality, queues
+from logtriage.analytics import exclusions, hosts, incidents, occupancy, quality, queues
 from logtriage.distributed.checkpoints import materialize
+from logtriage.functions.times import HOUR_MS
 from logtriage.operators import events, history
 from logtriage.operators.containers import drivers_among
 from logtriage.plans.inputs import ClusterInputs, Inputs
@@ -43,6 +44,15 @@ def host_fault_scores(spark: SparkSession, data_dir: str, iterations: int = 10)
     return hosts.host_fault_scores(executors, drivers_among(inputs.clues, "app_name"), iterations)
 
 
+def host_exclusion_backtest(
+    spark: SparkSession, data_dir: str, strikes: int = 2, look_back_hours: int = 72, rest_hours: int = 48
+) -> DataFrame:
+    """When hosts would have been rested after repeated blame, and how many executors that would have turned away."""
+    policy = exclusions.ExclusionPolicy(strikes, look_back_hours * HOUR_MS, rest_hours * HOUR_MS)
+    spans, blamed = ClusterInputs(spark, data_dir).both("spans", "blamed")
+    return exclusions.host_exclusions(hosts.executors_with_blame(spans, blamed), policy)
+
+
 def node_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lost node, the containers running on it and the attempts that failed soon after."""
     inputs = ClusterInputs(spark, data_dir)

@@ -7,12 +7,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtriage.analytics import quality, stories
+from logtriage.analytics import delays, quality, stories
 from logtriage.distributed.checkpoints import new_work_folder
 from logtriage.jobs.incremental import StoredReport, arrived_between
 from logtriage.jobs.report import write_report_table
 from logtriage.keys import FIRST_APP_ID, LAST_APP_ID
 from logtriage.operators import report
+from logtriage.operators.containers import container_sections
+from logtriage.operators.events import rm_events
 from logtriage.plans.inputs import ClusterInputs, Inputs
 from logtriage.sources.sinks import write_report
 from logtriage.sources.text_logs import read_report
@@ -77,6 +79,12 @@ def report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.report_gaps(inputs.events, inputs.sections)
 
 
+def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each failure could first be reported and when its verdict settled, to tell how long to wait for logs."""
+    inputs, keep = Inputs(spark, data_dir), ["arrived_at"]
+    return delays.report_delays(rm_events(inputs.lines, keep=keep), container_sections(inputs.records, keep))
+
+
 def attempt_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed attempt's events, warnings and errors from both logs as one ordered story."""
     inputs = ClusterInputs(spark, data_dir)

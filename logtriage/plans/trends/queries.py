@@ -4,7 +4,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtriage.analytics import factors, rates, trends
+from logtriage.analytics import factors, precursors, rates, trends
+from logtriage.functions.times import SECOND_MS
 from logtriage.operators.events import attempt_exit_codes
 from logtriage.operators.history import job_runs
 from logtriage.operators.signals import driver_signals
@@ -31,6 +32,14 @@ def failure_factors(
     return factors.failure_factors(inputs.history, inputs.spans, programs, *thresholds)
 
 
+def failure_precursors(
+    spark: SparkSession, data_dir: str, min_lead_seconds: int = 60, min_failures: int = 3, min_share: str = "0.01"
+) -> DataFrame:
+    """The chains of warnings and errors that announce a failure, how reliably, and how much time they leave."""
+    inputs, thresholds = Inputs(spark, data_dir), (min_lead_seconds * SECOND_MS, min_failures, Fraction(str(min_share)))
+    return precursors.failure_precursors(inputs.history, inputs.sections, *thresholds)
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recurring job's runs of consecutive failures, and how long it took to work again."""
     inputs = Inputs(spark, data_dir)
