@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
 from logtriage.distributed.joins import lookup
-from logtriage.distributed.ordered import top_rows
+from logtriage.distributed.ordered import number_rows
 from logtriage.llm.phrase_counts import CountingLimits, PhraseCounts, count_phrases
 
 _SCORE_UNITS = 1_000_000
-_HEATS = 256
 
 
 def mine_collocations(
@@ -38,12 +37,10 @@ def mine_collocations(
 def rank_collocations(counts: PhraseCounts, per_language: int, absorbing_percent: int) -> DataFrame:
     """The rows of ``mine_collocations`` for counts that are at hand."""
     scored = materialize_as_table(score_phrases(counts.frequent, absorbing_percent))
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    # Any number of phrases can tie for the last place, so they compete in heats before one task ranks a language.
-    contenders = _contenders(scored, per_language).withColumn("heat", F.pmod(F.xxhash64("phrase"), _HEATS))
-    finalists = top_rows(contenders, ["lang", "heat"], order, per_language, "rank")
-    ranked = top_rows(finalists, ["lang"], order, per_language, "rank").join(counts.totals, "lang")
-    return ranked.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    # Any number of phrases can tie for the last place, so even the contenders are not ranked in one task.
+    contenders = _contenders(scored, per_language).withColumn("merit", F.expr("struct(-score, -a, phrase)"))
+    ranked = number_rows(contenders, ["lang"], ["merit"], "rank").where(F.col("rank") <= per_language)
+    return lookup(ranked, counts.totals, ["lang"]).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def score_phrases(frequent: DataFrame, absorbing_percent: int) -> DataFrame:

@@ -87,7 +87,8 @@ def count_phrases(docs: DataFrame, min_uses: int, limits: CountingLimits = Count
     dealt = runs.repartition(routes.partitions // _PARTITIONS_PER_TASK, "lang", "partition")
     phrases = dealt.groupBy("lang", "partition").applyInArrow(merge, partial_counts.schema)
     frequent = phrases.union(words.where(F.col("uses") >= min_uses)).withColumn("phrase", F.expr("string(phrase)"))
-    return PhraseCounts(materialize_as_table(frequent), words.groupBy("lang").agg(F.sum("uses").alias("n")))
+    totals = words.groupBy("lang").agg(F.sum("uses").alias("n"))
+    return PhraseCounts(materialize_as_table(frequent), materialize_as_table(totals))
 
 
 class _Routes(NamedTuple):
