@@ -36,6 +36,7 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLDED = bytes.maketrans(_BLANKS + _BREAKS, b" " * len(_BLANKS) + b"\n" * len(_BREAKS)).lower()
 _CHUNK_BYTES = 1 << 21
 _WORDS_AT_ONCE = 1 << 19
+_PHRASES_SPELLED_AT_ONCE = 1 << 16
 _HOT_SLOTS = 1 << 20
 _SUBTREES_PER_PARTITION = 16
 _PARTITIONS_PER_TASK = 8
@@ -95,14 +96,16 @@ class _Routes(NamedTuple):
     partitions: int
     hot_bits: np.ndarray
 
-    def partition_of(self, vocabulary: list[bytes], ids: list[np.ndarray]) -> np.ndarray:
-        """The partition of each phrase, which is the same in every task. ``ids`` holds its words, one array each."""
+    def partition_of(self, vocabulary: list[bytes], keys: np.ndarray) -> np.ndarray:
+        """The partition of each phrase, which depends on its words and not on the ids that this task gave them."""
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary, repeat(_SPARK_HASH_SEED)), np.uint64)
         is_hot = np.unpackbits(self.hot_bits).view(bool)[hashes % _HOT_SLOTS]
-        prefix, deeper = hashes[ids[0]], np.flatnonzero(is_hot[ids[0]])
-        for of_word in ids[1:]:
-            prefix[deeper] = scramble(prefix[deeper]) + hashes[of_word[deeper]]
-            deeper = deeper[is_hot[of_word[deeper]]]
+        ids = word_at(keys, 0)
+        prefix, deeper = hashes[ids], np.flatnonzero(is_hot[ids])
+        for depth in range(1, MAX_WORDS):
+            ids = word_at(keys[deeper], depth)
+            prefix[deeper] = scramble(prefix[deeper]) + hashes[ids]
+            deeper = deeper[is_hot[ids]]
         return (prefix % np.uint64(self.partitions)).astype(np.min_scalar_type(self.partitions))
 
 
@@ -163,27 +166,37 @@ class _Counter:
         self._trie.add(keys, np.ones_like(keys))
         self.size = self._trie.size + len(self._ids)
 
-    def runs(self, lang: str, routes: _Routes) -> pa.RecordBatch:
-        """One row per partition: its phrases in byte order, each ended by a space and a newline, and their counts."""
-        keys, counts = self._trie.items()
-        vocabulary, ids = list(self._ids), [word_at(keys, depth) for depth in range(MAX_WORDS)]
+    def spill(self, lang: str, routes: _Routes) -> Iterator[pa.RecordBatch]:
+        """Give up all phrases, as one run per partition: in byte order, each ended by a space and a newline.
+
+        Spelled out they take far more room than as keys, so that is done for a few partitions at a time.
+        """
+        (keys, counts), vocabulary = self._trie.items(), list(self._ids)
+        del self._trie, self._ids
         spelled = pa.array([b"", *[word + b" " for word in vocabulary[1:]], b"\n"], pa.large_binary())
+        partition = routes.partition_of(vocabulary, keys)
+        del vocabulary
         rank = pc.rank(spelled).to_numpy().astype(np.int64)
-        partition = routes.partition_of(vocabulary, ids)
-        order = np.argsort(pack(*[rank[of_word] for of_word in ids]))
+        order = np.argsort(pack(*[rank[word_at(keys, depth)] for depth in range(MAX_WORDS)]))
         order = order[np.argsort(partition[order], kind="stable")]
-
-        keys, partition = keys[order], partition[order]
-        parts = [*[word_at(keys, depth) for depth in range(MAX_WORDS)], np.full(len(keys), len(vocabulary))]
-        _, offsets, text = spelled.take(np.stack(parts, axis=1, dtype=np.int32).ravel()).buffers()
-        bounds = np.append(run_starts(partition), len(keys))
-        columns = {
-            "lang": pa.repeat(lang, len(bounds) - 1),
-            "partition": partition[bounds[:-1]].astype(np.int64),
-            "phrases": _binaries(text, np.frombuffer(offsets, np.int64)[len(parts) * bounds]),
-            "counts": _binaries(counts[order], counts.itemsize * bounds),
-        }
-        return pa.record_batch(columns)
+        starts = run_starts(partition[order])
+        for some in np.split(order, starts[run_starts(starts // _PHRASES_SPELLED_AT_ONCE)[1:]]):
+            yield _as_runs(lang, spelled, partition[some], keys[some], counts[some])
+
+
+def _as_runs(
+    lang: str, spelled: pa.Array, partition: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    parts = [*[word_at(keys, depth) for depth in range(MAX_WORDS)], np.full(len(keys), len(spelled) - 1)]
+    _, offsets, text = spelled.take(np.stack(parts, axis=1, dtype=np.int32).ravel()).buffers()
+    bounds = np.append(run_starts(partition), len(keys))
+    columns = {
+        "lang": pa.repeat(lang, len(bounds) - 1),
+        "partition": partition[bounds[:-1]].astype(np.int64),
+        "phrases": _binaries(text, np.frombuffer(offsets, np.int64)[len(parts) * bounds]),
+        "counts": _binaries(counts, counts.itemsize * bounds),
+    }
+    return pa.record_batch(columns)
 
 
 def _sorted_runs(
@@ -196,9 +209,9 @@ def _sorted_runs(
             counters[lang].add(words[window], goes_on[window], _WORDS_AT_ONCE)
             while sum(counter.size for counter in counters.values()) > limits.spill_size:
                 largest = max(counters, key=lambda each: counters[each].size)
-                yield counters.pop(largest).runs(largest, routes)
+                yield from counters.pop(largest).spill(largest, routes)
     for lang in list(counters):
-        yield counters.pop(lang).runs(lang, routes)
+        yield from counters.pop(lang).spill(lang, routes)
 
 
 def _merge_runs(runs: pa.Table, min_uses: int) -> pa.Table:
