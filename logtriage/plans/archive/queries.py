@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import new_work_folder
 from logtriage.jobs.archive import LogArchive
-from logtriage.keys import FIRST_APP_ID, LAST_APP_ID
+from logtriage.keys import ATTEMPT, FIRST_APP_ID, LAST_APP_ID
 from logtriage.operators.attempts import failed_attempts
 from logtriage.operators.events import matching_lines
 from logtriage.operators.report import report_table
-from logtriage.operators.stored_logs import diagnose_stored
+from logtriage.operators.stored_logs import diagnose_stored, stored_evidence
 from logtriage.plans.containers.queries import ERROR_LINE
 from logtriage.plans.inputs import Inputs
 from logtriage.plans.resource_manager.queries import EXITS_AND_BROKEN_CALLS
@@ -34,6 +34,17 @@ def archived_report(
     return report_table(archive.report(first_app, last_app))
 
 
+def events_in_range(
+    spark: SparkSession,
+    data_dir: str,
+    first_app: int = FIRST_APP_ID,
+    last_app: int = LAST_APP_ID,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store all five kinds of event clustered by application, and read those of a range of application numbers."""
+    return _with_events(spark, data_dir, output_dir).events(first_app, last_app)
+
+
 def archived_diagnoses(
     spark: SparkSession,
     data_dir: str,
@@ -42,9 +53,13 @@ def archived_diagnoses(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the container logs, and diagnose by parsing only unsuccessful Spark drivers and blamed executors."""
-    archive = _archive(spark, output_dir)
-    archive.store_sections(Inputs(spark, data_dir).records)
-    return diagnose_stored(archive.sections(first_app, last_app))
+    return diagnose_stored(_with_sections(spark, data_dir, output_dir).sections(first_app, last_app))
+
+
+def blamed_executor_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each unsuccessful attempt that blames a container, what that container's stored log shows, if anything."""
+    evidence = stored_evidence(_with_sections(spark, data_dir, output_dir).sections()).where("executor_no IS NOT NULL")
+    return evidence.selectExpr(*ATTEMPT, "executor_no", "executor_type AS error_type", "executor_line AS code_line")
 
 
 def indexed_line_search(
@@ -61,17 +76,26 @@ def indexed_log_search(
     spark: SparkSession, data_dir: str, pattern: str = ERROR_LINE, output_dir: str | None = None
 ) -> DataFrame:
     """Store and index the container logs, and find each one's first line that a pattern matches in full."""
-    archive = _archive(spark, output_dir)
-    archive.store_sections(Inputs(spark, data_dir).records)
+    archive = _with_sections(spark, data_dir, output_dir)
     archive.update_index()
     return archive.search(pattern).withColumnRenamed("line", "error_line")
 
 
 def bucketed_failed_attempts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the events bucketed by attempt, and join them into the failed attempts where they lie."""
+    return report_table(failed_attempts(_with_events(spark, data_dir, output_dir).update_tally(), bucketed=True))
+
+
+def _with_events(spark: SparkSession, data_dir: str, output_dir: str | None) -> LogArchive:
     archive = _archive(spark, output_dir)
     archive.store_events(Inputs(spark, data_dir).lines)
-    return report_table(failed_attempts(archive.update_tally(), bucketed=True))
+    return archive
+
+
+def _with_sections(spark: SparkSession, data_dir: str, output_dir: str | None) -> LogArchive:
+    archive = _archive(spark, output_dir)
+    archive.store_sections(Inputs(spark, data_dir).records)
+    return archive
 
 
 def _archive(spark: SparkSession, output_dir: str | None) -> LogArchive:

@@ -48,12 +48,6 @@ def blamed_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_stages(spark, data_dir).where("executor_no IS NOT NULL").select(*ATTEMPT, "executor_no")
 
 
-def blamed_executor_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unsuccessful attempt that blames a container, what that container's own log shows, if anything."""
-    evidence = diagnosis.gather_evidence(Inputs(spark, data_dir).clues).where("executor_no IS NOT NULL")
-    return evidence.selectExpr(*ATTEMPT, "executor_no", "executor_type AS error_type", "executor_line AS code_line")
-
-
 def attempt_diagnoses(
     spark: SparkSession, data_dir: str, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID
 ) -> DataFrame:

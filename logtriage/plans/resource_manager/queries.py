@@ -42,13 +42,6 @@ def attempt_exit_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.attempt_exit_codes(Inputs(spark, data_dir).lines)
 
 
-def events_in_range(
-    spark: SparkSession, data_dir: str, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID
-) -> DataFrame:
-    """All five kinds of event for a range of application numbers."""
-    return events.in_app_range(Inputs(spark, data_dir).events, first_app, last_app).select(*events.EVENT_COLUMNS)
-
-
 def attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's final state paired with its exit code, and whether that is a failure."""
     return expand_copies(attempts.attempt_outcomes(_tally(spark, data_dir, "end", "exit")))
@@ -86,7 +79,7 @@ def failed_attempts(
     spark: SparkSession, data_dir: str, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID
 ) -> DataFrame:
     """The failed attempts of a range of applications, with user, start, end and containers."""
-    tally = attempts.tally_events(events_in_range(spark, data_dir, first_app, last_app))
+    tally = attempts.tally_events(events.in_app_range(Inputs(spark, data_dir).events, first_app, last_app))
     return report_table(attempts.failed_attempts(tally))
 
 

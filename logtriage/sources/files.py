@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that they can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -34,11 +35,14 @@ class Folder:
         self._files.mkdirs(self._inside(name))
 
     def read_text(self, name: str) -> str:
-        """A local file is read past its side file of checksums, which an interrupted write leaves out of step."""
-        is_local = self._files.getUri().getScheme() == "file"
-        stream = (self._files.getRawFileSystem() if is_local else self._files).open(self._inside(name))
+        """Raises ``ValueError`` if an interrupted write has left the file out of step with its checksums."""
+        stream = self._files.open(self._inside(name))
         try:
             return stream.readAllBytes().decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise ValueError(f"{self / name} is damaged.") from error
+            raise
         finally:
             stream.close()
 

@@ -11,7 +11,7 @@ Only what the index has seen is ever ruled out. A file that is new or has change
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtriage.distributed.bloom import might_match
 from logtriage.distributed.checkpoints import materialize
-from logtriage.functions.forms import without_carriage_returns
+from logtriage.functions.forms import sql_string, without_carriage_returns
 from logtriage.functions.patterns import Need, needed_text
 from logtriage.sources.files import Folder
 from logtriage.sources.sinks import publish
@@ -28,6 +28,7 @@ _GRAM_BYTES = 4
 _BETWEEN_WORDS = "[ \t\n]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ROW_GROUP_BYTES = 1024 * 1024
+_FILE_VERSION = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
 _POSTINGS_SCHEMA = "gram binary, file_id bigint, blocks array<bigint>"
 # Every block lists itself under the empty gram, which thus names all indexed files.
 _IN_EVERY_BLOCK = "X''"
@@ -43,8 +44,8 @@ class TextIndex:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._text = text
-        version = [F.col(f"_metadata.file_{detail}") for detail in ("path", "size", "modification_time")]
-        self._file_id = F.xxhash64(*version, F.lit(text), F.lit(rows_per_block))
+        self._file_id_sql = f"xxhash64({_FILE_VERSION}, {sql_string(text)}, {rows_per_block:d})"
+        self._file_id = F.expr(self._file_id_sql)
         self._block = F.expr(f"_metadata.row_index DIV {rows_per_block:d}")
 
     def update(self, table: DataFrame) -> None:
@@ -88,8 +89,9 @@ class TextIndex:
     def _indexed_files(self) -> set[int]:
         return _file_ids(self._postings().where(f"gram = {_IN_EVERY_BLOCK}"))
 
-    def _is_one_of(self, file_ids: Iterable[int]) -> Column:
-        return self._file_id.isin(list(file_ids))
+    def _is_one_of(self, file_ids: Collection[int]) -> Column:
+        """As SQL, a long list reaches the JVM in one call."""
+        return F.expr(f"{self._file_id_sql} IN ({', '.join(map(str, file_ids))})" if file_ids else "FALSE")
 
 
 def _condition(need: Need | str, grams: set[str]) -> str:
