@@ -1,9 +1,9 @@
 """An inverted index from n-grams to the parts of a Parquet table that hold them, for searching by regular expression.
 
-The table is indexed where it lies, in *blocks* of consecutive rows of a file. Each distinct word of a block, with a
-space on either side, is cut into grams of four bytes, and each gram lists its blocks file by file. A search works out
-which grams a match must contain, reads just their lists, and so rules out whole files and, in the others, most blocks.
-The caller runs the real pattern on what is left.
+The table is indexed where it lies, in *blocks* of consecutive rows of a file. Each distinct word, with a space on
+either side, is cut into grams of four bytes. For each *stretch* of 64 blocks, a gram has one number with a bit for each
+block that holds it. A search works out which grams a match must contain, reads just their numbers and combines them
+bitwise. That rules out whole files and, in the others, most blocks. The caller runs the real pattern on what is left.
 
 Only what the index has seen is ever ruled out. A file that is new or has changed is searched in full until the next
 ``update``, so an index that is out of date makes a search slower but never wrong.
@@ -29,7 +29,10 @@ _BETWEEN_WORDS = "[ \t\n]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ROW_GROUP_BYTES = 1024 * 1024
 _FILE_VERSION = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
-_POSTINGS_SCHEMA = "gram binary, file_id bigint, blocks array<bigint>"
+_BLOCKS_PER_STRETCH = 64
+_ALL_BLOCKS = "-1L"
+_STRETCH = ["file_id", "stretch"]
+_POSTINGS_SCHEMA = "gram binary, file_id bigint, stretch bigint, blocks bigint"
 # Every block lists itself under the empty gram, which thus names all indexed files.
 _IN_EVERY_BLOCK = "X''"
 
@@ -63,24 +66,31 @@ class TextIndex:
         if not grams:
             return table
         listed = self._postings().where(f"gram IN ({', '.join(sorted(grams))})")
-        held = listed.withColumn("block", F.explode("blocks")).groupBy("file_id", "block")
-        blocks = materialize(held.agg(F.collect_set("gram").alias("grams")).where(condition).drop("grams"))
+        held = listed.groupBy(*_STRETCH).agg(F.expr("map_from_entries(collect_list(struct(gram, blocks))) AS held"))
+        bits = f"filter(sequence(0, {_BLOCKS_PER_STRETCH - 1}), bit -> getbit(blocks, bit) = 1)"
+        met = held.withColumn("blocks", F.expr(condition)).selectExpr(*_STRETCH, f"explode({bits}) AS bit")
+        blocks = materialize(met.selectExpr("file_id", f"stretch * {_BLOCKS_PER_STRETCH} + bit AS block"))
         hopeful = _file_ids(blocks)
         # Spark applies a filter on nothing but a file's details when it lists the files.
         opened = table.where(~self._is_one_of(self._indexed_files() - hopeful))
         return opened.where(~self._is_one_of(hopeful) | might_match(blocks, self._file_id, self._block))
 
     def _postings_of(self, rows: DataFrame) -> DataFrame:
-        text = without_carriage_returns(F.nvl(F.col(self._text), F.lit("")))
-        placed = rows.select(self._file_id.alias("file_id"), self._block.alias("block"), text.alias("text"))
-        words = placed.select("file_id", "block", F.explode(F.split("text", _BETWEEN_WORDS)).alias("word")).distinct()
-        padded = f"binary(' ' || translate(word, '{_UPPER_CASE}', '{_UPPER_CASE.lower()}') || ' ') AS word"
+        placed = rows.select(self._file_id.alias("file_id"), self._block.alias("block"), self._text).select(
+            "file_id",
+            F.expr(f"block DIV {_BLOCKS_PER_STRETCH} AS stretch"),
+            F.expr(f"shiftleft(1L, int(block % {_BLOCKS_PER_STRETCH})) AS blocks"),
+            without_carriage_returns(F.nvl(F.col(self._text), F.lit(""))).alias("text"),
+        )
+        in_any_block = F.bit_or("blocks").alias("blocks")
+        words = placed.withColumn("word", F.explode(F.split("text", _BETWEEN_WORDS)))
+        # Words share most of their grams. With a stretch's words in one task, those meet without being shuffled.
+        distinct = words.groupBy(*_STRETCH, "word").agg(in_any_block).repartition(*_STRETCH)
+        padded = f"binary(' ' || translate(word, '{_UPPER_CASE}', '{_UPPER_CASE.lower()}') || ' ')"
         starts = f"explode(sequence(0, greatest(length(word) - {_GRAM_BYTES - 1}, 0))) AS start"
-        gram = f"if(start = 0, {_IN_EVERY_BLOCK}, substr(word, start, {_GRAM_BYTES})) AS gram"
-        cut = words.selectExpr("file_id", "block", padded).selectExpr("*", starts)
-        grams = cut.selectExpr(gram, "file_id", "block").distinct()
-        postings = grams.groupBy("gram", "file_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
-        return postings.orderBy("gram", "file_id")
+        gram = F.expr(f"if(start = 0, {_IN_EVERY_BLOCK}, substr(word, start, {_GRAM_BYTES})) AS gram")
+        cut = distinct.withColumn("word", F.expr(padded)).selectExpr("*", starts)
+        return materialize(cut.groupBy(gram, *_STRETCH).agg(in_any_block)).orderBy("gram", *_STRETCH)
 
     def _postings(self) -> DataFrame:
         updates = [self._folder / name for name in self._folder.glob("update-*")]
@@ -95,12 +105,12 @@ class TextIndex:
 
 
 def _condition(need: Need | str, grams: set[str]) -> str:
-    """SQL for whether a block's array ``grams`` meets the need. The grams that it asks about are added to the set."""
+    """SQL for the bits of the blocks that meet the need, given the map ``held``. Adds the grams it reads to the set."""
     if isinstance(need, str):
         grams.update(own := _grams_of(need))
-        return " AND ".join(["TRUE", *[f"array_contains(grams, {gram})" for gram in sorted(own)]])
-    alternatives = [" AND ".join(["TRUE", *[_condition(part, grams) for part in parts]]) for parts in need]
-    return f"({' OR '.join(alternatives)})"
+        return " & ".join([_ALL_BLOCKS, *[f"nvl(held[{gram}], 0)" for gram in sorted(own)]])
+    alternatives = [" & ".join([_ALL_BLOCKS, *[_condition(part, grams) for part in parts]]) for parts in need]
+    return f"({' | '.join(alternatives)})"
 
 
 def _grams_of(text: str) -> set[str]:

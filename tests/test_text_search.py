@@ -124,6 +124,16 @@ def test_new_and_changed_files_are_searched_in_full_until_an_update_indexes_just
     assert sorted(update.select("file_id").distinct().count() for update in updates) == [2, 6]
 
 
+def test_blocks_are_told_apart_in_every_stretch_of_a_file(spark, tmp_path):
+    write_parquet(tmp_path / "lines.parquet", "rm_log", collected([f"<{n:03}>" for n in range(200)], first_id=0))
+    lines, index = spark.read.parquet(f"{tmp_path}/lines.parquet"), TextIndex(spark, f"{tmp_path}/index", "value", 1)
+    index.update(lines)
+    wanted = [0, 63, 64, 127, 199]
+    pattern = "|".join(f"<{n:03}>" for n in wanted)
+    assert rows_of(matching_lines(lines, pattern, index), "line_id") == [(n,) for n in wanted]
+    assert index.candidates(lines, pattern).count() < 10
+
+
 def test_an_index_with_other_settings_rules_nothing_out(spark, indexed, tmp_path):
     lines = spark.read.parquet(str(tmp_path / "lines"))
     other = TextIndex(spark, str(tmp_path / "index"), "value", rows_per_block=7)
