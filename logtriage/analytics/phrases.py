@@ -1,9 +1,11 @@
 """Finding many plain phrases in many texts at a cost of text plus phrases, not their product.
 
-A text is probed only at a *grid* of places: a gram of a few bytes every few bytes. Wherever a long enough phrase lies
-in a text, some of its grams fall on that grid, and which ones depends only on its alignment. For each alignment the
-phrase is indexed under one of them, its *anchor*: the one that the fewest other phrases have. A probe is one lookup in
-the hash table of the anchors, and only a hit is verified, against the text's own bytes.
+A text is probed only at a *grid* of places: a gram of some bytes every few bytes. Wherever a long enough phrase lies in
+a text, some of its grams fall on that grid, and which ones depends only on its alignment. For each alignment the phrase
+is indexed under one of them, its *anchor*: the one that the fewest other phrases have.
+
+A probe is one lookup in the hash table of the anchors. A hit names the spans around it that a phrase could fill, and
+each span's bytes are looked up in the table of the phrases. Phrases that would fill the same span thus cost as one.
 """
 
 from collections.abc import Sequence
@@ -17,7 +19,7 @@ from logtriage.distributed.checkpoints import materialize
 BROADCAST_BYTES = 4 * 1024 * 1024
 
 # The width of the grams and the stride between them. A phrase takes the first grid that it always meets.
-_GRIDS = ((8, 8), (5, 4), (4, 2), (3, 1), (2, 1), (1, 1))
+_GRIDS = ((8, 8), (5, 4), (4, 2), (1, 1))
 _ONCE_PER_TEXT = (0, 2**31 - 1)
 _BYTES_PER_ROW = 16
 
@@ -36,32 +38,36 @@ def find_phrases(
     size, grids = catalogue.agg(F.sum(F.length("bytes") + _BYTES_PER_ROW), F.collect_set("grid")).first()
     lists = (size or 0) // broadcast_bytes + 1
 
+    empty_phrase = texts.sparkSession.sql(f"SELECT X'', {_grid_sql(*_ONCE_PER_TEXT)}")
     all_grids = ", ".join(_grid_sql(*grid) for grid in sorted([_ONCE_PER_TEXT, *grids]))
     probes = (
         texts.selectExpr(*keep, f"nvl(binary({text}), X'') AS _text")
         .selectExpr("*", f"inline(array({all_grids})) AS (_width, _stride)")
         .selectExpr("*", "explode(sequence(1, greatest(length(_text) - _width + 1, 1), _stride)) AS _place")
     )
-    is_anchor = F.expr("substr(_text, _place, _width) = _gram")
-    is_found = is_anchor & F.expr("substr(_text, _place - _shift, length(_bytes)) = _bytes")
 
     def search(list_no: int) -> DataFrame:
-        anchors = _anchors(catalogue.where(F.pmod(F.hash("bytes"), lists) == list_no))
-        found = probes.join(F.broadcast(anchors), is_found).selectExpr(*keep, "nullif(string(_bytes), '') AS phrase")
-        return materialize(found.distinct())
+        listed = catalogue.where(F.pmod(F.hash("bytes"), lists) == list_no).union(empty_phrase)
+        known = listed.selectExpr("bytes AS _bytes")
+        hits = probes.join(F.broadcast(_anchors(listed)), F.expr("xxhash64(substr(_text, _place, _width)) = _hash"))
+        found = hits.join(F.broadcast(known), F.expr("substr(_text, _place - _shift, _length) = _bytes"))
+        return materialize(found.selectExpr(*keep, "nullif(string(_bytes), '') AS phrase").distinct())
 
     return reduce(DataFrame.union, map(search, range(lists)))
 
 
 def _anchors(catalogue: DataFrame) -> DataFrame:
-    """Each phrase's ``_bytes`` with the ``_gram`` at ``_shift`` for every alignment, and the empty phrase."""
+    """Each anchor's ``_hash``, its ``_shift`` from the start of its phrase, and that phrase's ``_length``.
+
+    Spark looks a number up several times faster than bytes. A chance hit fails at the second lookup, which is exact.
+    """
     grams = catalogue.selectExpr("*", "explode(sequence(0, length(bytes) - grid.width)) AS shift").selectExpr(
         "bytes", "shift", "shift % grid.stride AS alignment", "substr(bytes, shift + 1, grid.width) AS gram"
     )
     rarest = F.expr("min(struct(count, gram, shift)) AS anchor")
     chosen = grams.join(grams.groupBy("gram").count(), "gram").groupBy("bytes", "alignment").agg(rarest)
-    anchors = chosen.selectExpr("anchor.gram AS _gram", "anchor.shift AS _shift", "bytes AS _bytes")
-    return anchors.union(catalogue.sparkSession.sql("SELECT X'', 0, X''"))
+    spans = chosen.selectExpr("xxhash64(anchor.gram) AS _hash", "anchor.shift AS _shift", "length(bytes) AS _length")
+    return spans.distinct()
 
 
 def _grid_sql(width: int, stride: int) -> str:
