@@ -77,7 +77,7 @@ class LogArchive:
     def update_tally(self, buckets: int | None = None) -> DataFrame:
         """Count the events of all loads anew, by default into as many buckets as there are shuffle partitions."""
         buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return write_bucketed(count_copies(self.events()), self._folder, _TALLY, ATTEMPT, buckets)
+        return write_bucketed(count_copies(self.events()), self._folder, _TALLY, ATTEMPT, buckets, ["kind", *ATTEMPT])
 
     def tally(self) -> DataFrame:
         """The counted events as of the last ``update_tally``, for the steps of ``operators.attempts``."""

@@ -15,12 +15,14 @@ from logtriage.sources.files import Folder
 from logtriage.sources.sinks import publish
 
 
-def write_bucketed(frame: DataFrame, output_dir: str, name: str, key: Sequence[str], buckets: int) -> DataFrame:
-    """Store ``frame`` with one sorted file per bucket and return the stored rows. One task reads each bucket."""
+def write_bucketed(
+    frame: DataFrame, output_dir: str, name: str, key: Sequence[str], buckets: int, order: Sequence[str]
+) -> DataFrame:
+    """Store ``frame`` in one file per bucket, in ``order``, and return the stored rows. One task reads each bucket."""
     spark = frame.sparkSession
 
     def write(path: str) -> None:
-        writer = frame.repartition(buckets, *key).write.format("parquet").bucketBy(buckets, *key).sortBy(*key)
+        writer = frame.repartition(buckets, *key).write.format("parquet").bucketBy(buckets, *key).sortBy(*order)
         with _catalog_name(spark) as table:
             writer.saveAsTable(table, path=Folder(spark, path).qualified(f"{buckets}-buckets"))
 
