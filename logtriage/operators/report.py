@@ -69,7 +69,7 @@ def explain_failures(events: DataFrame, diagnose: Callable[[DataFrame], DataFram
     """The counted report. ``diagnose`` is given attempt keys, and returns the verdicts of at least those attempts."""
     tally = tally_events(events)
     attempts, diagnoses = side_by_side(
-        events.sparkSession, lambda: failed_attempts(tally), lambda: diagnose(suspect_attempts(tally))
+        events.sparkSession, lambda: materialize(failed_attempts(tally)), lambda: diagnose(suspect_attempts(tally))
     )
     return with_diagnoses(attempts, diagnoses)
 
