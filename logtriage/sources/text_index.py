@@ -30,7 +30,6 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ROW_GROUP_BYTES = 1024 * 1024
 _FILE_VERSION = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
 _BLOCKS_PER_STRETCH = 64
-_ALL_BLOCKS = "-1L"
 _STRETCH = ["file_id", "stretch"]
 _POSTINGS_SCHEMA = "gram binary, file_id bigint, stretch bigint, blocks bigint"
 # Every block lists itself under the empty gram, which thus names all indexed files.
@@ -54,7 +53,7 @@ class TextIndex:
     def update(self, table: DataFrame) -> None:
         """Index those files of the table that are not indexed yet. All their rows are read, whatever its filters."""
         files = self._spark.read.schema(f"{self._text} string").parquet(*map(_literal_path, table.inputFiles()))
-        new = files.where(~self._is_one_of(self._indexed_files()))
+        new = files.where(~self._is_one_of(_indexed_files(self._postings())))
         if not new.isEmpty():
             writer = self._postings_of(new).write.option("parquet.block.size", _ROW_GROUP_BYTES)
             publish(self._spark, self._folder.path, f"update-{uuid.uuid4().hex}", writer.parquet)
@@ -65,14 +64,16 @@ class TextIndex:
         condition = _condition(needed_text(pattern), grams)
         if not grams:
             return table
-        listed = self._postings().where(f"gram IN ({', '.join(sorted(grams))})")
+        # One view of the index serves the whole search, even if updates finish meanwhile or have overlapped.
+        postings = self._postings()
+        listed = postings.where(f"gram IN ({', '.join(sorted(grams))})").distinct()
         held = listed.groupBy(*_STRETCH).agg(F.expr("map_from_entries(collect_list(struct(gram, blocks))) AS held"))
         bits = f"filter(sequence(0, {_BLOCKS_PER_STRETCH - 1}), bit -> getbit(blocks, bit) = 1)"
         met = held.withColumn("blocks", F.expr(condition)).selectExpr(*_STRETCH, f"explode({bits}) AS bit")
         blocks = materialize(met.selectExpr("file_id", f"stretch * {_BLOCKS_PER_STRETCH} + bit AS block"))
         hopeful = _file_ids(blocks)
         # Spark applies a filter on nothing but a file's details when it lists the files.
-        opened = table.where(~self._is_one_of(self._indexed_files() - hopeful))
+        opened = table.where(~self._is_one_of(_indexed_files(postings) - hopeful))
         return opened.where(~self._is_one_of(hopeful) | might_match(blocks, self._file_id, self._block))
 
     def _postings_of(self, rows: DataFrame) -> DataFrame:
@@ -96,9 +97,6 @@ class TextIndex:
         updates = [self._folder / name for name in self._folder.glob("update-*")]
         return self._spark.read.schema(_POSTINGS_SCHEMA).parquet(*updates)
 
-    def _indexed_files(self) -> set[int]:
-        return _file_ids(self._postings().where(f"gram = {_IN_EVERY_BLOCK}"))
-
     def _is_one_of(self, file_ids: Collection[int]) -> Column:
         """As SQL, a long list reaches the JVM in one call."""
         return F.expr(f"{self._file_id_sql} IN ({', '.join(map(str, file_ids))})" if file_ids else "FALSE")
@@ -106,11 +104,14 @@ class TextIndex:
 
 def _condition(need: Need | str, grams: set[str]) -> str:
     """SQL for the bits of the blocks that meet the need, given the map ``held``. Adds the grams it reads to the set."""
+
+    def folded(masks: list[str], start: int, operator: str) -> str:
+        return f"aggregate(array({', '.join([f'{start}L', *masks])}), {start}L, (a, b) -> a {operator} b)"
+
     if isinstance(need, str):
         grams.update(own := _grams_of(need))
-        return " & ".join([_ALL_BLOCKS, *[f"nvl(held[{gram}], 0)" for gram in sorted(own)]])
-    alternatives = [" & ".join([_ALL_BLOCKS, *[_condition(part, grams) for part in parts]]) for parts in need]
-    return f"({' | '.join(alternatives)})"
+        return folded([f"nvl(held[{gram}], 0)" for gram in sorted(own)], -1, "&")
+    return folded([folded([_condition(part, grams) for part in parts], -1, "&") for parts in need], 0, "|")
 
 
 def _grams_of(text: str) -> set[str]:
@@ -120,6 +121,10 @@ def _grams_of(text: str) -> set[str]:
     return {f"X'{window.hex()}'" for window in windows if b" " not in window[1:-1]}
 
 
+def _indexed_files(postings: DataFrame) -> set[int]:
+    return _file_ids(postings.where(f"gram = {_IN_EVERY_BLOCK}"))
+
+
 def _file_ids(rows: DataFrame) -> set[int]:
     return {file_id for (file_id,) in rows.select("file_id").distinct().collect()}
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -92,6 +93,7 @@ def test_any_pattern_gives_the_rows_of_a_full_scan(spark, indexed):
     lines = spark.read.parquet(str(files[0].parent))
     found = ["disk on fire", r"(?i)disk\s+on\s+fire", "DISK  ON\tFIRE", ".*集計 🙂", r"\Qa.b*c\E", "one\ntwo", "x+", ".*"]
     found += [".*_0(017|533)_.*", ".*(on fire|user: ana).*", "(?:not there)?disk.*", r".*\x73k on fire", ""]
+    found.append("|".join(["disk on fire", *[f"missing {number}" for number in range(600)]]))
 
     def compare(pattern: str) -> None:
         rows = rows_of(matching_lines(lines, pattern, index), "line_id")
@@ -134,6 +136,12 @@ def test_blocks_are_told_apart_in_every_stretch_of_a_file(spark, tmp_path):
     assert index.candidates(lines, pattern).count() < 10
 
 
+def test_two_updates_that_indexed_the_same_files_change_no_row(spark, indexed, tmp_path):
+    [update] = (tmp_path / "index").glob("update-*")
+    shutil.copytree(update, f"{update}-again")
+    assert matching_lines(spark.read.parquet(str(tmp_path / "lines")), "disk on fire", indexed[1]).count() == 1
+
+
 def test_an_index_with_other_settings_rules_nothing_out(spark, indexed, tmp_path):
     lines = spark.read.parquet(str(tmp_path / "lines"))
     other = TextIndex(spark, str(tmp_path / "index"), "value", rows_per_block=7)
