@@ -47,6 +47,8 @@ class BatchFolders:
         self._folder = Folder(spark, path)
         self._shard = F.lit("all") if shard is None else shard
         self._snapshot_every = snapshot_every
+        if not self._folder.exists(_FINISHED_NOTE):
+            self._mark_notes_as_torn()
 
     def finished(self) -> list[int]:
         """The numbers of the finished batches, ascending, also of those whose rows have expired."""
@@ -98,6 +100,13 @@ class BatchFolders:
         stale = [piece for piece in pieces if current.get(piece[1]) and _age(piece[0]) < _age(current[piece[1]][0])]
         return [self._folder / f"{folder}/shard={shard}" for folder, shard in stale]
 
+    def _mark_notes_as_torn(self) -> None:
+        """Keeps a table that has folders but no notes from passing for an empty one."""
+        for shard in {name.rpartition("/")[2] for name in self._folder.glob("{batch,snapshot}=*/shard=*")}:
+            self._folder.write_text(f"latest/{shard}", "")
+        if self._folder.glob("batch=*"):
+            self._folder.write_text(_FINISHED_NOTE, "")
+
     def _finished_runs(self) -> list[list[int]]:
         """The first and last of each run of consecutive finished numbers."""
         if (note := self._note(_FINISHED_NOTE, {"runs": [], "started": None})) is None:

@@ -125,6 +125,15 @@ def test_torn_notes_are_worked_out_again_from_the_folders(spark, tmp_path):
     assert rows_of(folders.read(PAIRS)) == sorted([*before, ("a", 4)])
 
 
+def test_a_table_without_notes_keeps_its_rows(spark, tmp_path):
+    BatchFolders(spark, str(tmp_path / "noted"), shard=F.col("name")).append(0, frame(spark, [("a", 0)], PAIRS))
+    bare = shutil.copytree(tmp_path / "noted", tmp_path / "bare", ignore=shutil.ignore_patterns("latest"))
+    folders = BatchFolders(spark, str(bare), shard=F.col("name"))
+    for batch_no in (0, 1):
+        folders.append(batch_no, frame(spark, [("a", 1)], PAIRS))
+    assert rows_of(folders.read(PAIRS, shards={"a"})) == [("a", 0), ("a", 1)]
+
+
 def test_a_batch_that_stopped_after_its_notes_may_come_again_with_other_shards(spark, tmp_path):
     folders = BatchFolders(spark, str(tmp_path), shard=F.col("name"))
     folders.append(0, frame(spark, [("a", 0)], PAIRS))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logtriage.sources.batches import KeyedTable
+from logtriage.sources.batches import BatchFolders, KeyedTable
 from logtriage.sources.tables import stream_table
 from logtriage.streaming.alerts import LiveBursts, LiveOverdueAttempts
 from logtriage.streaming.registers import LiveEvents, LiveExceptions
@@ -154,3 +154,17 @@ def test_alerts_follow_the_log_clock(spark, tmp_path):
     assert rows_of(feed.deliver(tick), *shown) == [(1, due, None), (2, due, None)]
     ends = collected([slow.end(time=at(hours=2)), fine.end("FINISHING", due)])
     assert rows_of(feed.deliver(ends), *shown) == [(1, due, at(hours=2))]
+
+
+def test_alerts_are_sharded_and_the_clock_keeps_only_two_readings(spark, tmp_path):
+    class CompactedAtOnce(LiveOverdueAttempts):
+        def __init__(self, session, folder):
+            super().__init__(session, folder)
+            self._clock = BatchFolders(session, f"{folder}/clock", snapshot_every=1)
+
+    feed = Feed(spark, tmp_path, CompactedAtOnce)
+    feed.deliver(collected([Attempt(1).start(), Attempt(50_000).start()]))
+    feed.deliver(collected([rm_time(at(minutes=30))]))
+    assert rows_of(feed.deliver(collected([rm_time(at(hours=2))])), "app_id") == [(1,), (50_000,)]
+    assert len(list(tmp_path.glob("live/table/batch=2/shard=*"))) == 2
+    assert BatchFolders(spark, f"{tmp_path}/live/clock").read("clock_ms bigint").count() == 2
