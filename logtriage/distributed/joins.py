@@ -19,9 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.hint("rebalance"), list(on), how)
 
 
-def range_join(ranges: DataFrame, low: str, high: str, points: DataFrame, point: str) -> DataFrame:
+def range_join(ranges: DataFrame, low: str, high: str, points: DataFrame, point: str, *parts: str) -> DataFrame:
     """Pair each row of ``ranges`` with the distinct values of ``point`` from its ``low`` to its ``high``.
 
+    With further columns as ``parts``, a point is paired once for each distinct value that it has in them.
+
     The points must be non-negative integers. This is an equi-join on grid cells: every point is listed in one cell
     of each of five widths, and every range picks the width at which it covers only a few cells. A cell never holds
     more than 65,536 points, and only the two cells at a range's ends hold points that do not match.
@@ -38,10 +40,10 @@ def range_join(ranges: DataFrame, low: str, high: str, points: DataFrame, point:
         .withColumn("_cell", F.expr("explode(sequence(shiftright(_low, _bits), shiftright(_high, _bits)))"))
     )
     point_cells = (
-        points.select(point)
+        points.select(point, *parts)
         .distinct()
         .withColumn("_bits", F.explode(F.lit(list(_CELL_BITS))))
         .withColumn("_cell", F.expr(f"shiftright(bigint({point}), _bits)"))
     )
     pairs = range_cells.join(point_cells, ["_bits", "_cell"]).where(F.col(point).between(F.col(low), F.col(high)))
-    return pairs.select(*ranges.columns, point)
+    return pairs.select(*ranges.columns, point, *parts)

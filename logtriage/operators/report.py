@@ -9,7 +9,7 @@ from logtriage.distributed.bloom import might_match
 from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.copies import expand_copies, number_copies
-from logtriage.distributed.joins import lookup, range_join
+from logtriage.distributed.joins import range_join
 from logtriage.distributed.ordered import running
 from logtriage.formats import STRICT, Conventions
 from logtriage.functions import ids
@@ -85,8 +85,8 @@ def reports_by_request(report: DataFrame, requests: DataFrame) -> DataFrame:
     An application is joined piece by piece, so one with many attempts and many requests does not fall to one task.
     """
     rows = materialize(containers_as_text(report).withColumn("piece", F.expr(f"attempt DIV {_ATTEMPTS_PER_PIECE}")))
-    asked = range_join(requests, "range_start", "range_end", rows, "app_id").select("request_id", "app_id")
-    pieces = lookup(asked, rows.select("app_id", "piece").distinct(), ["app_id"])
+    ranges = requests.select("request_id", "range_start", "range_end")
+    pieces = range_join(ranges, "range_start", "range_end", rows, "app_id", "piece")
     return expand_copies(pieces.join(rows, ["app_id", "piece"]).select("request_id", *report.columns))
 
 
