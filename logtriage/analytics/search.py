@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.analytics.phrases import BROADCAST_BYTES, find_phrases
+from logtriage.distributed.bloom import might_match
 from logtriage.distributed.checkpoints import materialize
 from logtriage.functions.forms import sql_string, whole_line
 from logtriage.keys import ATTEMPT, CONTAINER
 from logtriage.operators.containers import copy_rank, drivers_among, read_container_logs
 from logtriage.operators.signals import signal_columns
-from logtriage.operators.stored_logs import COPY, fullest_stored_copies
+from logtriage.operators.stored_logs import COPY, IS_CHUNK, fullest_stored_copies, stored_chunks
 from logtriage.sources.text_index import TextIndex
 
 _MATCH_COLUMNS = ["line_no", "line", "lines_before"]
@@ -25,9 +26,12 @@ def first_matching_lines(
     """
     if index is None:
         return read_container_logs(_with_first_match(sections, pattern, context_lines), *_MATCH_COLUMNS)
-    searched = _with_first_match(index.candidates(sections, pattern), pattern, context_lines)
-    matches = searched.select(*COPY, *_MATCH_COLUMNS).distinct()
-    return fullest_stored_copies(sections).join(matches, COPY, "left").select(*CONTAINER, *_MATCH_COLUMNS)
+    candidates = index.candidates(sections, pattern)
+    searched = _with_first_match(candidates.where(f"NOT {IS_CHUNK}"), pattern, context_lines)
+    matches = searched.select(*COPY, *_MATCH_COLUMNS)
+    if (chunks := stored_chunks(sections)) is not None:
+        matches = matches.union(_first_match_in_chunks(chunks, candidates.where(IS_CHUNK), pattern, context_lines))
+    return fullest_stored_copies(sections).join(matches.distinct(), COPY, "left").select(*CONTAINER, *_MATCH_COLUMNS)
 
 
 def known_issue_matches(sections: DataFrame, issues: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -50,6 +54,36 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, broadcast_bytes:
     return issues.join(reach, "phrase", "left").select("issue_id", *counts).fillna(0, counts)
 
 
+def _first_match_in_chunks(chunks: DataFrame, candidates: DataFrame, pattern: str, context_lines: int) -> DataFrame:
+    """The first match of each log that is stored in chunks.
+
+    The lines before it may lie in earlier chunks, which the index has ruled out. A chunk's ``place`` is the number of
+    its last line, so just those that end within the context are fetched.
+    """
+    hits = _with_first_match(candidates, pattern, context_lines).selectExpr(
+        *COPY,
+        "section",
+        "place - size(lines) + line_no AS match_no",
+        "line",
+        f"{_last('slice(lines, 1, line_no - 1)', context_lines)} AS above",
+    )
+    earliest = hits.groupBy(*COPY, "section").agg(F.expr("min_by(struct(match_no, line, above), match_no) AS hit"))
+    first = materialize(earliest.where("hit IS NOT NULL").select(*COPY, "section", "hit.*"))
+    shown = first.selectExpr("section", "match_no", f"explode(sequence(match_no - {context_lines}, match_no)) AS place")
+    shown = shown.where("place < match_no").select("section", "place")
+    tail = F.expr(_last(r"split(log_text, '\n')", context_lines)).alias("tail")
+    tails = chunks.where(might_match(shown)).select("section", "place", tail).join(shown, ["section", "place"])
+    in_order = F.expr("flatten(sort_array(collect_list(struct(place, tail))).tail) AS earlier")
+    before = _last("concat(nvl(earlier, array()), above)", context_lines)
+    return first.join(tails.groupBy("section").agg(in_order), "section", "left").selectExpr(
+        *COPY, "match_no AS line_no", "line", rf"array_join({before}, '\n') AS lines_before"
+    )
+
+
+def _last(lines: str, count: int) -> str:
+    return f"reverse(slice(reverse({lines}), 1, {count}))"
+
+
 def _with_first_match(sections: DataFrame, pattern: str, context_lines: int) -> DataFrame:
     matches = f"transform(lines, line -> line RLIKE {sql_string(whole_line(pattern))})"
     first_shown = f"greatest(line_no - {context_lines}, 1)"

@@ -15,7 +15,7 @@ from logtriage.jobs.report import application_number, write_archived_report, wri
 from logtriage.plans.catalog import named_queries
 from logtriage.session import session_builder
 from logtriage.sources.batches import superseded_folders
-from logtriage.sources.chunks import CHUNK_BYTES
+from logtriage.sources.chunks import CHUNK_BYTES, read_container_chunks
 from logtriage.sources.files import Folder
 from logtriage.sources.sinks import unpublished_folders, write_table
 from logtriage.sources.tables import stream_table
@@ -51,11 +51,15 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Add one load of raw log files to an archive that is clustered by application."""
-    records = read_container_records(_spark(), arguments.container_logs)
+    read = read_container_chunks if arguments.huge_logs else read_container_records
+    logs, archive = read(_spark(), arguments.container_logs), LogArchive(_spark(), arguments.output_dir)
     ingest_rm_events(_spark(), arguments.rm_log, arguments.output_dir, arguments.load_no)
-    ingest_container_logs(records, arguments.output_dir, load_no=arguments.load_no)
+    if arguments.huge_logs:
+        archive.store_chunks(logs, arguments.load_no)
+    else:
+        ingest_container_logs(logs, arguments.output_dir, load_no=arguments.load_no)
     if arguments.index:
-        LogArchive(_spark(), arguments.output_dir).update_index()
+        archive.update_index()
 
 
 def _explain(arguments: argparse.Namespace) -> None:
@@ -157,7 +161,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     report = command("report", _report, reads_raw_logs=True)
-    report.add_argument("--huge-logs", action="store_true", help="read container logs in chunks, not one to a row")
 
     explain, search = command("explain", _explain), command("search", _search)
     for from_archive in (explain, search):
@@ -173,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--load-no", type=int, default=0, help="number of this load; a rerun replaces that load")
     ingest.add_argument("--index", action="store_true", help="also index the container logs for searching")
 
+    for chunked in (report, ingest):
+        chunked.add_argument("--huge-logs", action="store_true", help="read container logs in chunks, not one to a row")
+
     load = command("load", _load, reads_raw_logs=True)
     load.add_argument("load_no", type=int, help="number of this load; a finished load is skipped")
 

@@ -13,6 +13,7 @@ The first two grow load by load. The others are derived from them on request.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtriage.analytics.search import first_matching_lines
@@ -22,6 +23,7 @@ from logtriage.keys import ATTEMPT, FIRST_APP_ID, LAST_APP_ID
 from logtriage.operators.containers import sections_and_rejects
 from logtriage.operators.events import EVENT_SCHEMA, rm_events
 from logtriage.operators.report import explain_failures
+from logtriage.operators.stored_chunks import WHOLE_LOG_BYTES, outline_chunks
 from logtriage.operators.stored_logs import STORED_SECTION_SCHEMA, diagnose_stored, with_outline
 from logtriage.sources.buckets import read_bucketed, write_bucketed
 from logtriage.sources.clustered import ClusteredTable
@@ -51,10 +53,18 @@ class LogArchive:
         outlined = with_outline(sections_and_rejects(records, keep))
         return self._sections.write(load_no, outlined, ["cluster_ts", "attempt", "container_no"])
 
+    def store_chunks(self, chunks: DataFrame, load_no: int = 0, whole_log_bytes: int = WHOLE_LOG_BYTES) -> DataFrame:
+        """The same for the rows of ``read_container_chunks``. A log beyond ``whole_log_bytes`` stays in chunks."""
+        # Two loads may come from files of the same name.
+        own = chunks.withColumn("section", F.concat_ws(":", F.lit(load_no), "section"))
+        outlined = outline_chunks(own, whole_log_bytes)
+        return self._sections.write(load_no, outlined, ["cluster_ts", "attempt", "container_no", "section", "place"])
+
     def events(self, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID) -> DataFrame:
         return self._events.read(first_app, last_app).to(StructType.fromDDL(EVENT_SCHEMA))
 
     def sections(self, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID) -> DataFrame:
+        """One row per section, but one per chunk where the ``role`` is "chunked"."""
         return self._sections.read(first_app, last_app)
 
     def report(

@@ -34,7 +34,7 @@ def diagnose_chunks(chunks: DataFrame, conventions: Conventions = STRICT) -> Dat
 
 def merged_clues(chunks: DataFrame, conventions: Conventions = STRICT) -> DataFrame:
     """The rows of ``section_clues``. A ``copy_rank`` has its digest only where that decides between different clues."""
-    sections = materialize(_merge(_summarize(chunks, conventions)))
+    sections = materialize(merged_summaries(chunks, conventions))
     rivals = [*CONTAINER, "timed_lines"]
     ties = sections.groupBy(*rivals).agg(F.count_distinct("summary").alias("versions")).where("versions > 1")
     tied = materialize(sections.join(ties, rivals, "left_semi").select("section"))
@@ -43,6 +43,11 @@ def merged_clues(chunks: DataFrame, conventions: Conventions = STRICT) -> DataFr
     return sections.join(digests, "section", "left").select(*CONTAINER, rank, "summary")
 
 
+def merged_summaries(chunks: DataFrame, conventions: Conventions = STRICT) -> DataFrame:
+    """One row per ``section``, with its ``timed_lines`` and its clues as ``summary``."""
+    return _merge(_summarize(chunks, conventions))
+
+
 def _summarize(chunks: DataFrame, conventions: Conventions) -> DataFrame:
     """One narrow row per chunk. Only this step reads text."""
     texts, pieces = {}, []
@@ -83,7 +88,6 @@ def _piece(piece: str, conventions: Conventions | None) -> Column:
 
 
 def _merge(summaries: DataFrame) -> DataFrame:
-    """One row per section, with its ``timed_lines`` and its clues as ``summary``."""
     in_order = Window.partitionBy("section").orderBy("place")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -6,6 +6,8 @@ those are parsed. They name the blamed executors, whose logs are parsed next, fo
 
 Stored by role, the text of all other sections is never even read. Among those of a role, the wanted ones are picked by
 a Bloom filter where they are scanned, so no text is shuffled and no list of keys is broadcast.
+
+A log that is stored in chunks (see ``stored_chunks``) is chosen in the same way, and its clues are merged from theirs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +21,19 @@ from logtriage.functions import signals
 from logtriage.functions.forms import sql_string
 from logtriage.keys import ATTEMPT, ATTEMPT_SCHEMA, CONTAINER
 from logtriage.operators import diagnosis
+from logtriage.operators.chunked_logs import merged_summaries
 from logtriage.operators.containers import copy_rank
 
 OUTLINE_COLUMNS = ["copy_rank", "succeeded", "role"]
 STORED_SECTION_SCHEMA = (
     f"{ATTEMPT_SCHEMA}, container_no int, host string, log_text string, "
-    "copy_rank struct<minus_timed_lines: int, digest: binary>, succeeded boolean, role string"
+    "copy_rank struct<minus_timed_lines: int, digest: binary>, succeeded boolean, role string, "
+    "section string, place int"
 )
 #: The columns that tell one text of a container from its others.
 COPY = [*CONTAINER, "copy_rank"]
+CHUNKED_ROLE = "chunked"
+IS_CHUNK = f"role = '{CHUNKED_ROLE}'"
 
 _AS_DRIVER = "role IN ('driver', 'both')"
 _AS_EXECUTOR = "role IN ('executor', 'both')"
@@ -55,19 +61,36 @@ def diagnose_stored(stored: DataFrame, conventions: Conventions = STRICT, among:
 
 def stored_evidence(stored: DataFrame, conventions: Conventions = STRICT, among: DataFrame | None = None) -> DataFrame:
     """The rows of ``gather_evidence``, from the text of the unsuccessful drivers and the blamed executors alone."""
+    chunks = stored_chunks(stored)
+
+    def parse(texts: DataFrame, wanted: DataFrame, clues: list[Column]) -> DataFrame:
+        parsed = diagnosis.with_error_blocks(texts).select(*COPY, *clues)
+        if chunks is not None:
+            parsed = parsed.union(_clues_of_chunks(wanted, chunks, conventions).select(parsed.columns))
+        # Equal texts that were cut differently list their frames differently, to the same effect.
+        parsed = parsed.dropDuplicates(COPY)
+        # A semi-join would be pushed below the parsing, and shuffle the text.
+        return materialize(parsed.join(wanted.select(*COPY), COPY).drop("copy_rank"))
+
     chosen = _first_copies(stored, ATTEMPT).where("NOT succeeded")
     chosen = materialize(chosen if among is None else chosen.join(among, ATTEMPT, "left_semi"))
-    silent = chosen.where(f"NOT {_AS_DRIVER}").selectExpr(*COPY, "'' AS log_text")
+    silent = chosen.where(f"NOT ({_AS_DRIVER} OR {IS_CHUNK})").selectExpr(*COPY, "'' AS log_text")
     driver_texts = _texts_of(chosen, stored.where(_AS_DRIVER)).union(silent)
-    drivers = materialize(_parse(driver_texts, chosen, diagnosis.driver_clue_columns(conventions)))
+    drivers = parse(driver_texts, chosen, diagnosis.driver_clue_columns(conventions))
 
     blamed = drivers.select(*ATTEMPT, signals.blamed_container("failed_stage.stage_message").alias("container_no"))
     blamed = blamed.where("container_no IS NOT NULL")
     copies = fullest_stored_copies(stored.where(might_match(blamed)))
-    traced = materialize(copies.where(_AS_EXECUTOR).join(blamed, CONTAINER, "left_semi"))
+    traced = materialize(copies.where(f"{_AS_EXECUTOR} OR {IS_CHUNK}").join(blamed, CONTAINER, "left_semi"))
     executor_texts = _texts_of(traced, stored.where(_AS_EXECUTOR))
-    executors = _parse(executor_texts, traced, diagnosis.executor_clue_columns(conventions))
-    return diagnosis.join_evidence(drivers.withColumnRenamed("container_no", "driver_no"), materialize(executors))
+    executors = parse(executor_texts, traced, diagnosis.executor_clue_columns(conventions))
+    return diagnosis.join_evidence(drivers.withColumnRenamed("container_no", "driver_no"), executors)
+
+
+def stored_chunks(stored: DataFrame) -> DataFrame | None:
+    """The rows that are chunks of a log, if there are any. They have a folder of their own, so asking costs little."""
+    chunks = stored.where(IS_CHUNK)
+    return None if chunks.isEmpty() else chunks
 
 
 def fullest_stored_copies(stored: DataFrame) -> DataFrame:
@@ -86,7 +109,8 @@ def _texts_of(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.where(might_match(wanted.select(*COPY))).select(*COPY, "log_text")
 
 
-def _parse(texts: DataFrame, wanted: DataFrame, clues: list[Column]) -> DataFrame:
-    parsed = diagnosis.with_error_blocks(texts).select(*COPY, *clues).distinct()
-    # A semi-join would be pushed below the parsing, and shuffle the text.
-    return parsed.join(wanted.select(*COPY), COPY).drop("copy_rank")
+def _clues_of_chunks(wanted: DataFrame, chunks: DataFrame, conventions: Conventions) -> DataFrame:
+    """The clues of the wanted copies among ``chunks``. The filter passes or drops all chunks of a copy together."""
+    picked = chunks.where(might_match(wanted.where(IS_CHUNK).select(*COPY)))
+    ranks = picked.select("section", "copy_rank").distinct()
+    return merged_summaries(picked, conventions).join(ranks, "section").select(*COPY, "summary.*")
