@@ -62,6 +62,13 @@ def test_range_join_finds_exactly_the_points_in_each_range(spread_spark):
     assert rows_of(range_join(range_table, "low", "high", point_table, "point"), "n", "point") == sorted(expected)
 
 
+def test_range_join_pairs_a_point_once_for_each_of_its_parts(spark):
+    ranges = frame(spark, [(1, 0, 20), (2, 20, 30)], "n int, low bigint, high bigint")
+    points = frame(spark, [(5, 0), (5, 0), (5, 1), (20, 7), (31, 0)], "point int, part int")
+    pairs = range_join(ranges, "low", "high", points, "point", "part")
+    assert rows_of(pairs, "n", "point", "part") == [(1, 5, 0), (1, 5, 1), (1, 20, 7), (2, 20, 7)]
+
+
 def test_lookup_lets_spark_split_a_hot_key(spread_spark):
     session = spread_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
