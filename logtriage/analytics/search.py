@@ -10,7 +10,7 @@ from logtriage.functions.forms import sql_string, whole_line
 from logtriage.keys import ATTEMPT, CONTAINER
 from logtriage.operators.containers import copy_rank, drivers_among, read_container_logs
 from logtriage.operators.signals import signal_columns
-from logtriage.operators.stored_logs import COPY, IS_CHUNK, fullest_stored_copies, stored_chunks
+from logtriage.operators.stored_logs import COPY, IS_CHUNK, chunk_rows, fullest_stored_copies
 from logtriage.sources.text_index import TextIndex
 
 _MATCH_COLUMNS = ["line_no", "line", "lines_before"]
@@ -29,7 +29,7 @@ def first_matching_lines(
     candidates = index.candidates(sections, pattern)
     searched = _with_first_match(candidates.where(f"NOT {IS_CHUNK}"), pattern, context_lines)
     matches = searched.select(*COPY, *_MATCH_COLUMNS)
-    if (chunks := stored_chunks(sections)) is not None:
+    if (chunks := chunk_rows(sections)) is not None:
         matches = matches.union(_first_match_in_chunks(chunks, candidates.where(IS_CHUNK), pattern, context_lines))
     return fullest_stored_copies(sections).join(matches.distinct(), COPY, "left").select(*CONTAINER, *_MATCH_COLUMNS)
 

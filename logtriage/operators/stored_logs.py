@@ -61,7 +61,7 @@ def diagnose_stored(stored: DataFrame, conventions: Conventions = STRICT, among:
 
 def stored_evidence(stored: DataFrame, conventions: Conventions = STRICT, among: DataFrame | None = None) -> DataFrame:
     """The rows of ``gather_evidence``, from the text of the unsuccessful drivers and the blamed executors alone."""
-    chunks = stored_chunks(stored)
+    chunks = chunk_rows(stored)
 
     def parse(texts: DataFrame, wanted: DataFrame, clues: list[Column]) -> DataFrame:
         parsed = diagnosis.with_error_blocks(texts).select(*COPY, *clues)
@@ -87,7 +87,7 @@ def stored_evidence(stored: DataFrame, conventions: Conventions = STRICT, among:
     return diagnosis.join_evidence(drivers.withColumnRenamed("container_no", "driver_no"), executors)
 
 
-def stored_chunks(stored: DataFrame) -> DataFrame | None:
+def chunk_rows(stored: DataFrame) -> DataFrame | None:
     """The rows that are chunks of a log, if there are any. They have a folder of their own, so asking costs little."""
     chunks = stored.where(IS_CHUNK)
     return None if chunks.isEmpty() else chunks
