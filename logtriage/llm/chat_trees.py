@@ -10,7 +10,7 @@ sorted by their later turns and cut into *bundles* of bounded size, so a system
 is spread over the cluster. Turns are merged only if their texts are equal.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
@@ -121,6 +121,20 @@ def read_conversations(trees: DataFrame, tokenizer: Tokenizer, template: ChatTem
     return needed.mapInArrow(read, from_arrow_schema(_CONVERSATIONS))
 
 
+def attention_mask(nodes: Sequence[Mapping]) -> np.ndarray:
+    """One tree's ``nodes`` as a square matrix that is true where a row's token may attend to a column's.
+
+    This is for the data loader of a trainer that takes no intervals. It needs a byte for every pair of tokens.
+    """
+    mask = np.zeros((nodes[-1]["end"],) * 2, bool)
+    for node in nodes:
+        own = slice(node["start"], node["end"])
+        mask[own, own] = np.tri(own.stop - own.start, dtype=bool)
+        for ancestor in node["ancestors"]:
+            mask[own, ancestor["start"] : ancestor["end"]] = True
+    return mask
+
+
 def _shared_bundles(rows: DataFrame, max_conversations: int) -> DataFrame:
     """The ``bundle`` and ``place`` of each conversation whose first turn opens another one too."""
     in_order = "struct(turn IS NULL AS unnumbered, turn, role, xxhash64(role, text) AS content)"

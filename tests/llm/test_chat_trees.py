@@ -3,12 +3,13 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from logtriage.llm.chat_template import ChatTemplate
-from logtriage.llm.chat_trees import conversation_trees, read_conversations
+from logtriage.llm.chat_trees import attention_mask, conversation_trees, read_conversations
 from logtriage.llm.queries import corpus_tokenizer
 from logtriage.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -75,6 +76,36 @@ def test_a_model_sees_each_conversation_as_it_would_alone(spread_spark):
     assert sorted(placed) == list(conversations)
 
 
+def attention_loss(token_ids: list[int], position_ids: list[int], weights: list[int], mask: np.ndarray) -> float:
+    """The weighted next-token loss of two attention layers with fixed random weights."""
+    rng = np.random.default_rng(0)
+    tokens, positions, layers = (rng.normal(size=shape) / 2 for shape in [(256, 8), (1000, 8), (2, 3, 8, 8)])
+    state = tokens[token_ids] + positions[position_ids]
+    for query, key, value in layers:
+        attention = np.exp(np.tanh(state @ query @ (state @ key).T)) * mask
+        state = state + attention / attention.sum(axis=1, keepdims=True) @ state @ value
+    logits = state[:-1] @ tokens.T
+    losses = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(logits)), token_ids[1:]]
+    return losses @ weights[1:]
+
+
+def test_training_on_the_trees_gives_the_loss_of_the_separate_conversations(spark):
+    conversations = branching_conversations(30)
+    trees = conversation_trees(frame(spark, as_rows(conversations), TURNS), BYTES).collect()
+    loss_apart, tokens_apart = 0.0, 0
+    for turns in conversations.values():
+        ids, weights = [], []
+        for role, text in turns:
+            for part, segment in enumerate([TEMPLATE.header(role), TEMPLATE.escape(text), TEMPLATE.closing]):
+                ids += segment.encode()
+                weights += [int(role == "assistant" and part == 1)] * len(segment.encode())
+        loss_apart += attention_loss(ids, list(range(len(ids))), weights, np.tri(len(ids)))
+        tokens_apart += len(ids)
+    losses = [attention_loss(t.token_ids, t.position_ids, t.loss_weights, attention_mask(t.nodes)) for t in trees]
+    assert sum(losses) == pytest.approx(loss_apart, rel=1e-9)
+    assert sum(len(tree.token_ids) for tree in trees) < 0.9 * tokens_apart
+
+
 def test_a_small_tree_is_laid_out_depth_first(spark):
     conversations = {1: ["q", "a", "x"], 2: ["q", "a"], 3: ["q", "a"], 4: ["q", "a", "y"]}
     turns = {conv_id: list(zip("uau", texts)) for conv_id, texts in conversations.items()}
