@@ -6,15 +6,20 @@ is indexed under one of them, its *anchor*: the one that the fewest other phrase
 
 A probe is one lookup in the hash table of the anchors. A hit names the spans around it that a phrase could fill, and
 each span's bytes are looked up in the table of the phrases. Phrases that would fill the same span thus cost as one.
+
+A text may hold hundreds of phrases. They are therefore numbered in *groups* of 64, and what a text holds of a group
+leaves its task as one number with a bit for each.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize
+from logtriage.distributed.joins import lookup
 
 BROADCAST_BYTES = 4 * 1024 * 1024
 
@@ -22,12 +27,27 @@ BROADCAST_BYTES = 4 * 1024 * 1024
 _GRIDS = ((8, 8), (5, 4), (4, 2), (1, 1))
 _ONCE_PER_TEXT = (0, 2**31 - 1)
 _BYTES_PER_ROW = 16
+_GROUP_SIZE = 64
+
+
+class FoundPhrases(NamedTuple):
+    """``marks`` has the ``bits`` of each text and ``phrase_group`` that meet, and every text once with a null group."""
+
+    marks: DataFrame
+    catalogue: DataFrame
+
+    def spelled_out(self, marks: DataFrame) -> DataFrame:
+        """Rows of ``marks``, or of an aggregate of them, with one ``phrase`` each in place of the group and bits."""
+        bit = F.expr(f"explode(sequence(0, {_GROUP_SIZE - 1}))")
+        marked = marks.withColumn("bit", bit).where("getbit(bits, bit) = 1").drop("bits")
+        phrases = self.catalogue.selectExpr("phrase_group", "bit", "string(bytes) AS phrase")
+        return lookup(marked, phrases, ["phrase_group", "bit"]).drop("phrase_group", "bit")
 
 
 def find_phrases(
     texts: DataFrame, text: str, keep: Sequence[str], phrases: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """The distinct ``keep`` columns of ``texts`` with each non-empty ``phrase`` in their text, and once with null.
+) -> FoundPhrases:
+    """Mark the distinct ``keep`` columns of ``texts`` with each non-empty ``phrase`` in their text.
 
     No text is shuffled. The phrases are measured and dealt into lists of about ``broadcast_bytes``, whose anchors, at
     most eight to a phrase, are broadcast one list at a time. The texts are read once per list.
@@ -37,8 +57,9 @@ def find_phrases(
     catalogue = distinct.withColumn("grid", F.expr(f"CASE {grid} END"))
     size, grids = catalogue.agg(F.sum(F.length("bytes") + _BYTES_PER_ROW), F.collect_set("grid")).first()
     lists = (size or 0) // broadcast_bytes + 1
+    catalogue = _numbered(catalogue, lists)
 
-    empty_phrase = texts.sparkSession.sql(f"SELECT X'', {_grid_sql(*_ONCE_PER_TEXT)}")
+    empty_phrase = texts.sparkSession.sql(f"SELECT X'' AS bytes, {_grid_sql(*_ONCE_PER_TEXT)} AS grid")
     all_grids = ", ".join(_grid_sql(*grid) for grid in sorted([_ONCE_PER_TEXT, *grids]))
     probes = (
         texts.selectExpr(*keep, f"nvl(binary({text}), X'') AS _text")
@@ -47,13 +68,21 @@ def find_phrases(
     )
 
     def search(list_no: int) -> DataFrame:
-        listed = catalogue.where(F.pmod(F.hash("bytes"), lists) == list_no).union(empty_phrase)
-        known = listed.selectExpr("bytes AS _bytes")
+        listed = catalogue.where(F.col("list_no") == list_no).unionByName(empty_phrase, allowMissingColumns=True)
+        known = listed.selectExpr("bytes AS _bytes", "phrase_group", "shiftleft(1L, bit) AS bits")
         hits = probes.join(F.broadcast(_anchors(listed)), F.expr("xxhash64(substr(_text, _place, _width)) = _hash"))
         found = hits.join(F.broadcast(known), F.expr("substr(_text, _place - _shift, _length) = _bytes"))
-        return materialize(found.selectExpr(*keep, "nullif(string(_bytes), '') AS phrase").distinct())
+        return materialize(found.groupBy(*keep, "phrase_group").agg(F.bit_or("bits").alias("bits")))
+
+    return FoundPhrases(reduce(DataFrame.union, map(search, range(lists))), catalogue)
+
 
-    return reduce(DataFrame.union, map(search, range(lists)))
+def _numbered(catalogue: DataFrame, lists: int) -> DataFrame:
+    """Add each phrase's ``list_no``, ``phrase_group`` and ``bit``. Phrases that begin alike share a group."""
+    dealt = catalogue.withColumn("list_no", F.pmod(F.hash("bytes"), lists))
+    numbered = dealt.withColumn("number", F.expr("row_number() OVER (PARTITION BY list_no ORDER BY bytes) - 1"))
+    group = f"number DIV {_GROUP_SIZE} * {lists} + list_no AS phrase_group"
+    return numbered.selectExpr(*dealt.columns, group, f"number % {_GROUP_SIZE} AS bit")
 
 
 def _anchors(catalogue: DataFrame) -> DataFrame:

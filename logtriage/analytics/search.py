@@ -42,15 +42,20 @@ def known_issue_matches(sections: DataFrame, issues: DataFrame, broadcast_bytes:
     ranked = sections.select(*CONTAINER, copy_rank().alias("copy_rank"), *signal_columns("succeeded"), "log_text")
     found = find_phrases(ranked, "log_text", [*COPY, "succeeded"], issues, broadcast_bytes)
     fullest = F.min(F.struct("copy_rank", "succeeded")).alias("fullest")
-    logs = materialize(found.where("phrase IS NULL").groupBy(*CONTAINER).agg(fullest).select(*CONTAINER, "fullest.*"))
-    in_logs = found.where("phrase IS NOT NULL").join(logs, COPY, "left_semi")
-    per_attempt = in_logs.groupBy(*ATTEMPT, "phrase").count().join(drivers_among(logs, "succeeded"), ATTEMPT)
-    reach = per_attempt.groupBy("phrase").agg(
-        F.sum("count").alias("containers"),
-        F.count("*").alias("attempts"),
-        F.expr("count_if(NOT succeeded) AS diagnosed_attempts"),
+    copies = found.marks.where("phrase_group IS NULL")
+    logs = materialize(copies.groupBy(*CONTAINER).agg(fullest).select(*CONTAINER, "fullest.*"))
+    in_logs = found.marks.where("phrase_group IS NOT NULL").join(logs, COPY, "left_semi")
+    in_attempts = in_logs.groupBy(*ATTEMPT, "phrase_group").agg(F.bit_or("bits").alias("bits"))
+
+    of_logs = in_logs.selectExpr("phrase_group", "bits", "1 AS containers")
+    of_attempts = in_attempts.join(drivers_among(logs, "succeeded"), ATTEMPT).selectExpr(
+        "phrase_group", "bits", "1 AS attempts", "int(NOT succeeded) AS diagnosed_attempts"
     )
     counts = ["containers", "attempts", "diagnosed_attempts"]
+    sums = [F.sum(name).alias(name) for name in counts]
+    # Logs of one program hold the same phrases, so equal marks are added up before they are spelled out.
+    by_marks = of_logs.unionByName(of_attempts, allowMissingColumns=True).groupBy("phrase_group", "bits").agg(*sums)
+    reach = found.spelled_out(by_marks).groupBy("phrase").agg(*sums)
     return issues.join(reach, "phrase", "left").select("issue_id", *counts).fillna(0, counts)
 
 

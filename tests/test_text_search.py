@@ -172,14 +172,16 @@ def test_phrases_are_found_as_by_plain_containment(spread_spark, broadcast_bytes
         broadcast_bytes,
     )
     expected = {(number, phrase) for number, body in enumerate(bodies) for phrase in phrases if phrase in body}
-    assert rows_of(found.where("phrase IS NOT NULL")) == sorted(expected)
-    assert rows_of(found.where("phrase IS NULL").distinct(), "id") == [(number,) for number in range(-1, 60)]
+    assert rows_of(found.spelled_out(found.marks)) == sorted(expected)
+    searched = found.marks.where("phrase_group IS NULL").distinct()
+    assert rows_of(searched, "id") == [(number,) for number in range(-1, 60)]
 
 
 def test_probes_are_hashed_within_the_stage_that_reads_the_text(spread_spark, recorded_plans):
     phrases = frame(spread_spark, [(f"phrase number {number}",) for number in range(4000)], "phrase string")
     bodies = frame(spread_spark, [(1, "a phrase number 70")], "id int, body string")
     found = find_phrases(bodies, "body", ["id"], phrases)
-    assert rows_of(found, "phrase") == [(None,), ("phrase number 7",), ("phrase number 70",)]
+    assert rows_of(found.spelled_out(found.marks), "phrase") == [("phrase number 7",), ("phrase number 70",)]
+    assert rows_of(found.marks.selectExpr("bit_count(bits)")) == [(None,), (2,)]
     [plan] = recorded_plans
     assert "BroadcastHashJoin" in plan and not re.search(r"NestedLoop|Exchange\nInput.*\b_text#", plan)
