@@ -17,7 +17,7 @@ from logtriage.session import session_builder
 from logtriage.sources.batches import superseded_folders
 from logtriage.sources.chunks import CHUNK_BYTES, read_container_chunks
 from logtriage.sources.files import Folder
-from logtriage.sources.sinks import unpublished_folders, write_table
+from logtriage.sources.sinks import finish_swaps, unpublished_folders, write_table
 from logtriage.sources.tables import stream_table
 from logtriage.sources.text_logs import read_container_records, read_rm_log
 from logtriage.streaming.alerts import LiveBursts, LiveOverdueAttempts
@@ -112,6 +112,12 @@ def _superseded(arguments: argparse.Namespace) -> None:
             print(path)
 
 
+def _recover(arguments: argparse.Namespace) -> None:
+    """Put in place, and list, the complete results of runs that were killed while replacing earlier ones."""
+    for path in finish_swaps(_spark(), arguments.output_dir):
+        print(path)
+
+
 def _work_folders(arguments: argparse.Namespace) -> None:
     """List each run's folder of work tables in a shared folder, oldest first. Those of finished runs may expire."""
     shared = Folder(_spark(), arguments.shared_dir)
@@ -194,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", default="1 minute", help="time between batches")
     follow.add_argument("--batch-gb", type=int, default=16, help="split a backlog into batches of this size")
 
-    for with_output in (report, explain, search, ingest, load, query, follow, command("superseded", _superseded)):
+    superseded, recover = command("superseded", _superseded), command("recover", _recover)
+    for with_output in (report, explain, search, ingest, load, query, follow, superseded, recover):
         with_output.add_argument("output_dir")
     command("work-folders", _work_folders).add_argument("shared_dir", help="the folder in spark.checkpoint.dir")
     command("queries", _queries)

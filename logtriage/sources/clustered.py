@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logtriage.keys import FIRST_APP_ID, LAST_APP_ID
 from logtriage.sources.files import Folder
-from logtriage.sources.sinks import publish
+from logtriage.sources.sinks import interrupted_swaps, publish
 
 _APPLICATIONS_PER_RUN = 32
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
@@ -56,11 +56,16 @@ class ClusteredTable:
 
     def read(self, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID) -> DataFrame:
         """The rows of all loads whose application number lies in the range, both ends included."""
+        self._require_all_loads()
         is_whole = first_app <= FIRST_APP_ID and last_app >= LAST_APP_ID
         paths = [self._folder.path] if is_whole else self._files_holding(first_app, last_app)
         rows = self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
         return rows.where(F.col("app_id").between(first_app, last_app)).drop("load")
 
+    def _require_all_loads(self) -> None:
+        if missing := interrupted_swaps(self._folder):
+            raise OSError(f"{self._folder.path} lacks {', '.join(missing)}, which a run was replacing; see 'recover'.")
+
     def _files_holding(self, first_app: int, last_app: int) -> list[str]:
         """At most the table's files, all of which Spark would otherwise list on the same machine."""
         directory = self._spark.read.schema(_DIRECTORY_SCHEMA).parquet(self._folder / f"load=*/{_DIRECTORY}")

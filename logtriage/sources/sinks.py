@@ -5,12 +5,14 @@ takes that name only once it is complete. The result before it moves to ``_repla
 lets it expire. Whatever else the output folder holds is left alone.
 
 The swap is two renames, which are instant on HDFS and local disks. A process killed between them leaves both versions
-whole in those two folders. Each result takes one writer at a time.
+whole in those two folders, and neither may expire until ``finish_swaps`` or the result's next run has put the newer in
+place. Each result takes one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +20,22 @@ from logtriage.sources.files import Folder
 
 _STAGED = "_staged"
 _REPLACED = "_replaced"
+# Results lie in the output folder itself or, as the loads of an archive do, up to two folders further down.
+_DEPTHS = ("", "*/", "*/*/")
+
+
+class Swap(NamedTuple):
+    """Where the new and the old version of a result lie between the two renames."""
+
+    staged: str
+    replaced: str
 
 
 def publish(spark: SparkSession, output_dir: str, name: str, write: Callable[[str], None]) -> str:
     """Have ``write`` fill a new folder, make that ``<output_dir>/<name>`` if it succeeds, and return this path."""
     output = Folder(spark, output_dir)
+    if waiting := interrupted_swaps(output).get(name):
+        output.rename(waiting.staged, name)
     version = f"{name}.{datetime.now(UTC):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}"
     staged, replaced = f"{_STAGED}/{version}", f"{_REPLACED}/{version}"
     write(output / staged)
@@ -36,10 +49,32 @@ def publish(spark: SparkSession, output_dir: str, name: str, write: Callable[[st
     return output / name
 
 
+def interrupted_swaps(output: Folder, depths: Sequence[str] = ("",)) -> dict[str, Swap]:
+    """The results, by name, that are missing because their old version has made way and the new has not followed."""
+    swaps = {}
+    for staged in (found for depth in depths for found in output.glob(f"{depth}{_STAGED}/*")):
+        parent, _, version = staged.rpartition(f"{_STAGED}/")
+        name, replaced = parent + version.rsplit(".", 2)[0], f"{parent}{_REPLACED}/{version}"
+        if output.exists(replaced) and not output.exists(name):
+            swaps[name] = Swap(staged, replaced)
+    return swaps
+
+
+def finish_swaps(spark: SparkSession, output_dir: str) -> list[str]:
+    """Publish the complete results that killed runs left staged, and return their paths. No run may be under way."""
+    output = Folder(spark, output_dir)
+    swaps = interrupted_swaps(output, _DEPTHS)
+    for name, swap in swaps.items():
+        output.rename(swap.staged, name)
+    return [output / name for name in swaps]
+
+
 def unpublished_folders(spark: SparkSession, output_dir: str) -> list[str]:
     """Replaced results and the remains of failed runs. A run that is under way shows among the latter."""
-    output, versions = Folder(spark, output_dir), f"{{{_STAGED},{_REPLACED}}}/*"
-    return [output / name for pattern in (versions, f"*/{versions}") for name in output.glob(pattern)]
+    output = Folder(spark, output_dir)
+    names = [name for depth in _DEPTHS for name in output.glob(f"{depth}{{{_STAGED},{_REPLACED}}}/*")]
+    needed = {name for swap in interrupted_swaps(output, _DEPTHS).values() for name in swap}
+    return [output / name for name in names if name not in needed]
 
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """A run that fails at any point leaves the last good result in place."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logtriage import cli
 from logtriage.distributed.checkpoints import materialize_as_table, shared_folder
+from logtriage.jobs.archive import LogArchive
 from logtriage.jobs.ingest import ingest_container_logs
 from logtriage.sources.files import Folder
 from logtriage.sources.sinks import write_report, write_table
@@ -29,6 +31,21 @@ def numbered(word: str) -> str:
     return "".join(f"{word} {number}\n" for number in range(8))
 
 
+@contextmanager
+def killed_between_renames():
+    """A killed process can neither finish nor undo its swap, so every rename out of a hidden folder fails."""
+    rename = Folder.rename
+
+    def until_killed(folder, old, new):
+        if old.startswith("_"):
+            raise OSError(INJECTED)
+        rename(folder, old, new)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match=INJECTED):
+        patch.setattr(Folder, "rename", until_killed)
+        yield
+
+
 def test_the_earlier_report_survives_a_failing_task_and_is_kept_when_replaced(spark, tmp_path, capsys):
     write_report(blocks(spark, "first"), str(tmp_path))
     with pytest.raises(Exception, match=INJECTED):
@@ -57,9 +74,36 @@ def test_the_earlier_report_survives_a_failing_rename(spark, tmp_path, monkeypat
     assert text_in(tmp_path / "report") == numbered("first")
 
 
+def test_a_killed_swap_cannot_expire_and_is_finished_even_by_a_failing_run(spark, tmp_path, capsys):
+    write_report(blocks(spark, "first"), str(tmp_path), "report.v2")
+    with killed_between_renames():
+        write_report(blocks(spark, "second"), str(tmp_path), "report.v2")
+    cli.main(["superseded", str(tmp_path)])
+    assert not capsys.readouterr().out and not (tmp_path / "report.v2").exists()
+
+    with pytest.raises(Exception, match=INJECTED):
+        write_report(blocks(spark, "third", failing_at=7), str(tmp_path), "report.v2")
+    assert text_in(tmp_path / "report.v2") == numbered("second")
+
+
+def test_an_archive_does_not_answer_without_a_load_whose_swap_was_killed(spark, tmp_path, capsys):
+    archive = LogArchive(spark, str(tmp_path))
+    for load_no in (1, 2):
+        archive.store_events(texts(spark, [Attempt(load_no).start()]), load_no)
+    with killed_between_renames():
+        archive.store_events(texts(spark, [Attempt(3).start()]), load_no=2)
+    with pytest.raises(OSError, match="lacks load=2"):
+        archive.events()
+
+    cli.main(["recover", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/rm_events/load=2"]
+    assert rows_of(archive.events(), "app_id") == [(1,), (3,)]
+
+
 def test_a_first_run_that_fails_publishes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match=INJECTED):
         write_report(blocks(spark, "first", failing_at=0), str(tmp_path))
+    cli.main(["recover", str(tmp_path)])
     assert not (tmp_path / "report").exists()
 
 
