@@ -12,6 +12,7 @@ from logtriage.jobs.archive import LogArchive
 from logtriage.jobs.incremental import StoredReport
 from logtriage.jobs.ingest import ingest_container_logs, ingest_rm_events
 from logtriage.jobs.report import application_number, write_archived_report, write_text_report
+from logtriage.operators.report import report_table
 from logtriage.plans.catalog import named_queries
 from logtriage.session import session_builder
 from logtriage.sources.batches import superseded_folders
@@ -74,6 +75,12 @@ def _search(arguments: argparse.Namespace) -> None:
     write_table(found.where("line_no IS NOT NULL"), arguments.output_dir, "matches")
 
 
+def _failures(arguments: argparse.Namespace) -> None:
+    """Store the failed attempts of an archive's whole history. Only the events of new loads are shuffled."""
+    attempts = LogArchive(_spark(), arguments.archive_dir).failed_attempts()
+    write_table(report_table(attempts), arguments.output_dir, "failed_attempts")
+
+
 def _load(arguments: argparse.Namespace) -> None:
     """Bring a stored report up to date with one load of raw log files."""
     lines, records = read_rm_log(_spark(), arguments.rm_log), read_container_records(_spark(), arguments.container_logs)
@@ -168,8 +175,8 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, reads_raw_logs=True)
 
-    explain, search = command("explain", _explain), command("search", _search)
-    for from_archive in (explain, search):
+    explain, search, failures = command("explain", _explain), command("search", _search), command("failures", _failures)
+    for from_archive in (explain, search, failures):
         from_archive.add_argument("archive_dir", help="the output folder of ingest")
     search.add_argument("pattern", help="a Java regular expression for a whole line")
 
@@ -201,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--batch-gb", type=int, default=16, help="split a backlog into batches of this size")
 
     superseded, recover = command("superseded", _superseded), command("recover", _recover)
-    for with_output in (report, explain, search, ingest, load, query, follow, superseded, recover):
+    for with_output in (report, explain, search, failures, ingest, load, query, follow, superseded, recover):
         with_output.add_argument("output_dir")
     command("work-folders", _work_folders).add_argument("shared_dir", help="the folder in spark.checkpoint.dir")
     command("queries", _queries)

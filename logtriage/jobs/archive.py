@@ -5,9 +5,9 @@
 | ``rm_events`` | The ResourceManager's events, clustered by application | The files of other applications |
 | ``container_logs`` | Sections and their outlines, by application and role | Also the text that no diagnosis needs |
 | ``text_index`` | The n-grams of those sections | The text in which a pattern cannot match |
-| ``event_tally`` | The distinct events, bucketed by attempt | The shuffles of the joins between them |
+| ``event_tally`` | Each load's distinct events, bucketed by attempt | The shuffles of the joins between them |
 
-The first two grow load by load. The others are derived from them on request.
+The first two grow load by load. The others follow them on request, at the cost of the loads that are new.
 """
 
 from collections.abc import Sequence
@@ -20,17 +20,18 @@ from logtriage.analytics.search import first_matching_lines
 from logtriage.distributed.copies import count_copies
 from logtriage.formats import STRICT, Conventions
 from logtriage.keys import ATTEMPT, FIRST_APP_ID, LAST_APP_ID
+from logtriage.operators.attempts import failed_attempts
 from logtriage.operators.containers import sections_and_rejects
 from logtriage.operators.events import EVENT_SCHEMA, rm_events
 from logtriage.operators.report import explain_failures
 from logtriage.operators.stored_chunks import WHOLE_LOG_BYTES, outline_chunks
 from logtriage.operators.stored_logs import STORED_SECTION_SCHEMA, diagnose_stored, with_outline
-from logtriage.sources.buckets import read_bucketed, write_bucketed
+from logtriage.sources.buckets import BucketedTable
 from logtriage.sources.clustered import ClusteredTable
 from logtriage.sources.text_index import TextIndex
 
 _SECTIONS_PER_BLOCK = 32
-_TALLY = "event_tally"
+_TALLY_SCHEMA = f"{EVENT_SCHEMA}, copies bigint"
 
 
 class LogArchive:
@@ -42,6 +43,7 @@ class LogArchive:
         self._events = ClusteredTable(spark, f"{folder}/rm_events", EVENT_SCHEMA, "kind")
         self._sections = ClusteredTable(spark, f"{folder}/container_logs", STORED_SECTION_SCHEMA, "role")
         self._index = TextIndex(spark, f"{folder}/text_index", "log_text", _SECTIONS_PER_BLOCK)
+        self._tally = BucketedTable(spark, f"{folder}/event_tally", _TALLY_SCHEMA, ATTEMPT, ["kind", *ATTEMPT])
 
     def store_events(self, lines: DataFrame, load_no: int = 0) -> DataFrame:
         """Store the events of a load's ResourceManager lines, in place of any that it had, and return them."""
@@ -85,10 +87,17 @@ class LogArchive:
         return first_matching_lines(self.sections(first_app, last_app), pattern, index=self._index)
 
     def update_tally(self, buckets: int | None = None) -> DataFrame:
-        """Count the events of all loads anew, by default into as many buckets as there are shuffle partitions."""
-        buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return write_bucketed(count_copies(self.events()), self._folder, _TALLY, ATTEMPT, buckets, ["kind", *ATTEMPT])
+        """Count the events of the loads that came or changed since the last update, and return the ``tally``."""
+        self._tally.update(self._events.versions(), lambda load: count_copies(self._events.read_load(load)), buckets)
+        return self.tally()
 
     def tally(self) -> DataFrame:
-        """The counted events as of the last ``update_tally``, for the steps of ``operators.attempts``."""
-        return read_bucketed(self._spark, f"{self._folder}/{_TALLY}", f"{EVENT_SCHEMA}, copies bigint", ATTEMPT)
+        """The counted events, for the steps of ``operators.attempts``. One that came in two loads has a row for each.
+
+        Raises ``FileNotFoundError`` if the loads have changed since ``update_tally``.
+        """
+        return self._tally.read(self._events.versions())
+
+    def failed_attempts(self) -> DataFrame:
+        """The counted failed attempts of all loads. The tally is brought up to date, and joined where it lies."""
+        return failed_attempts(self.update_tally(), bucketed=True)

@@ -9,7 +9,6 @@ from logtriage.distributed.branches import side_by_side
 from logtriage.distributed.checkpoints import new_work_folder
 from logtriage.jobs.archive import LogArchive
 from logtriage.keys import ATTEMPT, FIRST_APP_ID, LAST_APP_ID
-from logtriage.operators.attempts import failed_attempts
 from logtriage.operators.events import matching_lines
 from logtriage.operators.report import report_table
 from logtriage.operators.stored_logs import diagnose_stored, stored_evidence
@@ -83,7 +82,7 @@ def indexed_log_search(
 
 def bucketed_failed_attempts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the events bucketed by attempt, and join them into the failed attempts where they lie."""
-    return report_table(failed_attempts(_with_events(spark, data_dir, output_dir).update_tally(), bucketed=True))
+    return report_table(_with_events(spark, data_dir, output_dir).failed_attempts())
 
 
 def _with_events(spark: SparkSession, data_dir: str, output_dir: str | None) -> LogArchive:

@@ -2,10 +2,14 @@
 
 Spark learns of buckets only from a catalog. The number of buckets is therefore kept in the table's path, and the table
 is entered in the session's catalog, as an external one, just for as long as it takes to write it or to plan its scan.
+
+A table is derived from a source in *parts*, each of which has its own file in every bucket and notes the *version* of
+the source's part that it was made from. An update therefore costs only what has changed, and a reader can tell that it
+is given nothing out of date.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,31 +18,66 @@ from logtriage.functions.forms import sql_string
 from logtriage.sources.files import Folder
 from logtriage.sources.sinks import publish
 
+_VERSION = "_version-"
+
+
+class BucketedTable:
+    """The table at ``path``, with a folder ``<n>-buckets/part-<number>`` for each part. One task reads each bucket.
+
+    ``versions`` maps the number of each part that the source has now to a text that changes whenever the part does.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = schema
+        self._key = key
+        self._order = order
+
+    def update(
+        self, versions: Mapping[int, str], rows_of: Callable[[int], DataFrame], buckets: int | None = None
+    ) -> None:
+        """Store the ``rows_of`` each new or changed part, and empty the parts that the source has lost.
+
+        A table keeps its number of ``buckets``, and a new one has one per shuffle partition. Name a larger number when
+        the table has outgrown it; all parts are then stored anew.
+        """
+        buckets = buckets or max(self._layouts(), default=int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        held = self._versions(buckets)
+        for part in sorted(held.keys() - versions.keys()):
+            self._write(buckets, part, None, self._spark.read.schema(self._schema).parquet())
+        for part, version in sorted(versions.items() - held.items()):
+            self._write(buckets, part, version, rows_of(part))
+
+    def read(self, versions: Mapping[int, str]) -> DataFrame:
+        """The rows of all parts, in any session. Raises ``FileNotFoundError`` unless they are of these versions."""
+        buckets = max((layout for layout in self._layouts() if self._versions(layout) == versions), default=None)
+        if buckets is None:
+            raise FileNotFoundError(f"{self._folder.path} holds no bucketed table that is up to date.")
+        layout = f"OPTIONS (recursiveFileLookup TRUE) CLUSTERED BY ({', '.join(self._key)}) INTO {buckets} BUCKETS"
+        location = sql_string(self._folder.qualified(f"{buckets}-buckets"))
+        with _catalog_name(self._spark) as table:
+            self._spark.sql(f"CREATE TABLE {table} ({self._schema}) USING parquet {layout} LOCATION {location}")
+            return self._spark.table(table)
 
-def write_bucketed(
-    frame: DataFrame, output_dir: str, name: str, key: Sequence[str], buckets: int, order: Sequence[str]
-) -> DataFrame:
-    """Store ``frame`` in one file per bucket, in ``order``, and return the stored rows. One task reads each bucket."""
-    spark = frame.sparkSession
+    def _write(self, buckets: int, part: int, version: str | None, rows: DataFrame) -> None:
+        writer = rows.repartition(buckets, *self._key).write.format("parquet").bucketBy(buckets, *self._key)
 
-    def write(path: str) -> None:
-        writer = frame.repartition(buckets, *key).write.format("parquet").bucketBy(buckets, *key).sortBy(*order)
-        with _catalog_name(spark) as table:
-            writer.saveAsTable(table, path=Folder(spark, path).qualified(f"{buckets}-buckets"))
+        def write_files_and_version(path: str) -> None:
+            staged = Folder(self._spark, path)
+            with _catalog_name(self._spark) as table:
+                writer.sortBy(*self._order).saveAsTable(table, path=staged.qualified("rows"))
+            if version:
+                staged.write_text(_VERSION + version, "")
 
-    return read_bucketed(spark, publish(spark, output_dir, name, write), frame.schema.toNullable().toDDL(), key)
+        publish(self._spark, self._folder / f"{buckets}-buckets", f"part-{part:d}", write_files_and_version)
 
+    def _layouts(self) -> list[int]:
+        return [int(name.removesuffix("-buckets")) for name in self._folder.glob("*-buckets")]
 
-def read_bucketed(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
-    """A table that ``write_bucketed`` stored with this schema and key, in any session."""
-    folder = Folder(spark, path)
-    if len(names := folder.glob("*-buckets")) != 1:
-        raise FileNotFoundError(f"{path} holds no bucketed table.")
-    layout = f"CLUSTERED BY ({', '.join(key)}) INTO {int(names[0].removesuffix('-buckets'))} BUCKETS"
-    location = sql_string(folder.qualified(names[0]))
-    with _catalog_name(spark) as table:
-        spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION {location}")
-        return spark.table(table)
+    def _versions(self, buckets: int) -> dict[int, str]:
+        notes = [name.split("/") for name in self._folder.glob(f"{buckets}-buckets/part-*/{_VERSION}*")]
+        return {int(part.removeprefix("part-")): note.removeprefix(_VERSION) for _, part, note in notes}
 
 
 @contextmanager

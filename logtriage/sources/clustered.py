@@ -6,6 +6,7 @@ each load keeps a small *directory* of the applications that each file holds. A
 only the files named; within them, Parquet's statistics skip the row groups of other applications.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ _APPLICATIONS_PER_RUN = 32
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 _DIRECTORY = "_directory/applications"
 _DIRECTORY_SCHEMA = "file string, first_app int, last_app int"
+_VERSION = "_directory/version-"
 
 
 class ClusteredTable:
@@ -50,6 +52,7 @@ class ClusteredTable:
             file = F.expr(f"'{load}/' || substring_index(_metadata.file_path, '/', -2) AS file")
             held = stored.groupBy(file, run).agg(F.min("app_id").alias("first_app"), F.max("app_id").alias("last_app"))
             held.select("file", "first_app", "last_app").write.parquet(f"{path}/{_DIRECTORY}")
+            Folder(self._spark, path).write_text(_VERSION + uuid.uuid4().hex, "")
 
         path = publish(self._spark, self._folder.path, load, write_files_and_directory)
         return self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -59,8 +62,19 @@ class ClusteredTable:
         self._require_all_loads()
         is_whole = first_app <= FIRST_APP_ID and last_app >= LAST_APP_ID
         paths = [self._folder.path] if is_whole else self._files_holding(first_app, last_app)
-        rows = self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
-        return rows.where(F.col("app_id").between(first_app, last_app)).drop("load")
+        return self._scan(*paths).where(F.col("app_id").between(first_app, last_app))
+
+    def read_load(self, load_no: int) -> DataFrame:
+        return self._scan(self._folder / f"load={load_no:d}")
+
+    def versions(self) -> dict[int, str]:
+        """For each load, a text that changes whenever the load is replaced."""
+        self._require_all_loads()
+        notes = [name.split(f"/{_VERSION}") for name in self._folder.glob(f"load=*/{_VERSION}*")]
+        return {int(load.removeprefix("load=")): version for load, version in notes}
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths).drop("load")
 
     def _require_all_loads(self) -> None:
         if missing := interrupted_swaps(self._folder):

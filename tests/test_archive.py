@@ -17,6 +17,7 @@ from logtriage.operators.containers import container_sections
 from logtriage.operators.report import report_table
 from logtriage.operators.stored_logs import diagnose_stored, stored_evidence
 from logtriage.plans.inputs import Inputs
+from logtriage.sources.buckets import BucketedTable
 from tests.logs import CLASS_NOT_FOUND, EXECUTOR, MASTER, Attempt, entry, failure, named, stage_failure, success, trace
 from tests.support import assert_matches, plan_of, rows_of, stated, texts
 
@@ -161,6 +162,37 @@ def test_bucketed_events_are_joined_without_an_exchange_in_any_session(spread_sp
     assert not [table for table in spread_spark.catalog.listTables() if table.name.startswith("logtriage")]
 
 
+def test_the_tally_counts_only_new_loads_and_is_never_out_of_date(spread_spark, folders, tmp_path):
+    lines, archive = Inputs(spread_spark, folders["messy"]).lines, LogArchive(spread_spark, str(tmp_path))
+    archive.store_events(lines.where("line_id % 3 = 0"), load_no=0)
+    archive.store_events(lines, load_no=1)
+    archive.update_tally(buckets=3)
+    assert spoil(tmp_path.glob("rm_events/load=0/kind=*/*.parquet"))
+
+    for load_no in (1, 2):
+        archive.store_events(lines.where(f"line_id % 3 = {load_no}"), load_no)
+        with pytest.raises(FileNotFoundError, match="up to date"):
+            archive.tally()
+    assert_matches(report_table(archive.failed_attempts()), stated("failed_attempts", folders["messy"]))
+    tally = archive.tally()
+    assert "Exchange" not in plan_of(with_containers(attempt_spans(tally), tally, bucketed=True))
+
+
+def test_a_bucketed_table_forgets_lost_parts_and_can_take_more_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id bigint", key=["id"], order=["id"])
+
+    def numbers(part: int):
+        return spark.range(2 * part, 2 * part + 2)
+
+    table.update({-1: "a", 2: "b"}, numbers, buckets=2)
+    table.update({2: "b"}, numbers)
+    assert rows_of(table.read({2: "b"})) == [(4,), (5,)]
+    table.update({2: "b"}, numbers, buckets=10)
+    table.update({2: "b", 3: "c"}, numbers)
+    grown = table.read({2: "b", 3: "c"})
+    assert rows_of(grown) == [(4,), (5,), (6,), (7,)] and "out of 10" in plan_of(grown.distinct())
+
+
 def test_a_tally_that_was_never_counted_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no bucketed table"):
         LogArchive(spark, str(tmp_path)).tally()
@@ -177,8 +209,10 @@ def test_commands_fill_an_archive_and_answer_from_it(spark, tmp_path):
     cli.main(["explain", archive, "7", "900", str(tmp_path / "archived")])
     cli.main(["report", *logs, "7", "900", str(tmp_path / "chunked"), "--huge-logs"])
     cli.main(["search", archive, ".*Fault800.*", str(tmp_path)])
+    cli.main(["failures", archive, str(tmp_path)])
 
     for name in ("archived", "chunked"):
         text = "".join(part.read_text() for part in sorted((tmp_path / name / "report").glob("part-*")))
         assert re.findall("Exception : (.*)", text) == ["a.Fault7", "a.Fault800"]
     assert rows_of(spark.read.parquet(str(tmp_path / "matches")), "app_id", "line_no") == [(800, 4)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "failed_attempts")), "app_id") == [(6,), (7,), (800,)]
