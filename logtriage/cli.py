@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -52,7 +53,7 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Add one load of raw log files to an archive that is clustered by application."""
-    read = read_container_chunks if arguments.huge_logs else read_container_records
+    read = partial(read_container_chunks, keep_rejects=True) if arguments.huge_logs else read_container_records
     logs, archive = read(_spark(), arguments.container_logs), LogArchive(_spark(), arguments.output_dir)
     ingest_rm_events(_spark(), arguments.rm_log, arguments.output_dir, arguments.load_no)
     if arguments.huge_logs:

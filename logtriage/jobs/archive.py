@@ -31,6 +31,7 @@ from logtriage.sources.clustered import ClusteredTable
 from logtriage.sources.text_index import TextIndex
 
 _SECTIONS_PER_BLOCK = 32
+_RECORD_SCHEMA = f"{STORED_SECTION_SCHEMA}, rejected string"
 _TALLY_SCHEMA = f"{EVENT_SCHEMA}, copies bigint"
 
 
@@ -41,7 +42,7 @@ class LogArchive:
         self._spark = spark
         self._folder = folder
         self._events = ClusteredTable(spark, f"{folder}/rm_events", EVENT_SCHEMA, "kind")
-        self._sections = ClusteredTable(spark, f"{folder}/container_logs", STORED_SECTION_SCHEMA, "role")
+        self._sections = ClusteredTable(spark, f"{folder}/container_logs", _RECORD_SCHEMA, "role")
         self._index = TextIndex(spark, f"{folder}/text_index", "log_text", _SECTIONS_PER_BLOCK)
         self._tally = BucketedTable(spark, f"{folder}/event_tally", _TALLY_SCHEMA, ATTEMPT, ["kind", *ATTEMPT])
 
@@ -67,7 +68,12 @@ class LogArchive:
 
     def sections(self, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID) -> DataFrame:
         """One row per section, but one per chunk where the ``role`` is "chunked"."""
-        return self._sections.read(first_app, last_app)
+        return self._sections.read(first_app, last_app).drop("rejected")
+
+    def quarantine(self) -> DataFrame:
+        """The ``value`` of each record without a usable header; of one in chunks, by ``section`` and ``place``."""
+        rejects = self._sections.read_unclustered().where("role = 'rejected'")
+        return rejects.selectExpr("section", "place", "rejected AS value")
 
     def report(
         self, first_app: int = FIRST_APP_ID, last_app: int = LAST_APP_ID, conventions: Conventions = STRICT

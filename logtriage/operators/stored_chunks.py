@@ -13,7 +13,7 @@ from logtriage.distributed.joins import lookup
 from logtriage.functions import signals
 from logtriage.functions.sections import timed_lines
 from logtriage.keys import CONTAINER
-from logtriage.operators.stored_logs import CHUNKED_ROLE, with_outline
+from logtriage.operators.stored_logs import CHUNKED_ROLE, OUTLINE_COLUMNS, with_outline
 from logtriage.sources.chunks import section_digests
 
 WHOLE_LOG_BYTES = 4 * 1024 * 1024
@@ -23,18 +23,27 @@ def outline_chunks(chunks: DataFrame, whole_log_bytes: int = WHOLE_LOG_BYTES) ->
     """The rows of ``with_outline`` for sections of up to ``whole_log_bytes``, and a row per chunk for the others.
 
     Only the latter have a ``section`` and a ``place``, the number of the chunk's last line. In that order and joined by
-    newlines, their ``log_text`` is exactly that of the whole section.
+    newlines, their ``log_text`` is exactly that of the whole section. A section without a key is cut in the same way,
+    but its role is "rejected" and its text is in the column of that name. One of nothing but newlines is left out.
     """
     sizes = chunks.groupBy("section").agg((F.sum(F.octet_length("log_text") + 1) - 1).alias("log_bytes"))
     large = materialize_as_table(sizes.where(F.col("log_bytes") > whole_log_bytes).select("section"))
     whole = with_outline(_joined_up(lookup(chunks, large, ["section"], "left_anti")))
-    return whole.unionByName(_outlined(lookup(chunks, large, ["section"], "left_semi")), allowMissingColumns=True)
+    chunked = _outlined(lookup(chunks, large, ["section"], "left_semi"))
+    return _set_rejects_aside(whole.unionByName(chunked, allowMissingColumns=True))
+
+
+def _set_rejects_aside(outlined: DataFrame) -> DataFrame:
+    has_key = F.col("app_id").isNotNull()
+    columns = {name: F.when(has_key, F.col(name)) for name in ["log_text", *OUTLINE_COLUMNS]}
+    columns |= {"role": columns["role"].otherwise("rejected"), "rejected": F.when(~has_key, F.col("log_text"))}
+    return outlined.withColumns(columns)
 
 
 def _joined_up(chunks: DataFrame) -> DataFrame:
     text = F.expr(r"array_join(sort_array(collect_list(struct(place, log_text))).log_text, '\n')")
     sections = chunks.groupBy(*CONTAINER, "host", "section").agg(F.rtrim(text, F.lit("\n")).alias("log_text"))
-    return sections.drop("section")
+    return sections.where("log_text <> ''").drop("section")
 
 
 def _outlined(chunks: DataFrame) -> DataFrame:

@@ -34,12 +34,16 @@ _PACKED_SCHEMA = "file string, split long, line long, header_line long, header b
 _DIGESTS_PER_BATCH = 4096
 
 
-def read_container_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_container_chunks(
+    spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES, keep_rejects: bool = False
+) -> DataFrame:
     """One row per chunk of every section with a usable header, with its container's key and ``host``.
 
     ``section`` tells the sections apart and ``place`` orders the chunks of one. Their ``log_text``, joined by newlines,
     is the section's text as ``container_sections`` gives it, but with its trailing newlines. A chunk has less than
     ``chunk_bytes`` before its last line; a line is never cut.
+
+    With ``keep_rejects``, preambles and sections with a damaged header come too, with a null key and all their text.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,13 +69,18 @@ def read_container_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHU
     continued = packed.where("continues").drop("opening").join(carried, ["file", "split"])
     chunks = packed.where("NOT continues").unionByName(continued)
 
-    is_first = F.expr("place.split = opening.split AND place.line = opening.line")
-    return extract(chunks, F.col("opening.header"), SECTION_HEADER, ["file", "opening", "place", "text"]).select(
+    header, kept = F.col("opening.header"), ["file", "opening", "place", "text"]
+    if keep_rejects:
+        headed = chunks.withColumn("header", header).select(*kept, F.inline_outer(SECTION_HEADER.all_in("header")))
+    else:
+        headed = extract(chunks, header, SECTION_HEADER, kept)
+    has_header = F.expr("node IS NOT NULL AND place.split = opening.split AND place.line = opening.line")
+    return headed.select(
         *CONTAINER,
         host_of_node("node").alias("host"),
         F.concat_ws(":", "file", "opening.split", "opening.line").alias("section"),
         "place",
-        F.when(is_first, without_opening_word("text")).otherwise(F.col("text")).alias("log_text"),
+        F.when(has_header, without_opening_word("text")).otherwise(F.col("text")).alias("log_text"),
     )
 
 

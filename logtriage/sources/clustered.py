@@ -67,6 +67,11 @@ class ClusteredTable:
     def read_load(self, load_no: int) -> DataFrame:
         return self._scan(self._folder / f"load={load_no:d}")
 
+    def read_unclustered(self) -> DataFrame:
+        """The rows of all loads that have no application number."""
+        self._require_all_loads()
+        return self._scan(self._folder.path).where("app_id IS NULL")
+
     def versions(self) -> dict[int, str]:
         """For each load, a text that changes whenever the load is replaced."""
         self._require_all_loads()

@@ -24,7 +24,7 @@ from tests.support import in_order, rows_of, texts
 
 
 def store_in_chunks(spark, archive: LogArchive, file: Path, load_no: int, chunk_bytes: int, whole_bytes: int) -> None:
-    archive.store_chunks(read_container_chunks(spark, str(file), chunk_bytes), load_no, whole_bytes)
+    archive.store_chunks(read_container_chunks(spark, str(file), chunk_bytes, keep_rejects=True), load_no, whole_bytes)
 
 
 @pytest.fixture(scope="module")
@@ -100,11 +100,32 @@ def test_chunked_and_whole_copies_compete_and_only_witnesses_are_parsed(spark, t
     assert parsed == [{(2, 1)}, {(1, 2)}]
 
 
+def test_text_without_a_usable_header_is_kept_in_bounded_rows_across_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    # The damage to these headers is made up.
+    short, sound = f"{SECTION_PREFIX}container_1_{10**12}_1_1 on n1_8041\nan oversized id", Attempt(1).section(1)
+    long = "\n".join([f"{SECTION_PREFIX}contai", *[entry(f"INFO A: step {number}\n") for number in range(200)], "end"])
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.log").write_text("\n".join(["a preamble", long, sound, short]))
+    (logs / "b.log").write_text("\n\n")
+    mixed = LogArchive(session, str(tmp_path / "archive"))
+    mixed.store_sections(texts(session, ["a whole record"]), load_no=1)
+    store_in_chunks(session, mixed, logs, load_no=2, chunk_bytes=300, whole_bytes=500)
+
+    small = rows_of(mixed.quarantine().where("section IS NULL"), "value")
+    assert small == [(short,), ("a preamble",), ("a whole record",)]
+    pieces = [text for _, text in rows_of(mixed.quarantine().where("section IS NOT NULL"), "place", "value")]
+    assert "\n".join(pieces) == long and max(map(len, pieces)) < 400
+    assert rows_of(mixed.sections(), "log_text") == [(sound.removeprefix(SECTION_PREFIX),)]
+
+
 def test_commands_store_and_explain_a_log_too_large_for_a_row(spark, tmp_path):
     attempt, line = Attempt(7), entry("INFO Executor: Finished a task")
     chatter = [line] * (WHOLE_LOG_BYTES // len(line))
     (tmp_path / "rm.log").write_text("\n".join(attempt.events()))
-    (tmp_path / "app.log").write_text(attempt.section(1, *chatter, trace(MASTER, "a.Fault")))
+    (tmp_path / "app.log").write_text("a preamble\n" + attempt.section(1, *chatter, trace(MASTER, "a.Fault")))
     folder = str(tmp_path / "archive")
 
     cli.main(["ingest", str(tmp_path / "rm.log"), str(tmp_path / "app.log"), folder, "--huge-logs"])
@@ -113,3 +134,4 @@ def test_commands_store_and_explain_a_log_too_large_for_a_row(spark, tmp_path):
     assert LogArchive(spark, folder).sections().agg(F.max(F.octet_length("log_text"))).first()[0] < CHUNK_BYTES + 200
     report = "".join(part.read_text() for part in (tmp_path / "report").glob("part-*"))
     assert re.findall("Exception : (.*)", report) == ["a.Fault"]
+    assert rows_of(LogArchive(spark, folder).quarantine(), "value") == [("a preamble",)]
