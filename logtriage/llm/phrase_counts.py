@@ -49,11 +49,15 @@ class CountingLimits:
 
     A container bursts beyond ``burst_size`` phrases and a task spills beyond ``spill_size`` words and phrases. A
     partition, whose runs are merged in memory, stands for about ``partition_words`` words of the corpus at most.
+
+    Spark's driver tracks every pair of a counting and a merging task, so the latter grow with the corpus only up to
+    ``merging_tasks``, or the session's shuffle partitions if those are more. A task merges its partitions one by one.
     """
 
     burst_size: int = 1 << 15
     spill_size: int = 1 << 20
     partition_words: int = 1 << 18
+    merging_tasks: int = 1 << 14
 
     def __post_init__(self):
         if self.spill_size + _WORDS_AT_ONCE + MAX_WORDS >= 1 << ID_BITS:
@@ -85,7 +89,7 @@ def count_phrases(docs: DataFrame, min_uses: int, limits: CountingLimits = Count
         return _merge_runs(runs, min_uses)
 
     runs = texts.mapInArrow(spill, "lang string, partition long, phrases binary, counts binary")
-    dealt = runs.repartition(routes.partitions // _PARTITIONS_PER_TASK, "lang", "partition")
+    dealt = runs.repartition(routes.tasks, "lang", "partition")
     phrases = dealt.groupBy("lang", "partition").applyInArrow(merge, partial_counts.schema)
     frequent = phrases.union(words.where(F.col("uses") >= min_uses)).withColumn("phrase", F.expr("string(phrase)"))
     totals = words.groupBy("lang").agg(F.sum("uses").alias("n"))
@@ -94,6 +98,7 @@ def count_phrases(docs: DataFrame, min_uses: int, limits: CountingLimits = Count
 
 class _Routes(NamedTuple):
     partitions: int
+    tasks: int
     hot_bits: np.ndarray
 
     def partition_of(self, vocabulary: list[bytes], keys: np.ndarray) -> np.ndarray:
@@ -111,12 +116,13 @@ class _Routes(NamedTuple):
 
 def _plan_routes(words: DataFrame, limits: CountingLimits) -> _Routes:
     total = words.agg(F.sum("uses")).first()[0] or 0
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(total // limits.partition_words + 1, _PARTITIONS_PER_TASK * tasks)
+    fewest_tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(total // limits.partition_words + 1, _PARTITIONS_PER_TASK * fewest_tasks)
+    tasks = max(min(partitions // _PARTITIONS_PER_TASK, limits.merging_tasks), fewest_tasks)
     hot = words.where(F.col("uses") > total // (partitions * _SUBTREES_PER_PARTITION))
     is_hot = np.zeros(_HOT_SLOTS, bool)
     is_hot[hot.select(F.pmod(F.xxhash64("phrase"), _HOT_SLOTS)).distinct().toArrow()[0].to_numpy()] = True
-    return _Routes(partitions, np.packbits(is_hot))
+    return _Routes(partitions, tasks, np.packbits(is_hot))
 
 
 class _Words(NamedTuple):

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -107,6 +108,20 @@ def test_runs_are_sorted_and_a_hot_pair_is_spread_over_the_partitions(spark):
     assert [run for run in phrases if b"word7 of " in run] == [run for run in phrases if b"word7 of the " in run]
 
 
+def test_partitions_stay_small_on_a_huge_corpus_while_the_tasks_stop_growing(spark):
+    words, limits = frame(spark, [(b"the", 2 * 10**13)], "phrase binary, uses long"), CountingLimits()
+    routes = phrase_counts._plan_routes(words, limits)
+    assert routes.tasks == limits.merging_tasks and routes.partitions * limits.partition_words > 2 * 10**13
+
+    rows = [("en", babble(seed)) for seed in range(5)]
+    batches = [pa.record_batch({"lang": [lang], "text": [text.encode()]}) for lang, text in rows]
+    runs = pa.Table.from_batches(phrase_counts._sorted_runs(batches, routes, TINY))
+    of_partition = [runs.filter(pc.equal(runs["partition"], number)) for number in runs["partition"].unique()]
+    merged = pa.concat_tables([phrase_counts._merge_runs(some, min_uses=1) for some in of_partition])
+    expected = [(b" ".join(phrase), uses) for phrase, uses in plain_counts(rows)["en"].items() if len(phrase) > 1]
+    assert sorted(zip(merged["phrase"].to_pylist(), merged["uses"].to_pylist())) == sorted(expected)
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     a = 3 * 10**15
     counts = [("x", a + 1), ("y", a), ("x y", a), ("u", 2 * a), ("v", 5 * a), ("u v", a)]
