@@ -20,12 +20,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
 from logtriage.llm.batches import bounds_of, owners, run_starts, whole_groups
-from logtriage.llm.tallies import KeyModel, count_keys
+from logtriage.llm.tallies import KeyModel, KeysOf
 from logtriage.llm.texts import Keys, eight_bytes_from
 
 # No UTF-8 text holds this byte. It fills the context before a text, and is predicted once as the text's end.
@@ -36,12 +36,15 @@ _MAX_DEPTH = 6
 _MAX_CROWDED_CONTEXTS = 1024
 
 
-def context_tree_model(docs: DataFrame, is_training: Column, depth: int, subtree_grams: int) -> KeyModel:
-    """Learn from the training rows, with ``depth`` bytes of context, and predict every gram that ``docs`` hold."""
+def gram_keys(depth: int) -> KeysOf:
+    """A function that gives the grams of texts with ``depth`` bytes of context, as numbers that are never negative."""
     if not _SUBTREE_DEPTH <= depth <= _MAX_DEPTH:
         raise ValueError(f"The depth must be from {_SUBTREE_DEPTH} to {_MAX_DEPTH} bytes, not {depth}.")
-    grams_of = partial(_grams, depth=depth)
-    counts = materialize_as_table(count_keys(docs, grams_of, is_training))
+    return partial(_grams, depth=depth)
+
+
+def context_tree_model(counts: DataFrame, depth: int, subtree_grams: int) -> KeyModel:
+    """Learn from the ``marked_uses`` in the ``count_keys`` of a corpus's ``gram_keys``, and predict all its grams."""
     subtrees = with_subtree(counts, depth, subtree_grams).repartitionByRange("subtree").sortWithinPartitions("key")
     top_levels = _top_levels(subtrees, depth)
 
@@ -52,7 +55,7 @@ def context_tree_model(docs: DataFrame, is_training: Column, depth: int, subtree
             yield from pa.table(dict(key=grams["key"], uses=grams["uses"], known=known, log10_p=log10_p)).to_batches()
 
     table = subtrees.mapInArrow(predict, "key long, uses long, known boolean, log10_p double")
-    return KeyModel(grams_of, materialize_as_table(table))
+    return KeyModel(gram_keys(depth), materialize_as_table(table))
 
 
 def with_subtree(grams: DataFrame, depth: int, subtree_grams: int) -> DataFrame:

@@ -2,16 +2,19 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtriage.distributed.checkpoints import materialize_as_table
-from logtriage.llm.context_tree import context_tree_model
+from logtriage.llm.context_tree import context_tree_model, gram_keys
 from logtriage.llm.tallies import KeyModel, count_keys, sum_keys
 from logtriage.llm.texts import Keys, word_hashes
 
 # Not valid UTF-8, and so not a word of any text.
 _END_WORD = b"\xff"
+# The key of a word is negative and that of a gram is not, so one pass over the corpus counts both.
+_SIGN_BIT = np.int64(-(2**63))
 
 
 def language_scores(
@@ -24,14 +27,22 @@ def language_scores(
     * by context-tree weighting over ``depth`` bytes: ``log10_p`` of the text and its end, ``n_bytes``, and the code
       length ``bits_per_byte``, in which the end counts as a byte;
     * by add-one word frequencies, as a baseline: ``word_log10_p``, ``n_tokens`` (the words and one end), ``n_known``
-      (those seen in training) and ``train_tokens``. Words are compared by a 64-bit hash.
+      (those seen in training) and ``train_tokens``. Words are compared by a 63-bit hash.
 
     A null text is empty and is scored for its end alone, and a very long one is scored whole. A null condition means no
     training. Repeated rows and rows without an id count like any other, and equal texts tie. Without training rows,
     every byte costs eight bits. An empty table gives no rows, and other columns are ignored whatever their names.
     ``broadcast_keys`` and ``subtree_grams`` bound what one task holds, and change no score.
     """
-    word_counts = materialize_as_table(count_keys(docs, _tokens, is_training))
+    grams_of = gram_keys(depth)
+
+    def words_and_grams(texts: list[bytes]) -> Keys:
+        words, grams = _tokens(texts), grams_of(texts)
+        text_ends = np.repeat(grams.bounds[1:], np.diff(words.bounds))
+        return Keys(np.insert(grams.values, text_ends, words.values), words.bounds + grams.bounds)
+
+    counts = materialize_as_table(count_keys(docs, words_and_grams, is_training))
+    word_counts = counts.where("key < 0")
     train_tokens, vocabulary = word_counts.selectExpr("nvl(sum(marked_uses), 0)", "count_if(marked_uses > 0)").first()
     word_table = word_counts.select(
         "key",
@@ -39,7 +50,7 @@ def language_scores(
         (F.col("marked_uses") > 0).alias("known"),
         F.log10((F.col("marked_uses") + 1) / (train_tokens + vocabulary + 1)).alias("log10_p"),
     )
-    byte_model = context_tree_model(docs, is_training, depth, subtree_grams)
+    byte_model = context_tree_model(counts.where("key >= 0"), depth, subtree_grams)
     models = {"words": KeyModel(_tokens, word_table), "bytes": byte_model}
     kept = F.struct("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     return sum_keys(docs, kept, models, broadcast_keys).select(
@@ -55,4 +66,5 @@ def language_scores(
 
 
 def _tokens(texts: list[bytes]) -> Keys:
-    return word_hashes([text.lower() + b" " + _END_WORD for text in texts])
+    hashes, bounds = word_hashes([text.lower() + b" " + _END_WORD for text in texts])
+    return Keys(hashes | _SIGN_BIT, bounds)
