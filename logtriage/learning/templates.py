@@ -73,9 +73,12 @@ def _open_free_text(wordings: DataFrame, min_values: int) -> DataFrame:
     equal patterns make a family. Settling a position splits the family by its words there, so it is looked at again.
     """
     word_positions = f"filter(transform(tokens, (token, i) -> if(token = '{VARIABLE}', NULL, i)), i -> i IS NOT NULL)"
-    in_question = f"transform(tokens, (token, i) -> if(i > last_leading AND token <> '{VARIABLE}', NULL, token))"
+    leading = f"coalesce(get({word_positions}, {_LEADING_WORDS - 1}) + 1, size(tokens))"
+    # ``leading`` stays outside the lambda, where Spark would inline it and go through the line again for every token.
+    rest = f"transform(slice(tokens, leading + 1, size(tokens)), token -> if(token = '{VARIABLE}', token, NULL))"
+    in_question = f"concat(slice(tokens, 1, leading), {rest})"
     patterns = materialize_as_table(
-        wordings.withColumn("last_leading", F.expr(f"get({word_positions}, {_LEADING_WORDS - 1})")).selectExpr(
+        wordings.withColumn("leading", F.expr(leading)).selectExpr(
             *wordings.columns, f"{in_question} AS pattern", "TRUE AS changed"
         )
     )
@@ -88,21 +91,24 @@ def _settle_positions(patterns: DataFrame, min_values: int) -> DataFrame:
     """Put the words back where a family has few different ones, or everywhere if the family is not free text.
 
     The words of free text recombine, or its wordings hardly repeat. Several fixed formats of one length do neither.
+    Families only ever split, so one that did not change last time is final.
     """
     families = patterns.withColumn("family", F.xxhash64("source", F.to_json("pattern")))
+    words_in_question = "zip_with(tokens, pattern, (token, fixed) -> if(fixed IS NULL, token, NULL))"
     positions = (
-        families.selectExpr("family", "lines", "posexplode(arrays_zip(tokens, pattern)) AS (position, at)")
-        .where("at.pattern IS NULL")
+        families.where("changed AND exists(pattern, token -> token IS NULL)")
+        .selectExpr("family", "lines", f"posexplode({words_in_question}) AS (position, word)")
         .groupBy("family", "position")
-        .agg(
-            F.count_distinct("at.tokens").alias("values"), F.count("*").alias("wordings"), F.sum("lines").alias("lines")
-        )
+        .agg(F.count_distinct("word").alias("values"), F.count("*").alias("wordings"), F.sum("lines").alias("lines"))
+        .withColumn("steady", F.col("values").between(1, min_values - 1))
     )
     is_free = f"max(wordings) >= {2 * min_values} AND max(wordings) >= least(2 * max(values), max(lines) / 2)"
-    steady = f"collect_list(position) FILTER (WHERE values < {min_values})"
-    to_settle = f"CASE WHEN size({steady}) > 0 THEN {steady} WHEN NOT ({is_free}) THEN collect_list(position) END"
+    # One flag for every position of the line, so that a token finds its own without searching.
+    steady = "sort_array(collect_list(struct(position, steady))).steady"
+    everywhere = "array_repeat(TRUE, max(position) + 1)"
+    to_settle = f"CASE WHEN bool_or(steady) THEN {steady} WHEN NOT ({is_free}) THEN {everywhere} END"
     settled = positions.groupBy("family").agg(F.expr(to_settle).alias("settled"))
-    restored = "transform(pattern, (token, i) -> if(array_contains(settled, i), tokens[i], token))"
+    restored = "transform(pattern, (token, i) -> if(settled[i], tokens[i], token))"
     return lookup(families, settled, ["family"], "left").withColumns(
         {"pattern": F.expr(restored), "changed": F.col("settled").isNotNull()}
     )

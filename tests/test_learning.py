@@ -1,6 +1,7 @@
 """The models, by held-out quality, by brute force and by what must not influence them."""
 
 from collections import Counter, defaultdict
+from threading import Timer
 
 import numpy as np
 import pytest
@@ -192,6 +193,19 @@ def test_templates_open_adjacent_free_words_at_once_and_keep_formats_apart(spark
     }
 
 
+def test_templates_of_very_long_lines_are_learned_whole_and_in_time(spark):
+    # Overlong lines, made up for the test. Going through the first once for each of its words would take minutes.
+    lone = f"WARN Audit: {'note ' * 100_000}saved"
+    free = ["INFO Audit: " + f"{word} and 7 " * 300 + "saved" for word in "abcdefgh"]
+    deadline = Timer(60, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        rows = rows_of(learn_log_templates(texts(spark, [lone, *free]), texts(spark, [])), "template", "lines")
+    finally:
+        deadline.cancel()
+    assert rows == [(f"INFO Audit: {'<*> and <*> ' * 300}saved", 8), (lone, 1)]
+
+
 def test_audit_lines_fall_into_a_handful_of_templates(spark, test_data):
     learned = queries.learned_log_templates(spark, str(test_data / "sf0.1"))
     assert 0 < learned.where("contains(template, 'RMAuditLogger')").count() <= 5
