report_delays: skip the logs of attempts that did not fail

Symptom: report_delays shuffled about three times the size of its input.
Evidence: Every section was parsed and carried through about ten shuffles, and only the join after them dropped the attempts that did not fail; 119,298 of 223,265 shuffled sections could not reach the result.
Fix: Find the failed attempts first and pass them to the scan of the container logs as a Bloom filter of bounded size, as the report does. The exact join still follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 537 -> 571 s, shuffle 1.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2104 -> 1650 s, shuffle 10.18 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 352 -> 236 MB; with hot keys, at 1 GB of input CPU 700 -> 485 s, shuffle 1.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -8,6 +8,7 @@ the driver's or as the blamed executor's, so only those moments are diagnosed, f
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtriage.distributed.bloom import might_match
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.joins import lookup
 from logtriage.distributed.ordered import running
@@ -27,7 +28,9 @@ def report_delays(events: DataFrame, sections: DataFrame) -> DataFrame:
     first had it, and ``settled_at`` since when the report has had it with its final verdict. ``verdicts`` counts the
     different ones that it was given, and ``wait_ms`` is the time from its end until it settled, rounded down.
     """
-    periods = lookup(_verdict_periods(sections), _ready_attempts(events), ATTEMPT)
+    ready = materialize(_ready_attempts(events))
+    of_failures = sections.where(might_match(ready.select(*ATTEMPT)))
+    periods = lookup(_verdict_periods(of_failures), ready, ATTEMPT)
     shown = materialize(periods.where("until IS NULL OR until > rm_ready_at"))
     final = shown.where("until IS NULL AND verdict IS NOT NULL").selectExpr(*ATTEMPT, "verdict AS final")
     delays = lookup(shown, final, ATTEMPT).groupBy(*ATTEMPT, "rm_ready_at", "ended_at").agg(

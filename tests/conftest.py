@@ -89,3 +89,17 @@ def recorded_plans(monkeypatch) -> list[str]:
     monkeypatch.setattr(DataFrame, "checkpoint", recorded_checkpoint)
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
     return plans
+
+
+@pytest.fixture
+def recorded_checkpoints(monkeypatch) -> list[DataFrame]:
+    """The intermediate results that are stored during a test."""
+    stored = []
+    checkpoint = DataFrame.checkpoint
+
+    def recorded_checkpoint(frame):
+        stored.append(checkpoint(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded_checkpoint)
+    return stored

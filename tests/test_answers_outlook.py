@@ -81,3 +81,32 @@ def test_a_verdict_settles_when_it_last_changes_back(answer):
         (2, 1, at(minutes=4), at(minutes=4), at(minutes=6), 1, 300_000),
         (3, 1, NOON, at(microseconds=1), at(microseconds=1), 1, -60_000),
     ]
+
+
+def test_delays_pass_over_the_logs_of_attempts_that_did_not_fail(answer, recorded_checkpoints):
+    failed, successful = Attempt(1), Attempt(2)
+    records = [failed.section(1), *[successful.section(number) for number in range(1, 100)]]
+    delays = answer("report_delays", [*failed.events(), *successful.successful_events()], records)
+    assert delays == [(1, 1, NOON, NOON, NOON, 1, -60_000)]
+    assert max(stored.count() for stored in recorded_checkpoints) < 10
+
+
+def test_delays_ignore_repeats_and_rows_without_text_or_arrival(answer):
+    repeated, undated, without_logs = [Attempt(app) for app in (1, 2, 3)]
+    lines = [*repeated.events(), *undated.events(), *without_logs.events(), None, ""] * 2
+    driver = repeated.section(1, stage_failure(repeated.blame(2)))
+    executor = repeated.section(2, trace(EXECUTOR, "a.B"))
+    arrivals = [
+        *[(at(minutes=minutes), driver) for minutes in (6, 2, 2)],
+        *[(at(minutes=minutes), executor) for minutes in (7, 3, 3)],
+        (None, driver),
+        (None, repeated.section(0, success())),
+        (None, undated.section(1)),
+        (at(minutes=1), Attempt(4).section(1)),
+        (at(minutes=1), None),
+        (at(minutes=1), ""),
+    ]
+    records = [(number, "test.log", *arrival) for number, arrival in enumerate(arrivals)]
+    assert answer("report_delays", lines, container_records=records * 2) == [
+        (1, 1, NOON, at(minutes=2), at(minutes=3), 2, 120_000)
+    ]
