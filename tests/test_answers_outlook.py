@@ -110,3 +110,15 @@ def test_delays_ignore_repeats_and_rows_without_text_or_arrival(answer):
     assert answer("report_delays", lines, container_records=records * 2) == [
         (1, 1, NOON, at(minutes=2), at(minutes=3), 2, 120_000)
     ]
+
+
+def test_delays_follow_only_the_blamed_containers_as_executors(answer, recorded_checkpoints):
+    attempt = Attempt()
+    executors = [attempt.section(number, trace(EXECUTOR, f"a.B{number}")) for number in range(2, 100)]
+    records = collected([attempt.section(1, stage_failure(attempt.blame(7)))]) + collected(executors, 2, at(minutes=3))
+    assert answer("report_delays", attempt.events(), container_records=records) == [
+        (1, 1, NOON, NOON, at(minutes=3), 2, 120_000)
+    ]
+    slices = [stored for stored in recorded_checkpoints if "_slice" in stored.columns]
+    assert slices and all(stored.count() < 10 for stored in slices)
+    assert not any("stage_message" in stored.schema.simpleString() for stored in slices)
