node_loss_impact: leave out containers that cannot meet a loss

Symptom: node_loss_impact shuffled about three times the size of its input.
Evidence: Every container that ever ran on a lost host went through two running sums, however far from the loss: 271,818 changes and 25 of the 76 MB, for 150 losses.
Fix: A container that begins and ends on one day is kept only if its host may have been lost that day, by a Bloom filter of bounded size. Longer and unreleased containers all stay. The losses are computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 394 s, shuffle 0.78 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 236 -> 217 MB; at 6 GB of input CPU 1626 -> 1323 s, shuffle 4.55 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 684 -> 453 MB; with hot keys, at 1 GB of input CPU 544 -> 479 s, shuffle 0.78 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 236 -> 217 MB.

@@ -7,10 +7,11 @@ each container adds to a running sum when it starts and takes from it when it en
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtriage.distributed.bloom import might_match
 from logtriage.distributed.checkpoints import materialize
 from logtriage.distributed.joins import lookup
 from logtriage.distributed.ordered import running
-from logtriage.functions.times import MINUTE_MS, duration, rm_time
+from logtriage.functions.times import DAY_MS, MINUTE_MS, duration, rm_time, slot_no
 from logtriage.keys import ATTEMPT, CONTAINER
 from logtriage.operators.events import of_kind
 from logtriage.operators.history import failed
@@ -64,7 +65,8 @@ def node_loss_impact(
     losses: DataFrame, spans: DataFrame, history: DataFrame, soon_ms: int = 10 * MINUTE_MS
 ) -> DataFrame:
     """For each loss, the containers and attempts on that host, and those attempts that failed within ``soon_ms``."""
-    on_lost_hosts = lookup(spans, losses.select("host").distinct(), ["host"], "left_semi")
+    losses = materialize(losses)
+    on_lost_hosts = lookup(_near_losses(spans, losses), losses.select("host").distinct(), ["host"], "left_semi")
     stays = lookup(on_lost_hosts, failed(history).select(*ATTEMPT, "ended_at"), ATTEMPT, "left")
     counts = ["containers", "attempts", "failed_soon"]
     changes = (
@@ -80,6 +82,16 @@ def node_loss_impact(
     return totals.where("is_loss").selectExpr("host", "moment AS lost_at", *counts)
 
 
+def _near_losses(spans: DataFrame, losses: DataFrame) -> DataFrame:
+    """At least the spans that were running at a loss of their host; no other adds to a loss's counts.
+
+    A container that begins and ends on one day can only meet a loss of that day.
+    """
+    loss_days = losses.select("host", slot_no(F.col("lost_at"), DAY_MS).alias("day"))
+    first_day, last_day = slot_no(F.col("allocated_at"), DAY_MS), slot_no(F.col("released_at"), DAY_MS)
+    return spans.where(~first_day.eqNullSafe(last_day) | might_match(loss_days, F.col("host"), first_day))
+
+
 def _presence_changes(stays: DataFrame, soon_ms: int) -> DataFrame:
     """The moments at which an attempt changes its host's counts.
 

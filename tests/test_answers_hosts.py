@@ -51,6 +51,23 @@ def test_soon_after_a_node_loss_includes_the_tenth_minute(answer):
     assert answer("node_loss_impact", lines) == [("a", NOON, 3, 2, 1), ("b", NOON, 0, 0, 0)]
 
 
+def test_a_node_loss_counts_containers_from_earlier_days_and_ignores_repeats(answer):
+    lines = [A.allocation(1, "a", at(days=-2)), A.release(1, at(days=2)), A.allocation(2, "a", at(days=-3))]
+    lines += [B.allocation(1, "a", at(days=-1)), B.exit(), B.end(time=at(minutes=5))]
+    lines += [C.allocation(1, "a", at(days=-1)), C.release(1, at(days=-1, hours=1)), C.allocation(2, "a", at(days=1))]
+    lines += [node_loss("a"), node_loss("a", at(days=3)), node_loss("a", "2025-02-30 00:00:00,000"), None, ""]
+    assert answer("node_loss_impact", lines * 2) == [("a", NOON, 3, 2, 1), ("a", at(days=3), 2, 2, 0)]
+
+
+def test_a_node_loss_passes_over_the_containers_of_other_days(answer, recorded_checkpoints):
+    lines = [*failing(A, "a"), node_loss("a")]
+    for day in range(1, 100):
+        lines += [B.allocation(day, "a", at(days=-day)), B.release(day, at(days=-day, hours=1))]
+    assert answer("node_loss_impact", lines) == [("a", NOON, 1, 1, 1)]
+    slices = [stored for stored in recorded_checkpoints if "_slice" in stored.columns]
+    assert slices and all(stored.count() < 20 for stored in slices)
+
+
 def test_load_includes_containers_that_begin_or_end_at_the_failure(answer):
     lines = [*failing(A, "aab"), B.allocation(1, "a", at(minutes=1)), B.allocation(2, "a", memory="?")]
     lines += [B.allocation(3, "a"), B.release(3, at(minutes=1, milliseconds=-1))]
