@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from logtriage.distributed.bloom import might_match
+from logtriage.distributed.checkpoints import materialize
 from logtriage.formats import STRICT, Conventions
 from logtriage.jobs.archive import LogArchive
 from logtriage.keys import FIRST_APP_ID, LAST_APP_ID
@@ -78,6 +79,7 @@ def write_report_table(
 
 
 def _written(report: DataFrame, output_dir: str) -> DataFrame:
-    blocks = report_blocks(report)
+    """The blocks are numbered and rendered once, for both the text files and the caller."""
+    blocks = materialize(report_blocks(report))
     write_report(blocks, output_dir)
     return blocks

@@ -16,7 +16,7 @@ from logtriage.operators.report import failure_report, report_table, sorted_repo
 from logtriage.sources.text_logs import read_container_records, read_rm_log
 from logtriage.streaming.registers import LiveEvents
 from tests.logs import CLASS_NOT_FOUND, Attempt, entry, failure
-from tests.support import collected, data_folder, rows_of, texts, write_parquet
+from tests.support import collected, data_folder, plan_of, rows_of, texts, write_parquet
 
 EXPECTED_BLOCK = """\
 AppAttempt : appattempt_1700000000000_0007_000001
@@ -58,6 +58,16 @@ def test_report_text_is_exact(spark, tmp_path):
     assert report_text(tmp_path / "out") == EXPECTED_BLOCK
 
 
+def test_the_written_blocks_are_returned_without_being_computed_again(spread_spark, tmp_path):
+    lines, records = failing(*range(20, 0, -1))
+    logs = log_files(tmp_path, [*lines, Attempt(3).start(), "", "noise"], [*records, records[0], "Container: "])
+    blocks = write_text_report(spread_spark, *logs, 0, 99, str(tmp_path / "out"))
+    rows = rows_of(blocks, "block_no", "app_id", "block_text")
+    assert [row[:2] for row in rows] == list(enumerate([1, 2, 3, *range(3, 21)], start=1))
+    assert report_text(tmp_path / "out") == "".join(row[2] for row in rows)
+    assert not any(step in plan_of(blocks) for step in ("Exchange", "Window", "format_string"))
+
+
 def test_report_files_are_in_numeric_order_and_a_rerun_replaces_only_them(spread_spark, tmp_path):
     apps = [12345, *range(40, 0, -1), 9999]
     lines, records = failing(*apps)
