node_loss_impact: drop containers of healthy hosts before the joins

Symptom: Most of the remaining shuffle went into finding the end of containers whose host was never lost.
Evidence: All 221,466 placements passed through three shuffles, 19 of the 53 MB, before their host was looked at. The test by day needs a container's end, so Spark cannot apply it sooner.
Fix: Also test the host alone, by a Bloom filter of bounded size, which Spark applies as soon as a container's placement is known. The exact join on the host still follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 394 s, shuffle 0.78 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 236 -> 217 MB; at 6 GB of input CPU 1626 -> 1323 s, shuffle 4.55 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 684 -> 453 MB; with hot keys, at 1 GB of input CPU 544 -> 479 s, shuffle 0.78 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 236 -> 217 MB.

@@ -85,11 +85,13 @@ def node_loss_impact(
 def _near_losses(spans: DataFrame, losses: DataFrame) -> DataFrame:
     """At least the spans that were running at a loss of their host; no other adds to a loss's counts.
 
-    A container that begins and ends on one day can only meet a loss of that day.
+    A container that begins and ends on one day can only meet a loss of that day. The host is also tested on its own,
+    which Spark can do earlier, before the joins that find each container's end.
     """
+    on_lost_hosts = spans.where(might_match(losses.select("host")))
     loss_days = losses.select("host", slot_no(F.col("lost_at"), DAY_MS).alias("day"))
     first_day, last_day = slot_no(F.col("allocated_at"), DAY_MS), slot_no(F.col("released_at"), DAY_MS)
-    return spans.where(~first_day.eqNullSafe(last_day) | might_match(loss_days, F.col("host"), first_day))
+    return on_lost_hosts.where(~first_day.eqNullSafe(last_day) | might_match(loss_days, F.col("host"), first_day))
 
 
 def _presence_changes(stays: DataFrame, soon_ms: int) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from logtriage.plans.catalog import named_queries
-from tests.logs import Attempt
+from tests.logs import Attempt, node_loss
 from tests.support import collected, data_folder, plan_of
 
 QUERIES = named_queries()
@@ -71,6 +71,12 @@ def test_container_logs_scan_the_records_once(spread_spark, test_data):
     assert as_run.count("Scan parquet") == 1 and "ReusedExchange" in as_run
 
 
+def test_containers_of_healthy_hosts_are_dropped_before_they_meet_their_releases(plans_of, tmp_path):
+    lines = [Attempt().allocation(1, "a"), Attempt().allocation(2, "b"), node_loss("a")]
+    plans = plans_of("node_loss_impact", data_folder(tmp_path, rm_log=collected(lines)))
+    assert re.search(r"Condition : .*xxhash64\(earliest#\d+\.host, 42\)", plans)
+
+
 def test_successful_logs_lose_their_text_before_the_shuffle(plans_of):
     before_shuffle = plans_of("unsuccessful_drivers").partition(") Exchange\n")[0]
     assert re.search(r"CASE WHEN NOT Contains\(.*SUCCEEDED", before_shuffle)
